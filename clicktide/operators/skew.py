@@ -24,9 +24,9 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def bigints(values: Iterable[int]) -> str:
+def bigints(values: Iterable[int | None]) -> str:
     """Numbers as a list of SQL literals, which is far quicker to send than one call each."""
-    return ", ".join(f"{value}L" for value in values)
+    return ", ".join("NULL" if value is None else f"{value}L" for value in values)
 
 
 def _grid_shape(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:

@@ -22,7 +22,7 @@ PIECE = "_piece"
 _SAMPLES_PER_PIECE = 32
 
 # A key's hash followed by the order values at which its next piece begins.
-Cut = tuple[int, ...]
+Cut = tuple[int | None, ...]
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,15 @@ def find_cuts(
         return []
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
     positions = rows.sample(stride / piece_rows, seed=0).select(key_hash(keys), *order)
-    sample = sorted(tuple(row) for row in positions.collect() if None not in row)
+    sample = sorted(map(tuple, positions.collect()), key=_nulls_first)
     cuts = set()
     for _, key_sample in groupby(sample, key=lambda position: position[0]):
         cuts.update(list(key_sample)[stride::stride])
-    return sorted(cuts)
+    return sorted(cuts, key=_nulls_first)
+
+
+def _nulls_first(position: Cut) -> list[float]:
+    return [-math.inf if value is None else value for value in position]
 
 
 def _cuts_up_to(position: Column, cuts: Sequence[Cut]) -> Column:
