@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.text import lines, tokens
+from clicktide.operators.sizing import spread_if_small
 
 
 def each_token(text_lines: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def words_by_language(documents: DataFrame) -> DataFrame:
     """
     all_tokens = F.flatten(F.transform(lines(F.col("text")), tokens))
     listed = (
-        documents.select("lang", all_tokens.alias("tokens"))
+        spread_if_small(documents.select("lang", "text"))
+        .select("lang", all_tokens.alias("tokens"))
         .withColumn("vocabulary", F.array_distinct("tokens"))
         .withColumn("distinct_words", F.size("vocabulary"))
         .select(

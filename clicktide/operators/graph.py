@@ -7,45 +7,66 @@ written to the shared folder, so a lost executor costs a few steps at most.
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.operators.skew import Salting, salted_join
-from clicktide.session import shuffle_partitions
+from clicktide.session import PIECE_ROWS, setting, shuffle_partitions, side_session
 from clicktide.sinks.folders import BATCH_ID, BatchFolder
 
 _STEPS_PER_CHECKPOINT = 10
 
+_FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+}
 
-@contextmanager
-def _propagation(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield one step: each node's ``value`` becomes the weighted sum of what it is sent.
 
-    The edges are partitioned once, with those of hubs split, and only values move afterwards.
+class _Propagation:
+    """Edges that are partitioned once, those of hubs split, so that only node values move.
+
+    Every step has the same plan. It therefore runs in a session without adaptive planning,
+    which would plan all remaining steps anew after each one.
     """
-    salting = Salting.measure(["src"], edges, None)
-    partitions = shuffle_partitions(edges.sparkSession)
-    placed = salting.left(edges).repartition(partitions, *salting.join_columns).persist()
 
-    def step(values: DataFrame) -> DataFrame:
-        senders = salting.right(values.select(F.col("node").alias("src"), "value"))
-        sent = placed.join(senders.hint("shuffle_hash"), salting.join_columns)
-        received = F.sum(F.col("weight") * F.col("value")).alias("value")
-        return sent.groupBy(F.col("dst").alias("node")).agg(received)
+    def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
+        piece_rows = setting(spark, PIECE_ROWS)
+        self.session = side_session(spark, {**_FIXED_PLANS, PIECE_ROWS: str(piece_rows)})
+        edges = self.checkpoint(edges)
+        partitions = min(shuffle_partitions(spark), 2 + edges.count() // piece_rows)
+        self.session.conf.set("spark.sql.shuffle.partitions", partitions)
+        self.salting = Salting.measure(["src"], edges, None)
+        self.edges = self.salting.left(edges).repartition(partitions, *self.salting.join_columns)
+
+    def __enter__(self) -> "_Propagation":
+        self.edges.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.edges.unpersist()
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        return storage.materialize(rows, "graph", self.session)
 
-    try:
-        yield step
-    finally:
-        placed.unpersist()
+    def edges_from(self, nodes: DataFrame) -> DataFrame:
+        """The edges that leave the given nodes, with those nodes' other columns."""
+        senders = self.salting.right(nodes.withColumnRenamed("node", "src"))
+        return self.edges.join(senders.hint("shuffle_hash"), self.salting.join_columns)
 
+    def step(self, values: DataFrame, scale: float = 1.0, shift: float = 0.0) -> DataFrame:
+        """Each node's new ``value``: the weighted sum of what it is sent, scaled and shifted."""
+        received = F.expr("sum(weight * value)") * scale + shift
+        by_receiver = self.edges_from(values).groupBy(F.col("dst").alias("node"))
+        return by_receiver.agg(received.alias("value"))
 
-def _loops(nodes: DataFrame, weight: float) -> DataFrame:
-    node = F.col("node")
-    return nodes.select(node.alias("src"), node.alias("dst"), F.lit(weight).alias("weight"))
+
+def _loops(node: Column, weight: float) -> list[Column]:
+    return [node.alias("src"), node.alias("dst"), F.lit(weight).alias("weight")]
 
 
 def page_rank(
@@ -60,35 +81,37 @@ def page_rank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     totals = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    shares = salted_join(edges, totals, ["src"]).select(
-        "src", "dst", (F.col("weight") / F.col("out_weight")).alias("weight")
-    )
-    flagged = nodes.join(totals.withColumnRenamed("src", "node"), "node", "left")
-    ranks = storage.materialize(
-        flagged.select("node", F.isnotnull("out_weight").alias("sends"), F.lit(1.0).alias("value"))
+    nodes = storage.materialize(nodes.join(totals.withColumnRenamed("src", "node"), "node", "left"))
+    size, sending, hashes = nodes.agg(
+        F.count("*"), F.count("out_weight"), F.count_distinct(F.xxhash64("node"))
+    ).collect()[0]
+    if size == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    # Hashes are far cheaper to shuffle than names, and serve as long as no two collide.
+    short = F.xxhash64 if hashes == size else F.col
+    shares = salted_join(edges, totals, ["src"], "left").select(
+        short("src"), short("dst"), F.col("weight") / F.col("out_weight")
     )
-    size, sending = ranks.agg(F.count("*"), F.count_if("sends")).collect()[0]
-    mass, sent_mass = float(size), float(sending)
-
-    shrink = damping**_STEPS_PER_CHECKPOINT
-    enough = math.ceil(math.log(tolerance * (1 - damping) / (2 * size), shrink)) if size else 0
+    start = nodes.select(short("node"), F.isnotnull("out_weight"), F.lit(1.0))
     # Weightless loops keep the nodes that nothing links to in every step's result.
-    with _propagation(storage.materialize(shares.union(_loops(nodes, 0.0)))) as step:
-        for _ in range(enough):
-            even_share = (mass - damping * sent_mass) / size
+    with _Propagation(nodes.select(*_loops(short("node"), 0.0)).union(shares)) as graph:
+        ranks = start.toDF("node", "sends", "value")
+        mass, sent_mass = float(size), float(sending)
+        shrink = damping**_STEPS_PER_CHECKPOINT
+        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (2 * size), shrink))):
             values = ranks
             for _ in range(_STEPS_PER_CHECKPOINT):
-                values = step(values).withColumn("value", even_share + damping * F.col("value"))
-            ranks = storage.materialize(values.join(ranks.select("node", "sends", F.col("value").alias("old")), "node"))
-            mass, sent_mass, least, most = ranks.agg(
-                F.sum("value"),
-                F.sum(F.col("value") * F.col("sends").cast("int")),
-                F.min(F.col("value") / F.col("old")),
-                F.max(F.col("value") / F.col("old")),
+                values = graph.step(values, damping, (mass - damping * sent_mass) / size)
+            before = ranks.selectExpr("node", "sends", "value AS old")
+            ranks = graph.checkpoint(values.join(before, "node"))
+            mass, sent_mass, change = ranks.selectExpr(
+                "sum(value)", "sum(IF(sends, value, 0))", "max(value / old) / min(value / old) - 1"
             ).collect()[0]
-            if (most / least - 1) * shrink / (1 - shrink) <= tolerance:
+            if change * shrink / (1 - shrink) <= tolerance:
                 break
-    return ranks.select("node", F.try_divide("value", F.lit(mass)).alias("score"))
+    scores = ranks.select(F.col("node").alias("short"), (F.col("value") / mass).alias("score"))
+    return nodes.join(scores, short("node") == F.col("short")).select("node", "score")
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -96,19 +119,16 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Breadth first, with no limit on depth; each level is written once and never rewritten.
     """
-    spark = edges.sparkSession
-    salting = Salting.measure(["src"], edges, None)
-    links = salting.left(edges.select("src", "dst"))
-    levels = BatchFolder(spark, storage.scratch_folder(spark, "levels"), sources.schema)
-    frontier = levels.store(sources, 0)
-    for hops in itertools.count(1):
-        if frontier.isEmpty():
-            break
-        senders = salting.right(frontier.withColumnRenamed("node", "src"))
-        reached = links.join(senders, salting.join_columns, "left_semi")
-        candidates = reached.select(F.col("dst").alias("node")).distinct()
-        frontier = levels.store(candidates.join(levels.read(), "node", "left_anti"), hops)
-    found = levels.read_batches(levels.batch_ids())
+    folder = storage.scratch_folder(edges.sparkSession, "levels")
+    with _Propagation(edges.select("src", "dst")) as graph:
+        levels = BatchFolder(graph.session, folder, sources.schema)
+        frontier = levels.store(sources, 0)
+        for hops in itertools.count(1):
+            if frontier.count() == 0:
+                break
+            reached = graph.edges_from(frontier).select("dst").distinct().toDF("node")
+            frontier = levels.store(reached.join(levels.read(), "node", "left_anti"), hops)
+    found = BatchFolder(edges.sparkSession, folder, sources.schema).read_batches(range(hops))
     return found.select("node", F.col(BATCH_ID).cast("int").alias("hops"))
 
 
@@ -119,11 +139,11 @@ def reach_chance(moves: DataFrame, targets: DataFrame, steps: int) -> DataFrame:
     with no chance are left out.
     """
     onward = salted_join(moves, targets.withColumnRenamed("node", "src"), ["src"], "left_anti")
-    backward = onward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    backward = targets.select(*_loops(F.col("node"), 1.0)).union(onward.select("dst", "src", "weight"))
     values = targets.withColumn("value", F.lit(1.0))
-    with _propagation(backward.union(_loops(targets, 1.0))) as step:
-        for done in range(1, steps + 1):
-            values = step(values)
-            if done % _STEPS_PER_CHECKPOINT == 0 or done == steps:
-                values = storage.materialize(values)
-    return values.withColumnRenamed("value", "chance")
+    with _Propagation(backward) as graph:
+        for done in range(steps):
+            if done and done % _STEPS_PER_CHECKPOINT == 0:
+                values = graph.checkpoint(values)
+            values = graph.step(values)
+        return storage.materialize(values.toDF("node", "chance"), "graph", moves.sparkSession)

@@ -24,11 +24,17 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def bigints(values: Iterable[int | None]) -> str:
+def _bigints(values: Iterable[int | None]) -> str:
     """Numbers as a list of SQL literals, which is far quicker to send than one call each."""
     return ", ".join("NULL" if value is None else f"{value}L" for value in values)
 
 
+def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether a row's ``key_hash`` is one of the given ones."""
+    names = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({names}) IN ({_bigints(hashes)})") if keys else F.lit(True)
+
+
 def _grid_shape(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:
     """Pieces per side that give about so many cells while copying the fewest rows."""
     if right_rows == 0:
@@ -92,9 +98,9 @@ class Salting:
         return self._salt(rows, own=(_RIGHT_SALT, 1), other=(_LEFT_SALT, 0))
 
     def _pieces(self, side: int) -> Column:
-        entries = bigints(n for key, grid in self.grids.items() for n in (key, grid[side]))
-        key = key_hash(self.keys)
-        return F.when(key.isin(*self.grids), F.expr(f"map({entries})")[key]).otherwise(1)
+        entries = _bigints(n for key, grid in self.grids.items() for n in (key, grid[side]))
+        planned = F.expr(f"map({entries})")[key_hash(self.keys)]
+        return F.when(is_among(self.keys, self.grids), planned).otherwise(1)
 
     def _salt(self, rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
         if not self.grids:

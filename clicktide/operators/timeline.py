@@ -6,6 +6,7 @@ consecutive rows, runs the window inside every piece, and then adds what the ear
 amount to. Keys of ordinary size are not cut and cost one plain window.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -14,12 +15,13 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.operators.skew import bigints, key_hash
+from clicktide.operators.skew import is_among, key_hash
 from clicktide.session import PIECE_ROWS, max_pieces, setting
 
 PIECE = "_piece"
 
 _SAMPLES_PER_PIECE = 32
+_LEAST_PIECES = 4
 
 # A key's hash followed by the order values at which its next piece begins.
 Cut = tuple[int | None, ...]
@@ -77,6 +79,9 @@ def find_cuts(
     spark = rows.sparkSession
     size = rows.count() if size is None else size
     piece_rows = max(setting(spark, PIECE_ROWS), math.ceil(size / max_pieces(spark)))
+    if not keys:
+        # Even a short line is cut, since Spark warns of a window that has nothing to partition by.
+        piece_rows = min(piece_rows, max(size // _LEAST_PIECES, 1))
     if size <= piece_rows:
         return []
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
@@ -92,15 +97,19 @@ def _nulls_first(position: Cut) -> list[float]:
     return [-math.inf if value is None else value for value in position]
 
 
-def _cuts_up_to(position: Column, cuts: Sequence[Cut]) -> Column:
-    """How many cuts lie at or before the position, by binary search."""
-    table = F.expr("array(" + ", ".join(f"array({bigints(cut)})" for cut in cuts) + ")")
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+def _count_cuts(rows: DataFrame, position: Column, cuts: Sequence[Cut]) -> DataFrame:
+    """Set ``_piece`` to the number of cuts at or before the position, or 0 if that is null.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per step, which Spark compiles into a single
+    loop over the rows. A lambda expression would be interpreted, at many times the cost.
+    """
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    rows = rows.withColumns({"_cuts": table, "_position": position, PIECE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        ahead = f"{PIECE} + {1 << bit}"
+        step = f"IF(get(_cuts, {ahead} - 1) <= _position, {ahead}, {PIECE})"
+        rows = rows.withColumn(PIECE, F.expr(step))
+    return rows.drop("_cuts", "_position")
 
 
 @dataclass(frozen=True)
@@ -123,11 +132,12 @@ class Timeline:
         """Order rows by integer columns, nulls first. With no keys all rows form one line."""
         cuts = find_cuts(rows, keys, order) if cuts is None else cuts
         hot_keys = frozenset(cut[0] for cut in cuts)
-        piece = F.lit(0)
         if cuts:
-            position = F.array(key_hash(keys), *order)
-            piece = F.when(key_hash(keys).isin(*hot_keys), _cuts_up_to(position, cuts)).otherwise(0)
-        return cls(rows.withColumn(PIECE, piece), tuple(keys), tuple(map(F.col, order)), hot_keys)
+            position = F.when(is_among(keys, hot_keys), F.array(key_hash(keys), *order))
+            pieces = _count_cuts(rows, position, cuts)
+        else:
+            pieces = rows.withColumn(PIECE, F.lit(0))
+        return cls(pieces, tuple(keys), tuple(map(F.col, order)), hot_keys)
 
     @property
     def rows(self) -> DataFrame:
@@ -169,7 +179,7 @@ class Timeline:
         """One row per piece of a hot key, with each fold over that key's earlier pieces."""
         position = F.struct(*self.order)
         summaries = (
-            self.pieces.where(key_hash(self.keys).isin(*self.hot_keys))
+            self.pieces.where(is_among(self.keys, self.hot_keys))
             .groupBy(*self.groups)
             .agg(*(fold.whole(position).alias(name) for name, fold in folds.items()))
         )

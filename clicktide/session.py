@@ -33,6 +33,14 @@ def max_pieces(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster whose settings differ, leaving the caller's untouched."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen, for the length of the block."""

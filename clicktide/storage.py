@@ -132,8 +132,10 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def materialize(
+    rows: DataFrame, purpose: str = "table", reader: SparkSession | None = None
+) -> DataFrame:
+    """Write the rows to the shared folder and read them back, in their own or another session.
 
     This cuts the lineage in a way that survives lost executors, and later passes read
     only the columns they need.
@@ -141,4 +143,4 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.operators.event_time import with_watermark
+from clicktide.operators.sizing import estimated_bytes
 from clicktide.operators.skew import key_hash
 from clicktide.operators.timeline import Cut, find_cuts
 from clicktide.session import BROADCAST_BYTES, setting
@@ -41,8 +42,9 @@ class OrderedBatch(Batch):
         return find_cuts(self.rows, keys, ["seq"], self.size)
 
     def narrow(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Spare the shuffle the state of absent keys, if the batch's keys fit a broadcast."""
-        if self.id == 0 or self.size * _BYTES_PER_HASH > setting(self.spark, BROADCAST_BYTES):
+        """Keep a large state's absent keys out of the shuffle, if the batch fits a broadcast."""
+        limit = setting(self.spark, BROADCAST_BYTES)
+        if self.size * _BYTES_PER_HASH > limit or estimated_bytes(state) <= limit:
             return state
         present = F.broadcast(self.rows.select(key_hash(keys).alias("_present")))
         return state.join(present, key_hash(keys) == F.col("_present"), "left_semi")
