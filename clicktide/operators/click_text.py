@@ -18,11 +18,11 @@ def parse_clicks(rows: DataFrame, text: str) -> DataFrame:
     head, tail = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
     url_length = F.length(line) - F.length(head) - F.length(tail) - 2
     time = F.trim(tail)
-    fields = {
-        "user_id": F.trim(head),
-        "url": F.when(url_length >= 0, F.trim(F.substr(line, F.length(head) + 2, url_length))),
-        "ts_ms": F.when(time.rlike(r"\A-?[0-9]{1,13}\z"), time.try_cast("bigint")),
-    }
+    fields = F.struct(
+        F.trim(head),
+        F.when(url_length >= 0, F.trim(F.substr(line, F.length(head) + 2, url_length))),
+        F.when(time.rlike(r"\A-?[0-9]{1,13}\z"), time.try_cast("bigint")),
+    )
     verdict = (
         F.when(line.isNull(), "missing")
         .when(F.trim(line) == "", "blank")
@@ -32,7 +32,9 @@ def parse_clicks(rows: DataFrame, text: str) -> DataFrame:
         .when(F.isnull("ts_ms"), "bad_time")
         .otherwise(OK)
     )
-    return rows.withColumns(fields).withColumn("verdict", verdict)
+    # Filters are not pushed through a generator, so a filter on the verdict parses only once.
+    cut = rows.select("*", F.inline(F.array(fields)).alias(*CLICK_FIELDS))
+    return cut.withColumn("verdict", verdict)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
