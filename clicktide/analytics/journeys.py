@@ -12,6 +12,7 @@ from clicktide.functions import urls
 from clicktide.functions.times import MINUTE_MS, ceil_to, utc_date
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.skew import salted_join
+from clicktide.operators.time_joins import as_of_join
 from clicktide.operators.timeline import Timeline, highest, latest
 from clicktide.operators.windows import SESSION_START, with_sessions
 
@@ -98,6 +99,32 @@ def checkout_funnel(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     )
 
 
+def search_conversions(clicks: DataFrame, within_ms: int) -> DataFrame:
+    """For each search address, how often it was used and how many payments it led to.
+
+    A payment is credited to its user's last search, if that was at most ``within_ms`` before.
+    """
+    whole = complete_clicks(clicks)
+    searches = whole.where(F.col("page") == urls.SEARCH).selectExpr(
+        "user_id", "ts_ms", "seq", "url AS search_url", "ts_ms AS search_ts_ms"
+    )
+    payments = whole.where(F.col("page") == urls.PAY).selectExpr("user_id", "ts_ms", "seq AS pay_seq")
+    credited = (
+        as_of_join(payments, searches, ["user_id"], "ts_ms", tie_break="seq")
+        .selectExpr("search_url", "ts_ms - search_ts_ms AS lag_ms")
+        .where(F.col("lag_ms") <= within_ms)
+    )
+    return (
+        credited.unionByName(searches.select("search_url"), allowMissingColumns=True)
+        .groupBy("search_url")
+        .agg(
+            F.count_if(F.isnull("lag_ms")).alias("searches"),
+            F.count("lag_ms").alias("payments"),
+            F.avg("lag_ms").alias("mean_ms_to_pay"),
+        )
+    )
+
+
 def open_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """The number of sessions that are open at each full minute.
 

@@ -79,3 +79,19 @@ def held_back(records: DataFrame, partition_times: DataFrame) -> DataFrame:
         .agg(F.count_distinct("msg_offset").alias("waiting_messages"))
     )
     return marks.join(waiting, list(PARTITION), "left").fillna({"waiting_messages": 0})
+
+
+def delivery_health(records: DataFrame) -> DataFrame:
+    """Per partition, how many messages came again, and how many are unusable in which way."""
+    value = F.col("msg_value")
+    messages = records.groupBy(
+        *MESSAGE_ID,
+        (F.zeroifnull(F.octet_length(value)) == 0).alias("no_value"),
+        (~F.is_valid_utf8(value.cast("string"))).alias("malformed"),
+        F.isnull("msg_time").alias("no_time"),
+    ).agg(F.count("*").alias("deliveries"))
+    return messages.groupBy(*PARTITION).agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        *(F.count_if(fault).alias(fault) for fault in ("no_value", "malformed", "no_time")),
+    )

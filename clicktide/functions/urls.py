@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 START = "./start"
+SEARCH = "./find"
 PRODUCT = "./ware"
 BASKET = "./basket"
 PAY = "./pay"
 
 # Every kind of page that the shop serves.
-SHOP_PAGES = (START, "./shelf", "./find", PRODUCT, "./saved", BASKET, PAY, "./account", "./guide")
+SHOP_PAGES = (START, "./shelf", SEARCH, PRODUCT, "./saved", BASKET, PAY, "./account", "./guide")
 
 
 def page(url: Column) -> Column:

@@ -8,7 +8,7 @@ from clicktide.jobs.running import running_counts
 from clicktide.operators.aggregates import count_by
 from clicktide.sinks.tables import STARTING_CONTENT, counter_table
 from clicktide.sources.streams import click_stream
-from clicktide.streaming.runs import StreamRun, maintain
+from clicktide.streaming.runs import StreamRun, check_pair, maintain
 
 _USER_COUNTS = "user_id string, clicks bigint"
 
@@ -52,6 +52,7 @@ def count_clicks(
     """
     table = counter_table(spark, run.output, _USER_COUNTS, ["user_id"])
     if start_from and not storage.exists(spark, run.stream_checkpoint):
+        check_pair(spark, run)
         table.apply(saved_counts(spark, start_from), STARTING_CONTENT)
         with storage.publishing(spark, run.stream_checkpoint) as draft:
             storage.copy_small(spark, f"{start_from}/position", draft)

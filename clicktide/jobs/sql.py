@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from clicktide.analytics.traffic import url_summary
 from clicktide.operators import changelog
-from clicktide.sinks.folders import BatchFolder
+from clicktide.sinks.folders import BatchFolder, no_rows
 from clicktide.sinks.tables import counter_table, upsert_table
 from clicktide.sources.streams import click_stream
 from clicktide.sources.tables import CLICKS
 from clicktide.streaming.carry import running_totals
 from clicktide.streaming.ordered import OrderedBatch, for_each_ordered_batch
-from clicktide.streaming.runs import StreamRun, append_stream, finished, for_each_result
+from clicktide.streaming.runs import Batch, StreamRun, append_stream, finished, for_each_result
 
 VIEW = "click_stream"
 
@@ -48,6 +48,31 @@ def maintain_query(
     return _upsert_results(_query_view(spark, run, view, sql), run, keys)
 
 
+def query_changes(
+    spark: SparkSession, run: StreamRun, sql: str, keys: Sequence[str], view: str = VIEW
+) -> DataFrame:
+    """Append the changelog of any aggregate query: one insert or pair per key and batch.
+
+    The changes go to ``output/changelog``, numbered by ``batch_no``, and the table that they
+    add up to is kept in ``output/table``.
+    """
+    results = _query_view(spark, run, view, sql)
+    table = upsert_table(spark, f"{run.output}/table", results.schema, keys)
+
+    def told(updates: DataFrame, batch_id: int) -> DataFrame:
+        changes = changelog.differences(table.read(before=batch_id), updates, keys)
+        return changes.select(F.lit(batch_id).cast("bigint").alias("batch_no"), "*")
+
+    log = BatchFolder(spark, f"{run.output}/changelog", told(no_rows(spark, results.schema), 0).schema)
+
+    def process(batch: Batch) -> None:
+        log.append(told(batch.rows, batch.id), batch.id)
+        table.apply(batch.rows, batch.id)
+
+    for_each_result(results, run, "update", process)
+    return log.read()
+
+
 def summarize(
     spark: SparkSession,
     run: StreamRun,

@@ -4,19 +4,20 @@ import time
 from dataclasses import replace
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.analytics.topics import held_back, latest_times, start_positions
 from clicktide.functions.text import labelled, utf8_text
 from clicktide.functions.times import SECOND_MS
+from clicktide.operators.aggregates import keep_greatest
 from clicktide.operators.click_text import accepted, parse_clicks, rejected
 from clicktide.operators.skew import lookup
 from clicktide.operators.windows import START, tumbling
+from clicktide.sinks.commits import CommitLog
 from clicktide.sinks.folders import BATCH_ID, BatchFolder
-from clicktide.sinks.tables import MergeTable
+from clicktide.sinks.tables import MergeTable, upsert_table
 from clicktide.sources.streams import click_stream
-from clicktide.sources.tables import COMMITS
 from clicktide.sources.topics import MESSAGE_ID, brokers, record_stream, stored_records, to_kafka
 from clicktide.streaming.carry import updated_counts
 from clicktide.streaming.dedupe import OFFSETS_PER_RANGE, new_messages, unseen
@@ -96,42 +97,33 @@ def consume_from_commits(
     to ``new_commits``, by default ``output/commits``, which continues the read-only
     ``commit_log``. "Latest" is as of ``now_ms``, by default the time of the first start.
     """
-    schema = "partition_id bigint, msg_offset bigint, started_from string, value_text string"
-    messages = BatchFolder(spark, f"{run.output}/messages", schema)
-    appended = BatchFolder(spark, new_commits or f"{run.output}/commits", COMMITS)
-
-    def all_commits() -> DataFrame:
-        return spark.read.schema(COMMITS).parquet(commit_log).union(appended.read())
-
-    own = all_commits().where((F.col("group_id") == group) & (F.col("topic") == topic))
+    log = CommitLog(spark, commit_log, new_commits or f"{run.output}/commits")
     now_ms = time.time_ns() // 1_000_000 if now_ms is None else now_ms
-    found = start_positions(stored_records(spark, run.source, topic), own, now_ms)
+    found = start_positions(stored_records(spark, run.source, topic), log.of(group, topic), now_ms)
     # Fixed at the first start, so that a retried batch does not skip to its own commit.
-    positions = BatchFolder(spark, run.state_path("positions"), found.schema).store(found, 0)
-
-    def commit(consumed: DataFrame) -> None:
-        reached = (
-            consumed.select("partition_id", (F.col("msg_offset") + 1).alias("next_offset"))
-            .union(positions.select("partition_id", "next_offset"))
-            .groupBy(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition_id")
-            .agg(F.max("next_offset").alias("next_offset"))
-        )
-        last_id = all_commits().agg(F.max("commit_id")).collect()[0][0] or 0
-        number = F.row_number().over(Window.partitionBy("topic").orderBy("partition_id"))
-        appended.append(reached.withColumn("commit_id", number.cast("bigint") + last_id), len(appended.batch_ids()))
+    starts = BatchFolder(spark, run.state_path("starts"), found.schema).store(found, 0)
+
+    schema = "partition_id bigint, msg_offset bigint, started_from string, value_text string"
+    messages = BatchFolder(spark, f"{run.output}/messages", schema)
+    offsets = starts.drop("committed")
+    furthest = (["partition_id"], ["next_offset"])
+    reached = upsert_table(spark, run.state_path("reached"), offsets.schema, *furthest)
 
     def process(batch: Batch) -> None:
-        placed = lookup(batch.rows, positions, ["partition_id"])
-        due = placed.where(F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))).select(
-            "partition_id",
-            "msg_offset",
-            F.when(F.col("committed"), "commit").otherwise("latest").alias("started_from"),
-            utf8_text(F.col("msg_value")).alias("value_text"),
+        due = (
+            lookup(batch.rows, starts, ["partition_id"])
+            .where("next_offset IS NULL OR msg_offset >= next_offset")
+            .withColumn("started_from", F.when(F.col("committed"), "commit").otherwise("latest"))
+            .withColumn("value_text", utf8_text(F.col("msg_value")))
+            .select(*messages.schema.names)
         )
         earlier = messages.read(before=batch.id)
         new = unseen(batch, due.distinct(), earlier, MESSAGE_ID[1:], OFFSETS_PER_RANGE)
-        messages.append(new.sortWithinPartitions("msg_offset"), batch.id)
-        commit(messages.read())
+        consumed = messages.store(new.sortWithinPartitions("msg_offset"), batch.id)
+
+        passed = offsets.union(consumed.selectExpr("partition_id", "msg_offset + 1"))
+        reached.apply(keep_greatest(passed, *furthest), batch.id)
+        log.commit(group, topic, reached.read())
 
     for_each_batch(record_stream(spark, run, topic, group), run, process)
     return messages.read()

@@ -4,11 +4,12 @@ A window closes when the greatest event time so far, less ``delay_ms``, reaches
 Clicks that come after that are late. For windows in which every click counts, see ``traffic``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide import storage
-from clicktide.functions.times import DAY_MS, EXACT_SUM, MINUTE_MS, SECOND_MS, window_end
+from clicktide.functions.times import EXACT_SUM, MINUTE_MS, window_end
 from clicktide.operators.aggregates import add_up, count_by
 from clicktide.operators.event_time import is_late
 from clicktide.operators.windows import END, START, tumbling
@@ -17,11 +18,10 @@ from clicktide.sinks.tables import counter_table
 from clicktide.sources.streams import click_stream, timed_click_stream
 from clicktide.sources.tables import CLICKS
 from clicktide.streaming.carry import release_when_due
-from clicktide.streaming.ordered import END_OF_TIME, OrderedBatch, for_each_ordered_batch
-from clicktide.streaming.runs import Batch, StreamRun, finished, for_each_result
+from clicktide.streaming.ordered import OrderedBatch, for_each_ordered_batch
+from clicktide.streaming.runs import StreamRun, finished
 
 _LATE_CLICKS = f"{CLICKS}, {END} bigint, watermark_ms bigint"
-_CENTURY_MS = 36_525 * DAY_MS
 
 
 def _divert_late(
@@ -140,39 +140,25 @@ def correct_with_late_clicks(
     return finished(table, run).withColumn("clicks", F.col("on_time_clicks") + F.col("late_clicks"))
 
 
-def live_page_views(
-    spark: SparkSession, run: StreamRun, window_ms: int = 10 * SECOND_MS, delay_ms: int = 0
+def process_closed_windows(
+    spark: SparkSession,
+    run: StreamRun,
+    summarize: Callable[[DataFrame, int], DataFrame],
+    window_ms: int = MINUTE_MS,
+    delay_ms: int = 0,
 ) -> DataFrame:
-    """Append views per URL and window under Spark's own watermark.
+    """Append ``summarize(clicks, window_ms)`` for the on-time clicks of windows as they close.
 
-    That watermark moves between batches only, so timing decides whether a late click still
-    counts. In return the input may come in any order and nothing is sorted. At the end of
-    input, the windows that are still open are read out of the state store.
+    A window's clicks are held until then and handed over together. So any batch summary
+    becomes a stream job, even one that cannot be merged from parts, such as a median.
     """
-    schema = f"url string, {START} bigint, {END} bigint, views bigint"
-    windows = BatchFolder(spark, run.output, schema)
-    # Spark's watermark starts at 1970 and drops earlier rows, so it is shown a later century.
-    shift_ms = (_CENTURY_MS // window_ms + 1) * window_ms
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        start = F.unix_millis("window.start") - shift_ms
-        bounds = {START: start, END: start + window_ms, "views": F.col("count")}
-        windows.append(counts.withColumns(bounds), batch_id)
-
-    def process(batch: Batch) -> None:
-        if storage.exists(spark, windows.batch_path(END_OF_TIME)):
-            raise ValueError("more input arrived after the end of input was declared")
-        publish(batch.rows, batch.id)
-
-    counts = (
-        timed_click_stream(spark, run)
-        .withColumn("event_time", F.timestamp_millis(F.col("ts_ms") + shift_ms))
-        .withWatermark("event_time", f"{delay_ms} milliseconds")
-        .groupBy("url", F.window("event_time", f"{window_ms} milliseconds"))
-        .count()
-    )
-    for_each_result(counts, run, "append", process)
-    if run.end_of_input and windows.batch_ids():
-        still_open = spark.read.format("statestore").load(run.stream_checkpoint)
-        publish(still_open.select("key.*", "value.*"), END_OF_TIME)
-    return windows.read()
+    output = BatchFolder(spark, run.output, summarize(no_rows(spark, CLICKS), window_ms).schema)
+    closes_at = window_end(F.col("ts_ms"), window_ms) + delay_ms
+
+    def process(batch: OrderedBatch) -> None:
+        on_time = _divert_late(batch, window_ms, delay_ms, None).select(*batch.rows.columns)
+        complete = release_when_due(batch, on_time, closes_at, lambda clicks: clicks)
+        output.append(summarize(complete, window_ms), batch.id)
+
+    for_each_ordered_batch(timed_click_stream(spark, run), run, process, waits_for_time=True)
+    return output.read()

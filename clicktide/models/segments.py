@@ -49,10 +49,11 @@ def fit(profiles: DataFrame, segments: int, starts: int) -> KMeansModel:
         points.unpersist()
 
 
-def segment_users(clicks: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
+def segment_users(clicks: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Each user's number of clicks and their ``segment``, counted from 0."""
     profiles = storage.materialize(page_profiles(clicks), "profiles")
-    if profiles.isEmpty():
+    differ = profiles.agg(F.min("shares") != F.max("shares")).collect()[0][0]
+    if not differ:
         return profiles.select("user_id", "clicks", F.lit(0).alias("segment"))
     assigned = fit(profiles, segments, starts).transform(_as_points(profiles))
     return assigned.select("user_id", "clicks", "segment")

@@ -1,5 +1,7 @@
 """Changelogs: a changing table told as inserts and before/after pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,18 @@ def changes(rows: DataFrame, is_first: Column, old: Column, new: Column, name: s
     return rows.select(*(column for column in rows.columns if column != name), F.inline(told))
 
 
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that upserting the new rows makes to the old, with ``op`` in front."""
+    values = F.struct(*(name for name in new.columns if name not in keys))
+    both = old.select(*keys, values.alias("_old")).unionByName(
+        new.select(*keys, values.alias("_new")), allowMissingColumns=True
+    )
+    paired = both.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    touched = paired.where(F.isnotnull("_new"))
+    told = changes(touched, F.isnull("_old"), F.col("_old"), F.col("_new"), "_values")
+    return told.select("op", *keys, "_values.*")
+
+
 def weight() -> Column:
     """What a change adds to a count of the table's rows: -1 for a retraction, else 1."""
     return F.when(F.col("op") == BEFORE, -1).otherwise(1)

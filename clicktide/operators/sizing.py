@@ -1,10 +1,18 @@
-"""Choices that depend on how large an input is."""
+"""Fitting the work to the size and the range of an input."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clicktide.functions.times import floor_to
 
 # The usual size of a Parquet row group, the smallest unit that a task can read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+_MOST_BLOCKS = 4_096
+_MOST_RANGES = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for stored rows follows file sizes and runs no job."""
@@ -19,3 +27,29 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     if estimated_bytes(rows) >= _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def near(history: DataFrame, rows: DataFrame, column: str, width: int) -> DataFrame:
+    """Narrow stored rows to a few ranges that cover all values of a column in other rows.
+
+    The ranges reach the Parquet scan, which skips most of a long history by its statistics.
+    One range would not do, as a single reset clock stretches it over everything. Values are
+    looked at in blocks of ``width``; too many blocks leave the history whole.
+    """
+    blocks = (
+        rows.where(F.isnotnull(column))
+        .groupBy(floor_to(F.col(column), width))
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        .orderBy("low")
+        .limit(_MOST_BLOCKS + 1)
+        .collect()
+    )
+    if not blocks:
+        return history.limit(0)
+    if len(blocks) > _MOST_BLOCKS:
+        return history
+    gaps = [(before.high, after.low) for before, after in pairwise(blocks)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = sorted([blocks[0].low, blocks[-1].high, *(edge for gap in widest for edge in gap)])
+    ranges = zip(edges[::2], edges[1::2])
+    return history.where(" OR ".join(f"`{column}` BETWEEN {a}L AND {b}L" for a, b in ranges))

@@ -118,8 +118,9 @@ class Timeline:
 
     pieces: DataFrame
     keys: tuple[str, ...]
-    order: tuple[Column, ...]
+    order: tuple[str, ...]
     hot_keys: frozenset[int]
+    backward: bool = False
 
     @classmethod
     def of(
@@ -137,7 +138,7 @@ class Timeline:
             pieces = _count_cuts(rows, position, cuts)
         else:
             pieces = rows.withColumn(PIECE, F.lit(0))
-        return cls(pieces, tuple(keys), tuple(map(F.col, order)), hot_keys)
+        return cls(pieces, tuple(keys), tuple(order), hot_keys)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,15 +151,12 @@ class Timeline:
 
     def reversed(self) -> "Timeline":
         """The same rows, last first, for aggregates over what is still to come."""
-        return replace(
-            self,
-            pieces=self.pieces.withColumn(PIECE, -F.col(PIECE)),
-            order=tuple(F.bitwise_not(column) for column in self.order),
-        )
+        pieces = self.pieces.withColumn(PIECE, -F.col(PIECE))
+        return replace(self, pieces=pieces, backward=not self.backward)
 
     def scan(self, **folds: Fold) -> "Timeline":
         """Add one column per fold. Successive scans share one shuffle of the rows."""
-        ordered = Window.partitionBy(*self.groups).orderBy(*self.order)
+        ordered = Window.partitionBy(*self.groups).orderBy(*self._sort_order())
         within = {name: fold.running.over(_up_to(ordered, fold)) for name, fold in folds.items()}
         scanned = self.pieces.withColumns(within)
         if not self.hot_keys:
@@ -177,7 +175,7 @@ class Timeline:
 
     def before_pieces(self, **folds: Fold) -> DataFrame:
         """One row per piece of a hot key, with each fold over that key's earlier pieces."""
-        position = F.struct(*self.order)
+        position = self._position()
         summaries = (
             self.pieces.where(is_among(self.keys, self.hot_keys))
             .groupBy(*self.groups)
@@ -192,7 +190,17 @@ class Timeline:
 
     def clustered(self) -> DataFrame:
         """The rows with each piece in one task, piece after piece and in order."""
-        return self.pieces.repartition(*self.groups).sortWithinPartitions(*self.groups, *self.order)
+        placed = self.pieces.repartition(*self.groups)
+        return placed.sortWithinPartitions(*self.groups, *self._sort_order())
+
+    def _sort_order(self) -> list[Column]:
+        return [(F.desc if self.backward else F.asc)(name) for name in self.order]
+
+    def _position(self) -> Column:
+        """A value that rises along the timeline, whichever way it runs."""
+        if not self.backward:
+            return F.struct(*self.order)
+        return F.struct(*(flip(name) for name in self.order for flip in (F.isnull, F.bitwise_not)))
 
 
 def _up_to(ordered: WindowSpec, fold: Fold) -> WindowSpec:

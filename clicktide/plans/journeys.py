@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.analytics import journeys, navigation
+from clicktide.functions.times import MINUTE_MS
 from clicktide.plans import sql_parts as sql
 from clicktide.sources.tables import CLICK_LOG
 
@@ -56,6 +57,24 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.checkout_funnel(CLICK_LOG.read(spark, data_dir))
 
 
+SEARCH_ATTRIBUTION_SQL = f"""
+WITH clicks AS {sql.COMPLETE_CLICKS},
+searches AS (SELECT url AS search_url, count(*) AS searches FROM clicks WHERE page = './find' GROUP BY url),
+credits AS (
+    SELECT search.url AS search_url, pay.ts_ms - search.ts_ms AS lag_ms
+    FROM clicks AS pay JOIN clicks AS search USING (user_id)
+    WHERE pay.page = './pay' AND search.page = './find' AND lag_ms BETWEEN 0 AND 1800000
+    QUALIFY row_number() OVER (PARTITION BY pay.seq ORDER BY lag_ms, search.seq DESC) = 1)
+SELECT search_url, searches, count(lag_ms) AS payments, avg(lag_ms) AS mean_ms_to_pay
+FROM searches LEFT JOIN credits USING (search_url) GROUP BY ALL
+"""
+
+
+def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search with the payments that followed it as the last one within half an hour."""
+    return journeys.search_conversions(CLICK_LOG.read(spark, data_dir), 30 * MINUTE_MS)
+
+
 CONCURRENT_SESSIONS_SQL = f"""
 SELECT minute_ms, count(*) AS open_sessions
 FROM (

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.analytics.traffic import window_leaders
+from clicktide.functions.times import HOUR_MS
 from clicktide.models import checkout, forecast, next_page
 from clicktide.models.recommendations import recommend
-from clicktide.models.robots import robot_scores
+from clicktide.models.robots import robot_scores, without_robots
 from clicktide.models.segments import segment_users
 from clicktide.sources.tables import CLICK_LOG
 
@@ -41,3 +43,9 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def robot_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How machine-like each user's pace and paths are, and whether they count as a robot."""
     return robot_scores(CLICK_LOG.read(spark, data_dir))
+
+
+def human_hourly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most active user of each hour and their share, with robots kept out of both."""
+    clicks = CLICK_LOG.read(spark, data_dir)
+    return window_leaders(without_robots(clicks, robot_scores(clicks)), HOUR_MS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.times import MINUTE_MS
 from clicktide.jobs import custom as jobs
+from clicktide.jobs.windows import process_closed_windows
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.user_logic import (
     Accumulator,
@@ -150,22 +151,38 @@ def median_and_longest_gap(
     yield clicks, median, max(gaps, default=0) if clicks > 1 else None
 
 
-WINDOW_CLICK_GAPS_SQL = f"""
+def click_gaps(clicks: DataFrame, window_ms: int) -> DataFrame:
+    schema = "clicks bigint, median_ts_ms bigint, longest_gap_ms bigint"
+    times = clicks.select("user_id", "ts_ms")
+    return process_windows(times, ["user_id"], window_ms, median_and_longest_gap, schema)
+
+
+def _click_gaps_sql(clicks: str) -> str:
+    return f"""
 WITH ordered AS (
     SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY user_id, window_start_ms ORDER BY ts_ms) AS gap
-    FROM (SELECT user_id, ts_ms, {sql.bounds(60_000)} FROM {sql.TIMED_CLICKS}))
+    FROM (SELECT user_id, ts_ms, {sql.bounds(60_000)} FROM {clicks}))
 SELECT user_id, window_start_ms, window_end_ms, count(*) AS clicks,
     list(ts_ms ORDER BY ts_ms)[(count(*) + 1) // 2] AS median_ts_ms, max(gap) AS longest_gap_ms
 FROM ordered GROUP BY user_id, window_start_ms, window_end_ms
 """
 
 
+WINDOW_CLICK_GAPS_SQL = _click_gaps_sql(sql.TIMED_CLICKS)
+
+
 def custom_window_click_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's median click time and longest pause per minute, from whole-window logic."""
-    return process_windows(
-        CLICK_LOG.read(spark, data_dir).select("user_id", "ts_ms"),
-        ["user_id"],
-        MINUTE_MS,
-        median_and_longest_gap,
-        "clicks bigint, median_ts_ms bigint, longest_gap_ms bigint",
+    return click_gaps(CLICK_LOG.read(spark, data_dir), MINUTE_MS)
+
+
+CLOSED_WINDOW_CLICK_GAPS_SQL = _click_gaps_sql(
+    f"(SELECT user_id, ts_ms FROM {sql.windowed_arrivals(60_000, 30_000)} WHERE NOT late)"
+)
+
+
+def closed_window_click_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same logic on a stream: run once per window, 30 seconds after the window's end."""
+    return replay(
+        spark, data_dir, process_closed_windows, CLICK_LOG, summarize=click_gaps, delay_ms=30_000
     )

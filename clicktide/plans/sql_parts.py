@@ -96,3 +96,11 @@ MOVES = f"""(
     SELECT url AS from_url, lead(url) OVER visit AS to_url, lead(ts_ms) OVER visit - ts_ms AS dwell
     FROM {SESSION_CLICKS}
     WINDOW visit AS (PARTITION BY user_id, session_no ORDER BY click_no))"""
+
+
+def windowed_arrivals(window_ms: int, delay_ms: int = 0) -> str:
+    """The timed clicks with their watermark, their window, and whether they are ``late``."""
+    return f"""(
+    SELECT *, {bounds(window_ms)},
+        coalesce(window_end_ms + {delay_ms} <= watermark_ms, false) AS late
+    FROM {WATERMARKED_CLICKS})"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.analytics.topics import group_lag
+from clicktide.analytics.topics import delivery_health, group_lag
 from clicktide.jobs import topics as jobs
 from clicktide.plans import sql_parts as sql
 from clicktide.sources.replay import replay, scratch_run
@@ -113,3 +113,19 @@ GROUP BY ALL
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each consumer group would have to read after a restart."""
     return group_lag(TOPIC_RECORDS.read(spark, data_dir), GROUP_OFFSETS.read(spark, data_dir))
+
+
+TOPIC_DELIVERY_HEALTH_SQL = f"""
+SELECT topic, partition_id, count(DISTINCT msg_offset) AS messages,
+    count(*) - count(DISTINCT msg_offset) AS redeliveries,
+    count(DISTINCT msg_offset) FILTER (msg_value IS NULL OR msg_value = '') AS no_value,
+    count(DISTINCT msg_offset) FILTER (encode(text) <> msg_value) AS malformed,
+    count(DISTINCT msg_offset) FILTER (msg_time IS NULL) AS no_time
+FROM (SELECT *, {sql.utf8_text("msg_value")} AS text FROM topic_records)
+GROUP BY topic, partition_id
+"""
+
+
+def topic_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the redeliveries and the messages that a consumer cannot use."""
+    return delivery_health(TOPIC_RECORDS.read(spark, data_dir))

@@ -8,14 +8,6 @@ from clicktide.plans import sql_parts as sql
 from clicktide.sources.replay import replay
 from clicktide.sources.tables import CLICK_LOG
 
-
-def _windowed(window_ms: int, delay_ms: int = 0) -> str:
-    return f"""(
-    SELECT *, {sql.bounds(window_ms)},
-        coalesce(window_end_ms + {delay_ms} <= watermark_ms, false) AS late
-    FROM {sql.WATERMARKED_CLICKS})"""
-
-
 URL_PAGE_VIEWS_SQL = f"""
 SELECT url, {sql.bounds(10_000)}, count(*) AS views FROM {sql.TIMED_CLICKS} GROUP BY ALL
 """
@@ -26,14 +18,9 @@ def url_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, traffic.page_views, CLICK_LOG)
 
 
-def live_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views per URL in 10-second windows under Spark's watermark; late clicks may count."""
-    return replay(spark, data_dir, windows.live_page_views, CLICK_LOG, deliveries=2)
-
-
 USER_WINDOW_COUNTS_SQL = f"""
 SELECT user_id, window_start_ms, window_end_ms, count(*) AS clicks
-FROM {_windowed(600_000)} WHERE NOT late GROUP BY ALL
+FROM {sql.windowed_arrivals(600_000)} WHERE NOT late GROUP BY ALL
 """
 
 
@@ -44,7 +31,7 @@ def user_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHORT_WINDOW_COUNTS_SQL = f"""
 SELECT user_id, window_start_ms, window_end_ms, count(*) AS clicks
-FROM {_windowed(100)} WHERE NOT late GROUP BY ALL
+FROM {sql.windowed_arrivals(100)} WHERE NOT late GROUP BY ALL
 """
 
 
@@ -55,7 +42,7 @@ def short_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_WINDOW_TS_SUM_SQL = f"""
 SELECT user_id, window_start_ms, window_end_ms, CAST(sum(ts_ms) AS DECIMAL(38, 0)) AS ts_sum
-FROM {_windowed(60_000)} WHERE NOT late GROUP BY ALL
+FROM {sql.windowed_arrivals(60_000)} WHERE NOT late GROUP BY ALL
 """
 
 
@@ -66,7 +53,7 @@ def user_window_ts_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLOSED_WINDOW_COUNTS_SQL = f"""
 SELECT url, window_start_ms, window_end_ms, count(*) AS views
-FROM {_windowed(10_000, 30_000)}
+FROM {sql.windowed_arrivals(10_000, 30_000)}
 WHERE NOT late AND window_end_ms <= (SELECT max(ts_ms) - 30000 FROM click_log)
 GROUP BY ALL
 """
@@ -88,7 +75,7 @@ def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_CLICK_SIDE_OUTPUT_SQL = f"""
-SELECT seq, user_id, url, ts_ms, window_end_ms, watermark_ms FROM {_windowed(100)} WHERE late
+SELECT seq, user_id, url, ts_ms, window_end_ms, watermark_ms FROM {sql.windowed_arrivals(100)} WHERE late
 """
 
 
@@ -101,7 +88,7 @@ LATE_CORRECTION_MERGE_SQL = f"""
 SELECT user_id, window_start_ms, window_end_ms,
     count(*) FILTER (NOT late) AS on_time_clicks, count(*) FILTER (late) AS late_clicks,
     count(*) AS clicks
-FROM {_windowed(600_000)} GROUP BY ALL
+FROM {sql.windowed_arrivals(600_000)} GROUP BY ALL
 """
 
 

@@ -62,6 +62,10 @@ class MergeTable:
         schema = self.changes.schema
         return rows.where(self.keep).select(*schema.names).to(schema)
 
+    def applied(self, batch_id: int) -> DataFrame:
+        """The changes that a batch made."""
+        return self.changes.read_batches([batch_id]).drop(BATCH_ID)
+
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The rows that ``read`` would merge, for callers that aggregate them anyway."""
         return self._rows(*self._current(before)).drop(BATCH_ID)

@@ -22,7 +22,7 @@ def updated_counts(batch: Batch, rows: DataFrame, keys: Sequence[str]) -> DataFr
     added = count_by(rows, keys, "rows")
     totals = counter_table(batch.spark, batch.run.state_path("counts"), added.schema, keys)
     totals.apply(added, batch.id)
-    new = totals.changes.read_batches([batch.id]).select(*keys, F.lit(0).alias("before"), "rows")
+    new = totals.applied(batch.id).select(*keys, F.lit(0).alias("before"), "rows")
     if batch.id > 0:
         earlier = totals.unmerged(before=batch.id).select(*keys, "rows", F.lit(0))
         new = add_up(new.union(earlier), keys).where(F.col("rows") > 0)

@@ -8,9 +8,8 @@ earlier batches stay in Parquet, where statistics skip most of them.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clicktide.functions.times import floor_to
+from clicktide.operators.sizing import near
 from clicktide.operators.skew import anti_join
 from clicktide.sinks.folders import BatchFolder
 from clicktide.sources.topics import MESSAGE_ID
@@ -18,26 +17,6 @@ from clicktide.streaming.runs import Batch
 
 OFFSETS_PER_RANGE = 1 << 20
 
-_MOST_RANGES = 64
-
-
-def near(history: DataFrame, rows: DataFrame, column: str, width: int) -> DataFrame:
-    """Narrow the history to the ranges of a column that the rows touch.
-
-    Rows that are scattered over too many ranges leave the history whole.
-    """
-    ranges = (
-        rows.where(F.isnotnull(column))
-        .groupBy(floor_to(F.col(column), width))
-        .agg(F.min(column), F.max(column))
-        .limit(_MOST_RANGES + 1)
-        .collect()
-    )
-    if len(ranges) > _MOST_RANGES:
-        return history
-    tests = [f"`{column}` BETWEEN {low}L AND {high}L" for _, low, high in ranges]
-    return history.where(" OR ".join(tests) or "false")
-
 
 def unseen(
     batch: Batch, rows: DataFrame, history: DataFrame, keys: Sequence[str], width: int

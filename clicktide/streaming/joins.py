@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import floor_to
+from clicktide.functions.times import HOUR_MS, floor_to
+from clicktide.operators.sizing import near
 from clicktide.operators.skew import salted_join
 from clicktide.operators.time_joins import SLOT
 from clicktide.sinks.folders import BatchFolder, as_struct
@@ -18,16 +19,22 @@ def new_pairs(batch: Batch, left: DataFrame, right: DataFrame, keys: Sequence[st
 
     Spark's stream-stream join keeps a key in one state partition for the life of the query.
     Keeping both histories as tables lets each batch split whichever keys are hot by then.
+    If a time slot is among the keys, only the history near the new rows is read.
     """
     lefts = BatchFolder(batch.spark, batch.run.state_path("left"), left.schema)
     rights = BatchFolder(batch.spark, batch.run.state_path("right"), right.schema)
     new_left = lefts.store(left.dropna(subset=list(keys)), batch.id)
     new_right = rights.store(right.dropna(subset=list(keys)), batch.id)
-
-    pairs = salted_join(new_left, rights.read(before=batch.id + 1), keys)
     if batch.id == 0:
-        return pairs
-    return pairs.union(salted_join(lefts.read(before=batch.id), new_right, keys))
+        return salted_join(new_left, new_right, keys)
+
+    old_left, old_right = lefts.read(before=batch.id), rights.read(before=batch.id)
+    if SLOT in keys:
+        old_left = near(old_left, new_right, SLOT, HOUR_MS)
+        old_right = near(old_right, new_left, SLOT, HOUR_MS)
+    return salted_join(new_left, old_right.union(new_right), keys).union(
+        salted_join(old_left, new_right, keys)
+    )
 
 
 class Unanswered:
@@ -51,46 +58,42 @@ class Unanswered:
         self.columns = as_struct(schema).names
         self.keys = list(keys)
         self.span_ms = span_ms
-        stored = f"{schema}, from_ms bigint, answered boolean"
-        self.table = upsert_table(spark, run.output, stored, row_id, keep="NOT answered")
+        stored = f"{schema}, from_ms bigint, {SLOT} bigint, answered boolean"
+        self.table = upsert_table(spark, run.output, stored, [*row_id, SLOT], keep="NOT answered")
 
     def update(self, batch: Batch, rows: DataFrame, events: DataFrame) -> None:
         """Insert the new rows that lack an answer, and delete old ones that now have one."""
-        slots = batch.cache(self._slots(batch, events))
-        candidates = (
-            rows.select(*self.columns, "from_ms", F.lit(True).alias("is_new"))
-            .union(self.table.read(before=batch.id).select(*self.columns, "from_ms", F.lit(False)))
-            .withColumn(SLOT, floor_to(F.col("from_ms"), self.span_ms + 1))
-        )
-        hit = (F.col("last_ms") >= F.col("from_ms")) | (
-            F.col("next_ms") <= F.col("from_ms") + self.span_ms
-        )
-        checked = salted_join(candidates, slots, [*self.keys, SLOT], "left").withColumn(
-            "answered", F.coalesce(hit, F.lit(False))
-        )
-        self.table.apply(checked.where(F.col("is_new") != F.col("answered")), batch.id)
+        added = self._merge_slots(self._slot_entries(events))
+        slots = MergeTable(batch.spark, self.run.state_path("slots"), added.schema, self._merge_slots)
+        slots.apply(added, batch.id)
+        known = slots.read()
+
+        checked = [*self.columns, "from_ms", SLOT]
+        slotted = rows.withColumn(SLOT, floor_to(F.col("from_ms"), self.span_ms + 1))
+        candidates = slotted.select(*checked, F.lit(True).alias("is_new"))
+        if batch.id > 0:
+            waiting = near(self.table.read(before=batch.id), slots.applied(batch.id), SLOT, HOUR_MS)
+            candidates = batch.cache(candidates.union(waiting.select(*checked, F.lit(False))))
+            known = near(known, candidates, SLOT, HOUR_MS)
+
+        hit = f"coalesce(last_ms >= from_ms OR next_ms <= from_ms + {self.span_ms}, false)"
+        judged = salted_join(candidates, known, [*self.keys, SLOT], "left")
+        changes = judged.withColumn("answered", F.expr(hit)).where("is_new <> answered")
+        self.table.apply(changes, batch.id)
 
     def read(self) -> DataFrame:
         return finished(self.table, self.run).select(*self.columns)
 
-    def _slots(self, batch: Batch, events: DataFrame) -> DataFrame:
-        """Per key and slot so far: its last event, and the first event of the slot after."""
-        at, nothing = F.col("at_ms"), F.lit(None).cast("bigint")
-        slot = floor_to(at, self.span_ms + 1)
-        entries = F.array(
-            F.struct(slot.alias(SLOT), at.alias("last_ms"), nothing.alias("next_ms")),
-            F.struct(
-                (slot - self.span_ms - 1).alias(SLOT), nothing.alias("last_ms"), at.alias("next_ms")
-            ),
+    def _slot_entries(self, events: DataFrame) -> DataFrame:
+        """Each event as the last of its own slot, and as the first after the slot before."""
+        slot = floor_to(F.col("at_ms"), self.span_ms + 1)
+        entries = F.stack(
+            F.lit(2), slot, "at_ms", F.lit(None), slot - self.span_ms - 1, F.lit(None), "at_ms"
         )
-
-        def merge(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys, SLOT).agg(
-                F.max("last_ms").alias("last_ms"), F.min("next_ms").alias("next_ms")
-            )
-
         usable = events.dropna(subset=[*self.keys, "at_ms"])
-        added = merge(usable.select(*self.keys, F.inline(entries)))
-        slots = MergeTable(batch.spark, self.run.state_path("slots"), added.schema, merge)
-        slots.apply(added, batch.id)
-        return slots.read(before=batch.id + 1)
+        return usable.select(*self.keys, entries.alias(SLOT, "last_ms", "next_ms"))
+
+    def _merge_slots(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.keys, SLOT).agg(
+            F.max("last_ms").alias("last_ms"), F.min("next_ms").alias("next_ms")
+        )

@@ -1,11 +1,13 @@
 """Starting stream jobs: where they read and write, and when they stop."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from clicktide import storage
 from clicktide.session import unless_set
 from clicktide.sinks.tables import MergeTable
 
@@ -75,6 +77,23 @@ class Batch:
             self._cached.pop().unpersist()
 
 
+def check_pair(spark: SparkSession, run: StreamRun) -> None:
+    """Give a new checkpoint and its output the same mark, and insist on it from then on.
+
+    Outputs skip the batch numbers that they have. Under another checkpoint's numbering, that
+    would silently drop rows.
+    """
+    ours, theirs = f"{run.checkpoint}/_pair", f"{run.output}/_pair"
+    mark = storage.read_note(spark, ours)
+    if not storage.exists(spark, theirs) and not storage.exists(spark, run.stream_checkpoint):
+        if mark is None:
+            mark = {"id": uuid.uuid4().hex}
+            storage.write_note(spark, ours, mark)
+        storage.write_note(spark, theirs, mark)
+    elif mark is None or storage.read_note(spark, theirs) != mark:
+        raise ValueError(f"{run.output} and {run.checkpoint} do not belong together")
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> None:
     """Start a stream and wait until it stops."""
     writer = writer.option("checkpointLocation", run.stream_checkpoint)
@@ -94,14 +113,17 @@ def append_stream(stream: DataFrame, run: StreamRun, file_format: str = "parquet
     return spark.read.format(file_format).schema(stream.schema).load(run.output)
 
 
-def for_each_batch(stream: DataFrame, run: StreamRun, process: Callable[[Batch], None]) -> None:
-    """Process a stateless stream with batch operators."""
+def for_each_batch(
+    stream: DataFrame, run: StreamRun, process: Callable[[Batch], None], mode: str = "append"
+) -> None:
+    """Process a stream with batch operators."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         with Batch(rows, batch_id, run) as batch:
             process(batch)
 
-    start(stream.sparkSession, stream.writeStream.foreachBatch(handle), run)
+    check_pair(stream.sparkSession, run)
+    start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), run)
 
 
 def for_each_result(
@@ -109,13 +131,12 @@ def for_each_result(
 ) -> None:
     """Process what a stream with Spark's own stateful operators emits in an output mode."""
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        with Batch(rows, batch_id, run) as batch:
-            # The state store moves on only if every row is read, even when a retry skips writing.
-            batch.cache(rows).count()
-            process(batch)
+    def handle(batch: Batch) -> None:
+        # The state store moves on only if every row is read, even when a retry skips writing.
+        batch.cache(batch.rows).count()
+        process(batch)
 
-    start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), run)
+    for_each_batch(stream, run, handle, mode)
 
 
 def finished(table: MergeTable, run: StreamRun) -> DataFrame:

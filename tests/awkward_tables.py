@@ -14,21 +14,21 @@ YEAR_2200_MS = 7_258_118_399_999
 WEEK_START_MS = 1_740_960_000_000
 WEEK_MS = 7 * 86_400_000
 
-USERS = [None, "", " ", "null", "ann", "Ann", "ann ", "é", "é", "o'k\"", "😀", "￮", "a\nb"]
+USERS = [None, "", " ", "null", "ann", "Ann", "ann ", "\u00e9", "e\u0301", "o'k\"", "\U0001f600", "\uffee", "a\nb"]
 URLS = [
     *(None, "", "./start", "./START", "./start#top", "./basket", "./basket?x=1", "./pay"),
     *("./pay#done", "./ware?id=1", "./ware?id=2", "./ware?id=007", "./ware?id=3\n"),
-    *("./ware?vid=7&id=x&id=8&id=9#id=1", "./ware?id=" + "9" * 19, "./ware#?id=4", "./ware?id=٣"),
-    *("./find?q=a,b", "./shelf?c=😀", "./shelf?c=￮", "./guide?p=" + "x" * 3_000, "?", 'a"\\b'),
+    *("./ware?vid=7&id=x&id=8&id=9#id=1", "./ware?id=" + "9" * 19, "./ware#?id=4", "./ware?id=\u0663"),
+    *("./find?q=a,b", "./shelf?c=\U0001f600", "./shelf?c=\uffee", "./guide?p=" + "x" * 3_000, "?", 'a"\\b'),
 ]
 PAUSES_MS = [0, 0, 1, 99, 100, 9_999, 10_000, 59_999, 60_000, 60_001, 600_000, 600_001]
-PROSE = ["", " ", "  ", "a", " a", "a  ", "a  b", "A\tb", "null \\N", "é é x", "😀 ￮"]
+PROSE = ["", " ", "  ", "a", " a", "a  ", "a  b", "A\tb", "null \\N", "\u00e9 e\u0301\u00a0x", "\U0001f600 \uffee"]
 BAD_CLICK_TEXTS = [
     *("", "  ", "\t", "user, url, ms", "a,b", ",,", " ,u,1", "a, ,1", "a,u,", "a,u,1.5", "a,u,+1"),
-    *("a,u,١٢", "a,u,12345678901234", "a,u,\t1", "a,u,1 ", "a,u,- 1", "a;u;1"),
+    *("a,u,\u0661\u0662", "a,u,12345678901234", "a,u,\t1", "a,u,1\u2028", "a,u,- 1", "a;u;1"),
 ]
 BAD_BYTES = [b"\xff", b"\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xc0\xaf", b"\x80"]
-FILE_NAMES = ["edge-1.txt", "007", "a b+c%20.txt", "_hidden", "é*.txt", "x=y:z"]
+FILE_NAMES = ["edge-1.txt", "007", "a b+c%20.txt", "_hidden", "\u00e9*.txt", "x=y:z"]
 
 
 def _ids(rng, rows):

@@ -41,6 +41,7 @@ STATED = [
     (journeys.landing_page_stats, journeys.LANDING_PAGE_STATS_SQL),
     (journeys.url_transitions, journeys.URL_TRANSITIONS_SQL),
     (journeys.checkout_funnel, journeys.CHECKOUT_FUNNEL_SQL),
+    (journeys.search_attribution, journeys.SEARCH_ATTRIBUTION_SQL),
     (journeys.concurrent_sessions, journeys.CONCURRENT_SESSIONS_SQL),
     (journeys.daily_retention, journeys.DAILY_RETENTION_SQL),
     (journeys.click_depth, journeys.CLICK_DEPTH_SQL),
@@ -60,6 +61,7 @@ STATED = [
     (row_logic.custom_reduce_latest_click, row_logic.LATEST_CLICK_SQL),
     (row_logic.custom_accumulator_views_per_visitor, row_logic.VIEWS_PER_VISITOR_SQL),
     (row_logic.custom_window_click_gaps, row_logic.WINDOW_CLICK_GAPS_SQL),
+    (row_logic.closed_window_click_gaps, row_logic.CLOSED_WINDOW_CLICK_GAPS_SQL),
     (running.running_user_clicks, running.RUNNING_USER_CLICKS_SQL),
     (running.most_active_user_history, running.MOST_ACTIVE_USER_HISTORY_SQL),
     (running.top_user, running.TOP_USER_SQL),
@@ -76,6 +78,7 @@ STATED = [
     (topics.topic_partition_watermarks, topics.TOPIC_PARTITION_WATERMARKS_SQL),
     (topics.topic_page_views_to_topic, topics.TOPIC_PAGE_VIEWS_TO_TOPIC_SQL),
     (topics.consumer_group_lag, topics.CONSUMER_GROUP_LAG_SQL),
+    (topics.topic_delivery_health, topics.TOPIC_DELIVERY_HEALTH_SQL),
     (traffic.literal_url_watchlist, traffic.URL_WATCHLIST_SQL),
     (traffic.top_urls_sliding, traffic.TOP_URLS_SLIDING_SQL),
     (traffic.window_top_user, traffic.WINDOW_TOP_USER_SQL),
