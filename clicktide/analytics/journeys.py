@@ -108,7 +108,9 @@ def search_conversions(clicks: DataFrame, within_ms: int) -> DataFrame:
     searches = whole.where(F.col("page") == urls.SEARCH).selectExpr(
         "user_id", "ts_ms", "seq", "url AS search_url", "ts_ms AS search_ts_ms"
     )
-    payments = whole.where(F.col("page") == urls.PAY).selectExpr("user_id", "ts_ms", "seq AS pay_seq")
+    payments = whole.where(F.col("page") == urls.PAY).selectExpr(
+        "user_id", "ts_ms", "seq AS pay_seq"
+    )
     credited = (
         as_of_join(payments, searches, ["user_id"], "ts_ms", tie_break="seq")
         .selectExpr("search_url", "ts_ms - search_ts_ms AS lag_ms")

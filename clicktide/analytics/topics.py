@@ -42,7 +42,10 @@ def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """
     messages = records.select(*MESSAGE_ID, "msg_time", F.lit(1).alias("is_message"))
     positions = latest_commits(commits).select(
-        "group_id", *PARTITION, F.col("next_offset").alias("msg_offset"), F.lit(0).alias("is_message")
+        "group_id",
+        *PARTITION,
+        F.col("next_offset").alias("msg_offset"),
+        F.lit(0).alias("is_message"),
     )
     order = ["msg_offset", "is_message"]
     both = messages.distinct().unionByName(positions, allowMissingColumns=True)

@@ -26,7 +26,9 @@ def url_summary(clicks: DataFrame) -> DataFrame:
 
 def watchlist_activity(clicks: DataFrame, urls: Sequence[str]) -> DataFrame:
     """Views and latest time for each listed URL, also for those that nobody visited."""
-    entries = numbered_rows(clicks.sparkSession, [(url,) for url in urls], "list_no int, url string")
+    entries = numbered_rows(
+        clicks.sparkSession, [(url,) for url in urls], "list_no int, url string"
+    )
     activity = url_summary(clicks.where(F.col("url").isin(list(urls))))
     return entries.join(activity, "url", "left").select(
         "list_no", "url", F.zeroifnull("views").alias("views"), "last_ts_ms"

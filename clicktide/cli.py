@@ -69,7 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
             )
             for parameter in _parameters(function):
                 _add_option(command, parameter)
-            command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
+            command.add_argument(
+                "--save", metavar="FOLDER", help="write the result to a new folder"
+            )
             command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
             command.set_defaults(function=function)
     return parser

@@ -51,7 +51,9 @@ def live_page_views(
 
     At the end of input, the windows that are still open are read out of the state store.
     """
-    windows = BatchFolder(spark, run.output, f"url string, {START} bigint, {END} bigint, views bigint")
+    windows = BatchFolder(
+        spark, run.output, f"url string, {START} bigint, {END} bigint, views bigint"
+    )
 
     def publish(counts: DataFrame, batch_id: int) -> None:
         bounds = {START: _unshifted("window.start"), END: _unshifted("window.end")}

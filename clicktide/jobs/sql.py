@@ -63,7 +63,9 @@ def query_changes(
         changes = changelog.differences(table.read(before=batch_id), updates, keys)
         return changes.select(F.lit(batch_id).cast("bigint").alias("batch_no"), "*")
 
-    log = BatchFolder(spark, f"{run.output}/changelog", told(no_rows(spark, results.schema), 0).schema)
+    log = BatchFolder(
+        spark, f"{run.output}/changelog", told(no_rows(spark, results.schema), 0).schema
+    )
 
     def process(batch: Batch) -> None:
         log.append(told(batch.rows, batch.id), batch.id)
@@ -106,7 +108,9 @@ def url_count_changes(spark: SparkSession, run: StreamRun, view: str = VIEW) ->
     """
     changes = BatchFolder(spark, run.output, _CHANGES)
     stream = _query_view(spark, run, view, _COUNTED_URLS.format(view=view))
-    for_each_ordered_batch(stream, run, lambda batch: changes.append(_count_changes(batch), batch.id))
+    for_each_ordered_batch(
+        stream, run, lambda batch: changes.append(_count_changes(batch), batch.id)
+    )
     return changes.read()
 
 

@@ -73,7 +73,9 @@ def alert_abandoned_baskets(
     # second: a payment cancels a view of the same millisecond, but a view not itself.
     half_ms = 2 * F.col("ts_ms")
     schema = "user_id string, basket_ts_ms bigint, alert_ts_ms bigint"
-    timers = Unanswered(spark, run, schema, ["user_id", "basket_ts_ms"], ["user_id"], 2 * patience_ms)
+    timers = Unanswered(
+        spark, run, schema, ["user_id", "basket_ts_ms"], ["user_id"], 2 * patience_ms
+    )
     clock = upsert_table(spark, run.state_path("clock"), "ts_ms bigint", [], version=["ts_ms"])
 
     def process(batch: Batch) -> None:

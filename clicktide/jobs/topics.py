@@ -21,7 +21,14 @@ from clicktide.sources.streams import click_stream
 from clicktide.sources.topics import MESSAGE_ID, brokers, record_stream, stored_records, to_kafka
 from clicktide.streaming.carry import updated_counts
 from clicktide.streaming.dedupe import OFFSETS_PER_RANGE, new_messages, unseen
-from clicktide.streaming.runs import Batch, StreamRun, append_stream, finished, for_each_batch, start
+from clicktide.streaming.runs import (
+    Batch,
+    StreamRun,
+    append_stream,
+    finished,
+    for_each_batch,
+    start,
+)
 
 _MESSAGE_ID = "topic string, partition_id bigint, msg_offset bigint"
 
@@ -40,7 +47,9 @@ def consume(
         record_stream(spark, run, topic, group, start="latest")
         .where(F.isnotnull("msg_value"))
         .select(
-            "partition_id", "msg_offset", labelled(label, utf8_text(F.col("msg_value"))).alias("line")
+            "partition_id",
+            "msg_offset",
+            labelled(label, utf8_text(F.col("msg_value"))).alias("line"),
         )
     )
     return append_stream(lines, run)
@@ -54,7 +63,9 @@ def publish_users(spark: SparkSession, run: StreamRun, topic: str) -> DataFrame
     messages = (
         click_stream(spark, run)
         .where(F.isnotnull("user_id"))
-        .select("seq", F.lit(topic).alias("topic"), F.col("user_id").cast("binary").alias("msg_value"))
+        .select(
+            "seq", F.lit(topic).alias("topic"), F.col("user_id").cast("binary").alias("msg_value")
+        )
     )
     if servers := brokers(run.output):
         writer = to_kafka(messages).writeStream.format("kafka")

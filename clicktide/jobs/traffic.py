@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from clicktide.analytics import traffic
 from clicktide.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, utc_clock_ms
 from clicktide.operators.aggregates import add_up, count_by
-from clicktide.operators.windows import END, START, merge_sessions, session_counts, sliding, tumbling
+from clicktide.operators.windows import (
+    END,
+    START,
+    merge_sessions,
+    session_counts,
+    sliding,
+    tumbling,
+)
 from clicktide.sinks.folders import BATCH_ID
 from clicktide.sinks.tables import MergeTable, counter_table
 from clicktide.sources.streams import file_stream, timed_click_stream

@@ -43,7 +43,9 @@ def _amounts(clicks: DataFrame, key: str, window_ms: int, amount: Column) -> Dat
 def _close(batch: OrderedBatch, amounts: DataFrame, delay_ms: int) -> DataFrame:
     """Add the amounts to their open windows, and return the windows that this batch closes."""
     window = amounts.columns[:-1]
-    return release_when_due(batch, amounts, F.col(END) + delay_ms, lambda rows: add_up(rows, window))
+    return release_when_due(
+        batch, amounts, F.col(END) + delay_ms, lambda rows: add_up(rows, window)
+    )
 
 
 def _publish_closed(
@@ -123,7 +125,9 @@ def correct_with_late_clicks(
     the same late clicks again does nothing.
     """
     window = ["user_id", START, END]
-    schema = f"user_id string, {START} bigint, {END} bigint, on_time_clicks bigint, late_clicks bigint"
+    schema = (
+        f"user_id string, {START} bigint, {END} bigint, on_time_clicks bigint, late_clicks bigint"
+    )
     table = counter_table(spark, f"{run.output}/counts", schema, window)
     side = BatchFolder(spark, f"{run.output}/late", _LATE_CLICKS)
 
@@ -133,7 +137,8 @@ def correct_with_late_clicks(
         closed = _close(batch, ones, delay_ms)
         table.apply(closed.withColumn("late_clicks", F.lit(0)), 2 * batch.id)
         if batch.size:
-            late = count_by(tumbling(side.read_batches([batch.id]), window_ms), window, "late_clicks")
+            diverted = tumbling(side.read_batches([batch.id]), window_ms)
+            late = count_by(diverted, window, "late_clicks")
             table.apply(late.withColumn("on_time_clicks", F.lit(0)), 2 * batch.id + 1)
 
     for_each_ordered_batch(timed_click_stream(spark, run), run, process, waits_for_time=True)

@@ -58,7 +58,8 @@ def fit(training: DataFrame) -> CheckoutModel:
     page_rates = training.groupBy("landing_page").agg(page_rate.alias("page_rate"))
 
     squared_errors = [
-        F.zeroifnull(F.sum((paid - _probability(overall_rate, prior)) ** 2)) for prior in _USER_PRIORS
+        F.zeroifnull(F.sum((paid - _probability(overall_rate, prior)) ** 2))
+        for prior in _USER_PRIORS
     ]
     errors = lookup(training, page_rates, ["landing_page"]).agg(*squared_errors).collect()[0]
     _, user_prior = min(zip(errors, _USER_PRIORS))

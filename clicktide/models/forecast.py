@@ -51,7 +51,9 @@ def forecast(history: DataFrame, history_days: int, from_ms: int, hours: int) ->
     return pages.select("page", "hour_start_ms", expected.alias("forecast_views"))
 
 
-def backtest(clicks: DataFrame, cutoff_ms: int, history_days: int = 5, hours: int = 48) -> DataFrame:
+def backtest(
+    clicks: DataFrame, cutoff_ms: int, history_days: int = 5, hours: int = 48
+) -> DataFrame:
     """Forecast the hours from the cutoff on, each beside the views that it really had."""
     if cutoff_ms % HOUR_MS:
         raise ValueError("the cutoff must be a full hour")
@@ -61,5 +63,7 @@ def backtest(clicks: DataFrame, cutoff_ms: int, history_days: int = 5, hours: in
     return (
         forecast(history, history_days, cutoff_ms, hours)
         .join(views, ["page", "hour_start_ms"], "left")
-        .select("page", "hour_start_ms", F.zeroifnull("views").alias("actual_views"), "forecast_views")
+        .select(
+            "page", "hour_start_ms", F.zeroifnull("views").alias("actual_views"), "forecast_views"
+        )
     )

@@ -58,7 +58,9 @@ def fit(steps: DataFrame) -> NextPageModel:
     contexts = (
         lookup(counts.dropna(), usual, ["page"])
         .groupBy("previous_page", "page")
-        .agg(favourite.alias("special"), F.max("moves").alias("pro"), F.sum(to_usual).alias("contra"))
+        .agg(
+            favourite.alias("special"), F.max("moves").alias("pro"), F.sum(to_usual).alias("contra")
+        )
     )
     pro, contra = F.col("pro"), F.col("contra")
     special = contexts.where(pro - contra > _CLEAR_LEAD * F.sqrt(pro + contra))

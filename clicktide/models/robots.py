@@ -25,7 +25,7 @@ def _share(is_move: Column, condition: Column) -> Column:
 
 
 def robot_scores(
-    clicks: DataFrame, threshold: float = 0.7, gap_ms: int = SESSION_GAP_MS
+    clicks: DataFrame, threshold: float = 0.65, gap_ms: int = SESSION_GAP_MS
 ) -> DataFrame:
     """One row per user: the evidence, a ``robot_score`` from 0 to 1, and ``is_robot``."""
     pause = F.col("ts_ms") - F.col("before.ts_ms")

@@ -35,7 +35,9 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: in
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def count_through(ranges: DataFrame, first: str, last: str, name: str, run_length: int) -> DataFrame:
+def count_through(
+    ranges: DataFrame, first: str, last: str, name: str, run_length: int
+) -> DataFrame:
     """Give each row once for every number from ``first`` to ``last``.
 
     Long ranges are cut into runs and spread over the cluster before they are spelled out.

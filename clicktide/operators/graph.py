@@ -139,7 +139,9 @@ def reach_chance(moves: DataFrame, targets: DataFrame, steps: int) -> DataFrame:
     with no chance are left out.
     """
     onward = salted_join(moves, targets.withColumnRenamed("node", "src"), ["src"], "left_anti")
-    backward = targets.select(*_loops(F.col("node"), 1.0)).union(onward.select("dst", "src", "weight"))
+    backward = targets.select(*_loops(F.col("node"), 1.0)).union(
+        onward.select("dst", "src", "weight")
+    )
     values = targets.withColumn("value", F.lit(1.0))
     with _Propagation(backward) as graph:
         for done in range(steps):

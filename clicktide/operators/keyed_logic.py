@@ -171,7 +171,8 @@ def new_states(outcome: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state that each key ended with; null where the logic cleared it."""
     named = [F.col(f"{_KEY_PREFIX}{key}").alias(key) for key in keys]
     last_piece = F.max_by(F.struct(SAVED, DUE), PIECE).alias("_last")
-    return outcome.where(F.isnotnull(PIECE)).groupBy(*named).agg(last_piece).select(*keys, "_last.*")
+    states = outcome.where(F.isnotnull(PIECE))
+    return states.groupBy(*named).agg(last_piece).select(*keys, "_last.*")
 
 
 @dataclass(frozen=True)

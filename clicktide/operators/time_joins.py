@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import floor_to
-from clicktide.operators.skew import salted_join
 from clicktide.operators.timeline import Timeline, latest
 
 SLOT = "slot_ms"
 
 
 def _slots_reached(from_ms: Column, span_ms: int, slot_ms: int) -> Column:
-    return F.sequence(floor_to(from_ms, slot_ms), floor_to(from_ms + span_ms, slot_ms), F.lit(slot_ms))
+    first, last = floor_to(from_ms, slot_ms), floor_to(from_ms + span_ms, slot_ms)
+    return F.sequence(first, last, F.lit(slot_ms))
 
 
 def interval_join_sides(

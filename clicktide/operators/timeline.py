@@ -183,7 +183,8 @@ class Timeline:
         )
         # Spark warns of windows without a key; this one sees a row per piece, so give it one.
         line = self.keys or [F.pmod(PIECE, F.lit(1))]
-        earlier = Window.partitionBy(*line).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*line).orderBy(PIECE)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return summaries.withColumns(
             {name: fold.repeat(name).running.over(earlier) for name, fold in folds.items()}
         )

@@ -172,4 +172,5 @@ def process_windows(
         return ((*group, *result) for result in logic(group[:-2], *group[-2:], members))
 
     by_window = distinct.repartition(*groups).sortWithinPartitions(*groups, "ts_ms")
-    return transform_groups(by_window, groups, handle, ", ".join([*declared(windowed, groups), schema]))
+    keyed_schema = ", ".join([*declared(windowed, groups), schema])
+    return transform_groups(by_window, groups, handle, keyed_schema)

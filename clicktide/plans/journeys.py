@@ -59,7 +59,8 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEARCH_ATTRIBUTION_SQL = f"""
 WITH clicks AS {sql.COMPLETE_CLICKS},
-searches AS (SELECT url AS search_url, count(*) AS searches FROM clicks WHERE page = './find' GROUP BY url),
+searches AS (
+    SELECT url AS search_url, count(*) AS searches FROM clicks WHERE page = './find' GROUP BY url),
 credits AS (
     SELECT search.url AS search_url, pay.ts_ms - search.ts_ms AS lag_ms
     FROM clicks AS pay JOIN clicks AS search USING (user_id)

@@ -54,7 +54,8 @@ def view_counters(window_ms: int) -> KeyedLogic:
         counters.set_timer(end_ms)
 
     def on_timer(end_ms: int, counters: KeyState) -> Iterator[tuple]:
-        yield counters.now_ms, counters.key[0], end_ms - window_ms, end_ms, counters.value.pop(end_ms)
+        url, views = counters.key[0], counters.value.pop(end_ms)
+        yield counters.now_ms, url, end_ms - window_ms, end_ms, views
         if not counters.value:
             counters.clear()
 

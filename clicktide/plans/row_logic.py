@@ -138,7 +138,9 @@ def custom_accumulator_views_per_visitor(spark: SparkSession, data_dir: str) ->
     """Views, visitors and their ratio per URL and 10 minutes, from a Python accumulator."""
     window = ["url", START, END]
     clicks = tumbling(CLICK_LOG.read(spark, data_dir), 10 * MINUTE_MS)
-    return aggregate_by_key(count_by(clicks, [*window, "user_id"], "views"), window, VIEWS_PER_VISITOR)
+    return aggregate_by_key(
+        count_by(clicks, [*window, "user_id"], "views"), window, VIEWS_PER_VISITOR
+    )
 
 
 def median_and_longest_gap(

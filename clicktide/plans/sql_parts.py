@@ -23,7 +23,8 @@ def time_text(ms: str) -> str:
 
 def tokens(line: str) -> str:
     trimmed = f"rtrim({line}, ' ')"
-    return f"CASE WHEN {line} <> '' AND {trimmed} = '' THEN [] ELSE string_split({trimmed}, ' ') END"
+    only_spaces = f"{line} <> '' AND {trimmed} = ''"
+    return f"CASE WHEN {only_spaces} THEN [] ELSE string_split({trimmed}, ' ') END"
 
 
 # UTF-8 in hexadecimal digits: a continuation byte, and how 3- and 4-byte sequences begin.

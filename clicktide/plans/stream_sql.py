@@ -46,7 +46,9 @@ def user_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_activity_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch changed a SQL table of views and latest click time per URL."""
     sql = f"SELECT url, COUNT(*) AS views, MAX(ts_ms) AS last_ts_ms FROM {jobs.VIEW} GROUP BY url"
-    return replay(spark, data_dir, jobs.query_changes, CLICK_LOG, deliveries=2, sql=sql, keys=["url"])
+    return replay(
+        spark, data_dir, jobs.query_changes, CLICK_LOG, deliveries=2, sql=sql, keys=["url"]
+    )
 
 
 CHANGELOG_ACTIVITY_HISTOGRAM_SQL = f"""

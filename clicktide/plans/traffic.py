@@ -94,7 +94,8 @@ def url_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_TYPE_HOURLY_TRAFFIC_SQL = """
 SELECT event_type, window_start_ms, window_start_ms + 3600000 AS window_end_ms,
     count(*) AS views, count(DISTINCT user_id) AS visitors
-FROM (SELECT *, epoch_ms(date_trunc('hour', ts)) AS window_start_ms FROM events WHERE ts IS NOT NULL)
+FROM (
+    SELECT *, epoch_ms(date_trunc('hour', ts)) AS window_start_ms FROM events WHERE ts IS NOT NULL)
 GROUP BY ALL
 """
 

@@ -37,7 +37,9 @@ FROM {sql.windowed_arrivals(100)} WHERE NOT late GROUP BY ALL
 
 def short_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicks in 100-millisecond windows; late clicks go to a side folder."""
-    return replay(spark, data_dir, windows.count_in_windows, CLICK_LOG, window_ms=100, keep_late=True)
+    return replay(
+        spark, data_dir, windows.count_in_windows, CLICK_LOG, window_ms=100, keep_late=True
+    )
 
 
 USER_WINDOW_TS_SUM_SQL = f"""
@@ -75,7 +77,8 @@ def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_CLICK_SIDE_OUTPUT_SQL = f"""
-SELECT seq, user_id, url, ts_ms, window_end_ms, watermark_ms FROM {sql.windowed_arrivals(100)} WHERE late
+SELECT seq, user_id, url, ts_ms, window_end_ms, watermark_ms
+FROM {sql.windowed_arrivals(100)} WHERE late
 """
 
 
@@ -116,7 +119,8 @@ WITH marked AS (
     FROM {sql.TIMED_CLICKS})
 SELECT user_id, min(ts_ms) AS session_start_ms, max(ts_ms) + 60000 AS session_end_ms,
     count(*) AS clicks
-FROM (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS session_no FROM marked)
+FROM (
+    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS session_no FROM marked)
 GROUP BY user_id, session_no
 """
 

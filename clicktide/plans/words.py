@@ -61,7 +61,8 @@ WITH uses AS (
     FROM {sql.MESSAGES} WHERE topic = 'quickstart-events' AND msg_time IS NOT NULL),
 counts AS (SELECT hour_start, word, count(*) AS occurrences FROM uses WHERE word <> '' GROUP BY ALL)
 SELECT hour_start,
-    CAST(row_number() OVER (PARTITION BY hour_start ORDER BY occurrences DESC, word) AS INT) AS place,
+    CAST(row_number() OVER (PARTITION BY hour_start ORDER BY occurrences DESC, word) AS INT)
+        AS place,
     word, occurrences
 FROM counts QUALIFY place <= 10
 """

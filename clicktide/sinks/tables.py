@@ -94,7 +94,11 @@ class MergeTable:
 
 
 def counter_table(
-    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], keep: str = "true"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    keys: Sequence[str],
+    keep: str = "true",
 ) -> MergeTable:
     """A table to whose other columns each change is added."""
     return MergeTable(spark, path, schema, lambda rows: add_up(rows.drop(BATCH_ID), keys), keep)

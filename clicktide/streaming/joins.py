@@ -64,7 +64,9 @@ class Unanswered:
     def update(self, batch: Batch, rows: DataFrame, events: DataFrame) -> None:
         """Insert the new rows that lack an answer, and delete old ones that now have one."""
         added = self._merge_slots(self._slot_entries(events))
-        slots = MergeTable(batch.spark, self.run.state_path("slots"), added.schema, self._merge_slots)
+        slots = MergeTable(
+            batch.spark, self.run.state_path("slots"), added.schema, self._merge_slots
+        )
         slots.apply(added, batch.id)
         known = slots.read()
 

@@ -103,7 +103,9 @@ def _closing_batch(stream: DataFrame, run: StreamRun) -> OrderedBatch:
         batch_id += 1
         _write_progress(spark, run, batch_id, _Progress(time_ms=END_OF_TIME))
     before = _read_progress(spark, run, batch_id - 1) or _Progress()
-    return OrderedBatch(no_rows(spark, stream.schema), batch_id, run, 0, before.time_ms, END_OF_TIME)
+    return OrderedBatch(
+        no_rows(spark, stream.schema), batch_id, run, 0, before.time_ms, END_OF_TIME
+    )
 
 
 def for_each_ordered_batch(

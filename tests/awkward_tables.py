@@ -14,15 +14,42 @@ YEAR_2200_MS = 7_258_118_399_999
 WEEK_START_MS = 1_740_960_000_000
 WEEK_MS = 7 * 86_400_000
 
-USERS = [None, "", " ", "null", "ann", "Ann", "ann ", "\u00e9", "e\u0301", "o'k\"", "\U0001f600", "\uffee", "a\nb"]
+USERS = [
+    None,
+    "",
+    " ",
+    "null",
+    "ann",
+    "Ann",
+    "ann ",
+    "\u00e9",
+    "e\u0301",
+    "o'k\"",
+    "\U0001f600",
+    "\uffee",
+    "a\nb",
+]
 URLS = [
     *(None, "", "./start", "./START", "./start#top", "./basket", "./basket?x=1", "./pay"),
     *("./pay#done", "./ware?id=1", "./ware?id=2", "./ware?id=007", "./ware?id=3\n"),
-    *("./ware?vid=7&id=x&id=8&id=9#id=1", "./ware?id=" + "9" * 19, "./ware#?id=4", "./ware?id=\u0663"),
-    *("./find?q=a,b", "./shelf?c=\U0001f600", "./shelf?c=\uffee", "./guide?p=" + "x" * 3_000, "?", 'a"\\b'),
+    *("./ware?vid=7&id=x&id=8&id=9#id=1", "./ware?id=" + "9" * 19, "./ware#?id=4"),
+    *("./ware?id=\u0663", "./guide?p=" + "x" * 3_000),
+    *("./find?q=a,b", "./shelf?c=\U0001f600", "./shelf?c=\uffee", "?", 'a"\\b'),
 ]
 PAUSES_MS = [0, 0, 1, 99, 100, 9_999, 10_000, 59_999, 60_000, 60_001, 600_000, 600_001]
-PROSE = ["", " ", "  ", "a", " a", "a  ", "a  b", "A\tb", "null \\N", "\u00e9 e\u0301\u00a0x", "\U0001f600 \uffee"]
+PROSE = [
+    "",
+    " ",
+    "  ",
+    "a",
+    " a",
+    "a  ",
+    "a  b",
+    "A\tb",
+    "null \\N",
+    "\u00e9 e\u0301\u00a0x",
+    "\U0001f600 \uffee",
+]
 BAD_CLICK_TEXTS = [
     *("", "  ", "\t", "user, url, ms", "a,b", ",,", " ,u,1", "a, ,1", "a,u,", "a,u,1.5", "a,u,+1"),
     *("a,u,\u0661\u0662", "a,u,12345678901234", "a,u,\t1", "a,u,1\u2028", "a,u,- 1", "a;u;1"),
@@ -79,7 +106,9 @@ def _lines(rng, texts):
 
 
 def _instant(ts_ms, micros=0):
-    return None if ts_ms is None else datetime.fromtimestamp(0, UTC) + timedelta(0, 0, micros, ts_ms)
+    if ts_ms is None:
+        return None
+    return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=ts_ms, microseconds=micros)
 
 
 def _records(rng, clicks):
@@ -121,14 +150,26 @@ def build(seed=0):
     tags = [None, "", "web", "a,b"]
     cells = [(user, "info", "last_url", "old", rng.choice(clicks)[3] or 0) for user in USERS[1:9]]
     cells += [("rowkey", "info", "a", None, YEAR_2200_MS), ("rowkey", "meta", "a", "", 0)]
-    cells += [("kiosk_00", "info", "last_url", None, YEAR_2200_MS), ("ann", "meta", "theme", "x", 1)]
+    cells += [
+        ("kiosk_00", "info", "last_url", None, YEAR_2200_MS),
+        ("ann", "meta", "theme", "x", 1),
+    ]
     endings = ["", "\n", "\r\n", "\r", "\n\n", "\r\r\n", "\n\r"]
     documents = [
-        (doc_id, "".join(rng.choices(PROSE + endings, k=doc_id % 7)), rng.choice([None, "en", "EN"]))
+        (
+            doc_id,
+            "".join(rng.choices(PROSE + endings, k=doc_id % 7)),
+            rng.choice([None, "en", "EN"]),
+        )
         for doc_id in range(120)
     ]
     events = [
-        (number // 2, time and time.replace(tzinfo=None), rng.choice([None, 1, 2]), rng.choice(tags))
+        (
+            number // 2,
+            time and time.replace(tzinfo=None),
+            rng.choice([None, 1, 2]),
+            rng.choice(tags),
+        )
         for number, time in enumerate(_instant(ts_ms, 999) for ts_ms in _times(rng, 200))
     ]
     built = {

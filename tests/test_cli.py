@@ -25,7 +25,9 @@ def test_logic_is_named_by_its_import_path(spark, stream, capsys):
 
 
 def test_a_query_is_saved_to_a_folder(spark, small_tables, tmp_path):
-    cli.main(["query", "literal_url_watchlist", f"--data-dir={small_tables}", f"--save={tmp_path}/out"])
+    cli.main(
+        ["query", "literal_url_watchlist", f"--data-dir={small_tables}", f"--save={tmp_path}/out"]
+    )
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
 
 

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 
@@ -27,7 +28,8 @@ def assert_visitors_are_close(frame, tables, exact_sql):
     errors = [(abs(estimates[key] - visitors), visitors) for key, visitors in exact.items()]
     assert all(estimate >= 1 for estimate in estimates.values())
     assert all(error <= 3 + 0.2 * visitors for error, visitors in errors)
-    assert sum(error > 2 + 0.05 * visitors for error, visitors in errors) <= math.ceil(len(exact) / 100)
+    outliers = sum(error > 2 + 0.05 * visitors for error, visitors in errors)
+    assert outliers <= math.ceil(len(exact) / 100)
 
 
 def test_daily_visitors(spark, tables):
@@ -58,12 +60,12 @@ def test_frequent_words(spark, tables):
 
 
 def test_frequent_words_among_far_more_words_than_the_sketch_holds(spark, stream):
-    exact = {}
+    exact = Counter()
     for file in range(3):
-        words = ["edge" if n % 20 == 0 else "near" if n % 50 == 1 else f"{file}-{n}" for n in range(5_000)]
+        words = [f"{file}-{number}" for number in range(5_000)]
+        words[::20], words[1::50] = ["edge"] * 250, ["near"] * 100
         stream.add_text(" ".join(words))
-        for word in words:
-            exact[word] = exact.get(word, 0) + 1
+        exact.update(words)
     rows = frequent_words(spark, stream.run(), one_in=20).collect()
     assert [row.word for row in rows] == ["edge"]
     assert_frequent_words(rows, exact, 20)

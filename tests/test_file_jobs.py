@@ -41,7 +41,8 @@ def test_lanes_keep_users_together_or_spread_evenly(spark, small_tables):
         assert Counter(row[1:5] for row in own) == clicks
         assert sorted(sizes) == [0, 1, 2, 3]
         assert all(abs(size - mean) <= allowed for size in sizes.values())
-        together = len({(row.user_id, row.lane) for row in own}) == len({row.user_id for row in own})
+        placements = {(row.user_id, row.lane) for row in own}
+        together = len(placements) == len({row.user_id for row in own})
         assert together == (branch == "by_user")
 
 
@@ -77,7 +78,10 @@ def test_every_line_is_parsed_or_quarantined_under_its_file_name(spark, stream):
     clicks = ingest.parse_files(spark, str(stream.source), str(stream.output))
     quarantine = spark.read.parquet(str(stream.output / "quarantine"))
     assert bag(clicks) == {(name, "Bob", "./cart", 2000): 2}
-    assert sorted(quarantine.collect()) == [(name, "", "blank"), (name, "user, url, ms", "bad_time")]
+    assert sorted(quarantine.collect()) == [
+        (name, "", "blank"),
+        (name, "user, url, ms", "bad_time"),
+    ]
 
 
 def test_a_repeated_backfill_changes_nothing(spark, tmp_path):
@@ -111,7 +115,8 @@ def test_a_custom_target_is_opened_fed_and_closed_and_a_replay_changes_nothing(s
         table = cells.put_words(spark, stream.run(), start, FileStore())
         assert sorted(table.collect()) == [("rowkey", "info", word, "1") for word in "ab"]
         stream.forget_last_commit()
-    assert sorted(word for path in store.iterdir() for word in path.read_text().split()) == ["a", "b"]
+    put = [word for path in store.iterdir() for word in path.read_text().split()]
+    assert sorted(put) == ["a", "b"]
 
 
 def test_old_clicks_sent_again_do_not_overwrite_a_newer_url(spark, stream):

@@ -62,7 +62,12 @@ def test_times_before_1970_are_floored_while_division_truncates(spark):
     check(spark, lambda ms: times.ceil_to(ms, 10), "bigint", {-11: -10, 0: 0, 1: 10})
     check(spark, lambda ms: times.div(ms, 5), "bigint", {-7: -1, 7: 1})
     check(spark, times.utc_date, "bigint", {-1: date(1969, 12, 31), 0: date(1970, 1, 1)})
-    check(spark, times.utc_clock_ms, "timestamp_ntz", {datetime(1969, 12, 31, 23, 59, 59, 999_999): -1})
+    check(
+        spark,
+        times.utc_clock_ms,
+        "timestamp_ntz",
+        {datetime(1969, 12, 31, 23, 59, 59, 999_999): -1},
+    )
 
 
 def test_a_window_must_have_a_length(spark):
@@ -71,7 +76,9 @@ def test_a_window_must_have_a_length(spark):
 
 
 def test_pages_and_products(spark):
-    check(spark, urls.page, "string", {"./a?b#c": "./a", "./a#b?c": "./a", "?x": "", "./a ": "./a "})
+    check(
+        spark, urls.page, "string", {"./a?b#c": "./a", "./a#b?c": "./a", "?x": "", "./a ": "./a "}
+    )
     check(spark, urls.is_product, "string", {"./ware?id=7": True, "./ware?id=7\n": False})
 
 
@@ -86,7 +93,9 @@ def test_each_fault_of_a_click_line_has_its_verdict(spark):
         "a, b, 1\n": "bad_time",
         " a , b,c , -5 ": "ok",
     }
-    parsed = parse_clicks(literal_rows(spark, [(line,) for line in verdicts], "line string"), "line")
+    parsed = parse_clicks(
+        literal_rows(spark, [(line,) for line in verdicts], "line string"), "line"
+    )
     assert {row.line: row.verdict for row in parsed.collect()} == verdicts
     assert parsed.where("verdict = 'ok'").first()[1:4] == ("a", "b,c", -5)
 

@@ -32,7 +32,9 @@ def test_url_rank_is_the_fixed_point(spark, small_tables):
     moves = database(small_tables).sql(journeys.URL_TRANSITIONS_SQL).fetchall()
     edges = [move[:3] for move in moves if move[1] not in (None, move[0])]
     expected = solved_ranks(list({move[0] for move in moves}), edges)
-    assert dict(journeys.url_rank(spark, small_tables).collect()) == pytest.approx(expected, rel=1e-7)
+    assert dict(journeys.url_rank(spark, small_tables).collect()) == pytest.approx(
+        expected, rel=1e-7
+    )
 
 
 def test_page_rank_with_a_split_hub_a_cycle_dead_ends_and_a_lone_node(spark, as_if_large):

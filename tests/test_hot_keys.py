@@ -21,7 +21,12 @@ def skewed(spark):
     rng = random.Random(1)
     keys = ["hot"] * 6 + [None] * 3 + ["", "a", "b"]
     rows = [
-        (rng.choice(keys), rng.choice([None, -5, 0, 0, seq]), seq, rng.choice([None, None, -3, seq]))
+        (
+            rng.choice(keys),
+            rng.choice([None, -5, 0, 0, seq]),
+            seq,
+            rng.choice([None, None, -3, seq]),
+        )
         for seq in range(-300, 300)
     ]
     return literal_rows(spark, rows, "key string, time bigint, seq bigint, value bigint")

@@ -33,7 +33,8 @@ def test_next_page_is_as_accurate_as_the_most_frequent_successor(spark, medium_t
     steps = fetch(
         medium_tables,
         f"""SELECT seq, page, lead(page) OVER visit AS next_page, ts_ms, lead(ts_ms) OVER visit
-        FROM {sql.SESSION_CLICKS} WINDOW visit AS (PARTITION BY user_id, session_no ORDER BY click_no)
+        FROM {sql.SESSION_CLICKS}
+        WINDOW visit AS (PARTITION BY user_id, session_no ORDER BY click_no)
         QUALIFY next_page IS NOT NULL""",
     )
     learned = Counter(step[1:3] for step in steps if step[4] < CUTOFF_MS)
@@ -86,7 +87,9 @@ def squared_distances(points, labels):
 
 def test_segments_are_about_as_tight_as_the_best_of_ten_starts(spark, medium_tables):
     counts = ", ".join(f"count(*) FILTER (page = '{page}')" for page in SHOP_PAGES)
-    users = fetch(medium_tables, f"SELECT user_id, [{counts}] FROM {sql.COMPLETE_CLICKS} GROUP BY 1")
+    users = fetch(
+        medium_tables, f"SELECT user_id, [{counts}] FROM {sql.COMPLETE_CLICKS} GROUP BY 1"
+    )
     profiles = {user_id: np.array(clicks) for user_id, clicks in users if any(clicks)}
     rows = models.user_segments(spark, medium_tables).collect()
     assert {row.user_id: row.clicks for row in rows} == {u: p.sum() for u, p in profiles.items()}
@@ -135,7 +138,9 @@ def test_recommendations_beat_the_most_viewed_products(spark, medium_tables):
 
     returning = seen.keys() & found_later.keys()
     popular = {u: set(islice((url for url in chart if url not in seen[u]), 5)) for u in returning}
-    hits, baseline = (sum(bool(by[u] & found_later[u]) for u in returning) for by in (offered, popular))
+    hits, baseline = (
+        sum(bool(by[u] & found_later[u]) for u in returning) for by in (offered, popular)
+    )
     assert hits > baseline
 
 
@@ -149,7 +154,8 @@ def test_a_user_who_has_seen_nearly_everything_gets_what_is_left(spark, as_if_la
 def test_the_forecast_is_close_to_the_mean_of_the_same_hour(spark, medium_tables):
     hours = fetch(
         medium_tables,
-        f"""SELECT {sql.PAGE}, ({sql.floored("ts_ms", 3_600_000)} - {CUTOFF_MS}) // 3600000, count(*)
+        f"""SELECT {sql.PAGE}, ({sql.floored("ts_ms", 3_600_000)} - {CUTOFF_MS}) // 3600000,
+            count(*)
         FROM {sql.TIMED_CLICKS} WHERE url IS NOT NULL GROUP BY ALL""",
     )
     views = Counter({(page, hour): count for page, hour, count in hours})

@@ -7,7 +7,17 @@ import pytest
 from clicktide.analytics.traffic import top_urls
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.windows import END, START, tumbling
-from clicktide.plans import event_time, feeds, ingest, journeys, models, relay, topics, traffic, words
+from clicktide.plans import (
+    event_time,
+    feeds,
+    ingest,
+    journeys,
+    models,
+    relay,
+    topics,
+    traffic,
+    words,
+)
 from clicktide.sources.tables import CLICK_LOG
 
 
@@ -57,5 +67,7 @@ def test_the_watchlist_reaches_the_scan(spark, small_tables, explain):
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, explain):
-    panes = count_by(tumbling(CLICK_LOG.read(spark, small_tables), 10), ["url", START, END], "views")
+    panes = count_by(
+        tumbling(CLICK_LOG.read(spark, small_tables), 10), ["url", START, END], "views"
+    )
     assert re.search(r"WindowGroupLimit .* 10, Partial", explain(top_urls(panes, 30, 10, 10)))

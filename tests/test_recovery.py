@@ -11,10 +11,7 @@ from clicktide.plans.keyed_logic import BLOCK_TIMES, view_counters
 from clicktide.streaming.runs import StreamRun
 from tests.helpers import bag, in_order, numbered
 
-CLICKS = numbered(
-    (user, url, ts_ms)
-    for user, url, ts_ms in zip("aabaabaa", "xyxxxyyx", [5, 700_000, 9, 5, 5, 8, 1_300_000, 700_001])
-)
+CLICKS = numbered(zip("aabaabaa", "xyxxxyyx", [5, 700_000, 9, 5, 5, 8, 1_300_000, 700_001]))
 
 JOBS = {
     "leader history": running.leader_history,

@@ -53,7 +53,9 @@ def test_the_periodic_mean_covers_all_clicks_so_far(spark, stream):
 def test_sums_of_times_may_exceed_64_bits(spark, stream):
     clicks, late_in_2199 = 1_300_000, 7_258_118_399_999
     assert clicks * late_in_2199 > 2**63
-    many = spark.range(clicks).selectExpr("id seq", "'a' user_id", "'u' url", f"{late_in_2199} ts_ms")
+    many = spark.range(clicks).selectExpr(
+        "id seq", "'a' user_id", "'u' url", f"{late_in_2199} ts_ms"
+    )
     many.write.parquet(str(stream.source / "many"))
     means = running.periodic_mean_times(spark, stream.run(files_per_batch=None), every=clicks)
     assert means.select("mean_ts_ms").collect() == [(late_in_2199,)]

@@ -31,7 +31,9 @@ def test_a_batch_appended_twice_is_stored_once(spark, tmp_path, rows):
 
 def test_a_failed_write_leaves_nothing_to_read_and_can_be_retried(spark, tmp_path, rows):
     folder = BatchFolder(spark, str(tmp_path), SCHEMA)
-    doomed = spark.range(8).selectExpr("'a' AS key", "IF(id = 7, raise_error('lost'), id) AS amount")
+    doomed = spark.range(8).selectExpr(
+        "'a' AS key", "IF(id = 7, raise_error('lost'), id) AS amount"
+    )
     with pytest.raises(PySparkException):
         folder.append(doomed, 0)
     assert folder.batch_ids() == []
@@ -70,7 +72,7 @@ def test_snapshots_are_taken_unasked_and_keep_the_past_readable(spark, tmp_path,
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
     with storage.temporary_folder(spark, "test") as folder:
-        shared = spark.conf.get(storage.SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get(storage.SHARED_FOLDER, spark.sparkContext.getCheckpointDir())
         assert folder.startswith(shared)
         assert storage.exists(spark, folder)
     assert not storage.exists(spark, folder)

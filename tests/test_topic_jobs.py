@@ -29,10 +29,15 @@ def test_only_changed_counts_are_published_and_junk_is_quarantined_once(spark, s
     stream.add(first, RECORDS)
     jobs.publish_page_views(spark, stream.run())
     stream.add([*first, record(4, "a, x, 5")], RECORDS)
-    assert sorted(jobs.publish_page_views(spark, stream.run()).collect()) == [("x", 0, 2), ("y", 0, 1)]
+    assert sorted(jobs.publish_page_views(spark, stream.run()).collect()) == [
+        ("x", 0, 2),
+        ("y", 0, 1),
+    ]
 
     (update,) = spark.read.parquet(str(stream.output / "topic" / "batch_id=1")).collect()
-    assert (json.loads(update.msg_key), update.msg_value) == ({"url": "x", "window_start_ms": 0}, b"2")
+    assert (json.loads(update.msg_key), update.msg_value) == (
+        {"url": "x", "window_start_ms": 0}, b"2"
+    )
     quarantine = spark.read.parquet(str(stream.output / "quarantine")).drop("batch_id")
     assert quarantine.collect() == [("clicks", 0, 3, b"junk", "few_fields")]
 
@@ -83,4 +88,8 @@ def test_connector_rows_are_converted_both_ways(spark):
     records = topics.from_kafka(literal_rows(spark, [timeless], schema))
     assert records.schema == as_struct(RECORDS)
     assert records.collect() == [(7, "clicks", 3, b"k", b"v", None, -1)]
-    assert topics.to_kafka(records).first().asDict() == {"topic": "clicks", "key": b"k", "value": b"v"}
+    assert topics.to_kafka(records).first().asDict() == {
+        "topic": "clicks",
+        "key": b"k",
+        "value": b"v",
+    }

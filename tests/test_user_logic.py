@@ -29,7 +29,9 @@ def letters(spark):
 
 def test_large_integers_stay_exact_beside_nulls(spark):
     rows = literal_rows(spark, [(2**62 + 1,), (None,)], "number bigint").coalesce(1)
-    mapped = map_rows(rows, lambda row: (row.number, repr(row.number)), "number bigint, seen string")
+    mapped = map_rows(
+        rows, lambda row: (row.number, repr(row.number)), "number bigint, seen string"
+    )
     assert mapped.collect() == [(2**62 + 1, str(2**62 + 1)), (None, "None")]
 
 
@@ -90,11 +92,14 @@ def test_an_accumulator_gives_the_same_with_and_without_merge(letters):
         schema="urls int",
     )
     for logic in (distinct_urls, replace(distinct_urls, merge=None)):
-        assert dict(aggregate_by_key(letters[1], ["user_id"], logic).collect()) == {None: 26, "b": 26}
+        counted = aggregate_by_key(letters[1], ["user_id"], logic)
+        assert dict(counted.collect()) == {None: 26, "b": 26}
 
 
 def test_window_logic_sees_the_key_the_bounds_and_all_rows_in_time_order(spark):
-    rows = literal_rows(spark, [("a", 9), ("a", -1), ("a", 2), ("a", 9)], "key string, ts_ms bigint")
+    rows = literal_rows(
+        spark, [("a", 9), ("a", -1), ("a", 2), ("a", 9)], "key string, ts_ms bigint"
+    )
 
     def describe(key, start_ms, end_ms, members):
         yield (f"{key} {start_ms} {end_ms} {[(row.ts_ms, row.copies) for row in members]}",)
@@ -123,7 +128,8 @@ def test_a_value_is_set_read_and_cleared_alike_whole_or_in_pieces(letters, as_if
             remembered[user_id] = seq if url == "c" else None
 
     logic = KeyedLogic(on_row, "seq bigint, value bigint", overwrites=overwrites)
-    assert in_order(results(run_keyed(frame, ["user_id"], ["seq"], logic), logic), "seq") == expected
+    outcome = run_keyed(frame, ["user_id"], ["seq"], logic)
+    assert in_order(results(outcome, logic), "seq") == expected
 
 
 def test_a_cleared_value_stays_cleared_in_later_batches(spark, stream):

@@ -44,7 +44,9 @@ def test_each_click_lies_in_three_sliding_windows(spark, stream):
 
 def test_a_window_is_published_once_it_closes_and_then_leaves_the_state(spark, stream):
     def published():
-        counts = windows.count_in_windows(spark, stream.run(), 10_000, delay_ms=5_000, keep_late=True)
+        counts = windows.count_in_windows(
+            spark, stream.run(), 10_000, delay_ms=5_000, keep_late=True
+        )
         return in_order(counts, "window_start_ms")
 
     stream.add(at(1_000, 14_999, 9_999))
