@@ -14,7 +14,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def _arrivals(clicks: DataFrame) -> DataFrame:
-    return with_watermark(clicks.select("seq", "ts_ms").where(F.isnotnull("ts_ms")))
+    return with_watermark(clicks.select("seq", "ts_ms")).where(F.isnotnull("ts_ms"))
 
 
 def lateness_by_setting(

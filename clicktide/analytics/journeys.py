@@ -13,8 +13,14 @@ from clicktide.functions.times import MINUTE_MS, ceil_to, utc_date
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.skew import salted_join
 from clicktide.operators.time_joins import as_of_join
-from clicktide.operators.timeline import Timeline, highest, latest
-from clicktide.operators.windows import SESSION_START, with_sessions
+from clicktide.operators.timeline import Timeline, find_cuts, highest, latest
+from clicktide.operators.windows import (
+    SESSION_END,
+    SESSION_START,
+    merge_sessions,
+    session_fragments,
+    with_sessions,
+)
 
 SESSION_GAP_MS = MINUTE_MS
 
@@ -26,21 +32,29 @@ def complete_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def user_timelines(clicks: DataFrame) -> Timeline:
-    return Timeline.of(complete_clicks(clicks), ["user_id"], ["ts_ms", "seq"])
+    keys, order = ["user_id"], ["ts_ms", "seq"]
+    # The unfiltered clicks are counted from file footers and sampled without reading URLs.
+    return Timeline.of(complete_clicks(clicks), keys, order, find_cuts(clicks, keys, order))
 
 
 def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row per session: its times, its length, where it began and whether it paid."""
-    return (
-        with_sessions(user_timelines(clicks), gap_ms)
-        .rows.groupBy("user_id", SESSION_START)
-        .agg(
-            F.max("ts_ms").alias("last_ts_ms"),
-            F.count("*").alias("clicks"),
-            F.min_by("page", F.struct("ts_ms", "seq")).alias("landing_page"),
-            F.bool_or(F.col("page") == urls.PAY).alias("reached_pay"),
-        )
+    fragments = session_fragments(
+        complete_clicks(clicks),
+        ["user_id"],
+        gap_ms,
+        F.count("*").alias("clicks"),
+        F.min_by("page", F.struct("ts_ms", "seq")).alias("page"),
+        F.bool_or(F.col("page") == urls.PAY).alias("paid"),
+    )
+    merged = merge_sessions(
+        storage.materialize(fragments, "sessions"),
+        ["user_id"],
+        F.sum("clicks").alias("clicks"),
+        F.min_by("page", SESSION_START).alias("landing_page"),
+        F.bool_or("paid").alias("reached_pay"),
     )
+    return merged.withColumn("last_ts_ms", F.col(SESSION_END) - gap_ms)
 
 
 def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

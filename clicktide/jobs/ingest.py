@@ -43,7 +43,7 @@ def load_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
 
     def process(batch: Batch) -> None:
         _refuse_other_schemas(batch)
-        table.append(batch.rows.drop("file").hint("rebalance", "event_date"), batch.id)
+        table.append(batch.rows, batch.id)
 
     stream = click_stream(spark, run).select(
         "*",

@@ -16,15 +16,14 @@ from clicktide.operators.windows import (
     END,
     START,
     merge_sessions,
-    session_counts,
+    session_fragments,
     sliding,
     tumbling,
 )
-from clicktide.sinks.folders import BATCH_ID
 from clicktide.sinks.tables import MergeTable, counter_table
-from clicktide.sources.streams import file_stream, timed_click_stream
+from clicktide.sources.streams import click_stream, file_stream, timed_click_stream
 from clicktide.sources.tables import CLICKS, EVENTS
-from clicktide.streaming.runs import StreamRun, maintain
+from clicktide.streaming.runs import Batch, StreamRun, finished, for_each_batch, maintain
 
 _SLIDE_MS = 20 * MINUTE_MS
 _DASHBOARD_RESOLUTIONS_MS = (10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS)
@@ -105,10 +104,18 @@ def sliding_visitors(
 def sessionize(spark: SparkSession, run: StreamRun, gap_ms: int = MINUTE_MS) -> DataFrame:
     """Keep a table of user sessions; a late click can lengthen one or join two."""
     schema = "user_id string, session_start_ms bigint, session_end_ms bigint, clicks bigint"
-    user = ["user_id"]
-    table = MergeTable(spark, run.output, schema, lambda rows: merge_sessions(rows, user, BATCH_ID))
-    stream = timed_click_stream(spark, run).drop("url")
-    return maintain(stream, run, table, lambda clicks: session_counts(clicks, user, gap_ms))
+
+    def merge(fragments: DataFrame) -> DataFrame:
+        return merge_sessions(fragments, ["user_id"], F.sum("clicks").alias("clicks"))
+
+    table = MergeTable(spark, run.output, schema, merge)
+
+    def process(batch: Batch) -> None:
+        fragments = session_fragments(batch.rows, ["user_id"], gap_ms, F.count("*").alias("clicks"))
+        table.apply(merge(batch.cache(fragments)), batch.id)
+
+    for_each_batch(click_stream(spark, run).select("user_id", "ts_ms"), run, process)
+    return finished(table, run)
 
 
 def build_dashboard(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import EXACT_SUM, MINUTE_MS, window_end
 from clicktide.operators.aggregates import add_up, count_by
-from clicktide.operators.event_time import is_late
+from clicktide.operators.event_time import WATERMARK, is_late, with_lateness
 from clicktide.operators.windows import END, START, tumbling
 from clicktide.sinks.folders import BatchFolder, no_rows
 from clicktide.sinks.tables import counter_table
@@ -21,19 +21,19 @@ from clicktide.streaming.carry import release_when_due
 from clicktide.streaming.ordered import OrderedBatch, for_each_ordered_batch
 from clicktide.streaming.runs import StreamRun, finished
 
-_LATE_CLICKS = f"{CLICKS}, {END} bigint, watermark_ms bigint"
+_LATE_CLICKS = f"{CLICKS}, {END} bigint"
 
 
 def _divert_late(
     batch: OrderedBatch, window_ms: int, delay_ms: int, side: BatchFolder | None
 ) -> DataFrame:
     """Return the batch's clicks that are not late, after writing the others to the side."""
-    late = is_late(window_ms, delay_ms)
-    clicks = batch.watermarked()
-    if side is not None and batch.size:
-        ends = window_end(F.col("ts_ms"), window_ms)
-        side.append(batch.cache(clicks).where(late).withColumn(END, ends), batch.id)
-    return clicks.where(~late)
+    if batch.size == 0:
+        return batch.rows
+    clicks = with_lateness(batch.rows, window_ms, delay_ms, batch.time_before, batch.cache)
+    if side is not None:
+        side.append(clicks.where("late"), batch.id)
+    return clicks.where("NOT late").select(*batch.rows.columns)
 
 
 def _amounts(clicks: DataFrame, key: str, window_ms: int, amount: Column) -> DataFrame:
@@ -105,12 +105,18 @@ def sum_times_in_windows(
 def split_off_late_clicks(
     spark: SparkSession, run: StreamRun, window_ms: int = 100, delay_ms: int = 0
 ) -> DataFrame:
-    """Write every click to either ``output/main`` or ``output/late``; return the late ones."""
+    """Write every click to either ``output/main`` or ``output/late``; return the late ones.
+
+    Each late click shows the end of its window and the watermark that it met.
+    """
     main = BatchFolder(spark, f"{run.output}/main", CLICKS)
-    side = BatchFolder(spark, f"{run.output}/late", _LATE_CLICKS)
+    side = BatchFolder(spark, f"{run.output}/late", f"{_LATE_CLICKS}, {WATERMARK} bigint")
+    late, ends = is_late(window_ms, delay_ms), window_end(F.col("ts_ms"), window_ms)
 
     def process(batch: OrderedBatch) -> None:
-        main.append(_divert_late(batch, window_ms, delay_ms, side), batch.id)
+        clicks = batch.cache(batch.watermarked())
+        side.append(clicks.where(late).withColumn(END, ends), batch.id)
+        main.append(clicks.where(~late), batch.id)
 
     for_each_ordered_batch(click_stream(spark, run), run, process)
     return side.read()
@@ -161,7 +167,7 @@ def process_closed_windows(
     closes_at = window_end(F.col("ts_ms"), window_ms) + delay_ms
 
     def process(batch: OrderedBatch) -> None:
-        on_time = _divert_late(batch, window_ms, delay_ms, None).select(*batch.rows.columns)
+        on_time = _divert_late(batch, window_ms, delay_ms, None)
         complete = release_when_due(batch, on_time, closes_at, lambda clicks: clicks)
         output.append(summarize(complete, window_ms), batch.id)
 

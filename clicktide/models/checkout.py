@@ -55,7 +55,9 @@ def fit(training: DataFrame) -> CheckoutModel:
     paid = F.col("reached_pay").cast("double")
     overall_rate = training.agg(F.avg(paid)).collect()[0][0] or 0.0
     page_rate = (F.sum(paid) + _PAGE_PRIOR * overall_rate) / (F.count("*") + _PAGE_PRIOR)
-    page_rates = training.groupBy("landing_page").agg(page_rate.alias("page_rate"))
+    page_rates = storage.materialize(
+        training.groupBy("landing_page").agg(page_rate.alias("page_rate"))
+    )
 
     squared_errors = [
         F.zeroifnull(F.sum((paid - _probability(overall_rate, prior)) ** 2))

@@ -52,7 +52,7 @@ def fit(steps: DataFrame) -> NextPageModel:
     counts = storage.materialize(count_by(steps, ["previous_page", "page", "next_page"], "moves"))
     favourite = F.min_by("next_page", F.struct(-F.col("moves"), "next_page"))
     by_page = add_up(counts.drop("previous_page"), ["page", "next_page"])
-    usual = by_page.groupBy("page").agg(favourite.alias("usual"))
+    usual = storage.materialize(by_page.groupBy("page").agg(favourite.alias("usual")))
 
     to_usual = F.when(F.col("next_page") == F.col("usual"), F.col("moves")).otherwise(0)
     contexts = (
@@ -64,7 +64,7 @@ def fit(steps: DataFrame) -> NextPageModel:
     )
     pro, contra = F.col("pro"), F.col("contra")
     special = contexts.where(pro - contra > _CLEAR_LEAD * F.sqrt(pro + contra))
-    return NextPageModel(usual, special.select("previous_page", "page", "special"))
+    return NextPageModel(usual, storage.materialize(special.drop("pro", "contra")))
 
 
 def backtest(clicks: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -25,7 +25,8 @@ _RANKS_PER_RUN = 1_000
 def _labels(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
     """For each user or product, the ``taste`` with the greatest weight among its votes."""
     tallies = votes.groupBy(voter, "taste").agg(F.sum(weight).alias("weight"))
-    return tallies.groupBy(voter).agg(F.max_by("taste", F.struct("weight", "taste")).alias("taste"))
+    winner = F.max_by("taste", F.struct("weight", "taste")).alias("taste")
+    return storage.materialize(tallies.groupBy(voter).agg(winner), "tastes")
 
 
 def user_tastes(views: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def _charts(views: DataFrame) -> DataFrame:
         .withColumns({"falling": -F.col("viewers"), "tie": F.xxhash64("product_url")})
     )
     ordered = Timeline.of(storage.materialize(entries), ["overall", "taste"], ["falling", "tie"])
-    return ordered.scan(rank=total(F.lit(1))).rows.select("overall", "taste", "rank", "product_url")
+    ranked = ordered.scan(rank=total(F.lit(1))).rows
+    return storage.materialize(ranked.select("overall", "taste", "rank", "product_url"), "charts")
 
 
 def recommend(clicks: DataFrame, places: int = 5) -> DataFrame:
@@ -66,7 +68,8 @@ def recommend(clicks: DataFrame, places: int = 5) -> DataFrame:
     pairs = storage.materialize(
         count_by(viewed, ["user_id", F.col("url").alias("product_url")], "views"), "views"
     )
-    weighted = lookup(pairs, count_by(pairs, ["product_url"], "viewers"), ["product_url"])
+    viewers = storage.materialize(count_by(pairs, ["product_url"], "viewers"))
+    weighted = lookup(pairs, viewers, ["product_url"])
     views = lookup(pairs, user_tastes(weighted), ["user_id"])
 
     readings = (

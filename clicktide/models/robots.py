@@ -9,6 +9,7 @@ through a guide keeps to one kind of page but takes their time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide import storage
 from clicktide.analytics.journeys import SESSION_GAP_MS, user_timelines
 from clicktide.operators.skew import lookup
 from clicktide.operators.timeline import latest
@@ -53,5 +54,5 @@ def robot_scores(
 
 def without_robots(clicks: DataFrame, scores: DataFrame) -> DataFrame:
     """The clicks of everyone whom the scores do not mark as a robot."""
-    robots = scores.where("is_robot").select("user_id")
+    robots = storage.materialize(scores.where("is_robot").select("user_id"), "robots")
     return lookup(clicks, robots, ["user_id"], "left_anti").select(*clicks.columns)

@@ -1,10 +1,16 @@
-"""Exact watermarks: what each row met, given the order in which rows arrived."""
+"""Exact watermarks and lateness: what each row met, given the order in which rows arrived."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import window_end
-from clicktide.operators.timeline import Timeline, find_cuts, highest
+from clicktide import storage
+from clicktide.functions.times import floor_to, window_end
+from clicktide.operators.skew import fits_broadcast_rows, salted_join
+from clicktide.operators.timeline import Timeline, find_cuts, highest, lowest
+from clicktide.operators.windows import END
+from clicktide.session import PIECE_ROWS, setting
 
 WATERMARK = "watermark_ms"
 
@@ -29,6 +35,43 @@ def is_late(window_ms: Column | int, delay_ms: int = 0) -> Column:
     return F.coalesce(closes_at <= F.col(WATERMARK), F.lit(False))
 
 
+def with_lateness(
+    clicks: DataFrame,
+    window_ms: int,
+    delay_ms: int = 0,
+    reached_ms: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = storage.materialize,
+) -> DataFrame:
+    """Add ``window_end_ms`` and ``late``, as ``is_late`` decides it, without sorting the rows.
+
+    A window is closed by the first row whose time is ``delay_ms`` past its end, and its rows
+    of greater ``seq`` are late. That closing ``seq`` is worked out on a summary with one row
+    per window, which ``keep`` stores, and then looked up.
+    """
+    ts, seq = F.col("ts_ms"), F.col("seq")
+    windowed = clicks.withColumn(END, window_end(ts, window_ms))
+    own_and_closed = F.stack(F.lit(2), END, F.lit(None), "closes", "seq").alias(END, "seq")
+    boundaries = keep(
+        windowed.where(ts.isNotNull())
+        .groupBy(END, floor_to(ts - delay_ms, window_ms).alias("closes"))
+        .agg(F.min(seq).alias("seq"))
+        .select(own_and_closed)
+        .groupBy(END)
+        .agg(F.min(seq).alias("closing_seq"))
+    )
+    spark, size = clicks.sparkSession, boundaries.count()
+    cuts = find_cuts(boundaries, [], [END], size) if size > setting(spark, PIECE_ROWS) else []
+    from_the_end = Timeline.of(boundaries, [], [END], cuts).reversed()
+    closings = from_the_end.scan(closing_seq=lowest("closing_seq")).rows
+
+    if fits_broadcast_rows(spark, size, fields=2):
+        joined = windowed.join(F.broadcast(closings), END, "left")
+    else:
+        joined = salted_join(windowed, closings, [END], "left")
+    late = (seq > F.col("closing_seq")) | (F.col(END) + delay_ms <= F.lit(reached_ms))
+    return joined.select(*windowed.columns, F.coalesce(late, F.lit(False)).alias("late"))
+
+
 def advances_time() -> Column:
     """Whether a row's time is beyond that of all rows before it."""
     return F.coalesce(F.col("ts_ms") > F.col(WATERMARK), F.isnotnull("ts_ms"))

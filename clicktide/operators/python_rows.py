@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 import clicktide
 
-_ROWS_PER_BATCH = 8_192
+_ROWS_PER_BATCH = 2_048
 
 # The little library code that runs in tasks travels with them; executors need no install.
 cloudpickle.register_pickle_by_value(clicktide)
@@ -26,9 +26,12 @@ cloudpickle.register_pickle_by_value(clicktide)
 
 def _values(column: pa.Array) -> list:
     """A column as Python values; NumPy converts far faster, for the types it keeps exact."""
-    exact = pa.types.is_string(column.type) or pa.types.is_binary(column.type)
-    if exact or (column.null_count == 0 and pa.types.is_integer(column.type)):
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type):
+        values = column.fill_null(0).to_numpy().astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
     return column.to_pylist()
 
 

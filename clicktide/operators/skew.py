@@ -4,11 +4,10 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from clicktide import storage
 from clicktide.session import BROADCAST_BYTES, PIECE_ROWS, max_pieces, setting
 
 _LEFT_SALT = "_left_salt"
@@ -127,6 +126,11 @@ def salted_join(
     return joined.drop(_LEFT_SALT, _RIGHT_SALT)
 
 
+def fits_broadcast_rows(spark: SparkSession, rows: int, fields: int) -> bool:
+    """Whether so many rows of fixed-width fields are within the session's broadcast limit."""
+    return rows * fields * _BYTES_PER_FIELD <= setting(spark, BROADCAST_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, uncompressed, against the session's broadcast limit."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
@@ -140,8 +144,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add a table's columns by key: broadcast if it measures small enough, else salted."""
-    table = storage.materialize(table, "lookup")
+    """Join a stored or cached table by key: broadcast if it measures small, else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)

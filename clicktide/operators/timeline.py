@@ -80,7 +80,7 @@ def find_cuts(
     size = rows.count() if size is None else size
     piece_rows = max(setting(spark, PIECE_ROWS), math.ceil(size / max_pieces(spark)))
     if not keys:
-        # Even a short line is cut, since Spark warns of a window that has nothing to partition by.
+        # With no key to spread by, pieces are the only parallelism, so even few rows are cut.
         piece_rows = min(piece_rows, max(size // _LEAST_PIECES, 1))
     if size <= piece_rows:
         return []
@@ -137,7 +137,7 @@ class Timeline:
             position = F.when(is_among(keys, hot_keys), F.array(key_hash(keys), *order))
             pieces = _count_cuts(rows, position, cuts)
         else:
-            pieces = rows.withColumn(PIECE, F.lit(0))
+            pieces = rows.withColumn(PIECE, F.lit(0) if keys else _one_group(order[0]))
         return cls(pieces, tuple(keys), tuple(order), hot_keys)
 
     @property
@@ -181,9 +181,7 @@ class Timeline:
             .groupBy(*self.groups)
             .agg(*(fold.whole(position).alias(name) for name, fold in folds.items()))
         )
-        # Spark warns of windows without a key; this one sees a row per piece, so give it one.
-        line = self.keys or [F.pmod(PIECE, F.lit(1))]
-        in_order = Window.partitionBy(*line).orderBy(PIECE)
+        in_order = Window.partitionBy(*self.keys or [_one_group(PIECE)]).orderBy(PIECE)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return summaries.withColumns(
             {name: fold.repeat(name).running.over(earlier) for name, fold in folds.items()}
@@ -204,5 +202,10 @@ class Timeline:
         return F.struct(*(flip(name) for name in self.order for flip in (F.isnull, F.bitwise_not)))
 
 
+def _one_group(column: str) -> Column:
+    """A key of 0 for rows known to be few. A literal would draw a warning in every batch."""
+    return F.hash(column) % 1
+
+
 def _up_to(ordered: WindowSpec, fold: Fold) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, fold.last_row)

@@ -5,11 +5,11 @@ Windows are ``[start, end)`` in epoch milliseconds and aligned to the epoch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import floor_to
-from clicktide.operators.timeline import Cut, Fold, Timeline, highest
+from clicktide.operators.timeline import Fold, Timeline, highest
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -47,28 +47,31 @@ def with_sessions(clicks: Timeline, gap_ms: int, **folds: Fold) -> Timeline:
     )
 
 
-def merge_sessions(
-    sessions: DataFrame, keys: Sequence[str], tie_break: str, cuts: Sequence[Cut] | None = None
+def session_fragments(
+    clicks: DataFrame, keys: Sequence[str], gap_ms: int, *measures: Column
 ) -> DataFrame:
-    """Join each key's sessions that overlap or touch, adding up their ``clicks``."""
+    """Reduce clicks to parts of sessions, each ending ``gap_ms`` after its last click.
+
+    Clicks that fall into one stretch of the gap's length are sure to share a session, so
+    they are aggregated without any order, most of them before the shuffle.
+    """
+    ts = F.col("ts_ms")
+    return (
+        clicks.where(ts.isNotNull())
+        .groupBy(*keys, floor_to(ts, gap_ms + 1).alias("_stretch"))
+        .agg(F.min(ts).alias(SESSION_START), (F.max(ts) + gap_ms).alias(SESSION_END), *measures)
+        .drop("_stretch")
+    )
+
+
+def merge_sessions(fragments: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Join each key's stored or cached fragments that overlap or touch, and aggregate them."""
     start = F.col(SESSION_START)
     opens = F.coalesce(start > F.col("_reached"), F.lit(True))
     return (
-        Timeline.of(sessions, keys, [SESSION_START, tie_break], cuts)
+        Timeline.of(fragments, keys, [SESSION_START])
         .scan(_reached=highest(SESSION_END).before())
         .scan(_opened=highest(F.when(opens, start)))
         .rows.groupBy(*keys, F.col("_opened").alias(SESSION_START))
-        .agg(F.max(SESSION_END).alias(SESSION_END), F.sum("clicks").alias("clicks"))
-    )
-
-
-def session_counts(clicks: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """One row per session, which ends ``gap_ms`` after its last click."""
-    singles = clicks.where(F.isnotnull("ts_ms")).select(
-        *keys,
-        "seq",
-        F.col("ts_ms").alias(SESSION_START),
-        (F.col("ts_ms") + gap_ms).alias(SESSION_END),
-        F.lit(1).alias("clicks"),
+        .agg(F.max(SESSION_END).alias(SESSION_END), *measures)
     )
-    return merge_sessions(singles, keys, tie_break="seq")

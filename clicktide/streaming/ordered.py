@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clicktide import storage
 from clicktide.operators.event_time import with_watermark
 from clicktide.operators.sizing import estimated_bytes
-from clicktide.operators.skew import key_hash
+from clicktide.operators.skew import fits_broadcast_rows, key_hash
 from clicktide.operators.timeline import Cut, find_cuts
 from clicktide.session import BROADCAST_BYTES, setting
 from clicktide.sinks.folders import no_rows
@@ -22,8 +22,6 @@ from clicktide.streaming.runs import Batch, StreamRun, for_each_batch
 # Later than any clock reading, yet safe to add a delay to.
 END_OF_TIME = 1 << 62
 
-_BYTES_PER_HASH = 32
-
 
 @dataclass
 class OrderedBatch(Batch):
@@ -43,8 +41,8 @@ class OrderedBatch(Batch):
 
     def narrow(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a large state's absent keys out of the shuffle, if the batch fits a broadcast."""
-        limit = setting(self.spark, BROADCAST_BYTES)
-        if self.size * _BYTES_PER_HASH > limit or estimated_bytes(state) <= limit:
+        is_large = estimated_bytes(state) > setting(self.spark, BROADCAST_BYTES)
+        if not (is_large and fits_broadcast_rows(self.spark, self.size, fields=1)):
             return state
         present = F.broadcast(self.rows.select(key_hash(keys).alias("_present")))
         return state.join(present, key_hash(keys) == F.col("_present"), "left_semi")

@@ -11,8 +11,10 @@ from clicktide import storage
 from clicktide.session import unless_set
 from clicktide.sinks.tables import MergeTable
 
-# Keep large state on disk and checkpoint only its changes, unless the user chose otherwise.
-_STATE_STORE = {
+# Unless the user chose otherwise: let small cached results be written as few files, keep
+# large state on disk, and checkpoint only its changes.
+_STREAM_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -98,7 +100,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> None
     """Start a stream and wait until it stops."""
     writer = writer.option("checkpointLocation", run.stream_checkpoint)
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with unless_set(spark, _STATE_STORE):
+    with unless_set(spark, _STREAM_SETTINGS):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
