@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from clicktide.session import BROADCAST_BYTES, PIECE_ROWS
 from tests import awkward_tables
-from tests.helpers import Stream
+from tests.helpers import AS_IF_LARGE, Stream
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +13,7 @@ def spark():
     # The zone has daylight saving time and a half-hour offset, so results that depend on it show.
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -46,10 +46,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths of large ones: hot keys split, nothing broadcast."""
-    configure(PIECE_ROWS, 5)
-    configure(BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

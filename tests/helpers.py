@@ -12,9 +12,13 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicktide.session import BROADCAST_BYTES, PIECE_ROWS
 from clicktide.sources.tables import CLICKS
 from clicktide.streaming.runs import StreamRun
 
+# Small inputs then take the paths of large ones: hot keys are split and nothing is broadcast.
+AS_IF_LARGE = {PIECE_ROWS: "5", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write_table(path, rows, schema):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -50,9 +54,10 @@ class Stream:
 
     def _arrive(self, suffix, write):
         number = next(self._files)
-        path = self.source / f"{number}.{suffix}"
-        write(path)
-        os.utime(path, (number, number))
+        draft = self.folder / f"{number}.{suffix}"
+        write(draft)
+        os.utime(draft, (number, number))
+        draft.rename(self.source / draft.name)
 
     def add(self, rows, schema=CLICKS):
         self._arrive("parquet", lambda path: write_table(path, rows, schema))

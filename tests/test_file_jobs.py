@@ -30,9 +30,11 @@ def test_a_followed_user_is_written_as_text(spark, stream):
     assert written == "Filter> Event{user='Mary', url='./home', timestamp=1000}\n"
 
 
-def test_lanes_keep_users_together_or_spread_evenly(spark, small_tables):
-    clicks = bag(CLICK_LOG.read(spark, small_tables))
-    rows = redistribute_clicks(spark, small_tables).collect()
+@pytest.mark.parametrize("fixture", ["small_tables", "awkward"])
+def test_lanes_keep_users_together_or_spread_evenly(spark, request, fixture):
+    tables = request.getfixturevalue(fixture)
+    clicks = bag(CLICK_LOG.read(spark, tables))
+    rows = redistribute_clicks(spark, tables).collect()
     mean = clicks.total() / 4
     slack = {"by_user": math.inf, "random": 6 * math.sqrt(mean), "even": 1}
     for branch, allowed in slack.items():

@@ -28,11 +28,11 @@ def solved_ranks(names, edges, damping=0.85):
     return dict(zip(names, np.linalg.solve(np.eye(len(names)) - passed_on, jump)))
 
 
-def test_url_rank_is_the_fixed_point(spark, small_tables):
-    moves = database(small_tables).sql(journeys.URL_TRANSITIONS_SQL).fetchall()
+def test_url_rank_is_the_fixed_point(spark, awkward):
+    moves = database(awkward).sql(journeys.URL_TRANSITIONS_SQL).fetchall()
     edges = [move[:3] for move in moves if move[1] not in (None, move[0])]
     expected = solved_ranks(list({move[0] for move in moves}), edges)
-    assert dict(journeys.url_rank(spark, small_tables).collect()) == pytest.approx(
+    assert dict(journeys.url_rank(spark, awkward).collect()) == pytest.approx(
         expected, rel=1e-7
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.aggregates import count_through
+from clicktide.operators.event_time import is_late, with_lateness, with_watermark
 from clicktide.operators.sizing import near
 from clicktide.operators.skew import Salting, anti_join, fits_broadcast, lookup, salted_join
 from clicktide.operators.time_joins import as_of_join
@@ -70,6 +71,22 @@ def test_no_piece_is_large_even_if_a_third_of_the_rows_share_key_and_time(spark,
     assert largest <= 2 * 60_000 / max_pieces(spark)
 
 
+@pytest.mark.parametrize(
+    "window_ms, delay_ms, reached_ms", [(10, 0, None), (7, 25, -40), (50, 3, 200)]
+)
+def test_lateness_from_window_summaries_equals_that_from_watermarks(
+    spark, window_ms, delay_ms, reached_ms
+):
+    rng = random.Random(2)
+    times = [
+        (seq, rng.choice([None, seq, seq, seq - rng.randrange(80)])) for seq in range(-200, 400)
+    ]
+    clicks = literal_rows(spark, times, "seq bigint, ts_ms bigint")
+    summarized = with_lateness(clicks, window_ms, delay_ms, reached_ms).select("seq", "late")
+    scanned = with_watermark(clicks, reached_ms).select("seq", is_late(window_ms, delay_ms))
+    assert bag(summarized) == bag(scanned)
+
+
 def test_keys_of_ordinary_size_are_not_cut(skewed):
     assert find_cuts(skewed, ["key"], ["seq"]) == []
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from clicktide.functions.urls import SHOP_PAGES
-from clicktide.models import next_page
+from clicktide.models import checkout, forecast, next_page
 from clicktide.models.recommendations import recommend
 from clicktide.models.robots import robot_scores, without_robots
 from clicktide.models.segments import segment_users
@@ -80,6 +80,22 @@ def test_checkout_error_is_close_to_that_of_landing_page_rates(spark, medium_tab
     assert fmean((row.reached_pay - row.pay_probability) ** 2 for row in rows) <= 1.04 * baseline
 
 
+def test_checkout_chances_follow_the_user_and_never_the_session_itself(spark):
+    def session(user_id, hour, pays):
+        return [(user_id, url, hour * 3_600_000) for url in ["", "./pay?ok"][: 1 + pays]]
+
+    visits = [
+        (user_id, hour, user_id == "buyer") for user_id in ("buyer", "") for hour in range(-20, 0)
+    ]
+    visits += [("buyer", 0, False), ("", 0, True), ("new payer", 0, True), ("new", 0, False)]
+    clicks = [click for visit in visits for click in session(*visit)] + [("new", None, 1)]
+    rows = checkout.backtest(clicks_of(spark, clicks), cutoff_ms=0).collect()
+
+    chances = {row.user_id: row.pay_probability for row in rows}
+    assert chances["buyer"] > 0.9 and chances[""] < 0.1
+    assert chances["new payer"] == chances["new"] == pytest.approx(0.5)
+
+
 def squared_distances(points, labels):
     means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     return ((points[:, None] - means) ** 2).sum(axis=2)
@@ -174,6 +190,15 @@ def test_the_forecast_is_close_to_the_mean_of_the_same_hour(spark, medium_tables
     assert sum(abs(row.actual_views - row.forecast_views) for row in rows) <= 1.25 * baseline
 
 
+def test_a_steady_rhythm_is_forecast_exactly_and_the_future_is_not_read(spark):
+    daily = [(None, "?x", (24 * day + 3) * 3_600_000) for day in range(-5, 0) for _ in range(2)]
+    others = [("a", "", 3_600_000)] * 7 + [("a", "./new", 0), ("a", None, -1), ("a", "", None)]
+    rows = forecast.backtest(clicks_of(spark, daily + others), cutoff_ms=0).collect()
+    busy = {row.hour_start_ms // 3_600_000: row[2:] for row in rows if any(row[2:])}
+    assert [row.page for row in rows] == [""] * 48
+    assert busy == {1: (7, 0.0), 3: (0, 2.0), 27: (0, 2.0)}
+
+
 def test_crawlers_are_robots_but_readers_and_shared_accounts_are_not(spark, tmp_path):
     rng = random.Random(3)
 

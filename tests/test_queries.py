@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clicktide.plans import (
@@ -19,8 +21,8 @@ from clicktide.plans import (
     windows,
     words,
 )
-from clicktide.session import REPLAY_DELIVERIES
-from tests.helpers import assert_matches_sql
+from clicktide.session import REPLAY_DELIVERIES, side_session
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
 
 STATED = [
     (cells.word_cell_upsert, cells.WORD_CELL_UPSERT_SQL),
@@ -100,22 +102,33 @@ STATED = [
     (words.trending_topic_words, words.TRENDING_TOPIC_WORDS_SQL),
 ]
 
-each_query = pytest.mark.parametrize("query, sql", STATED, ids=[q.__name__ for q, _ in STATED])
+# The fixture that gives the tables, and the settings under which the query runs.
+SITUATIONS = {
+    "shop": ("small_tables", {}),
+    "awkward": ("awkward", {**AS_IF_LARGE, REPLAY_DELIVERIES: "2"}),
+    "empty": ("empty_tables", {}),
+}
 
 
-@each_query
-def test_on_the_shop_tables(spark, small_tables, query, sql):
-    assert_matches_sql(query(spark, small_tables), small_tables, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected comparisons; small Spark jobs mostly wait, so several run at once."""
 
+    def compare(query, sql, tables, settings):
+        assert_matches_sql(query(side_session(spark, settings), tables), tables, sql)
 
-@each_query
-def test_on_awkward_rows_with_split_keys_and_a_restart(
-    spark, awkward, as_if_large, configure, query, sql
-):
-    configure(REPLAY_DELIVERIES, 2)
-    assert_matches_sql(query(spark, awkward), awkward, sql)
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            query, sql, situation = map(item.callspec.params.get, ("query", "sql", "situation"))
+            fixture, settings = SITUATIONS[situation]
+            tables = request.getfixturevalue(fixture)
+            started[query, sql, situation] = pool.submit(compare, query, sql, tables, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    assert_matches_sql(query(spark, empty_tables), empty_tables, sql)
+@pytest.mark.parametrize("situation", SITUATIONS)
+@pytest.mark.parametrize("query, sql", STATED, ids=[query.__name__ for query, _ in STATED])
+def test_query_matches_its_sql(comparisons, query, sql, situation):
+    comparisons[query, sql, situation].result()

@@ -1,7 +1,9 @@
 """Failures, retried batches and saved points."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,6 +100,23 @@ def test_an_output_is_refused_to_a_checkpoint_that_did_not_write_it(spark, strea
             traffic.page_views(spark, replace(stream.run(), **change))
 
 
+def test_a_job_with_an_interval_takes_new_files_until_it_is_stopped(spark, stream):
+    written = Queue()
+    stream.add(CLICKS[:4])
+    with ThreadPoolExecutor() as pool:
+        run = stream.run(interval="100 milliseconds")
+        job = pool.submit(running.running_counts, spark, run, after_write=written.put)
+        try:
+            assert written.get(timeout=120) == 0
+            stream.add(CLICKS[4:])
+            assert written.get(timeout=120) == 1
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == len(CLICKS)
+
+
 def test_a_job_that_keeps_running_has_no_end_of_input():
     with pytest.raises(ValueError):
         StreamRun("in", "out", "progress", interval="1 second", end_of_input=True)
