@@ -57,7 +57,7 @@ def redistribute(spark: SparkSession, run: StreamRun, lanes: int = 4) -> DataFra
             "even": in_turn(lanes, first_lane=batch.id),
         }
         for branch, lane in spreads.items():
-            folders[branch].append(batch.rows.withColumn("lane", lane), batch.id)
+            batch.meanwhile(folders[branch].append, batch.rows.withColumn("lane", lane))
 
     for_each_batch(click_stream(spark, run), run, process)
     by_user, random, even = (

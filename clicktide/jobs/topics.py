@@ -180,7 +180,7 @@ def publish_page_views(
     def process(batch: Batch) -> None:
         texts = new_messages(batch).withColumn("text", utf8_text(F.col("msg_value")))
         parsed = parse_clicks(texts, "text")
-        quarantine.append(rejected(parsed), batch.id)
+        batch.meanwhile(quarantine.append, rejected(parsed))
         counts = updated_counts(batch, tumbling(accepted(parsed), window_ms), ["url", START])
         updates = counts.select(
             F.lit(counts_topic).alias("topic"),

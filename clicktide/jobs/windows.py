@@ -115,7 +115,7 @@ def split_off_late_clicks(
 
     def process(batch: OrderedBatch) -> None:
         clicks = batch.cache(batch.watermarked())
-        side.append(clicks.where(late).withColumn(END, ends), batch.id)
+        batch.meanwhile(side.append, clicks.where(late).withColumn(END, ends))
         main.append(clicks.where(~late), batch.id)
 
     for_each_ordered_batch(click_stream(spark, run), run, process)

@@ -38,7 +38,7 @@ def running_totals(batch: OrderedBatch, keys: Sequence[str], **amounts: Column)
     added = add_up(rows.select(*keys, *amounts), keys)
     totals = counter_table(batch.spark, batch.run.state_path("totals"), added.schema, keys)
     earlier = batch.narrow(totals.unmerged(before=batch.id), keys)
-    totals.apply(added, batch.id)
+    batch.meanwhile(totals.apply, added)
 
     both = rows.unionByName(earlier, allowMissingColumns=True)
     timeline = Timeline.of(both, keys, ["seq"], batch.cuts(keys))
@@ -62,5 +62,5 @@ def release_when_due(
         return waiting
     candidates = batch.cache(combine(rows.unionByName(waiting)))
     is_due = F.coalesce(due_ms <= F.lit(batch.time_after), F.lit(False))
-    held.append(candidates.where(~is_due), batch.id)
+    batch.meanwhile(held.append, candidates.where(~is_due))
     return candidates.where(is_due)

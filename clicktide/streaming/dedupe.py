@@ -38,5 +38,5 @@ def new_messages(batch: Batch) -> DataFrame:
     seen = BatchFolder(batch.spark, batch.run.state_path("messages"), ids)
     distinct = batch.rows.distinct()
     fresh = unseen(batch, distinct, seen.read(before=batch.id), MESSAGE_ID, OFFSETS_PER_RANGE)
-    seen.append(batch.cache(fresh).sortWithinPartitions("msg_offset"), batch.id)
+    batch.meanwhile(seen.append, batch.cache(fresh).sortWithinPartitions("msg_offset"))
     return fresh

@@ -23,8 +23,9 @@ def new_pairs(batch: Batch, left: DataFrame, right: DataFrame, keys: Sequence[st
     """
     lefts = BatchFolder(batch.spark, batch.run.state_path("left"), left.schema)
     rights = BatchFolder(batch.spark, batch.run.state_path("right"), right.schema)
-    new_left = lefts.store(left.dropna(subset=list(keys)), batch.id)
-    new_right = rights.store(right.dropna(subset=list(keys)), batch.id)
+    new_left, new_right = (batch.cache(side.dropna(subset=list(keys))) for side in (left, right))
+    batch.meanwhile(lefts.append, new_left)
+    batch.meanwhile(rights.append, new_right)
     if batch.id == 0:
         return salted_join(new_left, new_right, keys)
 

@@ -43,7 +43,7 @@ def process_keyed(
     )
     cuts = batch.cuts(keys) if logic.overwrites else []
     outcome = batch.cache(run_keyed(rows, keys, ["seq"], logic, woken, batch.time_after, cuts))
-    states.apply(new_states(outcome, keys), batch.id)
+    batch.meanwhile(states.apply, new_states(outcome, keys))
     return results(outcome, logic)
 
 

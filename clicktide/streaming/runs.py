@@ -2,8 +2,11 @@
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -60,7 +63,7 @@ class Batch:
     rows: DataFrame
     id: int
     run: StreamRun
-    _cached: list[DataFrame] = field(default_factory=list, init=False)
+    _at_end: ExitStack = field(default_factory=ExitStack, init=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -68,15 +71,20 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that feed several outputs until the batch is done."""
-        self._cached.append(rows.persist())
+        self._at_end.callback(rows.persist().unpersist)
         return rows
 
+    def meanwhile(self, write: Callable[[DataFrame, int], None], rows: DataFrame) -> None:
+        """Start ``write(rows, batch id)`` and go on; the batch fails unless it succeeds."""
+        pool = self._at_end.enter_context(ThreadPoolExecutor(max_workers=1))
+        started = pool.submit(inheritable_thread_target(self.spark)(write), rows, self.id)
+        self._at_end.callback(started.result)
+
     def __enter__(self):
         return self
 
-    def __exit__(self, *_):
-        while self._cached:
-            self._cached.pop().unpersist()
+    def __exit__(self, *failure):
+        return self._at_end.__exit__(*failure)
 
 
 def check_pair(spark: SparkSession, run: StreamRun) -> None:
