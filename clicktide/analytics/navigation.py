@@ -30,7 +30,7 @@ def url_depths(
 ) -> DataFrame:
     """The fewest observed moves from the start page to each URL; null if none lead there."""
     nodes, edges = _graph(move_counts(clicks, gap_ms), "moves")
-    depths = hop_counts(edges, nodes.where(F.col("node") == start_url))
+    depths = hop_counts(edges.where("src <> dst"), nodes.where(F.col("node") == start_url))
     return nodes.join(depths, "node", "left").toDF("url", "depth")
 
 

@@ -37,16 +37,13 @@ def fit(profiles: DataFrame, segments: int, starts: int) -> KMeansModel:
     Most users have few clicks and share their profile with many others, so only distinct
     profiles are clustered, weighted by their users.
     """
-    points = _as_points(count_by(profiles, ["shares"], "users")).persist()
-    try:
-        trainer = KMeans(
-            k=segments, initMode="random", tol=_SETTLED, weightCol="users", predictionCol="segment"
-        )
-        models = [trainer.setSeed(seed).fit(points) for seed in range(starts)]
-        models.sort(key=lambda model: model.summary.trainingCost)
-        return next((model for model in models if all(model.summary.clusterSizes)), models[0])
-    finally:
-        points.unpersist()
+    points = _as_points(storage.materialize(count_by(profiles, ["shares"], "users"), "profiles"))
+    trainer = KMeans(
+        k=segments, initMode="random", tol=_SETTLED, weightCol="users", predictionCol="segment"
+    )
+    models = [trainer.setSeed(seed).fit(points) for seed in range(starts)]
+    models.sort(key=lambda model: model.summary.trainingCost)
+    return next((model for model in models if all(model.summary.clusterSizes)), models[0])
 
 
 def segment_users(clicks: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:

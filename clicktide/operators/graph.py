@@ -5,7 +5,6 @@ Nodes are a frame of ``node``; edges are a frame of distinct ``src`` and ``dst``
 written to the shared folder, so a lost executor costs a few steps at most.
 """
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from clicktide.session import PIECE_ROWS, setting, shuffle_partitions, side_sess
 from clicktide.sinks.folders import BATCH_ID, BatchFolder
 
 _STEPS_PER_CHECKPOINT = 10
+_NEAR_LEVELS = 16
 
 _FIXED_PLANS = {
     "spark.sql.adaptive.enabled": "false",
@@ -36,7 +36,7 @@ class _Propagation:
     def __init__(self, edges: DataFrame):
         spark = edges.sparkSession
         piece_rows = setting(spark, PIECE_ROWS)
-        self.session = side_session(spark, {**_FIXED_PLANS, PIECE_ROWS: str(piece_rows)})
+        self.session = side_session(spark, _FIXED_PLANS)
         edges = self.checkpoint(edges)
         partitions = min(shuffle_partitions(spark), 2 + edges.count() // piece_rows)
         self.session.conf.set("spark.sql.shuffle.partitions", partitions)
@@ -117,19 +117,64 @@ def page_rank(
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``hops`` on a shortest path from any source, for every node that has one.
 
-    Breadth first, with no limit on depth; each level is written once and never rewritten.
+    Breadth first, each level written once, for as deep as sites usually go. What is left
+    then lies on long chains, such as a crawler's trail, and is covered in growing strides.
     """
-    folder = storage.scratch_folder(edges.sparkSession, "levels")
+    spark = edges.sparkSession
+    folder = storage.scratch_folder(spark, "levels")
     with _Propagation(edges.select("src", "dst")) as graph:
         levels = BatchFolder(graph.session, folder, sources.schema)
-        frontier = levels.store(sources, 0)
-        for hops in itertools.count(1):
-            if frontier.count() == 0:
-                break
+        depth, frontier = 0, levels.store(sources, 0)
+        while depth < _NEAR_LEVELS and frontier.count():
+            depth += 1
             reached = graph.edges_from(frontier).select("dst").distinct().toDF("node")
-            frontier = levels.store(reached.join(levels.read(), "node", "left_anti"), hops)
-    found = BatchFolder(edges.sparkSession, folder, sources.schema).read_batches(range(hops))
-    return found.select("node", F.col(BATCH_ID).cast("int").alias("hops"))
+            frontier = levels.store(reached.join(levels.read(), "node", "left_anti"), depth)
+
+    stored = BatchFolder(spark, folder, sources.schema).read_batches(range(depth + 1))
+    near = stored.select("node", F.col(BATCH_ID).cast("int").alias("hops"))
+    if depth < _NEAR_LEVELS:
+        return near
+    onward = salted_join(edges, near.select(F.col("node").alias("dst")), ["dst"], "left_anti")
+    is_deepest = F.col("hops") == depth
+    far = _far_hops(storage.materialize(onward.select("src", "dst")), near.where(is_deepest))
+    return near.where(~is_deepest).union(far.withColumn("hops", F.col("hops").cast("int")))
+
+
+def _far_hops(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Improve distances until none changes, adding shortcuts of twice the length each time.
+
+    Every shortcut stands for a real path and every edge stays, so the result is exact.
+    """
+    most_hops, length = edges.count(), 1
+    shortcuts, links = edges, edges.withColumn("length", F.lit(1).cast("bigint"))
+    best = frontier
+    while not frontier.isEmpty():
+        if 2 * length <= most_hops:
+            shortcuts, length = storage.materialize(_doubled(shortcuts)), 2 * length
+            links = links.union(shortcuts.withColumn("length", F.lit(length)))
+        offers = salted_join(links, frontier.toDF("src", "hops"), ["src"])
+        compared = storage.materialize(
+            best.selectExpr("node", "hops", "hops AS old")
+            .union(offers.selectExpr("dst", "hops + length", "NULL"))
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("old").alias("old"))
+        )
+        best, frontier = compared.drop("old"), compared.where("NOT hops <=> old").drop("old")
+    return best
+
+
+def _doubled(edges: DataFrame) -> DataFrame:
+    """Two edges in a row as one, where they meet in a node with at most two ways in and out."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("via"), "src")
+    leaves = F.col("via") == F.col("src")
+    on_chain = (
+        ends.groupBy("via")
+        .agg(F.greatest(F.count_if(leaves), F.count_if(~leaves)).alias("ways"))
+        .where("ways <= 2")
+    )
+    into = edges.toDF("src", "via").join(on_chain, "via", "left_semi")
+    through = into.join(edges.toDF("via", "dst"), "via")
+    return through.where("src <> dst").select("src", "dst").distinct()
 
 
 def reach_chance(moves: DataFrame, targets: DataFrame, steps: int) -> DataFrame:

@@ -28,14 +28,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def max_pieces(spark: SparkSession) -> int:
     """The most pieces that are worth cutting hot keys into on this cluster."""
     return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster whose settings differ, leaving the caller's untouched."""
-    session = spark.newSession()
+    """A copy of the session with some settings changed, leaving the caller's untouched."""
+    # newSession() would lose what was set at run time, such as storage credentials.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
         session.conf.set(name, value)
     return session

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.session import is_local
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -106,7 +108,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktide-"))
     return context.getCheckpointDir()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide import storage
-from clicktide.session import unless_set
+from clicktide.session import is_local, unless_set
 from clicktide.sinks.tables import MergeTable
 
 # Unless the user chose otherwise: let small cached results be written as few files, keep
@@ -108,7 +108,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> None
     """Start a stream and wait until it stops."""
     writer = writer.option("checkpointLocation", run.stream_checkpoint)
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with unless_set(spark, _STREAM_SETTINGS):
+    settings = dict(_STREAM_SETTINGS)
+    if is_local(spark):
+        # Spark's default would have one machine open and commit 200 state stores per batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, settings):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

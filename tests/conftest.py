@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests import awkward_tables
 from tests.helpers import AS_IF_LARGE, Stream
 
+# Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +17,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

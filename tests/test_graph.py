@@ -57,6 +57,14 @@ def test_hops_take_shortcuts_and_ignore_ways_back(spark):
     assert dict(hop_counts(edges, nodes_of(spark, ["n0"])).collect()) == expected
 
 
+def test_a_chain_of_hundreds_of_pages_is_followed_to_its_end(spark):
+    pairs = [(n, n + 1) for n in range(400)] + [(n + 1, n) for n in range(250, 400)]
+    pairs += [(100, 140), (400, 30), (500, 501), (501, 500)]
+    edges = edges_of(spark, [(str(source), str(target), 1.0) for source, target in pairs])
+    expected = {str(number): number if number < 140 else number - 39 for number in range(401)}
+    assert dict(hop_counts(edges, nodes_of(spark, ["0"])).collect()) == expected
+
+
 def test_a_target_once_reached_stays_reached(spark):
     moves = edges_of(spark, [("a", "a", 0.5), ("a", "pay", 0.25), ("pay", "b", 1.0)])
     chances = dict(reach_chance(moves, nodes_of(spark, ["pay"]), steps=12).collect())
