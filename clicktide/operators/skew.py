@@ -23,24 +23,26 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def _bigints(values: Iterable[int | None]) -> str:
-    """Numbers as a list of SQL literals, which is far quicker to send than one call each."""
-    return ", ".join("NULL" if value is None else f"{value}L" for value in values)
-
-
 def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether a row's ``key_hash`` is one of the given ones."""
+    if not keys:
+        return F.lit(True)
+    # As SQL text the list reaches the JVM in one call; isin() would make one per value.
     names = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({names}) IN ({_bigints(hashes)})") if keys else F.lit(True)
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({names}) IN ({listed})")
+
 
+def _power_of_two(at_least: float) -> int:
+    return 1 << (max(math.ceil(at_least), 1) - 1).bit_length()
 
-def _grid_shape(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:
-    """Pieces per side that give about so many cells while copying the fewest rows."""
-    if right_rows == 0:
-        return cells, 1
-    left_pieces = math.ceil(math.sqrt(cells * left_rows / right_rows))
-    left_pieces = min(left_pieces, cells, left_rows)
-    return left_pieces, math.ceil(cells / left_pieces)
+
+def _grid_shape(left_rows: int, right_rows: int, least_cells: float) -> tuple[int, int]:
+    """Pieces per side, as powers of two, that give enough cells while copying few rows."""
+    cells = _power_of_two(least_cells)
+    balanced = math.sqrt(cells * left_rows / right_rows) if right_rows else cells
+    left_pieces = _power_of_two(min(balanced, cells, left_rows))
+    return left_pieces, cells // left_pieces
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,11 @@ class Salting:
             .limit(most)
             .collect()
         )
+        cell_work = max(piece_rows, sum(key.work for key in heavy) / most)
         grids = {
-            key.hash: _grid_shape(
-                max(key.left, 1), key.right, min(math.ceil(key.work / piece_rows), most)
-            )
+            key.hash: _grid_shape(key.left, key.right, key.work / cell_work)
             for key in heavy
+            if key.work > cell_work
         }
         return cls(tuple(keys), grids)
 
@@ -97,9 +99,12 @@ class Salting:
         return self._salt(rows, own=(_RIGHT_SALT, 1), other=(_LEFT_SALT, 0))
 
     def _pieces(self, side: int) -> Column:
-        entries = _bigints(n for key, grid in self.grids.items() for n in (key, grid[side]))
-        planned = F.expr(f"map({entries})")[key_hash(self.keys)]
-        return F.when(is_among(self.keys, self.grids), planned).otherwise(1)
+        """A row's number of pieces, from one set lookup per power of two."""
+        pieces = F.lit(1)
+        for count in sorted({grid[side] for grid in self.grids.values()} - {1}):
+            hashes = [key for key, grid in self.grids.items() if grid[side] == count]
+            pieces = F.when(is_among(self.keys, hashes), count).otherwise(pieces)
+        return pieces
 
     def _salt(self, rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
         if not self.grids:

@@ -32,7 +32,8 @@ class Fold:
     """A running aggregate that can be computed in pieces.
 
     ``running`` aggregates over an ordered frame, ``whole`` aggregates a piece given each
-    row's position, and ``combine`` joins the results for earlier and for later rows.
+    row's position, ``repeat`` makes the same fold over the pieces' results, and ``combine``
+    joins the results for earlier and for later rows.
     """
 
     running: Column
@@ -101,15 +102,17 @@ def _count_cuts(rows: DataFrame, position: Column, cuts: Sequence[Cut]) -> DataF
     """Set ``_piece`` to the number of cuts at or before the position, or 0 if that is null.
 
     This is a binary search with one projection per step, which Spark compiles into a single
-    loop over the rows. A lambda expression would be interpreted, at many times the cost.
+    loop over the rows; a lambda expression would be interpreted, at many times the cost.
+    Each step holds only the cuts that it can ask about, so the plan holds every cut once.
     """
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    rows = rows.withColumns({"_cuts": table, "_position": position, PIECE: F.lit(0)})
+    rows = rows.withColumns({"_position": position, PIECE: F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
-        ahead = f"{PIECE} + {1 << bit}"
-        step = f"IF(get(_cuts, {ahead} - 1) <= _position, {ahead}, {PIECE})"
-        rows = rows.withColumn(PIECE, F.expr(step))
-    return rows.drop("_cuts", "_position")
+        middles = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
+        middle = f"get(from_json('{middles}', 'array<array<bigint>>'), {PIECE})"
+        rows = rows.withColumn(PIECE, F.expr(f"2 * {PIECE} + IF({middle} <= _position, 1, 0)"))
+    # The optimizer traces join keys back by inlining their projections, which would double the
+    # expression with every step. It does not look through a generator.
+    return rows.drop("_position").withColumn(PIECE, F.explode(F.array(PIECE)))
 
 
 @dataclass(frozen=True)

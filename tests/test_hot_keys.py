@@ -87,6 +87,12 @@ def test_lateness_from_window_summaries_equals_that_from_watermarks(
     assert bag(summarized) == bag(scanned)
 
 
+def test_as_many_cuts_as_a_large_cluster_needs_can_be_planned(spark):
+    cuts = [(0, 2 * number) for number in range(20_000)]
+    counted = Timeline.of(spark.range(50_000), [], ["id"], cuts).scan(rows=total(F.lit(1))).rows
+    assert counted.where("rows = id + 1").count() == 50_000
+
+
 def test_keys_of_ordinary_size_are_not_cut(skewed):
     assert find_cuts(skewed, ["key"], ["seq"]) == []
 
@@ -106,7 +112,7 @@ def test_salting_cuts_whichever_side_is_heavy(spark, configure):
         return literal_rows(spark, rows, "key string")
 
     salting = Salting.measure(["key"], side(a=800, b=1, c=40, d=3), side(a=1, b=500, c=40, d=3))
-    assert sorted(salting.grids.values()) == [(1, 5), (4, 4), (8, 1)]
+    assert sorted(salting.grids.values()) == [(1, 8), (4, 4), (8, 1)]
 
 
 def test_a_lookup_table_is_broadcast_only_if_its_bytes_fit(spark, skewed, as_if_large, configure):

@@ -6,6 +6,7 @@ import pytest
 
 from clicktide.jobs import running, sql, words
 from clicktide.plans.stream_sql import url_activity_changelog
+from clicktide.session import BROADCAST_BYTES
 from tests.helpers import bag, database, in_order, numbered
 
 FIVE_CLICKS = numbered(
@@ -34,6 +35,17 @@ def test_counts_continue_across_an_empty_batch(spark, stream):
     assert counts == [1, 1, 2, 1, 3]
 
 
+def test_counts_survive_snapshots_and_the_narrowing_of_large_state(spark, stream, configure):
+    configure(BROADCAST_BYTES, 100)
+    users = ["a", None, "b", "a", "c"] * 4
+    clicks = numbered((user_id, "u", 0) for user_id in users)
+    for first in range(0, len(clicks), 2):
+        stream.add(clicks[first : first + 2])
+    counts = [row[2] for row in in_order(running.running_counts(spark, stream.run()), "seq")]
+    assert counts == [users[: seq + 1].count(user_id) for seq, user_id in enumerate(users)]
+    assert list(stream.checkpoint.glob("carried/totals/snapshots/batch_id=*"))
+
+
 def test_the_stored_leader_follows_the_input(spark, stream):
     stream.add(FIVE_CLICKS[:2])
     assert running.current_leader(spark, stream.run()).collect() == [("Bob", 1, 1)]
