@@ -52,9 +52,7 @@ def join_within(
     output = BatchFolder(spark, run.output, schema)
 
     def process(batch: Batch) -> None:
-        sides = interval_join_sides(
-            _side(batch, "left"), _side(batch, "right"), "left_ts_ms", "right_ts_ms", within_ms
-        )
+        sides = interval_join_sides(_side(batch, "left"), _side(batch, "right"), within_ms)
         pairs = new_pairs(batch, *sides, ["join_key", SLOT]).withColumn(
             "lag_ms", F.col("right_ts_ms") - F.col("left_ts_ms")
         )

@@ -5,12 +5,15 @@ and a rerun may differ. In return the input may come in any order, nothing is so
 state is evicted. Where results must be repeatable, use the jobs in the other modules.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
 from clicktide.functions.urls import SHOP_PAGES, page
+from clicktide.operators.skew import Salting
 from clicktide.operators.time_joins import SLOT, interval_join_sides
 from clicktide.operators.windows import END, SESSION_END, SESSION_START, START
 from clicktide.session import unless_set
@@ -24,6 +27,9 @@ from clicktide.streaming.silence import SilenceWatch
 # Spark's watermark starts at 1970 and drops earlier rows, so it is shown a later century.
 _SHIFT_MS = 36_525 * DAY_MS
 
+# A row costs far more in the state store than in a comparison, so few should lie in two slots.
+_SPANS_PER_SLOT = 10
+
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
@@ -94,6 +100,13 @@ def live_sessions(
         return append_stream(sessions, run)
 
 
+def _feed_side(feed: DataFrame, side: str, delay_ms: int) -> DataFrame:
+    timed = _watermarked(feed.dropna(subset=["join_key"]), delay_ms, f"{side}_time")
+    return timed.selectExpr(
+        "join_key", f"seq AS {side}_seq", f"ts_ms AS {side}_ts_ms", f"{side}_time"
+    )
+
+
 def live_replies(
     spark: SparkSession,
     run: StreamRun,
@@ -104,23 +117,34 @@ def live_replies(
     """Append each request with the replies that follow within a time, keeping only recent rows.
 
     The time slot is part of the join key, so a hot key moves on to other state partitions.
+    Slots that are hot in the backlog are salted as well; the state store ties rows to their
+    salt, so that plan is made at the first start and kept with the checkpoint.
     """
-    left, right = interval_join_sides(
-        _watermarked(file_stream(spark, run, FEED), delay_ms, "asked"),
-        _watermarked(file_stream(spark, run, FEED, source=replies), delay_ms, "answered"),
-        "ts_ms",
-        "ts_ms",
-        within_ms,
-    )
-    matches = F.expr(
-        f"l.join_key = r.join_key AND l.{SLOT} = r.{SLOT} "
-        f"AND answered >= asked AND answered <= asked + INTERVAL {within_ms} MILLISECONDS"
-    )
-    pairs = left.alias("l").join(right.alias("r"), matches)
-    named = pairs.selectExpr(
-        "l.join_key", "l.seq AS left_seq", "r.seq AS right_seq", "r.ts_ms - l.ts_ms AS lag_ms"
+    keys, sources = ("join_key", SLOT), {"left": run.source, "right": replies}
+
+    def sides(read: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        feeds = (_feed_side(read(source), side, delay_ms) for side, source in sources.items())
+        return interval_join_sides(*feeds, within_ms, _SPANS_PER_SLOT)
+
+    plan_path = run.state_path("salting")
+    if not storage.exists(spark, plan_path):
+        backlog = sides(spark.read.schema(FEED).option("recursiveFileLookup", True).parquet)
+        storage.write_note(spark, plan_path, Salting.measure(keys, *backlog).grids)
+    grids = {int(key): tuple(grid) for key, grid in storage.read_note(spark, plan_path).items()}
+    salting = Salting(keys, grids)
+
+    left, right = sides(lambda source: file_stream(spark, run, FEED, source=source))
+    conditions = [f"l.{name} = r.{name}" for name in salting.join_columns] + [
+        "right_time >= left_time",
+        f"right_time <= left_time + INTERVAL {within_ms} MILLISECONDS",
+    ]
+    pairs = (
+        salting.left(left)
+        .alias("l")
+        .join(salting.right(right).alias("r"), F.expr(" AND ".join(conditions)))
+        .selectExpr("l.join_key", "left_seq", "right_seq", "right_ts_ms - left_ts_ms AS lag_ms")
     )
-    return append_stream(named, run)
+    return append_stream(pairs, run)
 
 
 def alert_silent_pages(

@@ -63,21 +63,21 @@ def leader_history(spark: SparkSession, run: StreamRun) -> DataFrame:
     Each click sets a record ``(count, seq)`` for its user, and the leader holds the greatest
     record yet. So among tied users, the one who reached the count last leads.
     """
-    schema = "seq bigint, top_user_id string, top_clicks bigint"
-    output = BatchFolder(spark, run.output, schema)
-    leader = upsert_table(spark, run.state_path("leader"), schema, keys=[])
+    output = BatchFolder(spark, run.output, "seq bigint, top_user_id string, top_clicks bigint")
+    leader = upsert_table(spark, run.state_path("leader"), "user_id string, clicks bigint", keys=[])
 
     def process(batch: OrderedBatch) -> None:
         counted = running_totals(batch, ["user_id"], clicks=F.lit(1))
-        defender = leader.read(before=batch.id).select(F.lit(None), "top_user_id", "top_clicks")
-        records = batch.cache(counted.select("seq", "user_id", "clicks").union(defender))
+        defender = leader.read(before=batch.id)
+        records = batch.cache(counted.unionByName(defender, allowMissingColumns=True))
+        batch.meanwhile(leader.apply, keep_greatest(records, [], ["clicks", "seq"]))
         history = (
             Timeline.of(records, [], ["seq"], batch.cuts([]))
             .scan(top=highest(F.struct("clicks", "seq", "user_id")))
             .rows.where(F.isnotnull("seq"))
-            .withColumns({"top_user_id": F.col("top.user_id"), "top_clicks": F.col("top.clicks")})
+            .selectExpr("seq", "top.user_id AS top_user_id", "top.clicks AS top_clicks")
         )
-        leader.apply(keep_greatest(output.store(history, batch.id), [], ["seq"]), batch.id)
+        output.append(history, batch.id)
 
     for_each_ordered_batch(click_stream(spark, run).select("seq", "user_id"), run, process)
     return output.read()

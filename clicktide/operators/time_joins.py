@@ -17,17 +17,18 @@ def _slots_reached(from_ms: Column, span_ms: int, slot_ms: int) -> Column:
 
 
 def interval_join_sides(
-    left: DataFrame, right: DataFrame, left_time: str, right_time: str, within_ms: int
+    left: DataFrame, right: DataFrame, within_ms: int, spans_per_slot: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``slot_ms`` on which to join, so that only rows close in time are compared.
 
-    A right row lies in one slot. A left row is listed under the one or two slots that the
-    ``within_ms`` after it touch.
+    A right row lies in the slot of its ``right_ts_ms``. A left row is listed under the one or
+    two slots that the ``within_ms`` after its ``left_ts_ms`` touch. Longer slots copy fewer
+    rows but compare more.
     """
-    slot_ms = within_ms + 1
+    slot_ms = spans_per_slot * (within_ms + 1)
     return (
-        left.withColumn(SLOT, F.explode(_slots_reached(F.col(left_time), within_ms, slot_ms))),
-        right.withColumn(SLOT, floor_to(F.col(right_time), slot_ms)),
+        left.withColumn(SLOT, F.explode(_slots_reached(F.col("left_ts_ms"), within_ms, slot_ms))),
+        right.withColumn(SLOT, floor_to(F.col("right_ts_ms"), slot_ms)),
     )
 
 

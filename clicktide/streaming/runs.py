@@ -15,13 +15,14 @@ from clicktide.session import is_local, unless_set
 from clicktide.sinks.tables import MergeTable
 
 # Unless the user chose otherwise: let small cached results be written as few files, keep
-# large state on disk, and checkpoint only its changes.
+# large state on disk, checkpoint only its changes, and save the read that counts each write.
 _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -2,10 +2,12 @@
 
 import pytest
 
+from clicktide import storage
 from clicktide.jobs import live as jobs
 from clicktide.plans import live
 from clicktide.plans.sql_parts import windowed_arrivals
-from tests.helpers import assert_matches_sql, database, numbered
+from clicktide.sources.tables import FEED
+from tests.helpers import Stream, assert_matches_sql, database, numbered
 
 
 @pytest.mark.parametrize(
@@ -21,6 +23,20 @@ def test_nothing_is_lost_when_nothing_is_late(spark, awkward, query, sql):
     assert_matches_sql(query(spark, awkward), awkward, sql)
 
 
+def test_a_salted_request_still_meets_its_reply_after_a_restart(spark, tmp_path, as_if_large):
+    requests, replies = Stream(tmp_path / "requests"), Stream(tmp_path / "replies")
+    requests.add(numbered([("hot", "web", 0)] * 40), FEED)
+    replies.add(numbered([("hot", "done", 1)]), FEED)
+    assert jobs.live_replies(spark, requests.run(), str(replies.source)).count() == 40
+    assert storage.read_note(spark, requests.run().state_path("salting"))
+
+    replies.add(numbered([("hot", "done", 60_000), ("hot", "done", 60_001)], first_seq=1), FEED)
+    pairs = jobs.live_replies(spark, requests.run(), str(replies.source))
+    assert sorted(row[1:3] for row in pairs.collect()) == [
+        (n, m) for n in range(40) for m in (0, 1)
+    ]
+
+
 def test_live_counts_lie_between_the_on_time_clicks_and_all_clicks(spark, awkward):
     rows = live.live_url_counts(spark, awkward).collect()
     views = {row[:3]: row.views for row in rows}
