@@ -85,8 +85,12 @@ def move_counts(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def transitions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """The move counts, each with its share of all moves from the same URL."""
-    moves = storage.materialize(move_counts(clicks, gap_ms), "moves")
+    """Where users go next from each URL, how often, and after how long."""
+    return with_shares(storage.materialize(move_counts(clicks, gap_ms), "moves"))
+
+
+def with_shares(moves: DataFrame) -> DataFrame:
+    """Stored move counts, each with its share of all moves from the same URL."""
     totals = moves.groupBy("from_url").agg(F.sum("moves").alias("all_moves"))
     share = (F.col("moves") / F.col("all_moves")).alias("move_share")
     return salted_join(moves, totals, ["from_url"], "left").select(

@@ -4,33 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import storage
-from clicktide.analytics.journeys import SESSION_GAP_MS, move_counts, transitions
+from clicktide.analytics.journeys import SESSION_GAP_MS, move_counts, with_shares
 from clicktide.functions import urls
 from clicktide.operators.graph import hop_counts, page_rank, reach_chance
 
 
-def _graph(moves: DataFrame, weight: str) -> tuple[DataFrame, DataFrame]:
+def _nodes_and_moves(clicks: DataFrame, gap_ms: int) -> tuple[DataFrame, DataFrame]:
     """Every click makes a move, if only to leave, so the moves name every URL."""
-    stored = storage.materialize(
-        moves.select("from_url", "to_url", weight).toDF("src", "dst", "weight"), "graph"
-    )
-    return stored.select(F.col("src").alias("node")).distinct(), stored.where(F.isnotnull("dst"))
+    moves = storage.materialize(move_counts(clicks, gap_ms), "moves")
+    return moves.select(F.col("from_url").alias("node")).distinct(), moves
+
+
+def _edges(moves: DataFrame, weight: str) -> DataFrame:
+    onward = moves.where(F.isnotnull("to_url"))
+    return onward.select("from_url", "to_url", weight).toDF("src", "dst", "weight")
 
 
 def url_importance(
     clicks: DataFrame, damping: float = 0.85, gap_ms: int = SESSION_GAP_MS
 ) -> DataFrame:
     """Each URL's PageRank, with edges weighted by their moves; reloads do not count."""
-    nodes, edges = _graph(move_counts(clicks, gap_ms), "moves")
-    return page_rank(nodes, edges.where("src <> dst"), damping).toDF("url", "score")
+    nodes, moves = _nodes_and_moves(clicks, gap_ms)
+    edges = _edges(moves, "moves").where("src <> dst")
+    return page_rank(nodes, edges, damping).toDF("url", "score")
 
 
 def url_depths(
     clicks: DataFrame, start_url: str = urls.START, gap_ms: int = SESSION_GAP_MS
 ) -> DataFrame:
     """The fewest observed moves from the start page to each URL; null if none lead there."""
-    nodes, edges = _graph(move_counts(clicks, gap_ms), "moves")
-    depths = hop_counts(edges.where("src <> dst"), nodes.where(F.col("node") == start_url))
+    nodes, moves = _nodes_and_moves(clicks, gap_ms)
+    edges = _edges(moves, "moves").where("src <> dst")
+    depths = hop_counts(edges, nodes.where(F.col("node") == start_url))
     return nodes.join(depths, "node", "left").toDF("url", "depth")
 
 
@@ -38,6 +43,7 @@ def reach_probabilities(
     clicks: DataFrame, target_url: str = urls.PAY, steps: int = 10, gap_ms: int = SESSION_GAP_MS
 ) -> DataFrame:
     """For each URL, the chance that a typical visitor is at the target within so many clicks."""
-    nodes, edges = _graph(transitions(clicks, gap_ms), "move_share")
+    nodes, moves = _nodes_and_moves(clicks, gap_ms)
+    edges = _edges(with_shares(moves), "move_share")
     chances = reach_chance(edges, nodes.where(F.col("node") == target_url), steps)
     return nodes.join(chances, "node", "left").fillna(0.0).toDF("url", "reach_probability")

@@ -93,10 +93,14 @@ def process_with_timers(
             {NOW: F.greatest("ts_ms", WATERMARK), "share": F.pmod(F.xxhash64("seq"), F.lit(shares))}
         )
         yielded = process_keyed(batch, rows, [*keys, "share"], logic)
-        advances = clicks.where(advances_time()).select("ts_ms", "seq").toDF(NOW, "fired_seq")
-        fired = as_of_join(yielded, advances, [], NOW, "fired_seq", forward=True).drop(NOW)
+        if batch.size:
+            advances = clicks.where(advances_time()).select("ts_ms", "seq").toDF(NOW, "fired_seq")
+            fired = as_of_join(yielded, advances, [], NOW, "fired_seq", forward=True)
+        else:
+            fired = yielded.withColumn("fired_seq", F.lit(None))
         if additive:
-            fired = add_up(fired, [name for name in fired.columns if name not in additive])
+            report = [name for name in output.schema.names if name not in additive]
+            fired = add_up(fired.drop(NOW), report)
         output.append(fired, batch.id)
 
     for_each_ordered_batch(timed_click_stream(spark, run), run, process, waits_for_time=True)

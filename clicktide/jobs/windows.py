@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import EXACT_SUM, MINUTE_MS, window_end
 from clicktide.operators.aggregates import add_up, count_by
-from clicktide.operators.event_time import WATERMARK, is_late, with_lateness
+from clicktide.operators.event_time import WATERMARK, is_late
 from clicktide.operators.windows import END, START, tumbling
 from clicktide.sinks.folders import BatchFolder, no_rows
 from clicktide.sinks.tables import counter_table
@@ -30,9 +30,9 @@ def _divert_late(
     """Return the batch's clicks that are not late, after writing the others to the side."""
     if batch.size == 0:
         return batch.rows
-    clicks = with_lateness(batch.rows, window_ms, delay_ms, batch.time_before, batch.cache)
+    clicks = batch.marked_late(window_ms, delay_ms)
     if side is not None:
-        side.append(clicks.where("late"), batch.id)
+        side.append(batch.cache(clicks).where("late"), batch.id)
     return clicks.where("NOT late").select(*batch.rows.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.functions.times import floor_to, window_end
-from clicktide.operators.skew import fits_broadcast_rows, salted_join
+from clicktide.operators.skew import fits_broadcast_rows
 from clicktide.operators.timeline import Timeline, find_cuts, highest, lowest
 from clicktide.operators.windows import END
 from clicktide.session import PIECE_ROWS, setting
@@ -35,41 +35,52 @@ def is_late(window_ms: Column | int, delay_ms: int = 0) -> Column:
     return F.coalesce(closes_at <= F.col(WATERMARK), F.lit(False))
 
 
+def _window_boundaries(windowed: DataFrame, window_ms: int, delay_ms: int) -> DataFrame:
+    """Each window end in use, with the first ``seq`` that closes it but no later window."""
+    closes = floor_to(F.col("ts_ms") - delay_ms, window_ms).alias("closes")
+    own_and_closed = F.stack(F.lit(2), END, F.lit(None), "closes", "seq").alias(END, "seq")
+    return (
+        windowed.where(F.isnotnull("ts_ms"))
+        .groupBy(END, closes)
+        .agg(F.min("seq").alias("seq"))
+        .select(own_and_closed)
+        .groupBy(END)
+        .agg(F.min("seq").alias("closing_seq"))
+    )
+
+
 def with_lateness(
     clicks: DataFrame,
     window_ms: int,
     delay_ms: int = 0,
     reached_ms: int | None = None,
+    size: int | None = None,
     keep: Callable[[DataFrame], DataFrame] = storage.materialize,
 ) -> DataFrame:
-    """Add ``window_end_ms`` and ``late``, as ``is_late`` decides it, without sorting the rows.
+    """Add ``window_end_ms`` and ``late``, as ``is_late`` decides it, if possible without a sort.
 
     A window is closed by the first row whose time is ``delay_ms`` past its end, and its rows
     of greater ``seq`` are late. That closing ``seq`` is worked out on a summary with one row
-    per window, which ``keep`` stores, and then looked up.
+    per window, which ``keep`` stores, and then broadcast. Where windows are too many for
+    that, or nearly as many as the rows, the rows get their watermarks instead.
     """
-    ts, seq = F.col("ts_ms"), F.col("seq")
-    windowed = clicks.withColumn(END, window_end(ts, window_ms))
-    own_and_closed = F.stack(F.lit(2), END, F.lit(None), "closes", "seq").alias(END, "seq")
-    boundaries = keep(
-        windowed.where(ts.isNotNull())
-        .groupBy(END, floor_to(ts - delay_ms, window_ms).alias("closes"))
-        .agg(F.min(seq).alias("seq"))
-        .select(own_and_closed)
-        .groupBy(END)
-        .agg(F.min(seq).alias("closing_seq"))
-    )
-    spark, size = clicks.sparkSession, boundaries.count()
-    cuts = find_cuts(boundaries, [], [END], size) if size > setting(spark, PIECE_ROWS) else []
-    from_the_end = Timeline.of(boundaries, [], [END], cuts).reversed()
-    closings = from_the_end.scan(closing_seq=lowest("closing_seq")).rows
+    spark = clicks.sparkSession
+    size = clicks.count() if size is None else size
+    windowed = clicks.withColumn(END, window_end(F.col("ts_ms"), window_ms))
+    boundaries = keep(_window_boundaries(windowed, window_ms, delay_ms))
+    windows = boundaries.count()
 
-    if fits_broadcast_rows(spark, size, fields=2):
-        joined = windowed.join(F.broadcast(closings), END, "left")
+    if 2 * windows > size or not fits_broadcast_rows(spark, windows, fields=2):
+        marked, late = with_watermark(windowed, reached_ms, size), is_late(window_ms, delay_ms)
     else:
-        joined = salted_join(windowed, closings, [END], "left")
-    late = (seq > F.col("closing_seq")) | (F.col(END) + delay_ms <= F.lit(reached_ms))
-    return joined.select(*windowed.columns, F.coalesce(late, F.lit(False)).alias("late"))
+        few = windows <= setting(spark, PIECE_ROWS)
+        cuts = [] if few else find_cuts(boundaries, [], [END], windows)
+        from_the_end = Timeline.of(boundaries, [], [END], cuts).reversed()
+        closings = from_the_end.scan(closing_seq=lowest("closing_seq")).rows
+        marked = windowed.join(F.broadcast(closings), END, "left")
+        closed_before = F.col(END) + delay_ms <= F.lit(reached_ms)
+        late = F.coalesce(closed_before | (F.col("seq") > F.col("closing_seq")), F.lit(False))
+    return marked.select(*windowed.columns, late.alias("late"))
 
 
 def advances_time() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import storage
-from clicktide.operators.event_time import with_watermark
+from clicktide.operators.event_time import with_lateness, with_watermark
 from clicktide.operators.sizing import estimated_bytes
 from clicktide.operators.skew import fits_broadcast_rows, key_hash
 from clicktide.operators.timeline import Cut, find_cuts
@@ -35,6 +35,12 @@ class OrderedBatch(Batch):
         """The rows, each with the greatest ``ts_ms`` that arrived before it in any batch."""
         return with_watermark(self.rows, self.time_before, self.size)
 
+    def marked_late(self, window_ms: int, delay_ms: int) -> DataFrame:
+        """The rows, each with its window's end and whether it is ``late`` for that window."""
+        return with_lateness(
+            self.rows, window_ms, delay_ms, self.time_before, self.size, self.cache
+        )
+
     def cuts(self, keys: Sequence[str]) -> list[Cut]:
         """Where to cut the batch's hot keys along ``seq``."""
         return find_cuts(self.rows, keys, ["seq"], self.size)
