@@ -1,4 +1,4 @@
-"""Stopping and resuming: saved points, and a drill for failures."""
+"""Stopping and resuming: saved points, a drill for failures, and what a restart can spare."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide import storage
 from clicktide.jobs.running import running_counts
 from clicktide.operators.aggregates import count_by
+from clicktide.sinks.retention import superseded
 from clicktide.sinks.tables import STARTING_CONTENT, counter_table
+from clicktide.sources.literals import literal_rows
 from clicktide.sources.streams import click_stream
 from clicktide.streaming.runs import StreamRun, check_pair, maintain
 
@@ -65,3 +67,8 @@ def count_clicks(
             counts.write.parquet(f"{draft}/counts")
             storage.copy_small(spark, run.stream_checkpoint, f"{draft}/position")
     return counts
+
+
+def expirable_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """List the old state under a job's output or checkpoint that may be deleted."""
+    return literal_rows(spark, [(path,) for path in superseded(spark, folder)], "path string")

@@ -16,6 +16,7 @@ from clicktide.operators.windows import (
     END,
     START,
     merge_sessions,
+    pane_ms,
     session_fragments,
     sliding,
     tumbling,
@@ -52,8 +53,9 @@ def page_views(spark: SparkSession, run: StreamRun, window_ms: int = 10 * SECOND
 def sliding_clicks(
     spark: SparkSession, run: StreamRun, window_ms: int = HOUR_MS, slide_ms: int = _SLIDE_MS
 ) -> DataFrame:
-    """Keep each user's clicks per slide, and give their clicks per sliding window."""
-    panes = _window_counts(timed_click_stream(spark, run), run, ["user_id"], slide_ms, "clicks")
+    """Keep each user's clicks per pane, and give their clicks per sliding window."""
+    stream = timed_click_stream(spark, run)
+    panes = _window_counts(stream, run, ["user_id"], pane_ms(window_ms, slide_ms), "clicks")
     return add_up(sliding(panes, window_ms, slide_ms), ["user_id", START, END])
 
 
@@ -64,8 +66,9 @@ def sliding_top_urls(
     slide_ms: int = _SLIDE_MS,
     places: int = 10,
 ) -> DataFrame:
-    """Keep each URL's views per slide, and give the most viewed URLs per sliding window."""
-    panes = _window_counts(_url_clicks(spark, run), run, ["url"], slide_ms, "views")
+    """Keep each URL's views per pane, and give the most viewed URLs per sliding window."""
+    stream = _url_clicks(spark, run)
+    panes = _window_counts(stream, run, ["url"], pane_ms(window_ms, slide_ms), "views")
     return traffic.top_urls(panes, window_ms, slide_ms, places)
 
 
@@ -87,7 +90,7 @@ def event_traffic(spark: SparkSession, run: StreamRun, window_ms: int = HOUR_MS)
 def sliding_visitors(
     spark: SparkSession, run: StreamRun, window_ms: int = HOUR_MS, slide_ms: int = _SLIDE_MS
 ) -> DataFrame:
-    """Keep a small visitor sketch per slide, and estimate visitors per sliding window."""
+    """Keep a small visitor sketch per pane, and estimate visitors per sliding window."""
 
     def summarize(clicks: DataFrame) -> DataFrame:
         return clicks.groupBy(START).agg(traffic.visitor_sketch().alias("sketch"))
@@ -97,7 +100,8 @@ def sliding_visitors(
 
     table = MergeTable(spark, run.output, f"{START} bigint, sketch binary", merge)
     known = timed_click_stream(spark, run).where(F.isnotnull("user_id"))
-    panes = maintain(tumbling(known, slide_ms).select("user_id", START), run, table, summarize)
+    stream = tumbling(known, pane_ms(window_ms, slide_ms)).select("user_id", START)
+    panes = maintain(stream, run, table, summarize)
     return traffic.estimated_sliding_visitors(panes, window_ms, slide_ms)
 
 

@@ -3,12 +3,13 @@
 Windows are ``[start, end)`` in epoch milliseconds and aligned to the epoch.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import floor_to
+from clicktide.functions.times import ceil_to, floor_to
 from clicktide.operators.timeline import Fold, Timeline, highest
 
 START = "window_start_ms"
@@ -23,14 +24,18 @@ def tumbling(rows: DataFrame, window_ms: int, time: str = "ts_ms") -> DataFrame:
     return rows.where(F.isnotnull(time)).withColumns({START: start, END: start + window_ms})
 
 
+def pane_ms(window_ms: int, slide_ms: int) -> int:
+    """The length of a pane: the longest tumbling window that no sliding window cuts through."""
+    return math.gcd(window_ms, slide_ms)
+
+
 def sliding(panes: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
-    """Copy each pane, a tumbling window one slide long, into the sliding windows that hold it.
+    """Copy each pane into the sliding windows that hold it.
 
     Aggregate to panes first and to windows afterwards: then totals are copied, not clicks.
     """
-    if window_ms <= 0 or slide_ms <= 0 or window_ms % slide_ms:
-        raise ValueError("a sliding window must be a whole, positive number of slides long")
-    starts = F.sequence(F.col(START) - (window_ms - slide_ms), F.col(START), F.lit(slide_ms))
+    first, last = ceil_to(F.col(START) - window_ms + 1, slide_ms), F.col(START)
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_ms)))
     return panes.withColumn(START, F.explode(starts)).withColumn(END, F.col(START) + window_ms)
 
 

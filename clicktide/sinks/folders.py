@@ -23,6 +23,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """The batches that a folder holds, in order."""
+    prefix = f"{BATCH_ID}="
+    names = storage.children(spark, folder)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
 class BatchFolder:
     """Rows under ``path/batch_id=N``, readable by anything that reads partitioned files.
 
@@ -48,9 +55,7 @@ class BatchFolder:
         return f"{self.path}/{BATCH_ID}={batch_id}"
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        prefix = f"{BATCH_ID}="
-        names = storage.children(self.spark, self.path)
-        stored = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        stored = batch_ids(self.spark, self.path)
         return [batch_id for batch_id in stored if before is None or batch_id < before]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

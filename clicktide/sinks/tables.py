@@ -9,6 +9,9 @@ from clicktide import storage
 from clicktide.operators.aggregates import add_up, keep_greatest
 from clicktide.sinks.folders import BATCH_ID, BatchFolder
 
+CHANGES = "changes"
+SNAPSHOTS = "snapshots"
+
 # The batch id under which a table's starting content is stored.
 STARTING_CONTENT = -1
 
@@ -34,8 +37,8 @@ class MergeTable:
         keep: str = "true",
     ):
         self.spark = spark
-        self.changes = BatchFolder(spark, f"{path}/changes", schema)
-        self.snapshots = BatchFolder(spark, f"{path}/snapshots", self.changes.schema)
+        self.changes = BatchFolder(spark, f"{path}/{CHANGES}", schema)
+        self.snapshots = BatchFolder(spark, f"{path}/{SNAPSHOTS}", self.changes.schema)
         self.merge = merge
         self.keep = keep
 
@@ -70,16 +73,6 @@ class MergeTable:
         """The rows that ``read`` would merge, for callers that aggregate them anyway."""
         return self._rows(*self._current(before)).drop(BATCH_ID)
 
-    def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a retry needs, for a retention policy to expire."""
-        snapshots = self.snapshots.batch_ids()
-        if len(snapshots) < 2:
-            return []
-        return [
-            *map(self.snapshots.batch_path, snapshots[:-2]),
-            *map(self.changes.batch_path, self.changes.batch_ids(before=snapshots[-2] + 1)),
-        ]
-
     def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.batch_ids(before)[-1:]
         changes = self.changes.batch_ids(before)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.aggregates import add_up, count_by
 from clicktide.operators.timeline import Timeline, total
 from clicktide.sinks.folders import BATCH_ID, BatchFolder
-from clicktide.sinks.tables import counter_table
+from clicktide.sinks.tables import SNAPSHOTS, counter_table
 from clicktide.streaming.ordered import END_OF_TIME, OrderedBatch
 from clicktide.streaming.runs import Batch
 
@@ -56,7 +56,7 @@ def release_when_due(
     ``combine`` reduces the held and the new rows to one per window or timer. A row that is
     released leaves the state.
     """
-    held = BatchFolder(batch.spark, batch.run.state_path("held"), combine(rows).schema)
+    held = BatchFolder(batch.spark, batch.run.state_path(f"held/{SNAPSHOTS}"), combine(rows).schema)
     waiting = held.read_batches(held.batch_ids(before=batch.id)[-1:]).drop(BATCH_ID)
     if batch.time_after == END_OF_TIME:
         return waiting

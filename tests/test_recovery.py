@@ -1,5 +1,6 @@
 """Failures, retried batches and saved points."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
@@ -92,6 +93,21 @@ def test_a_saved_point_starts_many_runs_that_skip_the_input_before_it(spark, str
     assert dict(recovery.saved_counts(spark, saved_point).collect()) == {"a": 3, "b": 1}
 
 
+def test_a_retry_needs_none_of_the_expirable_folders(spark, stream):
+    for first in range(0, len(CLICKS), 2):
+        stream.add(CLICKS[first : first + 2])
+    job = partial(windows.count_in_windows, spark, window_ms=10**7)
+    job(stream.run())
+
+    expirable = recovery.expirable_folders(spark, str(stream.checkpoint)).collect()
+    assert len(expirable) == 2
+    for row in expirable:
+        shutil.rmtree(row.path)
+    stream.forget_last_commit()
+    counts = job(stream.run(end_of_input=True)).select("user_id", "clicks")
+    assert dict(counts.collect()) == {"a": 6, "b": 2}
+
+
 def test_an_output_is_refused_to_a_checkpoint_that_did_not_write_it(spark, stream):
     stream.add(CLICKS)
     traffic.page_views(spark, stream.run())

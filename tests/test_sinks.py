@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from clicktide import storage
 from clicktide.sinks.folders import BatchFolder
+from clicktide.sinks.retention import superseded
 from clicktide.sinks.tables import counter_table, upsert_table
 from clicktide.sources.literals import literal_rows
 
@@ -67,7 +68,7 @@ def test_snapshots_are_taken_unasked_and_keep_the_past_readable(spark, tmp_path,
     assert table.snapshots.batch_ids() == [7, 15]
     assert table.read().collect() == [("a", 17)]
     assert table.read(before=15).collect() == [("a", 15)]
-    assert table.superseded() == [table.changes.batch_path(batch_id) for batch_id in range(8)]
+    assert list(superseded(spark, str(tmp_path))) == list(map(table.changes.batch_path, range(8)))
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):

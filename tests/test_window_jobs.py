@@ -1,5 +1,7 @@
 """When windows close, timers fire and clicks are late, on short streams."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -42,6 +44,16 @@ def test_each_click_lies_in_three_sliding_windows(spark, stream):
     ]
 
 
+@pytest.mark.parametrize("window_ms, slide_ms", [(10, 4), (4, 10)])
+def test_a_slide_need_not_divide_the_window(spark, stream, window_ms, slide_ms):
+    times = range(-25, 25, 3)
+    stream.add(at(*times))
+    counts = traffic.sliding_clicks(spark, stream.run(), window_ms, slide_ms)
+    assert dict(counts.select("window_start_ms", "clicks").collect()) == Counter(
+        start for start in range(-40, 40, slide_ms) for ts in times if 0 <= ts - start < window_ms
+    )
+
+
 def test_a_window_is_published_once_it_closes_and_then_leaves_the_state(spark, stream):
     def published():
         counts = windows.count_in_windows(
@@ -54,7 +66,7 @@ def test_a_window_is_published_once_it_closes_and_then_leaves_the_state(spark, s
     stream.add(at(15_000, 2_000, 10_000, first_seq=3))
     assert published() == [("a", 0, 10_000, 2)]
 
-    held = spark.read.parquet(f"{stream.run().state_path('held')}/batch_id=1")
+    held = spark.read.parquet(f"{stream.run().state_path('held')}/snapshots/batch_id=1")
     assert held.collect() == [("a", 10_000, 20_000, 3)]
     assert spark.read.parquet(str(stream.output / "late")).select("seq").collect() == [(4,)]
 
