@@ -41,7 +41,7 @@ def consume(
     Every consumer group has its own progress and its own output, in sub-folders named after
     it. On a broker, a new group begins at the latest offsets.
     """
-    own = quote(group, safe="")
+    own = f"group-{quote(group, safe='')}"
     run = replace(run, output=f"{run.output}/{own}", checkpoint=f"{run.checkpoint}/{own}")
     lines = (
         record_stream(spark, run, topic, group, start="latest")

@@ -137,13 +137,13 @@ def fits_broadcast_rows(spark: SparkSession, rows: int, fields: int) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows, uncompressed, against the session's broadcast limit."""
+    """Whether the rows, uncompressed, are within the broadcast limit; never for nested ones."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            row_bytes += _BYTES_PER_FIELD * F.zeroifnull(F.length(F.to_json(field.name)))
+            return False
     total = rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
     return total <= setting(rows.sparkSession, BROADCAST_BYTES)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicktide import cli
+from clicktide import cli, jobs, plans
 from tests.helpers import numbered
 
 
@@ -31,8 +31,16 @@ def test_a_query_is_saved_to_a_folder(spark, small_tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
 
 
-@pytest.mark.parametrize("kind, name", [("job", "page_views"), ("query", "url_page_views")])
-def test_help_lists_what_can_be_run(capsys, kind, name):
-    with pytest.raises(SystemExit):
-        cli.main([kind, "--help"])
-    assert name in capsys.readouterr().out
+@pytest.mark.parametrize("kind, package", [("job", jobs), ("query", plans)])
+def test_everything_that_can_be_run_is_listed_and_has_help(capsys, kind, package):
+    parser = cli.build_parser()
+
+    def help_for(*words):
+        with pytest.raises(SystemExit):
+            parser.parse_args([*words, "--help"])
+        return capsys.readouterr().out
+
+    listing = help_for(kind)
+    for function in cli.entry_points(package):
+        assert function.__name__ in listing
+        assert "--save" in help_for(kind, function.__name__)
