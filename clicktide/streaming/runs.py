@@ -14,10 +14,13 @@ from clicktide import storage
 from clicktide.session import is_local, unless_set
 from clicktide.sinks.tables import MergeTable
 
-# Unless the user chose otherwise: let small cached results be written as few files, keep
-# large state on disk, checkpoint only its changes, and save the read that counts each write.
+# Applied to a stream unless the user chose otherwise.
 _STREAM_SETTINGS = {
+    # Later batches reuse compiled code, however their stages happen to be numbered.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Small cached results are written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Large state lies on disk, only its changes are checkpointed, and writes need no read.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
