@@ -29,6 +29,13 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """``spread_if_small``, unless the input's files are enough to occupy the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spread = spread_if_small(rows)
+    return rows if spread is rows or len(rows.inputFiles()) >= cores else spread
+
+
 def near(history: DataFrame, rows: DataFrame, column: str, width: int) -> DataFrame:
     """Narrow stored rows to a few ranges that cover all values of a column in other rows.
 

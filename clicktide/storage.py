@@ -7,14 +7,17 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.session import is_local
+from clicktide.session import is_local, unless_set
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Shuffle files otherwise stay until a garbage collection happens to find them unused.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -104,19 +107,17 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktide-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder that lasts until the application ends."""
-    folder = f"{_shared_folder(spark)}/clicktide/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/clicktide-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -142,7 +143,41 @@ def materialize(
     This cuts the lineage in a way that survives lost executors, and later passes read
     only the columns they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return (reader or spark).read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), reader)
+
+
+def _written(rows: DataFrame, folder: str, reader: SparkSession | None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Stages:
+    """The intermediate tables of one computation, which last until its ``with`` block ends.
+
+    Whatever must outlive the block has to be written by ``materialize`` inside it.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> "Stages":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """Like ``materialize``; it also frees the shuffle files behind the rows."""
+        spark = rows.sparkSession
+        with ExitStack() as cleanup, unless_set(spark, _FREE_SHUFFLES):
+            folder = cleanup.enter_context(temporary_folder(spark, self._purpose))
+            stored = _written(rows, folder, reader)
+            self._folders[stored] = cleanup.pop_all()
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again. Other frames are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).close()
