@@ -1,7 +1,7 @@
-"""Shingle sets, their MinHash signatures, and the comparisons inside one tile of a posting list."""
+"""Shingle sets, their MinHash signatures, and the comparisons inside one tile of postings."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -82,18 +82,23 @@ class Similarity:
 
 
 def colliding(
-    signatures: np.ndarray, earlier: list[np.ndarray], components: np.ndarray, least: int
+    signatures: np.ndarray,
+    prefixes: Iterable[tuple[np.ndarray, np.ndarray]],
+    components: np.ndarray,
+    least: int,
 ) -> np.ndarray:
     """Which members of a tile collide with which later ones in at least so many coordinates.
 
-    ``earlier`` has each member's coordinates whose lists come before this one. Members that
-    share one of those are skipped, since they meet there, and so are members of one component.
+    A member's prefix is the coordinates of its lists, in order, and whether this tile is in
+    charge of each. A pair is counted only where its first common list is, and not at all if
+    it already lies in one component.
     """
     matches = np.zeros((len(signatures), len(signatures)), bool)
-    for member, signature in enumerate(signatures[:-1]):
-        later, before = slice(member + 1, None), earlier[member]
-        skipped = (signatures[later, before] == signature[before]).any(axis=1)
-        others = member + 1 + np.flatnonzero(~skipped & (components[later] != components[member]))
+    for member, (signature, (coordinates, is_here)) in enumerate(zip(signatures[:-1], prefixes)):
+        later = slice(member + 1, None)
+        common = signatures[later, coordinates] == signature[coordinates]
+        meet_here = common.any(axis=1) & is_here[common.argmax(axis=1)]
+        others = member + 1 + np.flatnonzero(meet_here & (components[later] != components[member]))
         if len(others):
             matches[member, others] = (signatures[others] == signature).sum(axis=1) >= least
     return matches

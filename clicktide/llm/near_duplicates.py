@@ -7,15 +7,17 @@ merged, and the skipped ones are merely probed to complete the count (Li, Lu and
 "Efficient merging and filtering algorithms for approximate string searches", 2008).
 Boilerplate thus costs nothing, and most documents have no list left to merge.
 
-No pairs are written. Lists are compared in tiles of a bounded size, each of which returns a
-spanning forest of its confirmed links. A list too long for one tile first goes through a ring
-of overlapping tiles, which joins a large group of copies at linear cost. Only those members
-that the ring left outside the list's largest component then meet the whole list.
+Copies meet in many lists, so lists with the same first member are handled as one *bundle*, and
+a document travels once for all of them. No pairs are written. Bundles are compared in tiles of
+a bounded size, each of which returns a spanning forest of its confirmed links. A bundle too
+large for one tile first goes through a ring of overlapping tiles, which joins a large group of
+copies at linear cost. Only the members left outside its largest component then meet all others.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,9 @@ from clicktide.operators.skew import lookup
 # A long document takes one place in a tile for every so many shingles.
 _SHINGLES_PER_PLACE = 2_048
 
-_TILE = ("token", "tile")
+_TILE = ("bundle", "tile")
 _MEMBER = (*_TILE, "doc_id", "component")
-_CANDIDATES = "token bigint, tile bigint, doc_id bigint, component bigint, partners binary"
+_CANDIDATES = "bundle bigint, tile bigint, doc_id bigint, component bigint, partners binary"
 
 
 def near_duplicates(
@@ -93,26 +95,24 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _prefixes(originals: DataFrame, least_collisions: int, stages: storage.Stages) -> DataFrame:
     """The documents that have lists to merge, with those lists as a ``prefix``, shortest first.
 
-    A list is named by a ``token`` that holds its coordinate above its value, and its ``load``
-    is the number of places that its members take. Lists with one member are left out.
+    A list is named by a ``token`` that holds its coordinate above its value, and its ``bundle``
+    by its first member. Lists with one member are left out.
     """
-    postings = originals.select(
-        "doc_id", _places().alias("places"), F.posexplode("signature").alias("coordinate", "value")
-    ).withColumn("token", F.expr("shiftleft(bigint(coordinate), 32) | (value & 4294967295)"))
+    token = F.expr("shiftleft(bigint(coordinate), 32) | (value & 4294967295)").alias("token")
+    pairs = originals.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
+    postings = pairs.select("doc_id", token)
     # Stored, so that adaptive execution is free to split a long list's side of the join.
     shared = stages.store(
         postings.groupBy("token")
-        .agg(F.sum("places").alias("load"), F.count("*").alias("members"))
-        .where("members > 1")
-        .drop("members")
+        .agg(F.count("*").alias("length"), F.min("doc_id").alias("bundle"))
+        .where("length > 1")
     )
     unskipped = F.size("lists") - (least_collisions - 1)
     prefixes = (
         postings.join(shared.hint("shuffle_hash"), "token")
-        .select("doc_id", "load", "token")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("load", "token")).alias("lists"))
+        .agg(F.collect_list(F.struct("length", "token", "bundle")).alias("lists"))
         .where(unskipped > 0)
         .select("doc_id", F.slice(F.sort_array("lists"), 1, unskipped).alias("prefix"))
     )
@@ -130,13 +130,16 @@ class _ListJoin:
     stages: storage.Stages
 
     def components(self) -> DataFrame:
-        members = self.prefixes.select("doc_id", _places().alias("places"), F.inline("prefix"))
+        bundle = F.explode(F.array_distinct("prefix.bundle")).alias("bundle")
+        members = self.prefixes.select("doc_id", _places().alias("places"), bundle)
+        loads = members.groupBy("bundle").agg(F.sum("places").alias("load")).where("load > 1")
+        members = lookup(members, self.stages.store(loads), ["bundle"], "inner")
         components = connected_components(self._links(self._ring_tiles(members)), self.stages)
 
-        in_long_lists = members.where(F.col("load") > self.tile_places)
-        if in_long_lists.isEmpty():
+        in_large_bundles = members.where(F.col("load") > self.tile_places)
+        if in_large_bundles.isEmpty():
             return components
-        labelled = self.stages.store(_with_components(in_long_lists, components))
+        labelled = self.stages.store(_with_components(in_large_bundles, components))
         links = self._links(self._stray_tiles(labelled))
         if links.isEmpty():
             return components
@@ -147,19 +150,19 @@ class _ListJoin:
         return F.ceil(2 * load / self.tile_places)
 
     def _ring_tiles(self, members: DataFrame) -> DataFrame:
-        """A short list is one tile; a long one has a tile for each two neighbouring blocks."""
+        """A small bundle is one tile; a large one has a tile for each two neighbouring blocks."""
         load = F.col("load")
         blocks = F.when(load > self.tile_places, self._blocks(load)).otherwise(1)
-        block = F.pmod(F.xxhash64("token", "doc_id"), blocks)
+        block = F.pmod(F.xxhash64("bundle", "doc_id"), blocks)
         tile = F.explode(F.array_distinct(F.array(block, (block + 1) % blocks)))
         return members.select("*", F.col("doc_id").alias("component"), tile.alias("tile"))
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which the members outside a list's largest component, its core, meet all."""
-        lists = self.stages.store(
-            members.groupBy("token", "component")
+        """Tiles in which the members outside a bundle's core, its largest component, meet all."""
+        cores = self.stages.store(
+            members.groupBy("bundle", "component")
             .agg(F.sum("places").alias("places"))
-            .groupBy("token")
+            .groupBy("bundle")
             .agg(
                 F.max(F.struct("places", "component"))["component"].alias("core"),
                 self._blocks(F.max("places")).alias("core_blocks"),
@@ -173,7 +176,7 @@ class _ListJoin:
         own = F.when(in_core, strays + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, strays))
         others = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(blocks) - 1)
         return (
-            lookup(members, lists, ["token"], "inner")
+            lookup(members, cores, ["bundle"], "inner")
             .select("*", own.alias("own"), F.explode(others).alias("other"))
             .where("own <> other")
             .withColumn("tile", F.least("own", "other") * blocks + F.greatest("own", "other"))
@@ -181,21 +184,16 @@ class _ListJoin:
 
     def _links(self, placed: DataFrame) -> DataFrame:
         """Count collisions in each tile, then fetch the texts of those who match and confirm."""
-        # Close copies share most of their lists; of tiles with the same members the first will do.
-        distinct = (
-            placed.groupBy("load", *_TILE)
-            .agg(F.sort_array(F.collect_list(F.struct("doc_id", "component"))).alias("members"))
-            .where(F.size("members") > 1)
-            .groupBy("members")
-            .agg(F.min(F.struct("load", *_TILE)).alias("first"))
-            .select("first.token", "first.tile", F.inline("members"))
-        )
         coordinates = F.transform("prefix.token", lambda token: F.shiftright(token, 32).cast("int"))
-        signatures = self.prefixes.select("doc_id", "signature", coordinates.alias("coordinates"))
-        count = partial(_count_collisions, least=self.similarity.least_collisions)
-        candidates = self.stages.store(
-            _by_tile(distinct.join(signatures, "doc_id")).mapInArrow(count, _CANDIDATES)
+        signatures = self.prefixes.select(
+            "doc_id",
+            "signature",
+            coordinates.alias("coordinates"),
+            F.col("prefix.bundle").alias("bundles"),
         )
+        members = placed.select(*_MEMBER).join(signatures, "doc_id")
+        count = partial(_count_collisions, least=self.similarity.least_collisions)
+        candidates = self.stages.store(_by_tile(members).mapInArrow(count, _CANDIDATES))
         texts = narrowed_to(self.texts, candidates)
         with_texts = _by_tile(texts.join(candidates.hint("shuffle_hash"), "doc_id"))
         confirm = partial(_confirm, similarity=self.similarity)
@@ -211,10 +209,10 @@ def _count_collisions(batches: Iterator[pa.RecordBatch], least: int) -> Iterator
 
     def candidates(tile: pa.RecordBatch) -> list[np.ndarray]:
         signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
-        coordinates, starts = arrays.flat_values(tile["coordinates"])
-        stops = np.flatnonzero(coordinates == tile["token"][0].as_py() >> 32)
-        earlier = [coordinates[start:stop] for start, stop in zip(starts, stops)]
-        matches = colliding(signatures, earlier, tile["component"].to_numpy(), least)
+        coordinates, offsets = arrays.flat_values(tile["coordinates"])
+        is_here = tile["bundles"].flatten().to_numpy() == tile["bundle"][0].as_py()
+        prefixes = ((coordinates[a:b], is_here[a:b]) for a, b in pairwise(offsets))
+        matches = colliding(signatures, prefixes, tile["component"].to_numpy(), least)
         matched = matches.any(axis=0) | matches.any(axis=1)
         bitmaps = np.packbits(matches[matched][:, matched], axis=1)
         partners = np.array([row.tobytes() for row in bitmaps], object)
