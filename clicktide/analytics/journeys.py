@@ -31,10 +31,12 @@ def complete_clicks(clicks: DataFrame) -> DataFrame:
     return whole.withColumn("page", urls.page(F.col("url")))
 
 
-def user_timelines(clicks: DataFrame) -> Timeline:
+def user_timelines(clicks: DataFrame, *columns: str) -> Timeline:
+    """Each user's complete clicks in order, with their time, ``seq`` and the given columns."""
     keys, order = ["user_id"], ["ts_ms", "seq"]
+    rows = complete_clicks(clicks).select(*keys, *order, *columns)
     # The unfiltered clicks are counted from file footers and sampled without reading URLs.
-    return Timeline.of(complete_clicks(clicks), keys, order, find_cuts(clicks, keys, order))
+    return Timeline.of(rows, keys, order, find_cuts(clicks, keys, order))
 
 
 def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -74,7 +76,7 @@ def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 def move_counts(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """How often one URL directly follows another in a session; a null ``to_url`` is leaving."""
     following = latest(F.struct("url", "ts_ms")).before()
-    paired = user_timelines(clicks).reversed().scan(following=following).rows
+    paired = user_timelines(clicks, "url").reversed().scan(following=following).rows
     dwell = F.col("following.ts_ms") - F.col("ts_ms")
     return paired.groupBy(
         F.col("url").alias("from_url"),
@@ -102,7 +104,7 @@ def checkout_funnel(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     """Per day, the sessions that saw a product, then the basket, then the payment page."""
     page, position = F.col("page"), F.struct("ts_ms", "seq")
     last_product = highest(F.when(page == urls.PRODUCT, F.col("ts_ms")))
-    marked = with_sessions(user_timelines(clicks), gap_ms, product_ts_ms=last_product).rows
+    marked = with_sessions(user_timelines(clicks, "page"), gap_ms, product_ts_ms=last_product)
     after_product = F.col("product_ts_ms") >= F.col(SESSION_START)
     steps = marked.groupBy("user_id", SESSION_START).agg(
         F.bool_or(after_product).alias("saw_product"),

@@ -37,13 +37,11 @@ def page_steps(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each click that has a next one in its session, with the pages before and after it."""
     in_session = F.col("ts_ms") - F.col("before.ts_ms") <= gap_ms
     context = F.when(in_session, F.col("before.page")).alias("previous_page")
-    arrivals = (
-        user_timelines(clicks)
-        .scan(before=latest(F.struct("page", "ts_ms")).before())
-        .scan(origin=latest(F.struct("seq", "ts_ms", "page", context)).before())
-        .rows.where(in_session)
+    arrivals = user_timelines(clicks, "page").scan_chain(
+        {"before": latest(F.struct("page", "ts_ms")).before()},
+        {"origin": latest(F.struct("seq", "ts_ms", "page", context)).before()},
     )
-    return arrivals.select(
+    return arrivals.where(in_session).select(
         "origin.*", F.col("page").alias("next_page"), F.col("ts_ms").alias("next_ts_ms")
     )
 

@@ -30,11 +30,9 @@ def robot_scores(
 ) -> DataFrame:
     """One row per user: the evidence, a ``robot_score`` from 0 to 1, and ``is_robot``."""
     pause = F.col("ts_ms") - F.col("before.ts_ms")
-    steps = (
-        user_timelines(clicks)
-        .scan(before=latest(F.struct("ts_ms", "url", "page")).before())
-        .scan(pause_before=latest(F.when(pause > 0, pause)).before())
-        .rows
+    steps = user_timelines(clicks, "url", "page").scan_chain(
+        {"before": latest(F.struct("ts_ms", "url", "page")).before()},
+        {"pause_before": latest(F.when(pause > 0, pause)).before()},
     )
     elsewhere = F.col("url") != F.col("before.url")
     # The same address at the same instant is a click that was sent twice, not a move.

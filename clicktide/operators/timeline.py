@@ -8,8 +8,9 @@ amount to. Keys of ordinary size are not cut and cost one plain window.
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -158,7 +159,7 @@ class Timeline:
         return replace(self, pieces=pieces, backward=not self.backward)
 
     def scan(self, **folds: Fold) -> "Timeline":
-        """Add one column per fold. Successive scans share one shuffle of the rows."""
+        """Add one column per fold. With hot keys, the folds' inputs are read a second time."""
         ordered = Window.partitionBy(*self.groups).orderBy(*self._sort_order())
         within = {name: fold.running.over(_up_to(ordered, fold)) for name, fold in folds.items()}
         scanned = self.pieces.withColumns(within)
@@ -176,6 +177,31 @@ class Timeline:
         joined = scanned.join(F.broadcast(carried), same_piece, "left")
         return replace(self, pieces=joined.withColumns(combined).drop(*carried.columns))
 
+    def scan_chain(self, *scans: Mapping[str, Fold]) -> DataFrame:
+        """The rows after several scans, each of which may use the columns of those before.
+
+        Scanning the result of a scan would read and shuffle its input anew for every summary
+        of the pieces. Here hot and other keys are read once each and every row is shuffled
+        once, and the summaries reuse the hot keys' shuffle. It carries all of their columns.
+        """
+
+        def scanned(timeline: Timeline) -> DataFrame:
+            return reduce(lambda so_far, folds: so_far.scan(**folds), scans, timeline).rows
+
+        if not self.hot_keys:
+            return scanned(self)
+        is_hot = is_among(self.keys, self.hot_keys)
+        others = replace(self, pieces=self.pieces.where(~is_hot), hot_keys=frozenset())
+        # Spark reuses only identical shuffles, so the columns are packed out of pruning's reach.
+        packed = F.struct(*(name for name in self.pieces.columns if name not in self.groups))
+        placed = (
+            self.pieces.where(is_hot)
+            .select(*self.groups, F.array(packed).alias("_packed"))
+            .repartition(*self.groups)
+            .select(*self.groups, F.inline("_packed"))
+        )
+        return scanned(others).unionByName(scanned(replace(self, pieces=placed)))
+
     def before_pieces(self, **folds: Fold) -> DataFrame:
         """One row per piece of a hot key, with each fold over that key's earlier pieces."""
         position = self._position()

@@ -39,7 +39,7 @@ def sliding(panes: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
     return panes.withColumn(START, F.explode(starts)).withColumn(END, F.col(START) + window_ms)
 
 
-def with_sessions(clicks: Timeline, gap_ms: int, **folds: Fold) -> Timeline:
+def with_sessions(clicks: Timeline, gap_ms: int, **folds: Fold) -> DataFrame:
     """Add each click's session start to a timeline in ``ts_ms`` order.
 
     A pause of exactly ``gap_ms`` still continues the session. Further folds, which run over
@@ -47,8 +47,9 @@ def with_sessions(clicks: Timeline, gap_ms: int, **folds: Fold) -> Timeline:
     """
     ts = F.col("ts_ms")
     opens = F.coalesce(ts - F.col("previous_ts_ms") > gap_ms, F.lit(True))
-    return clicks.scan(previous_ts_ms=highest(ts).before(), **folds).scan(
-        **{SESSION_START: highest(F.when(opens, ts))}
+    return clicks.scan_chain(
+        {"previous_ts_ms": highest(ts).before(), **folds},
+        {SESSION_START: highest(F.when(opens, ts))},
     )
 
 
@@ -75,8 +76,9 @@ def merge_sessions(fragments: DataFrame, keys: Sequence[str], *measures: Column)
     opens = F.coalesce(start > F.col("_reached"), F.lit(True))
     return (
         Timeline.of(fragments, keys, [SESSION_START])
-        .scan(_reached=highest(SESSION_END).before())
-        .scan(_opened=highest(F.when(opens, start)))
-        .rows.groupBy(*keys, F.col("_opened").alias(SESSION_START))
+        .scan_chain(
+            {"_reached": highest(SESSION_END).before()}, {"_opened": highest(F.when(opens, start))}
+        )
+        .groupBy(*keys, F.col("_opened").alias(SESSION_START))
         .agg(F.max(SESSION_END).alias(SESSION_END), *measures)
     )
