@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide import storage
 from clicktide.functions.times import EXACT_SUM
 from clicktide.operators.skew import salted_join
 from clicktide.operators.windows import START, tumbling
@@ -36,7 +37,7 @@ def reply_latency(requests: DataFrame, replies: DataFrame, window_ms: int) -> Da
     pairs = F.sum(F.col("requests") * F.col("replies"))
     lags = F.col("requests") * F.col("reply_times") - F.col("replies") * F.col("request_times")
     return (
-        salted_join(asked, answered, ["join_key"])
+        salted_join(storage.materialize(asked), storage.materialize(answered), ["join_key"])
         .groupBy(START, "left_tag", "right_tag")
         .agg(
             pairs.alias("pairs"),

@@ -70,7 +70,8 @@ def fit(training: DataFrame) -> CheckoutModel:
 
 def backtest(clicks: DataFrame, cutoff_ms: int, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Learn from the sessions known to be over at the cutoff, and score those that start later."""
-    known = with_history(storage.materialize(sessions(clicks, gap_ms), "sessions"))
+    with storage.Stages("sessions") as stages:
+        known = storage.materialize(with_history(stages.store(sessions(clicks, gap_ms))))
     model = fit(known.where(F.col("last_ts_ms") < cutoff_ms - gap_ms))
     scored = model.predict(known.where(F.col(SESSION_START) >= cutoff_ms))
     return scored.select("user_id", SESSION_START, "reached_pay", "pay_probability")

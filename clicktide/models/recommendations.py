@@ -26,23 +26,25 @@ def _labels(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
     """For each user or product, the ``taste`` with the greatest weight among its votes."""
     tallies = votes.groupBy(voter, "taste").agg(F.sum(weight).alias("weight"))
     winner = F.max_by("taste", F.struct("weight", "taste")).alias("taste")
-    return storage.materialize(tallies.groupBy(voter).agg(winner), "tastes")
+    return tallies.groupBy(voter).agg(winner)
 
 
-def user_tastes(views: DataFrame) -> DataFrame:
+def user_tastes(views: DataFrame, stages: storage.Stages) -> DataFrame:
     """One ``taste`` per user, from ``views`` per user and product and the product's ``viewers``."""
     # Whole-number weights add up to the same winner in whatever order tasks finish.
     liking = F.round(100 * F.log1p("views")).cast("bigint")
     telling = F.round(liking * (1 - 1 / F.col("viewers"))).cast("bigint")
     own = views.withColumn("taste", F.xxhash64("product_url"))
-    tastes = _labels(own, "user_id", F.col("views") * F.log1p("viewers"))
+    tastes = stages.store(_labels(own, "user_id", F.col("views") * F.log1p("viewers")))
     for _ in range(_PROPAGATIONS):
-        products = _labels(lookup(views, tastes, ["user_id"]), "product_url", liking)
-        tastes = _labels(lookup(views, products, ["product_url"]), "user_id", telling)
+        products = stages.store(_labels(lookup(views, tastes, ["user_id"]), "product_url", liking))
+        stages.release(tastes)
+        tastes = stages.store(_labels(lookup(views, products, ["product_url"]), "user_id", telling))
+        stages.release(products)
     return tastes
 
 
-def _charts(views: DataFrame) -> DataFrame:
+def _charts(views: DataFrame, stages: storage.Stages) -> DataFrame:
     """Every taste's products by falling number of viewers, and likewise the overall chart."""
     in_taste = count_by(views, ["taste", "product_url"], "viewers").where(
         F.col("viewers") >= _LEAST_VIEWERS_IN_TASTE
@@ -53,9 +55,9 @@ def _charts(views: DataFrame) -> DataFrame:
         .unionByName(overall.withColumn("overall", F.lit(True)))
         .withColumns({"falling": -F.col("viewers"), "tie": F.xxhash64("product_url")})
     )
-    ordered = Timeline.of(storage.materialize(entries), ["overall", "taste"], ["falling", "tie"])
+    ordered = Timeline.of(stages.store(entries), ["overall", "taste"], ["falling", "tie"])
     ranked = ordered.scan(rank=total(F.lit(1))).rows
-    return storage.materialize(ranked.select("overall", "taste", "rank", "product_url"), "charts")
+    return stages.store(ranked.select("overall", "taste", "rank", "product_url"))
 
 
 def recommend(clicks: DataFrame, places: int = 5) -> DataFrame:
@@ -64,13 +66,16 @@ def recommend(clicks: DataFrame, places: int = 5) -> DataFrame:
     A user who has seen n products is sure to find enough among the first n + ``places`` of a
     chart, so just those are read and the result is still exact.
     """
+    with storage.Stages("recommendations") as stages:
+        return storage.materialize(_best_unseen(clicks, places, stages), "recommendations")
+
+
+def _best_unseen(clicks: DataFrame, places: int, stages: storage.Stages) -> DataFrame:
     viewed = complete_clicks(clicks).where(is_product(F.col("url")))
-    pairs = storage.materialize(
-        count_by(viewed, ["user_id", F.col("url").alias("product_url")], "views"), "views"
-    )
-    viewers = storage.materialize(count_by(pairs, ["product_url"], "viewers"))
+    pairs = stages.store(count_by(viewed, ["user_id", F.col("url").alias("product_url")], "views"))
+    viewers = stages.store(count_by(pairs, ["product_url"], "viewers"))
     weighted = lookup(pairs, viewers, ["product_url"])
-    views = lookup(pairs, user_tastes(weighted), ["user_id"])
+    views = lookup(pairs, user_tastes(weighted, stages), ["user_id"])
 
     readings = (
         count_by(views, ["user_id", "taste"], "seen")
@@ -85,7 +90,7 @@ def recommend(clicks: DataFrame, places: int = 5) -> DataFrame:
     )
     ranks = count_through(readings, "first", "last", "rank", _RANKS_PER_RUN)
     offers = (
-        lookup(ranks, _charts(views), ["overall", "taste", "rank"], "inner")
+        lookup(ranks, _charts(views, stages), ["overall", "taste", "rank"], "inner")
         .join(pairs, ["user_id", "product_url"], "left_anti")
         .groupBy("user_id", "product_url")
         .agg(F.min(F.struct("overall", "rank")).alias("standing"))

@@ -37,6 +37,7 @@ class _Propagation:
         spark = edges.sparkSession
         piece_rows = setting(spark, PIECE_ROWS)
         self.session = side_session(spark, _FIXED_PLANS)
+        self.stages = storage.Stages("graph")
         edges = self.checkpoint(edges)
         partitions = min(shuffle_partitions(spark), 2 + edges.count() // piece_rows)
         self.session.conf.set("spark.sql.shuffle.partitions", partitions)
@@ -49,9 +50,13 @@ class _Propagation:
 
     def __exit__(self, *_) -> None:
         self.edges.unpersist()
+        self.stages.close()
 
-    def checkpoint(self, rows: DataFrame) -> DataFrame:
-        return storage.materialize(rows, "graph", self.session)
+    def checkpoint(self, rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+        """Store the rows until the block ends, and release the checkpoints that they replace."""
+        stored = self.stages.store(rows, self.session)
+        self.stages.release(*superseded)
+        return stored
 
     def edges_from(self, nodes: DataFrame) -> DataFrame:
         """The edges that leave the given nodes, with those nodes' other columns."""
@@ -99,18 +104,23 @@ def page_rank(
         ranks = start.toDF("node", "sends", "value")
         mass, sent_mass = float(size), float(sending)
         shrink = damping**_STEPS_PER_CHECKPOINT
-        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (2 * size), shrink))):
+        # The error is within the tolerance after so many rounds, and one more shows that it is.
+        rounds = math.ceil(math.log(tolerance * (1 - damping) / (2 * size), shrink))
+        for _ in range(rounds + 1):
             values = ranks
             for _ in range(_STEPS_PER_CHECKPOINT):
                 values = graph.step(values, damping, (mass - damping * sent_mass) / size)
             before = ranks.selectExpr("node", "sends", "value AS old")
-            ranks = graph.checkpoint(values.join(before, "node"))
+            ranks = graph.checkpoint(values.join(before, "node"), ranks)
             mass, sent_mass, change = ranks.selectExpr(
                 "sum(value)", "sum(IF(sends, value, 0))", "max(value / old) / min(value / old) - 1"
             ).collect()[0]
             if change * shrink / (1 - shrink) <= tolerance:
                 break
-    scores = ranks.select(F.col("node").alias("short"), (F.col("value") / mass).alias("score"))
+        else:
+            raise ArithmeticError(f"PageRank did not converge to a tolerance of {tolerance}")
+        scores = ranks.select(F.col("node").alias("short"), (F.col("value") / mass).alias("score"))
+        scores = storage.materialize(scores, "graph", nodes.sparkSession)
     return nodes.join(scores, short("node") == F.col("short")).select("node", "score")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.session import is_local, unless_set
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+DRAFT = "_draft-"
 
 # Shuffle files otherwise stay until a garbage collection happens to find them unused.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -43,7 +44,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = _hadoop(spark, "FileUtil").stat2Paths(file_system.listStatus(location))
+    if not paths:
+        return []
+    # Fetched as one text, "{path,path}", since asking for each name takes two calls per entry.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -80,7 +87,7 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     Readers therefore see all of ``target`` or none of it. This needs the atomic rename
     that Spark's own streaming checkpoints need.
     """
-    draft = f"{target.rstrip('/').rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}"
+    draft = f"{target.rstrip('/').rpartition('/')[0] or '.'}/{DRAFT}{uuid.uuid4().hex}"
     yield draft
     move(spark, draft, target)
 
@@ -165,6 +172,9 @@ class Stages:
         return self
 
     def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
         self.release(*self._folders)
 
     def store(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
