@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.analytics import journeys, navigation
+from clicktide.analytics import journeys, navigation, paths
 from clicktide.functions.times import MINUTE_MS
 from clicktide.plans import sql_parts as sql
 from clicktide.sources.tables import CLICK_LOG
@@ -147,3 +147,27 @@ SELECT url, chance AS reach_probability FROM walk WHERE steps = 10
 def checkout_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each URL, the chance of reaching the payment page within ten more clicks."""
     return navigation.reach_probabilities(CLICK_LOG.read(spark, data_dir))
+
+
+FREQUENT_CLICK_PATHS_SQL = f"""
+WITH steps AS (
+    SELECT * FROM {sql.SESSION_CLICKS}
+    QUALIFY page IS DISTINCT FROM
+        lag(page) OVER (PARTITION BY user_id, session_no ORDER BY click_no)),
+visits AS (
+    SELECT user_id, session_no, list(page ORDER BY click_no) AS pages FROM steps GROUP BY ALL),
+spans AS (
+    SELECT *, unnest(generate_series(head + 1, len(pages))) AS tail
+    FROM (SELECT *, unnest(range(1, len(pages))) AS head FROM visits))
+SELECT array_to_string(pages[head:tail], '#') AS path_text,
+    CAST(tail - head + 1 AS INT) AS path_length,
+    count(DISTINCT (user_id, session_no)) AS sessions,
+    sessions / (SELECT count(*) FROM visits) AS session_share
+FROM spans GROUP BY path_text, path_length
+HAVING sessions >= 5 AND 1000 * sessions >= (SELECT count(*) FROM visits)
+"""
+
+
+def frequent_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths of any length that at least five sessions, and one in a thousand, follow."""
+    return paths.frequent_paths(CLICK_LOG.read(spark, data_dir))
