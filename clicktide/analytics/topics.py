@@ -20,10 +20,13 @@ def start_positions(records: DataFrame, commits: DataFrame, now_ms: int) -> Data
     """Where a consumer begins in each partition, given its commits for one topic.
 
     Without a commit it begins at the latest offset: after all that was there at ``now_ms``.
+    Only the offsets and times of such partitions are read.
     """
     committed = latest_commits(commits).select("partition_id", "next_offset")
+    settled = [row.partition_id for row in committed.collect()]
     latest = (
-        records.where(F.col("msg_time") < F.timestamp_millis(F.lit(now_ms)))
+        records.where(~F.col("partition_id").isin(settled))
+        .where(F.col("msg_time") < F.timestamp_millis(F.lit(now_ms)))
         .groupBy("partition_id")
         .agg((F.max("msg_offset") + 1).alias("latest_offset"))
     )

@@ -1,4 +1,4 @@
-"""Upserts into a key-value table, whose cells are named by row key, family and qualifier."""
+"""Upserts and lookups in a key-value table of cells named by row key, family and qualifier."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.text import words
 from clicktide.operators.aggregates import keep_greatest
+from clicktide.operators.sizing import touched
+from clicktide.operators.skew import lookup
 from clicktide.sinks.custom import Target, put_rows
+from clicktide.sinks.folders import BatchFolder
 from clicktide.sinks.tables import STARTING_CONTENT, upsert_table
 from clicktide.sources.streams import click_stream, file_stream
-from clicktide.sources.tables import CELLS
+from clicktide.sources.tables import CELLS, CLICKS
 from clicktide.streaming.runs import Batch, StreamRun, finished, for_each_batch, maintain
 
 CELL_NAME = ("row_key", "col_family", "qualifier")
@@ -88,3 +91,23 @@ def put_last_urls(spark: SparkSession, run: StreamRun, starting_cells: str) -> D
     )
     cells = maintain(puts, run, table, lambda rows: keep_greatest(rows, CELL_NAME, version))
     return cells.drop("seq")
+
+
+def enrich_clicks(
+    spark: SparkSession, run: StreamRun, cells: str, col_family: str, qualifier: str
+) -> DataFrame:
+    """Append each click with the value and version of one cell of its user, or with nulls.
+
+    Each batch reads the table as it is then, and keeps only the cells of its own users.
+    """
+    output = BatchFolder(spark, run.output, f"{CLICKS}, cell_value string, version_ms bigint")
+    is_wanted = (F.col("col_family") == col_family) & (F.col("qualifier") == qualifier)
+
+    def process(batch: Batch) -> None:
+        stored = batch.spark.read.schema(CELLS).parquet(cells).where(is_wanted)
+        settings = stored.selectExpr("row_key AS user_id", "cell_value", "version_ms")
+        present = batch.cache(touched(settings, batch.rows, ["user_id"]))
+        output.append(lookup(batch.rows, present, ["user_id"]), batch.id)
+
+    for_each_batch(click_stream(spark, run), run, process)
+    return output.read()

@@ -1,15 +1,26 @@
 """Stream jobs that run a caller's own Python logic."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators.aggregates import add_up
+from clicktide.functions.times import div
+from clicktide.operators.aggregates import add_up, keep_greatest
 from clicktide.operators.event_time import WATERMARK, advances_time
-from clicktide.operators.keyed_logic import NOW, KeyedLogic, TwoInputLogic, run_on_two
-from clicktide.operators.skew import key_hash, salted_join
+from clicktide.operators.keyed_logic import (
+    NOW,
+    KeyedLogic,
+    KeyState,
+    TwoInputLogic,
+    flush_states,
+    results,
+    run_keyed,
+)
+from clicktide.operators.sizing import touched
+from clicktide.operators.skew import Salting, key_hash, lookup
 from clicktide.operators.time_joins import as_of_join
 from clicktide.operators.user_logic import (
     Accumulator,
@@ -17,12 +28,14 @@ from clicktide.operators.user_logic import (
     map_with_lifecycle,
     reduce_by_key,
 )
-from clicktide.session import max_pieces
 from clicktide.sinks.folders import BatchFolder, as_struct
 from clicktide.sinks.tables import upsert_table
 from clicktide.sources.streams import click_stream, feed_streams, timed_click_stream
-from clicktide.streaming.keyed import accumulate_blocks, process_keyed
-from clicktide.streaming.ordered import OrderedBatch, for_each_ordered_batch
+from clicktide.streaming.carry import running_totals
+from clicktide.streaming.history import History
+from clicktide.streaming.keyed import accumulate_blocks, process_keyed, state_table
+from clicktide.streaming.ordered import END_OF_TIME, OrderedBatch, for_each_ordered_batch
+from clicktide.streaming.reports import Report
 from clicktide.streaming.runs import Batch, StreamRun, append_stream, finished, for_each_batch
 
 
@@ -47,9 +60,9 @@ def reduce_clicks(
     table = upsert_table(spark, run.output, stream.schema, keys)
 
     def process(batch: OrderedBatch) -> None:
-        held = batch.narrow(table.read(before=batch.id), keys)
-        cuts = batch.cuts(keys) if associative else []
-        table.apply(reduce_by_key(batch.rows, keys, "seq", rule, held, cuts), batch.id)
+        held = table.read(batch.id, lambda stored: touched(stored, batch.rows, keys))
+        cuts = batch.cuts(keys) if associative else None
+        table.apply(reduce_by_key(batch.rows, keys, "seq", rule, held, associative, cuts), batch.id)
 
     for_each_ordered_batch(stream, run, process)
     return finished(table, run)
@@ -80,18 +93,16 @@ def process_with_timers(
     The logic's first column must be ``now_ms``: ``state.now_ms`` in a timer, else ``None``.
     It becomes ``fired_seq``, the click that advanced time that far, or null for the end of
     input. If the logic may see any share of a key's rows and its results add up, name the
-    ``additive`` columns: each key is then spread over many tasks.
+    ``additive`` columns: the keys that are hot in a batch are then spread over many tasks.
     """
     if logic.columns[0] != NOW:
         raise ValueError(f"the first column of logic with timers must be {NOW}")
     output = BatchFolder(spark, run.output, as_struct(f"{logic.schema}, fired_seq bigint")[1:])
-    shares = max_pieces(spark) if additive else 1
 
     def process(batch: OrderedBatch) -> None:
         clicks = batch.cache(batch.watermarked())
-        rows = clicks.withColumns(
-            {NOW: F.greatest("ts_ms", WATERMARK), "share": F.pmod(F.xxhash64("seq"), F.lit(shares))}
-        )
+        hot = Salting.measure(keys, clicks, None) if additive else Salting(tuple(keys), {})
+        rows = clicks.withColumns({NOW: F.greatest("ts_ms", WATERMARK), "share": hot.share("seq")})
         yielded = process_keyed(batch, rows, [*keys, "share"], logic)
         if batch.size:
             advances = clicks.where(advances_time()).select("ts_ms", "seq").toDF(NOW, "fired_seq")
@@ -130,21 +141,91 @@ def process_feeds(
 ) -> DataFrame:
     """Keep a table of what logic over two feeds yields, in event-time order per ``join_key``.
 
-    A late row can change what followed it. So the keys that a batch touches are run again
-    over their stored history, and the results replace those of the same ``result_id``.
+    At equal times requests go first, then lower ``seq``; rows without a time lead. ``result_id``
+    tells results apart. A late row can change what followed it, so all results of its key from
+    its time on are replaced, and those that the logic no longer yields are withdrawn. Logic
+    that declares ``overwrites`` is rerun from the last such row before then, other logic from
+    the key's first row.
     """
-    stream = feed_streams(spark, run, replies)
-    history = BatchFolder(spark, run.state_path("history"), stream.schema)
-    table = upsert_table(spark, run.output, logic.schema, result_id)
-    key = key_hash(["join_key"]).alias("_key")
+    if logic.on_end:
+        raise ValueError("logic with on_end needs its state carried; use process_feed_arrivals")
+    order = ["at_ms", "turn", "seq"]
+    stream = feed_streams(spark, run, replies).withColumns(
+        {
+            "key_no": key_hash(["join_key"]),
+            "at_ms": F.coalesce("ts_ms", F.lit(-END_OF_TIME)),
+            "turn": (F.col("side") != "left").cast("int"),
+        }
+    )
+    located = _with_origins(logic.on_either())
+    report = Report(spark, run, located.schema, ["key_no", "at_ms", *result_id])
 
     def process(batch: Batch) -> None:
-        rows = history.store(batch.rows, batch.id)
+        history, new = History(batch, "feeds", stream.schema, "at_ms"), batch.cache(batch.rows)
+        history.add(new)
+        starts = batch.cache(new.groupBy("key_no").agg(F.min("at_ms").alias("from_ms")))
+
+        def with_starts(stored: DataFrame) -> DataFrame:
+            return lookup(touched(stored, starts, ["key_no"]), starts, ["key_no"], "inner")
+
+        def affected(stored: DataFrame) -> DataFrame:
+            return with_starts(stored).where("at_ms >= from_ms").select(*stored.columns)
+
+        rows = new.withColumn("from_ms", F.col("at_ms"))
         if batch.id > 0:
-            earlier = history.read(before=batch.id).select("*", key)
-            touched = salted_join(earlier, rows.select(key).distinct(), ["_key"], "left_semi")
-            rows = rows.unionByName(touched.drop("_key"))
-        table.apply(run_on_two(rows, ["join_key"], logic), batch.id)
+            earlier = with_starts(history.earlier())
+            if logic.overwrites:
+                fixes_state = earlier.where(f"at_ms < from_ms AND ({logic.overwrites})")
+                last_fix = keep_greatest(fixes_state, ["join_key"], order)
+                earlier = earlier.where("at_ms >= from_ms").union(last_fix)
+            rows = batch.cache(rows.unionByName(earlier))
+        outcome = run_keyed(rows, ["join_key"], order, located)
+        report.revise(results(outcome, located), batch.id, affected)
 
     for_each_batch(stream, run, process)
-    return finished(table, run)
+    return report.read("key_no", "at_ms")
+
+
+def _with_origins(logic: KeyedLogic) -> KeyedLogic:
+    """Mark results with the row that caused them, and mute rows that only rebuild the state."""
+
+    def on_row(row: NamedTuple, state: KeyState) -> Iterator[tuple]:
+        for result in logic.on_row(row, state) or ():
+            if row.at_ms >= row.from_ms:
+                yield (*result, row.key_no, row.at_ms)
+
+    return replace(logic, on_row=on_row, schema=f"{logic.schema}, key_no bigint, at_ms bigint")
+
+
+def process_feed_arrivals(
+    spark: SparkSession,
+    run: StreamRun,
+    replies: str,
+    logic: TwoInputLogic,
+    block_turns: int | None = None,
+) -> DataFrame:
+    """Append what logic over two feeds yields, giving it each row once, as it arrives.
+
+    Each feed comes in its own ``seq`` order, and the state of a ``join_key``, such as a list per
+    side, is carried from batch to batch. If the logic only relates a key's n-th request to its
+    n-th reply, give ``block_turns``: every so many turns then have a state of their own, which
+    bounds the lists and spreads a hot key over many tasks.
+    """
+    output = BatchFolder(spark, run.output, logic.schema)
+    # The two feeds share no order in which a hot key could be cut.
+    either, keys = replace(logic.on_either(), overwrites=None), ["join_key", "block"]
+
+    def process(batch: OrderedBatch) -> None:
+        rows = batch.rows.withColumn("block", F.lit(0).cast("bigint"))
+        if batch.time_after == END_OF_TIME:
+            saved = state_table(batch, rows, keys).read()
+            output.append(flush_states(saved, keys, logic.on_end, logic.schema), batch.id)
+            return
+        if block_turns:
+            turns = running_totals(batch, ["join_key", "side"], turn=F.lit(1))
+            rows = batch.cache(turns.withColumn("block", div(F.col("turn") - 1, block_turns)))
+        output.append(process_keyed(batch, rows, keys, either), batch.id)
+
+    stream = feed_streams(spark, run, replies)
+    for_each_ordered_batch(stream, run, process, waits_for_time=logic.on_end is not None)
+    return output.read()

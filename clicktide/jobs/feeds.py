@@ -9,7 +9,7 @@ from clicktide.operators.time_joins import SLOT, interval_join_sides
 from clicktide.sinks.folders import BatchFolder
 from clicktide.sources.streams import feed_streams
 from clicktide.streaming.joins import Unanswered, new_pairs
-from clicktide.streaming.runs import Batch, StreamRun, for_each_batch
+from clicktide.streaming.runs import Batch, StreamRun, finished, for_each_batch
 
 
 def _side(batch: Batch, side: str) -> DataFrame:
@@ -70,7 +70,8 @@ def report_timeouts(
     A row leaves the table when its match arrives, however late.
     """
     schema = "side string, seq bigint, join_key string, tag_name string, ts_ms bigint"
-    unmatched = Unanswered(spark, run, schema, ["side", "seq"], ["join_key", "side"], within_ms)
+    row_id, keys = ["side", "seq"], ["join_key", "side"]
+    unmatched = Unanswered(spark, run.output, schema, row_id, keys, within_ms)
     is_request = F.col("side") == "left"
 
     def process(batch: Batch) -> None:
@@ -84,4 +85,4 @@ def report_timeouts(
         unmatched.update(batch, waiting, answers)
 
     for_each_batch(feed_streams(spark, run, replies), run, process)
-    return unmatched.read()
+    return finished(unmatched.table, run, *Unanswered.INTERNAL_COLUMNS)

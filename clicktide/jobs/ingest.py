@@ -1,53 +1,33 @@
-"""Getting clicks into tables: loading, parsing, backfilling and removing copies."""
-
-from urllib.parse import unquote
+"""Getting clicks into tables: loading, compacting, parsing, backfilling and removing copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide import storage
 from clicktide.functions.times import HOUR_MS, utc_date
-from clicktide.operators.click_text import CLICK_FIELDS, accepted, parse_clicks, rejected
-from clicktide.sinks.folders import BatchFolder, as_struct
-from clicktide.sources.streams import click_stream
+from clicktide.operators.click_text import CLICK_FIELDS, OK, accepted, parse_clicks, rejected
+from clicktide.sinks.dated import DATE, DatedTable
+from clicktide.sinks.folders import BatchFolder
+from clicktide.sources.footers import refuse_other_schemas
+from clicktide.sources.streams import click_stream, files_of
 from clicktide.sources.tables import CLICKS, LINES
 from clicktide.sources.text_files import read_lines
 from clicktide.streaming.dedupe import unseen
+from clicktide.streaming.ordered import OrderedBatch, for_each_ordered_batch
 from clicktide.streaming.runs import Batch, StreamRun, for_each_batch
 
 
-def _check_schema(spark: SparkSession, files: list[str]) -> None:
-    found = spark.read.option("mergeSchema", True).parquet(*files).schema
-    if {(f.name, f.dataType) for f in found} != {(f.name, f.dataType) for f in as_struct(CLICKS)}:
-        raise ValueError(f"input refused: expected {CLICKS}, found {found.simpleString()}")
-
-
-def _refuse_other_schemas(batch: Batch) -> None:
-    """Fail unless each of the batch's files has exactly the declared columns and types.
-
-    Merging the files' schemas reveals extra and retyped columns. A missing column reads as
-    all null, so the few files where that is so are then looked at one by one.
-    """
-    fewest_values = F.least(*map(F.count, as_struct(CLICKS).names))
-    files = batch.rows.groupBy("file").agg(fewest_values).collect()
-    if files:
-        _check_schema(batch.spark, [unquote(file) for file, _ in files])
-    for file, values in files:
-        if values == 0:
-            _check_schema(batch.spark, [unquote(file)])
-
-
 def load_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Append new clicks to a table partitioned by UTC date, with event and ingestion time."""
     schema = f"{CLICKS}, event_time timestamp, event_date date, ingested_ms bigint"
     table = BatchFolder(spark, run.output, schema, partition_by=["event_date"])
 
     def process(batch: Batch) -> None:
-        _refuse_other_schemas(batch)
+        refuse_other_schemas(files_of(batch), CLICKS)
         table.append(batch.rows, batch.id)
 
     stream = click_stream(spark, run).select(
         "*",
-        F.col("_metadata.file_path").alias("file"),
         F.timestamp_millis("ts_ms").alias("event_time"),
         utc_date(F.col("ts_ms")).alias("event_date"),
         F.unix_millis(F.current_timestamp()).alias("ingested_ms"),
@@ -56,27 +36,56 @@ def load_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
     return table.read()
 
 
+def compact_clicks(
+    spark: SparkSession, run: StreamRun, file_rows: int = 1_000_000, every_batches: int = 100
+) -> DataFrame:
+    """Append clicks to ``output/appended``, and compact them by UTC date into ``output/table``.
+
+    That happens after every so many batches and whenever the job stops, and rewrites only the
+    dates that got new clicks. No file has more than ``file_rows`` rows. Returns the table with
+    the ``file_path`` of each row.
+    """
+    schema = f"{CLICKS}, {DATE} date"
+    appended = BatchFolder(spark, f"{run.output}/appended", schema)
+    table = DatedTable(spark, f"{run.output}/table", schema, file_rows)
+
+    def process(batch: Batch) -> None:
+        appended.append(batch.rows.withColumn(DATE, utc_date(F.col("ts_ms"))), batch.id)
+        if (batch.id + 1) % every_batches == 0:
+            table.compact(appended)
+
+    for_each_batch(click_stream(spark, run), run, process)
+    table.compact(appended)
+    return table.read().select("*", "_metadata.file_path")
+
+
 def drop_resent_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Append the first arrival of each click to a table; clicks without a time all stay."""
     table = BatchFolder(spark, run.output, CLICKS)
 
-    def process(batch: Batch) -> None:
+    def process(batch: OrderedBatch) -> None:
         timed = F.isnotnull("ts_ms")
         firsts = batch.rows.where(timed).groupBy(*CLICK_FIELDS).agg(F.min("seq").alias("seq"))
-        new = unseen(batch, firsts, table.read(before=batch.id).where(timed), CLICK_FIELDS, HOUR_MS)
-        kept = new.sortWithinPartitions("ts_ms").unionByName(batch.rows.where(~timed))
-        table.append(kept, batch.id)
+        new = unseen(batch, firsts, CLICK_FIELDS, HOUR_MS)
+        table.append(new.unionByName(batch.rows.where(~timed)), batch.id)
 
-    for_each_batch(click_stream(spark, run), run, process)
+    for_each_ordered_batch(click_stream(spark, run), run, process)
     return table.read()
 
 
+def _parsed_once(lines: DataFrame, stages: storage.Stages) -> DataFrame:
+    """The lines with their fields and verdicts, stored without the text of those that parse."""
+    faulty_text = F.when(F.col("verdict") != OK, F.col("line_text"))
+    return stages.store(parse_clicks(lines, "line_text").withColumn("line_text", faulty_text))
+
+
 def parse_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse a folder of raw click files into ``output/clicks`` and ``output/quarantine``."""
-    parsed = parse_clicks(read_lines(spark, source), "line_text")
-    clicks = accepted(parsed).select("file_name", *CLICK_FIELDS)
-    clicks.write.parquet(f"{output}/clicks")
-    rejected(parsed).write.parquet(f"{output}/quarantine")
+    with storage.Stages("parsed") as stages:
+        parsed = _parsed_once(read_lines(spark, source), stages)
+        clicks = accepted(parsed).select("file_name", *CLICK_FIELDS)
+        clicks.write.parquet(f"{output}/clicks")
+        rejected(parsed).write.parquet(f"{output}/quarantine")
     return spark.read.schema(clicks.schema).parquet(f"{output}/clicks")
 
 
@@ -94,12 +103,13 @@ def backfill(spark: SparkSession, click_log: str, click_lines: str, output: str)
     table.append(logged.withColumns({"origin": F.lit("log"), "source_id": F.col("seq")}), 0)
     merge_id = table.batch_ids()[-1] + 1
 
-    parsed = parse_clicks(spark.read.schema(LINES).parquet(click_lines), "line_text")
-    faulty = rejected(parsed).join(quarantine.read(), ["file_name", "line_id"], "left_anti")
-    quarantine.append(faulty, len(quarantine.batch_ids()))
+    with storage.Stages("parsed") as stages:
+        parsed = _parsed_once(spark.read.schema(LINES).parquet(click_lines), stages)
+        faulty = rejected(parsed).join(quarantine.read(), ["file_name", "line_id"], "left_anti")
+        quarantine.append(faulty, len(quarantine.batch_ids()))
 
-    found = accepted(parsed).groupBy(*CLICK_FIELDS).agg(F.min("line_id").alias("source_id"))
-    stored = table.read().select(*CLICK_FIELDS).distinct()
-    lacking = found.join(stored, list(CLICK_FIELDS), "left_anti")
-    table.append(lacking.withColumn("origin", F.lit("file")), merge_id)
+        found = accepted(parsed).groupBy(*CLICK_FIELDS).agg(F.min("line_id").alias("source_id"))
+        stored = table.read().select(*CLICK_FIELDS).distinct()
+        lacking = found.join(stored, list(CLICK_FIELDS), "left_anti")
+        table.append(lacking.withColumn("origin", F.lit("file")), merge_id)
     return table.read()

@@ -1,12 +1,10 @@
-"""Low-latency jobs on Spark's own watermark and state store.
+"""Low-latency jobs under a watermark that moves between batches only, mostly Spark's own.
 
-That watermark moves between batches only, so timing decides whether a late row still counts,
-and a rerun may differ. In return the input may come in any order, nothing is sorted, and old
-state is evicted. Where results must be repeatable, use the jobs in the other modules.
+How the input is cut into batches then decides whether a late row still counts, and a rerun may
+differ. In return the input may come in any order, clicks are not sorted, and old state is
+evicted. Where results must be repeatable, use the jobs in the other modules.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,19 @@ from clicktide.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
 from clicktide.functions.urls import SHOP_PAGES, page
 from clicktide.operators.skew import Salting
 from clicktide.operators.time_joins import SLOT, interval_join_sides
-from clicktide.operators.windows import END, SESSION_END, SESSION_START, START
-from clicktide.session import unless_set
+from clicktide.operators.windows import (
+    END,
+    SESSION_END,
+    SESSION_START,
+    START,
+    merge_sessions,
+    session_fragments,
+)
 from clicktide.sinks.folders import BatchFolder
-from clicktide.sources.streams import click_stream, file_stream
-from clicktide.sources.tables import FEED
-from clicktide.streaming.ordered import END_OF_TIME
+from clicktide.sources.streams import click_stream, file_stream, timed_click_stream
+from clicktide.sources.tables import CLICKS, FEED
+from clicktide.streaming.carry import held_rows, hold
+from clicktide.streaming.ordered import END_OF_TIME, OrderedBatch, for_each_ordered_batch
 from clicktide.streaming.runs import Batch, StreamRun, append_stream, for_each_result
 from clicktide.streaming.silence import SilenceWatch
 
@@ -30,10 +35,6 @@ _SHIFT_MS = 36_525 * DAY_MS
 # A row costs far more in the state store than in a comparison, so few should lie in two slots.
 _SPANS_PER_SLOT = 10
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 def _watermarked(stream: DataFrame, delay_ms: int, name: str = "event_time") -> DataFrame:
     timed = stream.where(F.isnotnull("ts_ms"))
@@ -81,23 +82,29 @@ def live_page_views(
 def live_sessions(
     spark: SparkSession, run: StreamRun, gap_ms: int = MINUTE_MS, delay_ms: int = MINUTE_MS
 ) -> DataFrame:
-    """Append each user's sessions as the watermark passes their ends.
+    """Append each user's sessions to ``output/sessions`` as the watermark passes their ends.
 
-    Tasks merge their own clicks into sessions first, so a hot user sends few rows on.
+    A click at or before the watermark might touch a session that is already published, so it
+    goes to ``output/late``, and a user's sessions never overlap. The end of input closes all.
     """
-    sessions = (
-        _watermarked(click_stream(spark, run), delay_ms)
-        .groupBy("user_id", F.session_window("event_time", f"{gap_ms} milliseconds"))
-        .agg(F.count("*").alias("clicks"))
-        .select(
-            "user_id",
-            _unshifted("session_window.start").alias(SESSION_START),
-            _unshifted("session_window.end").alias(SESSION_END),
-            "clicks",
-        )
-    )
-    with unless_set(spark, _MERGE_SESSIONS_BEFORE_SHUFFLE):
-        return append_stream(sessions, run)
+    schema = f"user_id string, {SESSION_START} bigint, {SESSION_END} bigint, clicks bigint"
+    sessions = BatchFolder(spark, f"{run.output}/sessions", schema)
+    late = BatchFolder(spark, f"{run.output}/late", CLICKS)
+    counted, summed = F.count("*").alias("clicks"), F.sum("clicks").alias("clicks")
+
+    def process(batch: OrderedBatch) -> None:
+        is_late = F.coalesce(F.col("ts_ms") + delay_ms <= F.lit(batch.time_before), F.lit(False))
+        batch.meanwhile(late.append, batch.rows.where(is_late))
+        new = session_fragments(batch.rows.where(~is_late), ["user_id"], gap_ms, counted)
+        fragments = batch.cache(new.union(held_rows(batch.spark, run, schema, before=batch.id)))
+        merged = batch.cache(merge_sessions(fragments, ["user_id"], summed))
+        is_over = F.col(SESSION_END) + delay_ms <= F.lit(batch.time_after)
+        hold(batch, merged.where(~is_over))
+        sessions.append(merged.where(is_over), batch.id)
+
+    stream = timed_click_stream(spark, run)
+    for_each_ordered_batch(stream, run, process, waits_for_time=True, check_order=False)
+    return sessions.read()
 
 
 def _feed_side(feed: DataFrame, side: str, delay_ms: int) -> DataFrame:
@@ -117,24 +124,25 @@ def live_replies(
     """Append each request with the replies that follow within a time, keeping only recent rows.
 
     The time slot is part of the join key, so a hot key moves on to other state partitions.
-    Slots that are hot in the backlog are salted as well; the state store ties rows to their
-    salt, so that plan is made at the first start and kept with the checkpoint.
+    Keys that are hot in the backlog are salted as well, in every slot to come. The state store
+    ties rows to their salt, so that plan is made at the first start and kept with the
+    checkpoint. A pair is appended when its second row arrives, so the end of input adds none.
     """
-    keys, sources = ("join_key", SLOT), {"left": run.source, "right": replies}
-
-    def sides(read: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        feeds = (_feed_side(read(source), side, delay_ms) for side, source in sources.items())
-        return interval_join_sides(*feeds, within_ms, _SPANS_PER_SLOT)
-
+    sources = {"left": run.source, "right": replies}
     plan_path = run.state_path("salting")
     if not storage.exists(spark, plan_path):
-        backlog = sides(spark.read.schema(FEED).option("recursiveFileLookup", True).parquet)
-        storage.write_note(spark, plan_path, Salting.measure(keys, *backlog).grids)
+        reader = spark.read.schema(FEED).option("recursiveFileLookup", True)
+        backlog = (reader.parquet(source).dropna(subset="join_key") for source in sources.values())
+        storage.write_note(spark, plan_path, Salting.measure(["join_key"], *backlog).grids)
     grids = {int(key): tuple(grid) for key, grid in storage.read_note(spark, plan_path).items()}
-    salting = Salting(keys, grids)
+    salting = Salting(("join_key",), grids)
 
-    left, right = sides(lambda source: file_stream(spark, run, FEED, source=source))
-    conditions = [f"l.{name} = r.{name}" for name in salting.join_columns] + [
+    feeds = (
+        _feed_side(file_stream(spark, run, FEED, source=source), side, delay_ms)
+        for side, source in sources.items()
+    )
+    left, right = interval_join_sides(*feeds, within_ms, _SPANS_PER_SLOT)
+    conditions = [f"l.{name} = r.{name}" for name in (*salting.join_columns, SLOT)] + [
         "right_time >= left_time",
         f"right_time <= left_time + INTERVAL {within_ms} MILLISECONDS",
     ]
@@ -152,15 +160,22 @@ def alert_silent_pages(
 ) -> DataFrame:
     """Append an alert when one of the shop's pages gets no view for so many whole minutes.
 
-    Clicks are reduced to active minutes in the JVM, so the timers in Python see one row per
-    page and minute, whatever the traffic.
+    Every page's clock starts with the stream's earliest minute, so one that is never viewed
+    alerts too. Clicks are reduced to minutes in the JVM, and the timers in Python see one row
+    per page and minute, whatever the traffic.
     """
-    # Other pages are grouped as null instead of dropped, so that they still move the watermark.
-    kind = page(F.col("url"))
+    if run.end_of_input:
+        raise ValueError("after an end of input every page would be silent; this job takes none")
+    pages = F.lit(list(SHOP_PAGES))
+    # Bit n stands for the n-th page, and bit 0 for all others, which still move the watermark.
+    page_bit = F.expr("shiftleft(1, int(page_no))")
     alerts = (
         _watermarked(click_stream(spark, run), delay_ms)
-        .groupBy(F.when(kind.isin(*SHOP_PAGES), kind).alias("page"), _window(MINUTE_MS))
-        .count()
+        .withColumn("page_no", F.zeroifnull(F.array_position(pages, page(F.col("url")))))
+        .groupBy(_window(MINUTE_MS))
+        .agg(F.bit_or(page_bit).alias("viewed"))
+        .select("*", F.posexplode(pages).alias("index", "page"))
+        .withColumn("is_active", F.bit_get("viewed", F.col("index") + 1) == 1)
         .withColumns({START: F.unix_millis("window.start"), END: F.unix_millis("window.end")})
         .groupBy("page")
         .transformWithState(
@@ -172,4 +187,4 @@ def alert_silent_pages(
             f"alert_ms - {_SHIFT_MS} AS alert_ts_ms",
         )
     )
-    return append_stream(alerts.dropna(), run)
+    return append_stream(alerts, run)

@@ -1,18 +1,19 @@
 """Stopping and resuming: saved points, a drill for failures, and what a restart can spare."""
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide import storage
 from clicktide.jobs.running import running_counts
 from clicktide.operators.aggregates import count_by
+from clicktide.session import side_session
 from clicktide.sinks.retention import superseded
-from clicktide.sinks.tables import STARTING_CONTENT, counter_table
+from clicktide.sinks.tables import MergeTable, counter_table
 from clicktide.sources.literals import literal_rows
 from clicktide.sources.streams import click_stream
-from clicktide.streaming.runs import StreamRun, check_pair, maintain
-
-_USER_COUNTS = "user_id string, clicks bigint"
+from clicktide.streaming import saved_points
+from clicktide.streaming.runs import StreamRun, maintain
 
 
 class DrillFailure(RuntimeError):
@@ -38,35 +39,43 @@ def failure_drill(spark: SparkSession, run: StreamRun, fail_in_batch: int = 1) -
     return running_counts(spark, run, "url", "views_so_far")
 
 
-def saved_counts(spark: SparkSession, saved_point: str) -> DataFrame:
-    """The clicks per user that a saved point holds."""
-    return spark.read.schema(_USER_COUNTS).parquet(f"{saved_point}/counts")
+def save_point(spark: SparkSession, run: StreamRun, saved_point: str) -> None:
+    """Write a stopped job's input position, state and maintained tables to a new folder."""
+    saved_points.save(spark, run, saved_point)
 
 
-def count_clicks(
-    spark: SparkSession, run: StreamRun, start_from: str | None = None, save_to: str | None = None
+def restart(
+    spark: SparkSession,
+    run: StreamRun,
+    job: Callable[[SparkSession, StreamRun], DataFrame],
+    saved_point: str,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Keep a table of clicks per user, starting from a saved point or leaving one behind.
+    """Run a job in new places from its saved point, optionally with another number of partitions.
 
-    A saved point holds the counts and the list of files that they cover. A run that starts
-    from it works on copies in its own output and checkpoint and reads only other files, so
-    the same saved point can start any number of runs.
+    The run works on its own copy of the state and reads only the files that the saved point
+    does not cover, so one saved point can start any number of runs.
     """
-    table = counter_table(spark, run.output, _USER_COUNTS, ["user_id"])
-    if start_from and not storage.exists(spark, run.stream_checkpoint):
-        check_pair(spark, run)
-        table.apply(saved_counts(spark, start_from), STARTING_CONTENT)
-        with storage.publishing(spark, run.stream_checkpoint) as draft:
-            storage.copy_small(spark, f"{start_from}/position", draft)
-
-    users = click_stream(spark, run).select("user_id")
-    counts = maintain(users, run, table, lambda rows: count_by(rows, ["user_id"], "clicks"))
-
-    if save_to:
-        with storage.publishing(spark, save_to) as draft:
-            counts.write.parquet(f"{draft}/counts")
-            storage.copy_small(spark, run.stream_checkpoint, f"{draft}/position")
-    return counts
+    if partitions:
+        spark = side_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    saved_points.restore(spark, saved_point, run, partitions)
+    return job(spark, run)
+
+
+def _user_counts(spark: SparkSession, run: StreamRun) -> MergeTable:
+    return counter_table(spark, run.output, "user_id string, clicks bigint", ["user_id"])
+
+
+def count_clicks(spark: SparkSession, run: StreamRun, where: str = "true") -> DataFrame:
+    """Keep a table of how many clicks that qualify each user has had."""
+    users = click_stream(spark, run).where(where).select("user_id")
+    table = _user_counts(spark, run)
+    return maintain(users, run, table, lambda rows: count_by(rows, ["user_id"], "clicks"))
+
+
+def saved_counts(spark: SparkSession, saved_point: str) -> DataFrame:
+    """The clicks per user that a saved point of ``count_clicks`` holds."""
+    return _user_counts(spark, saved_points.as_run(saved_point)).read()
 
 
 def expirable_folders(spark: SparkSession, folder: str) -> DataFrame:

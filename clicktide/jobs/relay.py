@@ -8,13 +8,17 @@ from clicktide.operators.lanes import at_random, by_key, in_turn
 from clicktide.sinks.folders import BatchFolder
 from clicktide.sources.streams import click_stream, line_stream
 from clicktide.sources.tables import CLICKS
-from clicktide.streaming.runs import Batch, StreamRun, append_stream, for_each_batch
+from clicktide.sources.text_files import as_written
+from clicktide.streaming.runs import Batch, StreamRun, for_each_batch
 
 
 def copy_lines(spark: SparkSession, run: StreamRun, label: str = "") -> DataFrame:
     """Write every line of a folder of text files, unparsed, to another folder of text files."""
-    lines = line_stream(spark, run).withColumn("line_text", labelled(label, F.col("line_text")))
-    return append_stream(lines, run, "text")
+    output = BatchFolder(spark, run.output, "line_text string", "text")
+    line = as_written(labelled(label, F.col("line_text"))).alias("line_text")
+    lines = line_stream(spark, run)
+    for_each_batch(lines, run, lambda batch: output.append(batch.rows.select(line), batch.id))
+    return output.read()
 
 
 def follow_user(
@@ -56,8 +60,9 @@ def redistribute(spark: SparkSession, run: StreamRun, lanes: int = 4) -> DataFra
             "random": at_random("seq", lanes),
             "even": in_turn(lanes, first_lane=batch.id),
         }
+        clicks = batch.cache(batch.rows)
         for branch, lane in spreads.items():
-            batch.meanwhile(folders[branch].append, batch.rows.withColumn("lane", lane))
+            batch.meanwhile(folders[branch].append, clicks.withColumn("lane", lane))
 
     for_each_batch(click_stream(spark, run), run, process)
     by_user, random, even = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.analytics.traffic import url_summary
 from clicktide.operators import changelog
+from clicktide.operators.sizing import touched
 from clicktide.sinks.folders import BatchFolder, no_rows
 from clicktide.sinks.tables import counter_table, upsert_table
 from clicktide.sources.streams import click_stream
@@ -21,7 +22,7 @@ _COUNTED_URLS = "SELECT seq, user_id, nvl2(url, 1, 0) AS urls FROM {view}"
 _CHANGES = "seq bigint, op string, user_id string, url_count bigint"
 
 
-def _query_view(spark: SparkSession, run: StreamRun, view: str, sql: str) -> DataFrame:
+def query_view(spark: SparkSession, run: StreamRun, view: str, sql: str) -> DataFrame:
     """Resolve SQL in which the click stream goes by the given name."""
     click_stream(spark, run).createTempView(view)
     try:
@@ -45,7 +46,7 @@ def maintain_query(
     spark: SparkSession, run: StreamRun, sql: str, keys: Sequence[str], view: str = VIEW
 ) -> DataFrame:
     """Keep a table equal to an aggregate query over the stream, upserting the changed keys."""
-    return _upsert_results(_query_view(spark, run, view, sql), run, keys)
+    return _upsert_results(query_view(spark, run, view, sql), run, keys)
 
 
 def query_changes(
@@ -56,11 +57,12 @@ def query_changes(
     The changes go to ``output/changelog``, numbered by ``batch_no``, and the table that they
     add up to is kept in ``output/table``.
     """
-    results = _query_view(spark, run, view, sql)
+    results = query_view(spark, run, view, sql)
     table = upsert_table(spark, f"{run.output}/table", results.schema, keys)
 
     def told(updates: DataFrame, batch_id: int) -> DataFrame:
-        changes = changelog.differences(table.read(before=batch_id), updates, keys)
+        before = table.read(batch_id, lambda stored: touched(stored, updates, keys))
+        changes = changelog.differences(before, updates, keys)
         return changes.select(F.lit(batch_id).cast("bigint").alias("batch_no"), "*")
 
     log = BatchFolder(
@@ -107,7 +109,7 @@ def url_count_changes(spark: SparkSession, run: StreamRun, view: str = VIEW) ->
     per click, with the value that it retracts.
     """
     changes = BatchFolder(spark, run.output, _CHANGES)
-    stream = _query_view(spark, run, view, _COUNTED_URLS.format(view=view))
+    stream = query_view(spark, run, view, _COUNTED_URLS.format(view=view))
     for_each_ordered_batch(
         stream, run, lambda batch: changes.append(_count_changes(batch), batch.id)
     )
@@ -128,6 +130,6 @@ def activity_histogram(spark: SparkSession, run: StreamRun, view: str = VIEW) ->
         net = told.groupBy("url_count").agg(F.sum(changelog.weight()).alias("user_count"))
         histogram.apply(net.where(occupied), batch.id)
 
-    stream = _query_view(spark, run, view, _COUNTED_URLS.format(view=view))
+    stream = query_view(spark, run, view, _COUNTED_URLS.format(view=view))
     for_each_ordered_batch(stream, run, process)
     return finished(histogram, run)

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from clicktide.analytics.journeys import complete_clicks
 from clicktide.functions.times import HOUR_MS, MINUTE_MS
 from clicktide.functions.urls import BASKET, PAY
+from clicktide.operators.changelog import WITHDRAWN
 from clicktide.operators.event_time import WATERMARK
-from clicktide.sinks.folders import BatchFolder
-from clicktide.sinks.tables import upsert_table
+from clicktide.sinks.folders import BatchFolder, no_rows
 from clicktide.sources.streams import click_stream, timed_click_stream
 from clicktide.streaming.carry import release_when_due
 from clicktide.streaming.dedupe import unseen
 from clicktide.streaming.joins import Unanswered
-from clicktide.streaming.ordered import OrderedBatch, for_each_ordered_batch
-from clicktide.streaming.runs import Batch, StreamRun, for_each_batch
+from clicktide.streaming.ordered import END_OF_TIME, OrderedBatch, for_each_ordered_batch
+from clicktide.streaming.reports import Report
+from clicktide.streaming.runs import StreamRun
 
 
 def report_out_of_order(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -48,8 +49,7 @@ def fire_click_timers(spark: SparkSession, run: StreamRun, timer_delay_ms: int =
             "seq", "user_id", (F.col("ts_ms") + timer_delay_ms).alias("time_ms")
         )
         due = release_when_due(batch, settings, F.col("time_ms"), first_settings)
-        fired_before = output.read(before=batch.id).where(F.col("kind") == "timer")
-        firing = unseen(batch, due, fired_before, timer, HOUR_MS).sortWithinPartitions("time_ms")
+        firing = unseen(batch, due, timer, HOUR_MS)
 
         arrivals = batch.watermarked().withColumnRenamed("ts_ms", "time_ms")
         both = arrivals.withColumn("kind", F.lit("arrival")).unionByName(
@@ -67,18 +67,18 @@ def alert_abandoned_baskets(
 ) -> DataFrame:
     """Keep a table of the basket views that no payment or further view followed in time.
 
-    Returns the alerts whose time has come. A payment that arrives late withdraws its alert.
+    An alert enters it with the batch in which its time comes. A payment that arrives late
+    withdraws it again; ``alerts.publish_alerts`` never revises one.
     """
     # Time runs in half milliseconds here, with views on the first half and payments on the
     # second: a payment cancels a view of the same millisecond, but a view not itself.
     half_ms = 2 * F.col("ts_ms")
     schema = "user_id string, basket_ts_ms bigint, alert_ts_ms bigint"
-    timers = Unanswered(
-        spark, run, schema, ["user_id", "basket_ts_ms"], ["user_id"], 2 * patience_ms
-    )
-    clock = upsert_table(spark, run.state_path("clock"), "ts_ms bigint", [], version=["ts_ms"])
+    alert, pending = ["user_id", "basket_ts_ms"], run.state_path("timers")
+    timers = Unanswered(spark, pending, schema, alert, ["user_id"], 2 * patience_ms)
+    fired = Report(spark, run, schema, alert)
 
-    def process(batch: Batch) -> None:
+    def process(batch: OrderedBatch) -> None:
         page = F.col("page")
         views = batch.rows.where(page == BASKET).select(
             "user_id",
@@ -89,12 +89,16 @@ def alert_abandoned_baskets(
         cancellers = batch.rows.where(page.isin(BASKET, PAY)).select(
             "user_id", (half_ms + (page == PAY).cast("int")).alias("at_ms")
         )
-        timers.update(batch, views.distinct(), cancellers)
-        clock.apply(batch.rows.agg(F.max("ts_ms").alias("ts_ms")), batch.id)
+        due_ms = F.col("alert_ts_ms")
+        was_due = F.coalesce(due_ms <= F.lit(batch.time_before), F.lit(False))
+        falls_due = ~was_due & (due_ms <= F.lit(batch.time_after))
+        overdue = no_rows(spark, timers.table.schema)
+        if batch.time_after != END_OF_TIME:
+            timers.update(batch, views.distinct(), cancellers)
+            overdue = timers.table.applied(batch.id).where(was_due)
+        changes = overdue.union(timers.table.read(part=lambda rows: rows.where(falls_due)))
+        fired.table.apply(changes.withColumnRenamed("answered", WITHDRAWN), batch.id)
 
     stream = complete_clicks(click_stream(spark, run)).select("user_id", "page", "ts_ms")
-    for_each_batch(stream, run, process)
-    if run.end_of_input:
-        return timers.read()
-    now_ms = clock.read().agg(F.max("ts_ms")).collect()[0][0]
-    return timers.read().where(F.col("alert_ts_ms") <= F.lit(now_ms))
+    for_each_ordered_batch(stream, run, process, waits_for_time=True, check_order=False)
+    return fired.read()

@@ -1,34 +1,34 @@
 """Consuming from and publishing to message topics."""
 
 import time
-from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.analytics.topics import held_back, latest_times, start_positions
+from clicktide.analytics.topics import PARTITION, held_back, latest_times, start_positions
 from clicktide.functions.text import labelled, utf8_text
 from clicktide.functions.times import SECOND_MS
 from clicktide.operators.aggregates import keep_greatest
 from clicktide.operators.click_text import accepted, parse_clicks, rejected
-from clicktide.operators.skew import lookup
 from clicktide.operators.windows import START, tumbling
 from clicktide.sinks.commits import CommitLog
-from clicktide.sinks.folders import BATCH_ID, BatchFolder
+from clicktide.sinks.folders import BATCH_ID, BatchFolder, no_rows
 from clicktide.sinks.tables import MergeTable, upsert_table
 from clicktide.sources.streams import click_stream
-from clicktide.sources.topics import MESSAGE_ID, brokers, record_stream, stored_records, to_kafka
-from clicktide.streaming.carry import updated_counts
-from clicktide.streaming.dedupe import OFFSETS_PER_RANGE, new_messages, unseen
-from clicktide.streaming.runs import (
-    Batch,
-    StreamRun,
-    append_stream,
-    finished,
-    for_each_batch,
-    start,
+from clicktide.sources.topics import (
+    MESSAGE_ID,
+    brokers,
+    record_stream,
+    records_from,
+    stored_records,
+    to_kafka,
 )
+from clicktide.streaming.carry import updated_counts
+from clicktide.streaming.dedupe import new_messages
+from clicktide.streaming.history import History
+from clicktide.streaming.reports import Report
+from clicktide.streaming.runs import Batch, StreamRun, append_stream, for_each_batch, start
 
 _MESSAGE_ID = "topic string, partition_id bigint, msg_offset bigint"
 
@@ -41,8 +41,7 @@ def consume(
     Every consumer group has its own progress and its own output, in sub-folders named after
     it. On a broker, a new group begins at the latest offsets.
     """
-    own = f"group-{quote(group, safe='')}"
-    run = replace(run, output=f"{run.output}/{own}", checkpoint=f"{run.checkpoint}/{own}")
+    run = run.within(f"group-{quote(group, safe='')}")
     lines = (
         record_stream(spark, run, topic, group, start="latest")
         .where(F.isnotnull("msg_value"))
@@ -79,9 +78,7 @@ def store_messages(spark: SparkSession, run: StreamRun, topic: str | None = None
     table = BatchFolder(spark, run.output, schema)
 
     def process(batch: Batch) -> None:
-        stored = table.read(before=batch.id)
-        new = unseen(batch, batch.rows.distinct(), stored, MESSAGE_ID, OFFSETS_PER_RANGE)
-        table.append(new.sortWithinPartitions("msg_offset"), batch.id)
+        table.append(new_messages(batch).sortWithinPartitions("msg_offset"), batch.id)
 
     decoded = record_stream(spark, run, topic).select(
         *MESSAGE_ID,
@@ -101,60 +98,69 @@ def consume_from_commits(
     commit_log: str,
     new_commits: str | None = None,
     now_ms: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Resume a consumer group at its commits, and at the latest offset where it has none.
 
     Messages go to ``output/messages``. After each batch the group's new offsets are appended
     to ``new_commits``, by default ``output/commits``, which continues the read-only
-    ``commit_log``. "Latest" is as of ``now_ms``, by default the time of the first start.
+    ``commit_log``. In a folder, "latest" is as of ``now_ms``, by default the time of the first
+    start. A broker needs the topic's number of ``partitions``.
     """
     log = CommitLog(spark, commit_log, new_commits or f"{run.output}/commits")
-    now_ms = time.time_ns() // 1_000_000 if now_ms is None else now_ms
-    found = start_positions(stored_records(spark, run.source, topic), log.of(group, topic), now_ms)
+    positions = "partition_id bigint, next_offset bigint"
     # Fixed at the first start, so that a retried batch does not skip to its own commit.
-    starts = BatchFolder(spark, run.state_path("starts"), found.schema).store(found, 0)
+    starts = BatchFolder(spark, run.state_path("starts"), f"{positions}, committed boolean")
+    if not starts.has(0):
+        now_ms = time.time_ns() // 1_000_000 if now_ms is None else now_ms
+        records = stored_records(spark, run.source, topic)
+        starts.append(start_positions(records, log.of(group, topic), now_ms), 0)
+    by_partition = starts.read().collect()
+    committed = [row.partition_id for row in by_partition if row.committed]
 
     schema = "partition_id bigint, msg_offset bigint, started_from string, value_text string"
     messages = BatchFolder(spark, f"{run.output}/messages", schema)
-    offsets = starts.drop("committed")
     furthest = (["partition_id"], ["next_offset"])
-    reached = upsert_table(spark, run.state_path("reached"), offsets.schema, *furthest)
+    reached = upsert_table(spark, run.state_path("reached"), positions, *furthest)
 
     def process(batch: Batch) -> None:
-        due = (
-            lookup(batch.rows, starts, ["partition_id"])
-            .where("next_offset IS NULL OR msg_offset >= next_offset")
-            .withColumn("started_from", F.when(F.col("committed"), "commit").otherwise("latest"))
-            .withColumn("value_text", utf8_text(F.col("msg_value")))
-            .select(*messages.schema.names)
-        )
-        earlier = messages.read(before=batch.id)
-        new = unseen(batch, due.distinct(), earlier, MESSAGE_ID[1:], OFFSETS_PER_RANGE)
-        consumed = messages.store(new.sortWithinPartitions("msg_offset"), batch.id)
-
-        passed = offsets.union(consumed.selectExpr("partition_id", "msg_offset + 1"))
+        consumed = messages.store(new_messages(batch), batch.id)
+        passed = consumed.selectExpr("partition_id", "msg_offset + 1 AS next_offset")
+        passed = passed.union(starts.read().drop("committed"))
         reached.apply(keep_greatest(passed, *furthest), batch.id)
         log.commit(group, topic, reached.read())
 
-    for_each_batch(record_stream(spark, run, topic, group), run, process)
+    offsets = {row.partition_id: row.next_offset for row in by_partition}
+    origin = F.when(F.col("partition_id").isin(committed), "commit").otherwise("latest")
+    stream = records_from(spark, run, topic, group, offsets, partitions).select(
+        *MESSAGE_ID, origin.alias("started_from"), utf8_text(F.col("msg_value")).alias("value_text")
+    )
+    for_each_batch(stream, run, process)
     return messages.read()
 
 
 def track_partition_times(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Keep each partition's event time, and show what the slowest one holds back.
+    """Keep a table of each partition's event time and of what the slowest one holds back.
 
     A partition that appears late can pull its topic's time back, so the messages' times are
-    kept too.
+    kept too; a batch reads those after the earliest partition's time.
     """
-    times = BatchFolder(spark, run.state_path("times"), f"{_MESSAGE_ID}, msg_time timestamp")
-    schema = "topic string, partition_id bigint, msg_time timestamp"
-    partitions = MergeTable(spark, run.output, schema, latest_times)
+    stream = record_stream(spark, run).select(*MESSAGE_ID, "msg_time").dropna()
+    none = no_rows(spark, stream.schema)
+    latest = MergeTable(spark, run.state_path("latest"), latest_times(none).schema, latest_times)
+    report = Report(spark, run, held_back(none, latest_times(none)).schema, PARTITION)
 
     def process(batch: Batch) -> None:
-        partitions.apply(latest_times(times.store(batch.rows, batch.id)), batch.id)
+        times, new = History(batch, "times", stream.schema, "msg_time"), batch.cache(batch.rows)
+        times.add(new)
+        latest.apply(latest_times(new), batch.id)
+        marks = batch.cache(latest.read())
+        slowest = marks.agg(F.unix_micros(F.min("msg_time"))).first()[0] or 0
+        is_later = F.col("msg_time") > F.timestamp_micros(F.lit(slowest))
+        report.revise(held_back(new.union(times.earlier()).where(is_later), marks), batch.id)
 
-    for_each_batch(record_stream(spark, run).select(*MESSAGE_ID, "msg_time").dropna(), run, process)
-    return held_back(times.read(), finished(partitions, run))
+    for_each_batch(stream, run, process)
+    return report.read()
 
 
 def publish_page_views(
@@ -179,7 +185,7 @@ def publish_page_views(
 
     def process(batch: Batch) -> None:
         texts = new_messages(batch).withColumn("text", utf8_text(F.col("msg_value")))
-        parsed = parse_clicks(texts, "text")
+        parsed = batch.cache(parse_clicks(texts, "text").drop("text"))
         batch.meanwhile(quarantine.append, rejected(parsed))
         counts = updated_counts(batch, tumbling(accepted(parsed), window_ms), ["url", START])
         updates = counts.select(

@@ -1,10 +1,12 @@
 """Traffic tables in which every click counts, however late it comes.
 
 Each batch is reduced to totals that are merged into a stored table, so no window is held in
-memory and the input may come in any order.
+memory and the input may come in any order. What is derived from totals, such as a top list, is
+redone in the same batch for the windows that it affects.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +26,32 @@ from clicktide.operators.windows import (
 from clicktide.sinks.tables import MergeTable, counter_table
 from clicktide.sources.streams import click_stream, file_stream, timed_click_stream
 from clicktide.sources.tables import CLICKS, EVENTS
+from clicktide.streaming.reports import Reach, maintain_report
 from clicktide.streaming.runs import Batch, StreamRun, finished, for_each_batch, maintain
 
 _SLIDE_MS = 20 * MINUTE_MS
 _DASHBOARD_RESOLUTIONS_MS = (10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS)
 
 
-def _window_counts(
-    stream: DataFrame, run: StreamRun, keys: Sequence[str], window_ms: int, name: str
+def _report_on_counts(
+    stream: DataFrame,
+    run: StreamRun,
+    counted: Sequence[str],
+    window_ms: int,
+    derive: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    reach: Reach,
 ) -> DataFrame:
-    """Maintain and return a table with the number of rows per key and tumbling window."""
-    window = [*keys, START, END]
+    """Maintain ``views`` per counted key and tumbling window, and a report derived from them."""
+    window = [*counted, START, END]
     windowed = tumbling(stream, window_ms).select(*window)
-    schema = count_by(windowed, window, name).schema
-    table = counter_table(stream.sparkSession, run.output, schema, window)
-    return maintain(windowed, run, table, lambda rows: count_by(rows, window, name))
+    schema = count_by(windowed, window, "views").schema
+    counts = counter_table(stream.sparkSession, run.state_path("counts"), schema, window)
+
+    def summarize(batch: Batch) -> DataFrame:
+        return count_by(batch.rows, window, "views")
+
+    return maintain_report(windowed, run, counts, summarize, derive, keys, reach)
 
 
 def _url_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -47,16 +60,24 @@ def _url_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def page_views(spark: SparkSession, run: StreamRun, window_ms: int = 10 * SECOND_MS) -> DataFrame:
     """Keep a table of views per URL and window."""
-    return _window_counts(timed_click_stream(spark, run), run, ["url"], window_ms, "views")
+    window = ["url", START, END]
+    windowed = tumbling(click_stream(spark, run), window_ms).select(*window)
+    table = counter_table(spark, run.output, count_by(windowed, window, "views").schema, window)
+    return maintain(windowed, run, table, lambda rows: count_by(rows, window, "views"))
 
 
 def sliding_clicks(
     spark: SparkSession, run: StreamRun, window_ms: int = HOUR_MS, slide_ms: int = _SLIDE_MS
 ) -> DataFrame:
-    """Keep each user's clicks per pane, and give their clicks per sliding window."""
-    stream = timed_click_stream(spark, run)
-    panes = _window_counts(stream, run, ["user_id"], pane_ms(window_ms, slide_ms), "clicks")
-    return add_up(sliding(panes, window_ms, slide_ms), ["user_id", START, END])
+    """Keep a table of each user's clicks per sliding window, added up from counts per pane."""
+    keys, reach = ["user_id", START, END], Reach(["user_id"], back_ms=window_ms)
+
+    def derive(panes: DataFrame) -> DataFrame:
+        clicks = panes.withColumnRenamed("views", "clicks")
+        return add_up(sliding(clicks, window_ms, slide_ms), keys)
+
+    stream, pane = timed_click_stream(spark, run), pane_ms(window_ms, slide_ms)
+    return _report_on_counts(stream, run, ["user_id"], pane, derive, keys, reach)
 
 
 def sliding_top_urls(
@@ -66,43 +87,48 @@ def sliding_top_urls(
     slide_ms: int = _SLIDE_MS,
     places: int = 10,
 ) -> DataFrame:
-    """Keep each URL's views per pane, and give the most viewed URLs per sliding window."""
-    stream = _url_clicks(spark, run)
-    panes = _window_counts(stream, run, ["url"], pane_ms(window_ms, slide_ms), "views")
-    return traffic.top_urls(panes, window_ms, slide_ms, places)
+    """Keep a table of the most viewed URLs per sliding window."""
+    derive = partial(traffic.top_urls, window_ms=window_ms, slide_ms=slide_ms, places=places)
+    stream, pane = _url_clicks(spark, run), pane_ms(window_ms, slide_ms)
+    keys, reach = [START, "place"], Reach(back_ms=window_ms)
+    return _report_on_counts(stream, run, ["url"], pane, derive, keys, reach)
 
 
 def traffic_spikes(
     spark: SparkSession, run: StreamRun, lookback_minutes: int = 10, least_views: int = 5
 ) -> DataFrame:
-    """Keep each URL's views per minute, and give the minutes that outdo those before them."""
-    minutes = _window_counts(_url_clicks(spark, run), run, ["url"], MINUTE_MS, "views")
-    return traffic.spikes(minutes, MINUTE_MS, lookback_minutes, least_views)
+    """Keep a table of the minutes in which a URL had more views than in those before together."""
+    derive = partial(
+        traffic.spikes, window_ms=MINUTE_MS, lookback=lookback_minutes, least_views=least_views
+    )
+    keys, reach = ["url", START], Reach(["url"], ahead_ms=lookback_minutes * MINUTE_MS)
+    return _report_on_counts(_url_clicks(spark, run), run, ["url"], MINUTE_MS, derive, keys, reach)
 
 
 def event_traffic(spark: SparkSession, run: StreamRun, window_ms: int = HOUR_MS) -> DataFrame:
-    """Keep events per type, user and window, and give views and exact visitors per type."""
+    """Keep a table of views and exact visitors per event type and window."""
     events = file_stream(spark, run, EVENTS.schema).withColumn("ts_ms", utc_clock_ms(F.col("ts")))
-    per_user = _window_counts(events, run, ["event_type", "user_id"], window_ms, "views")
-    return traffic.views_and_visitors(per_user, ["event_type", START, END])
+    counted, keys = ["event_type", "user_id"], ["event_type", START, END]
+    derive = partial(traffic.views_and_visitors, keys=keys)
+    return _report_on_counts(events, run, counted, window_ms, derive, keys, Reach(keys))
 
 
 def sliding_visitors(
     spark: SparkSession, run: StreamRun, window_ms: int = HOUR_MS, slide_ms: int = _SLIDE_MS
 ) -> DataFrame:
-    """Keep a small visitor sketch per pane, and estimate visitors per sliding window."""
+    """Keep a table of estimated visitors per sliding window, from a small sketch per pane."""
 
-    def summarize(clicks: DataFrame) -> DataFrame:
-        return clicks.groupBy(START).agg(traffic.visitor_sketch().alias("sketch"))
+    def summarize(batch: Batch) -> DataFrame:
+        return batch.rows.groupBy(START).agg(traffic.visitor_sketch().alias("sketch"))
 
     def merge(sketches: DataFrame) -> DataFrame:
         return sketches.groupBy(START).agg(F.hll_union_agg("sketch").alias("sketch"))
 
-    table = MergeTable(spark, run.output, f"{START} bigint, sketch binary", merge)
+    panes = MergeTable(spark, run.state_path("panes"), f"{START} bigint, sketch binary", merge)
     known = timed_click_stream(spark, run).where(F.isnotnull("user_id"))
     stream = tumbling(known, pane_ms(window_ms, slide_ms)).select("user_id", START)
-    panes = maintain(stream, run, table, summarize)
-    return traffic.estimated_sliding_visitors(panes, window_ms, slide_ms)
+    derive = partial(traffic.estimated_sliding_visitors, window_ms=window_ms, slide_ms=slide_ms)
+    return maintain_report(stream, run, panes, summarize, derive, [START], Reach(back_ms=window_ms))
 
 
 def sessionize(spark: SparkSession, run: StreamRun, gap_ms: int = MINUTE_MS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import EXACT_SUM, MINUTE_MS, window_end
 from clicktide.operators.aggregates import add_up, count_by
 from clicktide.operators.event_time import WATERMARK, is_late
+from clicktide.operators.user_logic import Accumulator, accumulate_by_key, unpack_results
 from clicktide.operators.windows import END, START, tumbling
 from clicktide.sinks.folders import BatchFolder, no_rows
 from clicktide.sinks.tables import counter_table
@@ -151,6 +152,36 @@ def correct_with_late_clicks(
     return finished(table, run).withColumn("clicks", F.col("on_time_clicks") + F.col("late_clicks"))
 
 
+def accumulate_in_windows(
+    spark: SparkSession,
+    run: StreamRun,
+    logic: Accumulator,
+    window_ms: int = 10 * MINUTE_MS,
+    delay_ms: int = 0,
+    key: str = "user_id",
+) -> DataFrame:
+    """Append the result of a caller's accumulator for each key and window, as windows close.
+
+    Only one accumulator per open window is carried between batches. With ``merge`` the clicks
+    are accumulated before the shuffle; without, they are added in ``seq`` order.
+    """
+    window = [key, START, END]
+    output = BatchFolder(
+        spark, run.output, f"{key} string, {START} bigint, {END} bigint, {logic.schema}"
+    )
+
+    def accumulate(rows: DataFrame) -> DataFrame:
+        return accumulate_by_key(rows, window, logic, order=["seq"])
+
+    def process(batch: OrderedBatch) -> None:
+        on_time = tumbling(_divert_late(batch, window_ms, delay_ms, None), window_ms)
+        closed = release_when_due(batch, on_time, F.col(END) + delay_ms, accumulate)
+        output.append(unpack_results(closed, logic), batch.id)
+
+    for_each_ordered_batch(timed_click_stream(spark, run), run, process, waits_for_time=True)
+    return output.read()
+
+
 def process_closed_windows(
     spark: SparkSession,
     run: StreamRun,

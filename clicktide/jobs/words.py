@@ -14,7 +14,8 @@ from clicktide.sources.text_files import read_lines
 from clicktide.sources.topics import MESSAGE_ID, record_stream
 from clicktide.streaming.carry import updated_counts
 from clicktide.streaming.dedupe import new_messages
-from clicktide.streaming.runs import Batch, StreamRun, finished, for_each_batch, maintain
+from clicktide.streaming.reports import Reach, maintain_report
+from clicktide.streaming.runs import Batch, StreamRun, for_each_batch
 
 _UPDATES_PER_RUN = 10_000
 
@@ -57,7 +58,7 @@ def running_word_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
 def frequent_words(
     spark: SparkSession, run: StreamRun, one_in: int = 1_000, file_format: str = "text"
 ) -> DataFrame:
-    """Find the words that make up at least one in so many tokens, in bounded memory.
+    """Keep a table of the words that make up at least one in so many tokens.
 
     The stored state is one frequent-items sketch. Its estimates are never too low, so no
     frequent word is missed. Files of another format than text need a column ``line_text``.
@@ -79,31 +80,36 @@ def frequent_words(
         )
         return merge(partial).select("sketch", "total_tokens")
 
+    def frequent(sketch: DataFrame) -> DataFrame:
+        tracked = F.inline(F.expr(f"approx_top_k_estimate(sketch, {slots})"))
+        estimates = sketch.select(tracked.alias("word", "estimate"), "total_tokens")
+        return estimates.where(F.col("estimate") * one_in >= F.col("total_tokens"))
+
     stream = file_stream(spark, run, "line_text string", file_format)
-    table = MergeTable(spark, run.output, summarize(no_rows(spark, stream.schema)).schema, merge)
-    tracked = F.inline(F.expr(f"approx_top_k_estimate(sketch, {slots})")).alias("word", "estimate")
-    return (
-        maintain(stream, run, table, summarize)
-        .select(tracked, "total_tokens")
-        .where(F.col("estimate") * one_in >= F.col("total_tokens"))
+    schema = summarize(no_rows(spark, stream.schema)).schema
+    sketch = MergeTable(spark, run.state_path("sketch"), schema, merge)
+    return maintain_report(
+        stream, run, sketch, lambda batch: summarize(batch.rows), frequent, ["word"], Reach()
     )
 
 
 def trending_words(spark: SparkSession, run: StreamRun, topic: str, places: int = 10) -> DataFrame:
-    """Keep hourly word counts for a topic of text, and list each hour's most frequent words."""
+    """Keep a table of each hour's most frequent words in a topic of text."""
     keys = ["hour_start", "word"]
     schema = "hour_start timestamp, word string, occurrences bigint"
-    counts = counter_table(spark, run.output, schema, keys)
+    counts = counter_table(spark, run.state_path("counts"), schema, keys)
 
-    def process(batch: Batch) -> None:
+    def summarize(batch: Batch) -> DataFrame:
         uses = new_messages(batch).select(
             F.timestamp_millis(floor_to(F.unix_millis("msg_time"), HOUR_MS)).alias("hour_start"),
             F.explode(words(utf8_text(F.col("msg_value")))).alias("word"),
         )
-        counts.apply(count_by(uses, keys, "occurrences"), batch.id)
+        return count_by(uses, keys, "occurrences")
+
+    def top(hours: DataFrame) -> DataFrame:
+        ranked = top_k(hours, ["hour_start"], [F.desc("occurrences"), F.asc("word")], places)
+        return ranked.select("hour_start", "place", "word", "occurrences")
 
     stream = record_stream(spark, run, topic).select(*MESSAGE_ID, "msg_value", "msg_time").dropna()
-    for_each_batch(stream, run, process)
-    order = [F.desc("occurrences"), F.asc("word")]
-    ranked = top_k(finished(counts, run), ["hour_start"], order, places)
-    return ranked.select("hour_start", "place", "word", "occurrences")
+    same_hour = Reach(["hour_start"])
+    return maintain_report(stream, run, counts, summarize, top, ["hour_start", "place"], same_hour)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 INSERT = "+I"
 BEFORE = "-U"
 AFTER = "+U"
+DELETE = "-D"
+
+WITHDRAWN = "withdrawn"
 
 
 def changes(rows: DataFrame, is_first: Column, old: Column, new: Column, name: str) -> DataFrame:
@@ -26,18 +29,29 @@ def changes(rows: DataFrame, is_first: Column, old: Column, new: Column, name: s
     return rows.select(*(column for column in rows.columns if column != name), F.inline(told))
 
 
-def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes that upserting the new rows makes to the old, with ``op`` in front."""
+def _paired(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its ``_old`` and ``_new`` values, null where that side has no row."""
     values = F.struct(*(name for name in new.columns if name not in keys))
     both = old.select(*keys, values.alias("_old")).unionByName(
         new.select(*keys, values.alias("_new")), allowMissingColumns=True
     )
-    paired = both.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
-    touched = paired.where(F.isnotnull("_new"))
-    told = changes(touched, F.isnull("_old"), F.col("_old"), F.col("_new"), "_values")
+    return both.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+
+
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that upserting the new rows makes to the old, with ``op`` in front."""
+    upserted = _paired(old, new, keys).where(F.isnotnull("_new"))
+    told = changes(upserted, F.isnull("_old"), F.col("_old"), F.col("_new"), "_values")
     return told.select("op", *keys, "_values.*")
 
 
+def revisions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new rows that differ from the old, and the old ones that are gone, as ``withdrawn``."""
+    changed = _paired(old, new, keys).where("NOT _old <=> _new")
+    latest = changed.withColumn("_values", F.coalesce("_new", "_old"))
+    return latest.select(*keys, "_values.*", F.isnull("_new").alias(WITHDRAWN))
+
+
 def weight() -> Column:
     """What a change adds to a count of the table's rows: -1 for a retraction, else 1."""
-    return F.when(F.col("op") == BEFORE, -1).otherwise(1)
+    return F.when(F.col("op").isin(BEFORE, DELETE), -1).otherwise(1)

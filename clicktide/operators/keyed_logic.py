@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.operators.python_rows import declared, transform_groups
+from clicktide.operators.python_rows import declared, transform_groups, transform_rows
 from clicktide.operators.timeline import PIECE, Cut, Timeline, latest
 
 SAVED = "saved_state"
@@ -65,6 +65,7 @@ class KeyState:
 
 
 Handler = Callable[[Any, KeyState], Iterable[tuple] | None]
+EndHandler = Callable[[KeyState], Iterable[tuple]]
 
 
 @dataclass(frozen=True)
@@ -175,26 +176,38 @@ def new_states(outcome: DataFrame, keys: Sequence[str]) -> DataFrame:
     return states.groupBy(*named).agg(last_piece).select(*keys, "_last.*")
 
 
+def flush_states(
+    saved: DataFrame, keys: Sequence[str], on_end: EndHandler, schema: str
+) -> DataFrame:
+    """What ``on_end(state)`` yields for each of the saved states."""
+
+    def task(rows: Iterator[NamedTuple]) -> Iterator[tuple]:
+        for *key, packed in rows:
+            state = KeyState(tuple(key))
+            state._restore(packed)
+            yield from on_end(state)
+
+    return transform_rows(saved.select(*keys, SAVED), task, schema)
+
+
 @dataclass(frozen=True)
 class TwoInputLogic:
-    """Logic for each of two inputs, sharing one state per key; see ``KeyedLogic``."""
+    """Logic for each of two inputs, sharing one state per key; see ``KeyedLogic``.
+
+    ``on_end(state)`` reports what a key still holds at the end of input.
+    """
 
     on_left: Handler
     on_right: Handler
     schema: str
     overwrites: str | None = None
-
-
-def run_on_two(rows: DataFrame, keys: Sequence[str], logic: TwoInputLogic) -> DataFrame:
-    """Run the logic over rows with a ``side`` of ``left`` or ``right``, in event-time order.
-
-    At equal times left rows go first, then lower ``seq``; rows without a time lead.
-    """
-    on_left, on_right = logic.on_left, logic.on_right
-    either = KeyedLogic(
-        lambda row, state: (on_left if row.side == "left" else on_right)(row, state),
-        logic.schema,
-        overwrites=logic.overwrites,
-    )
-    turns = rows.withColumn("_turn", (F.col("side") != "left").cast("int"))
-    return results(run_keyed(turns, keys, ["ts_ms", "_turn", "seq"], either), either)
+    on_end: EndHandler | None = None
+
+    def on_either(self) -> KeyedLogic:
+        """The same logic for one input whose rows have a ``side`` of ``left`` or ``right``."""
+        on_left, on_right = self.on_left, self.on_right
+        return KeyedLogic(
+            lambda row, state: (on_left if row.side == "left" else on_right)(row, state),
+            self.schema,
+            overwrites=self.overwrites,
+        )

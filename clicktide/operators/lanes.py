@@ -26,10 +26,13 @@ def at_random(row_id: str, lanes: int, seed: int = 0) -> Column:
     return _lane(F.xxhash64(row_id, F.lit(seed)), lanes)
 
 
+def place_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def in_turn(lanes: int, first_lane: int = 0) -> Column:
     """Every task deals its rows out in turn, beginning at a lane of its own.
 
     Use it directly on a scan, where the order of rows is the same in every attempt.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return _lane(position + F.spark_partition_id() + first_lane, lanes)
+    return _lane(place_in_task() + F.spark_partition_id() + first_lane, lanes)

@@ -1,11 +1,14 @@
 """Fitting the work to the size and the range of an input."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import floor_to
+from clicktide.session import BROADCAST_BYTES, setting
 
 # The usual size of a Parquet row group, the smallest unit that a task can read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -13,6 +16,10 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _MOST_BLOCKS = 4_096
 _MOST_RANGES = 16
 
+# What one 64-bit word of a key filter takes in a broadcast, and the fewest words worth using.
+_BYTES_PER_FILTER_WORD = 64
+_LEAST_FILTER_WORDS = 1_024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for stored rows follows file sizes and runs no job."""
@@ -36,27 +43,61 @@ def spread_if_few_files(rows: DataFrame) -> DataFrame:
     return rows if spread is rows or len(rows.inputFiles()) >= cores else spread
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """A few closed ranges of a column's values; ``None`` stands for all values.
+
+    They reach the Parquet scan, which skips most of a long history by its statistics. One
+    range would not do, as a single reset clock stretches it over everything.
+    """
+
+    column: str
+    bounds: list[tuple[int, int]] | None
+
+    @classmethod
+    def covering(cls, rows: DataFrame, column: str, width: int) -> "Ranges":
+        """Values are looked at in blocks of ``width``; too many blocks cover everything."""
+        blocks = (
+            rows.where(F.isnotnull(column))
+            .groupBy(floor_to(F.col(column), width))
+            .agg(F.min(column).alias("low"), F.max(column).alias("high"))
+            .orderBy("low")
+            .limit(_MOST_BLOCKS + 1)
+            .collect()
+        )
+        if not blocks or len(blocks) > _MOST_BLOCKS:
+            return cls(column, None if blocks else [])
+        gaps = [(before.high, after.low) for before, after in pairwise(blocks)]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+        edges = sorted([blocks[0].low, blocks[-1].high, *(edge for gap in widest for edge in gap)])
+        return cls(column, list(zip(edges[::2], edges[1::2])))
+
+    def narrow(self, rows: DataFrame, back: int = 0, ahead: int = 0) -> DataFrame:
+        """The rows in these ranges, or at most so far before or after one."""
+        if not self.bounds:
+            return rows if self.bounds is None else rows.limit(0)
+        within = (f"`{self.column}` BETWEEN {a - back}L AND {b + ahead}L" for a, b in self.bounds)
+        return rows.where(" OR ".join(within))
+
+
 def near(history: DataFrame, rows: DataFrame, column: str, width: int) -> DataFrame:
-    """Narrow stored rows to a few ranges that cover all values of a column in other rows.
+    """Narrow stored rows to a few ranges that cover all values of a column in other rows."""
+    return Ranges.covering(rows, column, width).narrow(history)
+
+
+def touched(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow stored rows, without shuffling them, to the keys of other rows and a few more.
 
-    The ranges reach the Parquet scan, which skips most of a long history by its statistics.
-    One range would not do, as a single reset clock stretches it over everything. Values are
-    looked at in blocks of ``width``; too many blocks leave the history whole.
+    The keys are set in a blocked Bloom filter, a table of 64-bit words whose number follows the
+    broadcast limit and not the rows. Null equals null, and a key's rows all stay or all go.
     """
-    blocks = (
-        rows.where(F.isnotnull(column))
-        .groupBy(floor_to(F.col(column), width))
-        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
-        .orderBy("low")
-        .limit(_MOST_BLOCKS + 1)
-        .collect()
-    )
-    if not blocks:
-        return history.limit(0)
-    if len(blocks) > _MOST_BLOCKS:
-        return history
-    gaps = [(before.high, after.low) for before, after in pairwise(blocks)]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
-    edges = sorted([blocks[0].low, blocks[-1].high, *(edge for gap in widest for edge in gap)])
-    ranges = zip(edges[::2], edges[1::2])
-    return history.where(" OR ".join(f"`{column}` BETWEEN {a}L AND {b}L" for a, b in ranges))
+    if not keys:
+        return stored
+    limit = setting(stored.sparkSession, BROADCAST_BYTES)
+    words = max(limit // _BYTES_PER_FILTER_WORD, _LEAST_FILTER_WORDS)
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod({hashed}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+    present = rows.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_present = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return stored.join(F.broadcast(present), is_present, "left_semi")

@@ -98,6 +98,10 @@ class Salting:
     def right(self, rows: DataFrame) -> DataFrame:
         return self._salt(rows, own=(_RIGHT_SALT, 1), other=(_LEFT_SALT, 0))
 
+    def share(self, row_id: str) -> Column:
+        """Which of its key's left pieces a row falls to; 0 unless the key is hot."""
+        return F.pmod(F.xxhash64(row_id), self._pieces(0))
+
     def _pieces(self, side: int) -> Column:
         """A row's number of pieces, from one set lookup per power of two."""
         pieces = F.lit(1)

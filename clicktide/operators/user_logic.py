@@ -7,7 +7,7 @@ tuples in the order of the declared schema. Prefer a column expression where one
 import pickle
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -19,6 +19,8 @@ from clicktide.operators.python_rows import declared, getter, transform_groups,
 from clicktide.operators.timeline import PIECE, Cut, Timeline
 from clicktide.operators.windows import END, START, tumbling
 
+ACCUMULATOR = "packed_accumulator"
+
 _MOST_OPEN_ACCUMULATORS = 100_000
 
 
@@ -74,13 +76,14 @@ def reduce_by_key(
     order: str,
     rule: Callable[[NamedTuple, NamedTuple], tuple],
     held: DataFrame | None = None,
+    associative: bool = False,
     cuts: Sequence[Cut] | None = None,
 ) -> DataFrame:
     """Fold each key's rows in order with ``rule(held, newcomer)``, which returns a like row.
 
-    ``held`` has the rows that earlier folds ended with. Hot keys are folded in pieces and
-    the pieces' results are folded again, so the rule must be associative, though not
-    commutative. For any other rule pass ``cuts=[]``.
+    ``held`` has the rows that earlier folds ended with. A key's rows stream through one task,
+    unless the rule is declared ``associative``. Hot keys are then folded in pieces, at ``cuts``
+    if those are known, and the pieces' results are folded again in order.
     """
     names, width = rows.columns, len(rows.columns)
     schema = ", ".join([*declared(rows, names), f"{PIECE} int"])
@@ -96,7 +99,7 @@ def reduce_by_key(
     placed = rows.withColumn("_place", F.col(order))
     if held is not None:
         placed = placed.unionByName(held, allowMissingColumns=True)
-    timeline = Timeline.of(placed, keys, ["_place"], cuts)
+    timeline = Timeline.of(placed, keys, ["_place"], cuts if associative else [])
     folded = transform_groups(timeline.clustered(), timeline.groups, fold, schema)
     if timeline.hot_keys:
         by_key = folded.repartition(*keys).sortWithinPartitions(*keys, PIECE)
@@ -115,11 +118,29 @@ class Accumulator:
     merge: Callable[[Any, Any], Any] | None = None
 
 
-def aggregate_by_key(rows: DataFrame, keys: Sequence[str], logic: Accumulator) -> DataFrame:
+def together(*parts: Accumulator) -> Accumulator:
+    """Several accumulators as one, which can be merged if all of them can."""
+
+    def merge(earlier: list, later: list) -> list:
+        return [part.merge(*pair) for part, *pair in zip(parts, earlier, later)]
+
+    return Accumulator(
+        create=lambda: [part.create() for part in parts],
+        add=lambda held, row: [part.add(own, row) for part, own in zip(parts, held)],
+        result=lambda held: tuple(v for part, own in zip(parts, held) for v in part.result(own)),
+        schema=", ".join(part.schema for part in parts),
+        merge=merge if all(part.merge for part in parts) else None,
+    )
+
+
+def aggregate_by_key(
+    rows: DataFrame, keys: Sequence[str], logic: Accumulator, order: Sequence[str] = ()
+) -> DataFrame:
     """One row per key with the accumulator's result.
 
     With ``merge``, every task accumulates its own rows and only accumulators are shuffled.
-    Without it, a key's rows stream through one task, so give ``merge`` if keys can be hot.
+    Without it, a key's rows stream through one task in ``order``, so give ``merge`` if keys can
+    be hot. A row of ``accumulate_by_key`` among the rows is continued instead of being added.
     """
     key_fields = declared(rows, keys)
     key_of = getter(rows.columns, keys)
@@ -128,6 +149,9 @@ def aggregate_by_key(rows: DataFrame, keys: Sequence[str], logic: Accumulator) -
         partial = {}
         for row in task_rows:
             key = key_of(row)
+            if packed := getattr(row, ACCUMULATOR, None):
+                yield (*key, packed)
+                continue
             partial[key] = logic.add(partial[key] if key in partial else logic.create(), row)
             if len(partial) >= _MOST_OPEN_ACCUMULATORS:
                 yield from _packed(partial)
@@ -136,17 +160,39 @@ def aggregate_by_key(rows: DataFrame, keys: Sequence[str], logic: Accumulator) -
 
     def finish(key: tuple, members: Iterator[NamedTuple]) -> Iterator[tuple]:
         if logic.merge is None:
-            whole = reduce(logic.add, members, logic.create())
+            whole = logic.create()
+            for row in members:
+                packed = getattr(row, ACCUMULATOR, None)
+                whole = pickle.loads(packed) if packed else logic.add(whole, row)
         else:
             whole = reduce(logic.merge, (pickle.loads(member[-1]) for member in members))
         yield (*key, *logic.result(whole))
 
     if logic.merge is not None:
         rows = transform_rows(rows, accumulate, ", ".join([*key_fields, "_partial binary"]))
-    by_key = rows.repartition(*keys).sortWithinPartitions(*keys)
+    by_key = rows.repartition(*keys).sortWithinPartitions(*keys, *(() if logic.merge else order))
     return transform_groups(by_key, keys, finish, ", ".join([*key_fields, logic.schema]))
 
 
+def accumulate_by_key(
+    rows: DataFrame, keys: Sequence[str], logic: Accumulator, order: Sequence[str]
+) -> DataFrame:
+    """Each key's accumulator itself, packed so that it can be stored and continued later.
+
+    To continue, put these rows among the new ones with a null ``order``, which sorts first.
+    """
+    packing = replace(
+        logic, result=lambda whole: (pickle.dumps(whole),), schema=f"{ACCUMULATOR} binary"
+    )
+    return aggregate_by_key(rows, keys, packing, order)
+
+
+def unpack_results(packed: DataFrame, logic: Accumulator) -> DataFrame:
+    """The keys and the results of what ``accumulate_by_key`` gave."""
+    schema = ", ".join([*declared(packed, packed.columns[:-1]), logic.schema])
+    return map_rows(packed, lambda row: (*row[:-1], *logic.result(pickle.loads(row[-1]))), schema)
+
+
 def _packed(partial: dict[tuple, Any]) -> Iterator[tuple]:
     return ((*key, pickle.dumps(accumulator)) for key, accumulator in partial.items())
 

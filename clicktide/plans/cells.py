@@ -42,3 +42,16 @@ def last_url_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key-value table with each user's latest URL, where that is newer than their cell."""
     cells = KV_CELLS.path(data_dir)
     return replay(spark, data_dir, jobs.put_last_urls, CLICK_LOG, starting_cells=cells)
+
+
+CLICKS_WITH_THEME_SQL = """
+SELECT seq, user_id, url, ts_ms, cell_value, version_ms
+FROM click_log
+LEFT JOIN kv_cells ON row_key = user_id AND col_family = 'meta' AND qualifier = 'theme'
+"""
+
+
+def enrich_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with the theme that its user has stored, if any."""
+    theme = {"cells": KV_CELLS.path(data_dir), "col_family": "meta", "qualifier": "theme"}
+    return replay(spark, data_dir, jobs.enrich_clicks, CLICK_LOG, **theme)

@@ -15,6 +15,11 @@ def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, jobs.load_clicks, CLICK_LOG, deliveries=2)
 
 
+def compact_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click table by date, compacted half-way through the stream and again at its end."""
+    return replay(spark, data_dir, jobs.compact_clicks, CLICK_LOG, deliveries=2)
+
+
 DEDUPE_CLICK_STREAM_SQL = """
 SELECT * FROM click_log
 QUALIFY ts_ms IS NULL OR row_number() OVER (PARTITION BY user_id, url, ts_ms ORDER BY seq) = 1

@@ -1,5 +1,6 @@
 """Queries that plug their own Python logic into the operators with per-key state and timers."""
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -159,3 +160,62 @@ def feed_latest_request(spark: SparkSession, data_dir: str) -> DataFrame:
         logic=LATEST_REQUEST,
         result_id=["right_seq"],
     )
+
+
+_NO_ROW = (None, None, None)
+
+
+def _outcome(join_key: str | None, outcome: str, request: tuple, reply: tuple) -> tuple:
+    (*left, asked_ms), (*right, answered_ms) = request, reply
+    lag_ms = None if None in (asked_ms, answered_ms) else answered_ms - asked_ms
+    return join_key, outcome, *left, *right, lag_ms
+
+
+def _take_turn(row: NamedTuple, waiting: KeyState) -> Iterator[tuple]:
+    requests, replies = waiting.value or (deque(), deque())
+    (requests if row.side == "left" else replies).append((row.seq, row.tag_name, row.ts_ms))
+    if requests and replies and row.join_key is not None:
+        yield _outcome(row.join_key, "paired", requests.popleft(), replies.popleft())
+    waiting.value = (requests, replies) if requests or replies else None
+
+
+def _still_waiting(waiting: KeyState) -> Iterator[tuple]:
+    join_key, (requests, replies) = waiting.key[0], waiting.value
+    yield from (_outcome(join_key, "no_reply", request, _NO_ROW) for request in requests)
+    yield from (_outcome(join_key, "no_request", _NO_ROW, reply) for reply in replies)
+
+
+FIRST_COME_FIRST_SERVED = TwoInputLogic(
+    on_left=_take_turn,
+    on_right=_take_turn,
+    on_end=_still_waiting,
+    schema=(
+        "join_key string, outcome string, left_seq bigint, left_tag string, "
+        "right_seq bigint, right_tag string, lag_ms bigint"
+    ),
+)
+
+FEED_ONE_TO_ONE_PAIRS_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY join_key ORDER BY seq) AS turn FROM left_feed),
+r AS (SELECT *, row_number() OVER (PARTITION BY join_key ORDER BY seq) AS turn FROM right_feed)
+SELECT coalesce(l.join_key, r.join_key) AS join_key,
+    CASE WHEN r.seq IS NULL THEN 'no_reply' WHEN l.seq IS NULL THEN 'no_request' ELSE 'paired' END
+        AS outcome,
+    l.seq AS left_seq, l.tag_name AS left_tag, r.seq AS right_seq, r.tag_name AS right_tag,
+    r.ts_ms - l.ts_ms AS lag_ms
+FROM l FULL JOIN r ON l.join_key = r.join_key AND l.turn = r.turn
+"""
+
+
+def feed_one_to_one_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's n-th request with its n-th reply, and the rows still waiting at the end."""
+    return replay(
+        spark,
+        data_dir,
+        jobs.process_feed_arrivals,
+        LEFT_FEED,
+        RIGHT_FEED,
+        deliveries=2,
+        logic=FIRST_COME_FIRST_SERVED,
+        block_turns=1_024,
+    )

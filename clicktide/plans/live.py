@@ -1,55 +1,88 @@
-"""Queries under Spark's own watermark, where timing decides what becomes of late rows.
+"""Queries whose watermark moves between batches, which decides what becomes of late rows.
 
-Their SQL, where given, holds for input that comes in one delivery, when nothing is late.
+Those with SQL get their input in three deliveries, cut at exact thirds of the ``seq`` range, so
+that the SQL can tell which watermark each row met.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.urls import SHOP_PAGES
 from clicktide.jobs import live as jobs
 from clicktide.plans import sql_parts as sql
-from clicktide.plans.feeds import FEED_INTERVAL_JOIN_SQL
-from clicktide.plans.windows import USER_SESSIONS_SQL
-from clicktide.sources.replay import replay
+from clicktide.sources.replay import range_boundaries, replay
 from clicktide.sources.tables import CLICK_LOG, LEFT_FEED, RIGHT_FEED
 
+_replay_in_thirds = partial(replay, deliveries=3, cut=range_boundaries)
+
 _FINAL_WATERMARK = "(SELECT max(ts_ms) - 60000 FROM click_log)"
 
 
+def _in_thirds(table: str) -> str:
+    """A table's timed rows, each with its ``delivery``."""
+    cut = f"(SELECT min(seq) + (CAST(max(seq) AS HUGEINT) - min(seq)) * {{}} // 3 FROM {table})"
+    delivery = f"CAST(seq >= {cut.format(1)} AS INT) + CAST(seq >= {cut.format(2)} AS INT)"
+    return f"(SELECT *, {delivery} AS delivery FROM {table} WHERE ts_ms IS NOT NULL)"
+
+
+def _delivered(table: str, delay_ms: int, *other_tables: str) -> str:
+    """The same, with the ``watermark_ms`` that the slowest table had set before their delivery."""
+    reached = ", ".join(
+        f"coalesce((SELECT max(ts_ms) FROM {_in_thirds(name)} WHERE delivery < later), -1e18)"
+        for name in (table, *other_tables)
+    )
+    marks = f"""(
+    SELECT later AS delivery, least({reached}) - {delay_ms} AS watermark_ms
+    FROM range(3) AS deliveries(later))"""
+    return f"(SELECT * FROM {_in_thirds(table)} JOIN {marks} USING (delivery))"
+
+
 def live_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per URL in 10-second windows, each appended once; late clicks may count."""
     return replay(spark, data_dir, jobs.live_page_views, CLICK_LOG, deliveries=2)
 
 
 CLOSED_SESSIONS_SQL = f"""
-SELECT * FROM ({USER_SESSIONS_SQL}) WHERE session_end_ms <= {_FINAL_WATERMARK}
+WITH on_time AS (SELECT * FROM {_delivered("click_log", 60_000)} WHERE ts_ms > watermark_ms)
+SELECT * FROM ({sql.user_sessions("on_time")}) WHERE session_end_ms <= {_FINAL_WATERMARK}
 """
 
 
 def live_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that have closed so far in a stream that goes on, each appended once."""
-    return replay(spark, data_dir, jobs.live_sessions, CLICK_LOG)
+    return _replay_in_thirds(spark, data_dir, jobs.live_sessions, CLICK_LOG, end_of_input=False)
 
 
-PROMPT_REPLIES_SQL = f"SELECT join_key, left_seq, right_seq, lag_ms FROM ({FEED_INTERVAL_JOIN_SQL})"
+PROMPT_REPLIES_SQL = f"""
+SELECT join_key, l.seq AS left_seq, r.seq AS right_seq, r.ts_ms - l.ts_ms AS lag_ms
+FROM {_delivered("left_feed", 600_000, "right_feed")} AS l
+JOIN {_delivered("right_feed", 600_000, "left_feed")} AS r USING (join_key)
+WHERE lag_ms BETWEEN 0 AND 60000 AND l.ts_ms > l.watermark_ms AND r.ts_ms > r.watermark_ms
+"""
 
 
 def live_feed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the replies of the next minute, from a join that forgets old rows."""
-    return replay(spark, data_dir, jobs.live_replies, LEFT_FEED, RIGHT_FEED)
+    return _replay_in_thirds(spark, data_dir, jobs.live_replies, LEFT_FEED, RIGHT_FEED)
 
 
 PAGE_SILENCE_ALERTS_SQL = f"""
 WITH minutes AS (
     SELECT DISTINCT {sql.PAGE} AS page, {sql.bounds(60_000)}
-    FROM {sql.TIMED_CLICKS} WHERE page IN {SHOP_PAGES})
+    FROM {_delivered("click_log", 60_000)} WHERE window_end_ms > watermark_ms),
+active AS (
+    SELECT * FROM minutes WHERE page IN {SHOP_PAGES}
+    UNION ALL
+    SELECT unnest({list(SHOP_PAGES)}), min(window_start_ms), min(window_start_ms) FROM minutes)
 SELECT page, window_end_ms AS silent_since_ms, window_end_ms + 900000 AS alert_ts_ms
-FROM minutes
+FROM active
 QUALIFY alert_ts_ms <= least(
-    lead(window_start_ms) OVER (PARTITION BY page ORDER BY window_start_ms), {_FINAL_WATERMARK})
+    lead(window_start_ms) OVER (PARTITION BY page ORDER BY window_end_ms), {_FINAL_WATERMARK})
 """
 
 
 def page_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that one of the shop's pages had no view for 15 minutes."""
-    return replay(spark, data_dir, jobs.alert_silent_pages, CLICK_LOG)
+    job = jobs.alert_silent_pages
+    return _replay_in_thirds(spark, data_dir, job, CLICK_LOG, end_of_input=False)

@@ -1,18 +1,28 @@
 """Jobs that fail, stop and start again."""
 
 from dataclasses import replace
+from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.jobs import recovery as jobs
+from clicktide.jobs.windows import count_in_windows
 from clicktide.operators.aggregates import add_up
+from clicktide.operators.windows import START
+from clicktide.plans import sql_parts as sql
+from clicktide.session import shuffle_partitions
 from clicktide.sources.replay import inbox, replay, scratch_run
 from clicktide.sources.tables import CLICK_LOG
+from clicktide.streaming.carry import held_rows
+from clicktide.streaming.saved_points import as_run
 
 # 2025-03-06 00:00 UTC: the first click from then on is where the counting job is stopped.
 _SAVE_AT_MS = 1_741_219_200_000
+# 2025-03-06 19:01 UTC, a minute into a window: the same for the jobs that are rescaled.
+_RESCALE_AT_MS = 1_741_287_660_000
 
 RESUME_AFTER_FAILURE_SQL = """
 SELECT seq, url, row_number() OVER (PARTITION BY url ORDER BY seq) AS views_so_far FROM click_log
@@ -33,19 +43,77 @@ FROM click_log GROUP BY user_id
 """
 
 
+def _first_click_from(spark: SparkSession, data_dir: str, time_ms: int) -> list[int]:
+    later = CLICK_LOG.read(spark, data_dir).where(F.col("ts_ms") >= time_ms)
+    return [seq for seq in later.agg(F.min("seq")).first() if seq is not None]
+
+
 def restart_from_saved_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicks in a saved point, and after a new run that started from it."""
-    later = CLICK_LOG.read(spark, data_dir).where(F.col("ts_ms") >= _SAVE_AT_MS)
-    boundaries = [seq for seq in later.agg(F.min("seq")).collect()[0] if seq is not None]
+    boundaries = _first_click_from(spark, data_dir, _SAVE_AT_MS)
     saved_point = f"{storage.scratch_folder(spark, 'saved')}/point"
 
     with inbox(spark, data_dir, CLICK_LOG, boundaries) as clicks:
         clicks.deliver(0)
-        jobs.count_clicks(spark, scratch_run(spark, clicks.source, "first"), save_to=saved_point)
+        first = scratch_run(spark, clicks.source, "first")
+        jobs.count_clicks(spark, first)
+        jobs.save_point(spark, first, saved_point)
         clicks.deliver(1)
         second = replace(scratch_run(spark, clicks.source, "second"), end_of_input=True)
-        final = jobs.count_clicks(spark, second, start_from=saved_point)
+        final = jobs.restart(spark, second, jobs.count_clicks, saved_point)
 
     saved = jobs.saved_counts(spark, saved_point).select("user_id", "clicks", F.lit(0))
     both = saved.union(final.select("user_id", F.lit(0), "clicks"))
     return add_up(both.toDF("user_id", "clicks_at_save", "clicks_final"), ["user_id"])
+
+
+RESCALE_FROM_SAVED_POINT_SQL = f"""
+WITH boundary AS (SELECT min(seq) AS seq FROM click_log WHERE ts_ms >= {_RESCALE_AT_MS}),
+counted AS (
+    SELECT 'total' AS job_name, user_id, NULL AS window_start_ms, seq FROM {sql.TIMED_CLICKS}
+    UNION ALL
+    SELECT 'window', user_id, window_start_ms, seq
+    FROM {sql.windowed_arrivals(600_000)} WHERE NOT late)
+SELECT unnest(['fewer', 'more']) AS restart_name, *
+FROM (
+    SELECT job_name, user_id, window_start_ms,
+        count(*) FILTER (coalesce(seq < (SELECT seq FROM boundary), true)) AS clicks_at_save,
+        count(*) AS clicks_final
+    FROM counted GROUP BY job_name, user_id, window_start_ms)
+"""
+
+
+def rescale_from_saved_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed and a window job's counts when saved, and after restarts at other sizes."""
+    counting = {
+        "total": partial(jobs.count_clicks, where="ts_ms IS NOT NULL"),
+        "window": count_in_windows,
+    }
+    partitions = {"fewer": max(shuffle_partitions(spark) // 2, 1)}
+    partitions["more"] = shuffle_partitions(spark) + partitions["fewer"]
+    boundaries = _first_click_from(spark, data_dir, _RESCALE_AT_MS)
+    saved, at_save, parts = storage.scratch_folder(spark, "saved"), {}, []
+
+    with inbox(spark, data_dir, CLICK_LOG, boundaries) as clicks:
+        clicks.deliver(0)
+        for name, job in counting.items():
+            first = scratch_run(spark, clicks.source, name)
+            at_save[name] = job(spark, first)
+            jobs.save_point(spark, first, f"{saved}/{name}")
+        closed = at_save["window"]
+        at_save["window"] = closed.union(held_rows(spark, as_run(f"{saved}/window"), closed.schema))
+
+        clicks.deliver(1)
+        for (name, job), (restart_name, count) in product(counting.items(), partitions.items()):
+            run = replace(scratch_run(spark, clicks.source, name), end_of_input=True)
+            final, window = jobs.restart(spark, run, job, f"{saved}/{name}", count), F.lit(None)
+            if name == "window":
+                # A restart appends only the windows that had not been published before.
+                final, window = closed.union(final), F.col(START)
+            key = F.lit(restart_name), F.lit(name), "user_id", window
+            parts.append(at_save[name].select(*key, "clicks", F.lit(0)))
+            parts.append(final.select(*key, F.lit(0), "clicks"))
+
+    keys = ["restart_name", "job_name", "user_id", START]
+    counts = reduce(DataFrame.union, parts).toDF(*keys, "clicks_at_save", "clicks_final")
+    return add_up(counts, keys)

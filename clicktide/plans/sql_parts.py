@@ -105,3 +105,19 @@ def windowed_arrivals(window_ms: int, delay_ms: int = 0) -> str:
     SELECT *, {bounds(window_ms)},
         coalesce(window_end_ms + {delay_ms} <= watermark_ms, false) AS late
     FROM {WATERMARKED_CLICKS})"""
+
+
+def user_sessions(clicks: str) -> str:
+    """The sessions of a relation of timed clicks, which end after a minute of silence."""
+    return f"""
+WITH marked AS (
+    SELECT *,
+        CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) <= 60000
+            THEN 0 ELSE 1 END AS opens
+    FROM {clicks})
+SELECT user_id, min(ts_ms) AS session_start_ms, max(ts_ms) + 60000 AS session_end_ms,
+    count(*) AS clicks
+FROM (
+    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS session_no FROM marked)
+GROUP BY user_id, session_no
+"""

@@ -1,9 +1,13 @@
 """Event-time windows over the click stream."""
 
+from operator import add
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.times import SECOND_MS
 from clicktide.jobs import traffic, windows
+from clicktide.operators.user_logic import Accumulator, together
 from clicktide.plans import sql_parts as sql
 from clicktide.sources.replay import replay
 from clicktide.sources.tables import CLICK_LOG
@@ -111,20 +115,44 @@ def sliding_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, traffic.sliding_clicks, CLICK_LOG)
 
 
-USER_SESSIONS_SQL = f"""
-WITH marked AS (
-    SELECT *,
-        CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) <= 60000
-            THEN 0 ELSE 1 END AS opens
-    FROM {sql.TIMED_CLICKS})
-SELECT user_id, min(ts_ms) AS session_start_ms, max(ts_ms) + 60000 AS session_end_ms,
-    count(*) AS clicks
-FROM (
-    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS session_no FROM marked)
-GROUP BY user_id, session_no
-"""
+USER_SESSIONS_SQL = sql.user_sessions(sql.TIMED_CLICKS)
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, which end after a minute of silence."""
     return replay(spark, data_dir, traffic.sessionize, CLICK_LOG)
+
+
+CLICK_COUNT = Accumulator(
+    create=int,
+    add=lambda clicks, _: clicks + 1,
+    merge=add,
+    result=lambda clicks: (clicks,),
+    schema="clicks bigint",
+)
+
+
+def _note_url(held: tuple | None, click: NamedTuple) -> tuple:
+    last_url, changes = held or (click.url, 0)
+    return click.url, changes + (click.url != last_url)
+
+
+URL_CHANGES = Accumulator(
+    create=lambda: None, add=_note_url, result=lambda held: held[1:], schema="url_changes bigint"
+)
+
+WINDOW_URL_CHANGES_SQL = f"""
+SELECT user_id, window_start_ms, window_end_ms, count(*) AS clicks,
+    count(*) FILTER (url IS DISTINCT FROM previous_url) AS url_changes
+FROM (
+    SELECT *,
+        lag(url, 1, url) OVER (PARTITION BY user_id, window_start_ms ORDER BY seq) AS previous_url
+    FROM {sql.windowed_arrivals(600_000)} WHERE NOT late)
+GROUP BY ALL
+"""
+
+
+def stream_window_accumulator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's clicks and changes of URL per 10 minutes, from carried accumulators."""
+    job, logic = windows.accumulate_in_windows, together(CLICK_COUNT, URL_CHANGES)
+    return replay(spark, data_dir, job, CLICK_LOG, deliveries=3, logic=logic)

@@ -58,13 +58,15 @@ class BatchFolder:
         stored = batch_ids(self.spark, self.path)
         return [batch_id for batch_id in stored if before is None or batch_id < before]
 
+    def has(self, batch_id: int) -> bool:
+        return storage.exists(self.spark, self.batch_path(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the declared columns of the rows, unless the batch is there already."""
-        target = self.batch_path(batch_id)
-        if storage.exists(self.spark, target):
+        if self.has(batch_id):
             return
         writer = rows.select(*self.schema.names).to(self.schema).write
-        with storage.publishing(self.spark, target) as draft:
+        with storage.publishing(self.spark, self.batch_path(batch_id)) as draft:
             writer.format(self.file_format).partitionBy(self.partition_by).save(draft)
 
     def read(self, before: int | None = None) -> DataFrame:

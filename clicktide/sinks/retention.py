@@ -8,22 +8,45 @@ from clicktide import storage
 from clicktide.sinks.folders import BATCH_ID, batch_ids
 from clicktide.sinks.tables import CHANGES, SNAPSHOTS
 
+# A history's folder ``of-N`` holds N batches per entry, and so many entries make one of the next.
+TIER = "of-"
+FAN_IN = 16
+
+# Where a compacted table keeps the files that newer ones have replaced.
+REPLACED = "_replaced"
 
-def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
-    """In all tables under a folder, what their last snapshot but one has replaced.
 
-    That snapshot itself stays, since the batch that took the last one may be retried.
-    """
+def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
+    """What has been replaced in all tables and histories under a folder."""
     names = storage.children(spark, folder)
-    if SNAPSHOTS not in names:
+    if SNAPSHOTS in names:
+        yield from _before_snapshot(spark, folder)
+    elif widths := [int(name.removeprefix(TIER)) for name in names if name.startswith(TIER)]:
+        yield from _merged_upward(spark, folder, widths)
+    elif REPLACED in names:
+        replaced = f"{folder}/{REPLACED}"
+        yield from (f"{replaced}/{name}" for name in storage.children(spark, replaced))
+    else:
         for name in names:
             path = f"{folder}/{name}"
-            if not name.startswith((BATCH_ID, "_")) and not storage.is_file(spark, path):
+            if "=" not in name and not name.startswith("_") and not storage.is_file(spark, path):
                 yield from superseded(spark, path)
-        return
-    snapshots = batch_ids(spark, f"{folder}/{SNAPSHOTS}")
+
+
+def _before_snapshot(spark: SparkSession, table: str) -> Iterator[str]:
+    """What the last snapshot but one covers. It stays, as the last one's batch may be retried."""
+    snapshots = batch_ids(spark, f"{table}/{SNAPSHOTS}")
     if len(snapshots) < 2:
         return
     for part, last in ((SNAPSHOTS, snapshots[-2] - 1), (CHANGES, snapshots[-2])):
-        stored = batch_ids(spark, f"{folder}/{part}")
-        yield from (f"{folder}/{part}/{BATCH_ID}={n}" for n in stored if n <= last)
+        stored = batch_ids(spark, f"{table}/{part}")
+        yield from (f"{table}/{part}/{BATCH_ID}={n}" for n in stored if n <= last)
+
+
+def _merged_upward(spark: SparkSession, history: str, widths: list[int]) -> Iterator[str]:
+    covered = 0
+    for width in sorted(widths, reverse=True):
+        tier = f"{history}/{TIER}{width}"
+        stored = batch_ids(spark, tier)
+        yield from (f"{tier}/{BATCH_ID}={n}" for n in stored if n * width < covered)
+        covered = max([covered, *((n + 1) * width for n in stored)])

@@ -7,16 +7,25 @@ from pyspark.sql.types import StructType
 
 from clicktide import storage
 from clicktide.operators.aggregates import add_up, keep_greatest
-from clicktide.sinks.folders import BATCH_ID, BatchFolder
+from clicktide.sinks.folders import BATCH_ID, BatchFolder, as_struct
 
-CHANGES = "changes"
-SNAPSHOTS = "snapshots"
+# Readers of a folder pass over names with an underscore, and take the last for a partition.
+CHANGES = "_changes"
+SNAPSHOTS = "_snapshots"
+FINAL = "status=final"
 
 # The batch id under which a table's starting content is stored.
 STARTING_CONTENT = -1
 
 _BATCHES_PER_SIZE_CHECK = 8
 
+# Narrows a table's rows to some of its keys; it must keep or drop all rows of a key.
+Part = Callable[[DataFrame], DataFrame]
+
+
+def whole(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class MergeTable:
     """A table stored as its latest snapshot plus the changes of the batches since.
@@ -37,33 +46,38 @@ class MergeTable:
         keep: str = "true",
     ):
         self.spark = spark
-        self.changes = BatchFolder(spark, f"{path}/{CHANGES}", schema)
-        self.snapshots = BatchFolder(spark, f"{path}/{SNAPSHOTS}", self.changes.schema)
+        self.schema = as_struct(schema)
+        self.changes = BatchFolder(spark, f"{path}/{CHANGES}", self.schema)
+        self.snapshots = BatchFolder(spark, f"{path}/{SNAPSHOTS}", self.schema)
+        self.final = f"{path}/{FINAL}"
         self.merge = merge
         self.keep = keep
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Merge in a batch's changes, at most one row per key. A repeat does nothing."""
+        if storage.exists(self.spark, self.final) and not self.changes.has(batch_id):
+            raise ValueError("more input arrived after the end of input was declared")
         self.changes.append(changes, batch_id)
         snapshot, pending = self._current()
         if pending and len(pending) % _BATCHES_PER_SIZE_CHECK == 0:
             if self._bytes(self.changes, pending) >= self._bytes(self.snapshots, snapshot):
-                self.compact()
-
-    def compact(self) -> None:
-        """Write the table out as one folder with one row per key, unless it is that already."""
-        snapshot, pending = self._current()
-        if len(snapshot) + len(pending) > 1:
-            self.snapshots.append(self.read(), pending[-1])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the given batch."""
+                self.snapshots.append(self.read(), pending[-1])
+
+    def finish(self, *internal_columns: str) -> DataFrame:
+        """Publish the table as plain Parquet, one row per key. It then takes no more changes."""
+        rows = self.read().drop(*internal_columns)
+        if not storage.exists(self.spark, self.final):
+            with storage.publishing(self.spark, self.final) as draft:
+                rows.write.parquet(draft)
+        return self.spark.read.schema(rows.schema).parquet(self.final)
+
+    def read(self, before: int | None = None, part: Part = whole) -> DataFrame:
+        """The table or a part of it, now or as it was before the given batch."""
         snapshot, pending = self._current(before)
-        rows = self._rows(snapshot, pending)
+        rows = part(self._rows(snapshot, pending))
         if len(snapshot) + len(pending) > 1:
             rows = self.merge(rows)
-        schema = self.changes.schema
-        return rows.where(self.keep).select(*schema.names).to(schema)
+        return rows.where(self.keep).select(*self.schema.names).to(self.schema)
 
     def applied(self, batch_id: int) -> DataFrame:
         """The changes that a batch made."""

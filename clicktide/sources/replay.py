@@ -42,6 +42,14 @@ def even_boundaries(rows: DataFrame, arrival: str, deliveries: int) -> list[int]
     return rows.agg(F.percentile_approx(arrival, shares, 10 * deliveries)).collect()[0][0] or []
 
 
+def range_boundaries(rows: DataFrame, arrival: str, deliveries: int) -> list[int]:
+    """The values that cut the range of arrivals into equal parts; exact, unlike a quantile."""
+    low, high = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if low is None:
+        return []
+    return [low + (high - low) * number // deliveries for number in range(1, deliveries)]
+
+
 @contextmanager
 def inbox(
     spark: SparkSession,
@@ -86,6 +94,7 @@ def replay(
     job: Callable[..., DataFrame],
     *tables: Table,
     deliveries: int = 1,
+    cut: Callable[[DataFrame, str, int], list[int]] = even_boundaries,
     as_text_files: bool = False,
     end_of_input: bool = True,
     **parameters,
@@ -99,7 +108,7 @@ def replay(
     with ExitStack() as stack:
         inboxes = []
         for table in tables:
-            boundaries = even_boundaries(table.read(spark, data_dir), table.arrival, deliveries)
+            boundaries = cut(table.read(spark, data_dir), table.arrival, deliveries)
             prepared = inbox(spark, data_dir, table, boundaries, as_text_files)
             inboxes.append(stack.enter_context(prepared))
         first, *others = (each.source for each in inboxes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.sources.tables import CLICKS, FEED
-from clicktide.streaming.runs import StreamRun
+from clicktide.streaming.runs import Batch, StreamRun
 
 # By default Spark passes over a file that is a week older than the newest, as in a backfill.
 _NEVER_TOO_OLD = "36500d"
@@ -24,12 +24,20 @@ def file_stream(
         folder, _, name = source.rpartition("/")
         source = f"{folder or '.'}/{{{name}}}"
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=run.max_file_age or _NEVER_TOO_OLD)
     if run.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", run.files_per_batch)
     return reader.load(source)
 
 
+def files_of(batch: Batch) -> DataFrame:
+    """The ``path`` of each file in a batch of a ``file_stream``, also of those without rows."""
+    # Spark logs a batch's files as JSON lines, now and then together with all earlier ones.
+    log = f"{batch.run.stream_checkpoint}/sources/0/{{{batch.id},{batch.id}.compact}}"
+    entries = batch.spark.read.schema("path string, batchId bigint").json(log)
+    return entries.where(F.col("batchId") == batch.id).select("path")
+
+
 def click_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
     return file_stream(spark, run, CLICKS)
 

@@ -3,13 +3,18 @@
 A file too long for one writer may be stored in parts, as a sub-folder ``file_name=NAME``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import storage
+from clicktide.operators.lanes import place_in_task
+from clicktide.operators.python_rows import transform_groups
 
+# Readers take this character at the head of a file for a mark of its encoding, and drop it. A
+# first line that itself begins with one is therefore written with another in front.
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -30,13 +35,25 @@ def write_lines(lines: DataFrame, folder: str, sub_folders: Sequence[str] = ())
     Rebalancing keeps a short file in one part and spreads a long one over several tasks.
     """
     folders = [*sub_folders, "file_name"]
-    # Readers drop a byte order mark at the head of a part, so lines with one go last.
-    marked = F.startswith("line_text", F.lit(_BYTE_ORDER_MARK))
-    (
+    in_order = (
         lines.withColumn("file_name", F.url_encode("file_name"))
         .hint("rebalance", *folders)
-        .sortWithinPartitions(*folders, marked, "line_id")
-        .select(*folders, "line_text")
-        .write.partitionBy(*folders)
-        .text(folder)
+        .sortWithinPartitions(*folders, "line_id")
     )
+    if not lines.where(F.col("line_text").startswith(_BYTE_ORDER_MARK)).isEmpty():
+        marked = transform_groups(in_order, folders, _mark_first_line, in_order.schema.toDDL())
+        in_order = marked.sortWithinPartitions(*folders, "line_id")
+    in_order.select(*folders, "line_text").write.partitionBy(*folders).text(folder)
+
+
+def _mark_first_line(_: tuple, lines: Iterator[NamedTuple]) -> Iterator[tuple]:
+    first = next(lines)
+    mark = _BYTE_ORDER_MARK if first.line_text.startswith(_BYTE_ORDER_MARK) else ""
+    yield first._replace(line_text=mark + first.line_text)
+    yield from lines
+
+
+def as_written(line: Column) -> Column:
+    """A line as it must be written to read back unchanged, where each task writes one file."""
+    needs_mark = (place_in_task() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)

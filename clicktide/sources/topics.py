@@ -4,9 +4,13 @@ A place of the form ``kafka://host:9092,host:9093`` needs Spark's Kafka connecto
 class path. Any other place is a folder of Parquet files with the ``RECORDS`` schema.
 """
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.sinks.folders import no_rows
 from clicktide.sources.streams import file_stream
 from clicktide.sources.tables import RECORDS
 from clicktide.streaming.runs import StreamRun
@@ -15,6 +19,7 @@ MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
 _KAFKA = "kafka://"
 _ALL_USER_TOPICS = "^(?!__).*"
+_LATEST_OFFSET = -1
 
 
 def brokers(place: str) -> str | None:
@@ -65,10 +70,42 @@ def record_stream(
     return records if topic is None else records.where(F.col("topic") == topic)
 
 
+def starting_offsets(topic: str, partitions: int, offsets: Mapping[int, int]) -> str:
+    """The connector's option for the given offsets, and for the latest in all other partitions."""
+    return json.dumps({topic: {n: offsets.get(n, _LATEST_OFFSET) for n in range(partitions)}})
+
+
+def from_offsets(offsets: list[tuple[int, int]]) -> str:
+    """A condition that a Parquet scan can use. It nests evenly, so many partitions stay shallow."""
+    if len(offsets) > 1:
+        middle = len(offsets) // 2
+        return f"({from_offsets(offsets[:middle])} AND {from_offsets(offsets[middle:])})"
+    return "(partition_id <> {}L OR msg_offset >= {}L)".format(*offsets[0]) if offsets else "true"
+
+
+def records_from(
+    spark: SparkSession,
+    run: StreamRun,
+    topic: str,
+    group: str,
+    offsets: Mapping[int, int],
+    partitions: int | None,
+) -> DataFrame:
+    """A topic's records from an offset per partition on, without reading those before.
+
+    A broker must be told about all its ``partitions``, and starts the others at their latest
+    offset. A folder gives the others whole.
+    """
+    if not brokers(run.source):
+        return record_stream(spark, run, topic).where(from_offsets(sorted(offsets.items())))
+    if partitions is None:
+        raise ValueError("to resume on a broker, give the topic's number of partitions")
+    return record_stream(spark, run, topic, group, starting_offsets(topic, partitions, offsets))
+
+
 def stored_records(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    """The records that a topic holds now, as a table."""
-    if servers := brokers(source):
-        options = consumer_options(servers, topic, None, "earliest")
-        return from_kafka(spark.read.format("kafka").options(**options).load())
+    """The records that a folder holds now. A broker gives none; it knows its latest offsets."""
+    if brokers(source):
+        return no_rows(spark, RECORDS)
     records = spark.read.schema(RECORDS).option("recursiveFileLookup", True).parquet(source)
     return records.where(F.col("topic") == topic)

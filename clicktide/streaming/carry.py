@@ -6,15 +6,21 @@ so a retry computes the same rows.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clicktide.functions.times import HOUR_MS
 from clicktide.operators.aggregates import add_up, count_by
+from clicktide.operators.sizing import near, touched
 from clicktide.operators.timeline import Timeline, total
+from clicktide.operators.windows import START
 from clicktide.sinks.folders import BATCH_ID, BatchFolder
 from clicktide.sinks.tables import SNAPSHOTS, counter_table
 from clicktide.streaming.ordered import END_OF_TIME, OrderedBatch
-from clicktide.streaming.runs import Batch
+from clicktide.streaming.runs import Batch, StreamRun
+
+_HELD = "held"
 
 
 def updated_counts(batch: Batch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,7 +30,9 @@ def updated_counts(batch: Batch, rows: DataFrame, keys: Sequence[str]) -> DataFr
     totals.apply(added, batch.id)
     new = totals.applied(batch.id).select(*keys, F.lit(0).alias("before"), "rows")
     if batch.id > 0:
-        earlier = totals.unmerged(before=batch.id).select(*keys, "rows", F.lit(0))
+        earlier = touched(totals.unmerged(batch.id), new, keys).select(*keys, "rows", F.lit(0))
+        if START in keys:
+            earlier = near(earlier, new, START, HOUR_MS)
         new = add_up(new.union(earlier), keys).where(F.col("rows") > 0)
     return new.select(*keys, "before", (F.col("before") + F.col("rows")).alias("after"))
 
@@ -45,6 +53,43 @@ def running_totals(batch: OrderedBatch, keys: Sequence[str], **amounts: Column)
     return timeline.scan(**{name: total(name) for name in amounts}).rows.where(F.isnotnull("seq"))
 
 
+def _held_folder(
+    spark: SparkSession, run: StreamRun, schema: StructType | str, name: str
+) -> BatchFolder:
+    return BatchFolder(spark, run.state_path(f"{name}/{SNAPSHOTS}"), schema)
+
+
+def held_rows(
+    spark: SparkSession,
+    run: StreamRun,
+    schema: StructType | str,
+    name: str = _HELD,
+    before: int | None = None,
+) -> DataFrame:
+    """The rows that a job holds back now, or held back before the given batch."""
+    held = _held_folder(spark, run, schema, name)
+    return held.read_batches(held.batch_ids(before)[-1:]).drop(BATCH_ID)
+
+
+def hold(batch: Batch, rows: DataFrame, name: str = _HELD) -> None:
+    """Hold back these rows for the next batch, instead of those that were held so far."""
+    batch.meanwhile(_held_folder(batch.spark, batch.run, rows.schema, name).append, rows)
+
+
+def with_held(
+    batch: Batch,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    keep: Column,
+    name: str = _HELD,
+) -> DataFrame:
+    """Combine new rows with the held ones, and hold those to ``keep`` for the next batch."""
+    waiting = held_rows(batch.spark, batch.run, combine(rows).schema, name, batch.id)
+    combined = batch.cache(combine(rows.unionByName(waiting, allowMissingColumns=True)))
+    hold(batch, combined.where(keep), name)
+    return combined
+
+
 def release_when_due(
     batch: OrderedBatch,
     rows: DataFrame,
@@ -56,11 +101,7 @@ def release_when_due(
     ``combine`` reduces the held and the new rows to one per window or timer. A row that is
     released leaves the state.
     """
-    held = BatchFolder(batch.spark, batch.run.state_path(f"held/{SNAPSHOTS}"), combine(rows).schema)
-    waiting = held.read_batches(held.batch_ids(before=batch.id)[-1:]).drop(BATCH_ID)
     if batch.time_after == END_OF_TIME:
-        return waiting
-    candidates = batch.cache(combine(rows.unionByName(waiting)))
+        return held_rows(batch.spark, batch.run, combine(rows).schema, before=batch.id)
     is_due = F.coalesce(due_ms <= F.lit(batch.time_after), F.lit(False))
-    batch.meanwhile(held.append, candidates.where(~is_due))
-    return candidates.where(is_due)
+    return with_held(batch, rows, combine, keep=~is_due).where(is_due)

@@ -9,34 +9,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from clicktide.operators.sizing import near
+from clicktide.operators.sizing import near, touched
 from clicktide.operators.skew import anti_join
-from clicktide.sinks.folders import BatchFolder
 from clicktide.sources.topics import MESSAGE_ID
+from clicktide.streaming.history import History
 from clicktide.streaming.runs import Batch
 
-OFFSETS_PER_RANGE = 1 << 20
+_OFFSETS_PER_RANGE = 1 << 20
 
 
 def unseen(
-    batch: Batch, rows: DataFrame, history: DataFrame, keys: Sequence[str], width: int
+    batch: Batch, rows: DataFrame, keys: Sequence[str], width: int | None = None, name: str = "seen"
 ) -> DataFrame:
-    """The rows whose key no earlier batch stored.
+    """The rows whose key no earlier batch had; their keys are remembered under the name.
 
-    The last key column must be a number that tends to rise, such as a time or an offset;
-    ``width`` is the length of the ranges by which it narrows the history.
+    If the last key column is a number that tends to rise, such as a time or an offset, give
+    the ``width`` of the ranges by which it narrows the history.
     """
-    if batch.id == 0:
-        return rows
+    seen = History(batch, name, rows.select(*keys).schema, order=keys[-1])
     rows = batch.cache(rows)
-    return anti_join(rows, near(history, rows, keys[-1], width), keys)
+    if batch.id > 0:
+        earlier = near(seen.earlier(), rows, keys[-1], width) if width else seen.earlier()
+        rows = batch.cache(anti_join(rows, touched(earlier, rows, keys), keys))
+    seen.add(rows.select(*keys))
+    return rows
 
 
 def new_messages(batch: Batch) -> DataFrame:
-    """The batch's records without redeliveries, for jobs that do not store the messages."""
-    ids = batch.rows.select(*MESSAGE_ID).schema
-    seen = BatchFolder(batch.spark, batch.run.state_path("messages"), ids)
-    distinct = batch.rows.distinct()
-    fresh = unseen(batch, distinct, seen.read(before=batch.id), MESSAGE_ID, OFFSETS_PER_RANGE)
-    batch.meanwhile(seen.append, batch.cache(fresh).sortWithinPartitions("msg_offset"))
-    return fresh
+    """The batch's records without redeliveries."""
+    return unseen(batch, batch.rows.distinct(), MESSAGE_ID, _OFFSETS_PER_RANGE)

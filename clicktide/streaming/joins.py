@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import HOUR_MS, floor_to
-from clicktide.operators.sizing import near
+from clicktide.operators.sizing import near, touched
 from clicktide.operators.skew import salted_join
 from clicktide.operators.time_joins import SLOT
-from clicktide.sinks.folders import BatchFolder, as_struct
-from clicktide.sinks.tables import MergeTable, upsert_table
-from clicktide.streaming.runs import Batch, StreamRun, finished
+from clicktide.sinks.folders import as_struct
+from clicktide.sinks.tables import MergeTable, Part, upsert_table
+from clicktide.streaming.history import History
+from clicktide.streaming.runs import Batch
 
 
 def new_pairs(batch: Batch, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,20 +20,22 @@ def new_pairs(batch: Batch, left: DataFrame, right: DataFrame, keys: Sequence[st
 
     Spark's stream-stream join keeps a key in one state partition for the life of the query.
     Keeping both histories as tables lets each batch split whichever keys are hot by then.
-    If a time slot is among the keys, only the history near the new rows is read.
+    A history is scanned once, and only its rows for the new keys are shuffled. If a time slot
+    is among the keys, the scan too is limited to the times near the new rows.
     """
-    lefts = BatchFolder(batch.spark, batch.run.state_path("left"), left.schema)
-    rights = BatchFolder(batch.spark, batch.run.state_path("right"), right.schema)
+    lefts = History(batch, "left", left.schema, order=keys[-1])
+    rights = History(batch, "right", right.schema, order=keys[-1])
     new_left, new_right = (batch.cache(side.dropna(subset=list(keys))) for side in (left, right))
-    batch.meanwhile(lefts.append, new_left)
-    batch.meanwhile(rights.append, new_right)
+    lefts.add(new_left)
+    rights.add(new_right)
     if batch.id == 0:
         return salted_join(new_left, new_right, keys)
 
-    old_left, old_right = lefts.read(before=batch.id), rights.read(before=batch.id)
-    if SLOT in keys:
-        old_left = near(old_left, new_right, SLOT, HOUR_MS)
-        old_right = near(old_right, new_left, SLOT, HOUR_MS)
+    def partners(history: History, new: DataFrame) -> DataFrame:
+        earlier = near(history.earlier(), new, SLOT, HOUR_MS) if SLOT in keys else history.earlier()
+        return batch.cache(touched(earlier, new, keys))
+
+    old_left, old_right = partners(lefts, new_right), partners(rights, new_left)
     return salted_join(new_left, old_right.union(new_right), keys).union(
         salted_join(old_left, new_right, keys)
     )
@@ -46,46 +49,48 @@ class Unanswered:
     the head of the next, so two times per key and slot decide it, and no pairs are formed.
     """
 
+    INTERNAL_COLUMNS = ("from_ms", SLOT, "answered")
+
     def __init__(
         self,
         spark: SparkSession,
-        run: StreamRun,
+        path: str,
         schema: str,
         row_id: Sequence[str],
         keys: Sequence[str],
         span_ms: int,
     ):
-        self.run = run
         self.columns = as_struct(schema).names
         self.keys = list(keys)
         self.span_ms = span_ms
         stored = f"{schema}, from_ms bigint, {SLOT} bigint, answered boolean"
-        self.table = upsert_table(spark, run.output, stored, [*row_id, SLOT], keep="NOT answered")
+        self.table = upsert_table(spark, path, stored, [*row_id, SLOT], keep="NOT answered")
 
     def update(self, batch: Batch, rows: DataFrame, events: DataFrame) -> None:
         """Insert the new rows that lack an answer, and delete old ones that now have one."""
         added = self._merge_slots(self._slot_entries(events))
         slots = MergeTable(
-            batch.spark, self.run.state_path("slots"), added.schema, self._merge_slots
+            batch.spark, batch.run.state_path("slots"), added.schema, self._merge_slots
         )
         slots.apply(added, batch.id)
-        known = slots.read()
 
         checked = [*self.columns, "from_ms", SLOT]
         slotted = rows.withColumn(SLOT, floor_to(F.col("from_ms"), self.span_ms + 1))
         candidates = slotted.select(*checked, F.lit(True).alias("is_new"))
-        if batch.id > 0:
-            waiting = near(self.table.read(before=batch.id), slots.applied(batch.id), SLOT, HOUR_MS)
+        if batch.id == 0:
+            known = slots.read()
+        else:
+            waiting = self.table.read(batch.id, self._slots_of(slots.applied(batch.id)))
             candidates = batch.cache(candidates.union(waiting.select(*checked, F.lit(False))))
-            known = near(known, candidates, SLOT, HOUR_MS)
+            known = slots.read(part=self._slots_of(candidates))
 
         hit = f"coalesce(last_ms >= from_ms OR next_ms <= from_ms + {self.span_ms}, false)"
         judged = salted_join(candidates, known, [*self.keys, SLOT], "left")
         changes = judged.withColumn("answered", F.expr(hit)).where("is_new <> answered")
         self.table.apply(changes, batch.id)
 
-    def read(self) -> DataFrame:
-        return finished(self.table, self.run).select(*self.columns)
+    def _slots_of(self, rows: DataFrame) -> Part:
+        return lambda stored: touched(near(stored, rows, SLOT, HOUR_MS), rows, [*self.keys, SLOT])
 
     def _slot_entries(self, events: DataFrame) -> DataFrame:
         """Each event as the last of its own slot, and as the first after the slot before."""

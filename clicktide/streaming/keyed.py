@@ -17,30 +17,33 @@ from clicktide.operators.keyed_logic import (
     run_keyed,
 )
 from clicktide.operators.python_rows import declared
-from clicktide.operators.skew import key_hash
+from clicktide.operators.sizing import touched
 from clicktide.operators.user_logic import Accumulator
-from clicktide.sinks.tables import upsert_table
+from clicktide.sinks.tables import MergeTable, upsert_table
 from clicktide.streaming.carry import running_totals
 from clicktide.streaming.ordered import OrderedBatch
 
 
+def state_table(batch: OrderedBatch, rows: DataFrame, keys: Sequence[str]) -> MergeTable:
+    """The saved state of each key of such rows."""
+    schema = ", ".join([*declared(rows, keys), f"{SAVED} binary", f"{DUE} bigint"])
+    path = batch.run.state_path("keyed")
+    return upsert_table(batch.spark, path, schema, keys, keep=f"{SAVED} IS NOT NULL")
+
+
 def process_keyed(
     batch: OrderedBatch, rows: DataFrame, keys: Sequence[str], logic: KeyedLogic
 ) -> DataFrame:
     """Run the logic over a batch's rows in ``seq`` order and return what it yields.
 
-    Only the keys that have rows or a timer that is due are woken, and only theirs are saved.
+    Hardly any keys are woken and saved but those that have rows or a timer that is due.
     """
-    schema = ", ".join([*declared(rows, keys), f"{SAVED} binary", f"{DUE} bigint"])
-    path = batch.run.state_path("keyed")
-    states = upsert_table(batch.spark, path, schema, keys, keep=f"{SAVED} IS NOT NULL")
-
-    present = rows.select(key_hash(keys).alias("_present")).distinct()
-    woken = (
-        states.read(before=batch.id)
-        .join(present, key_hash(keys) == F.col("_present"), "left")
-        .where(F.isnotnull("_present") | (F.col(DUE) <= F.lit(batch.time_after)))
-    )
+    states = state_table(batch, rows, keys)
+    wanted = rows.select(*keys)
+    if logic.on_timer and batch.time_before is not None:
+        falls_due = F.col(DUE).between(batch.time_before + 1, batch.time_after)
+        wanted = wanted.union(states.unmerged(before=batch.id).where(falls_due).select(*keys))
+    woken = states.read(batch.id, lambda stored: touched(stored, wanted, keys))
     cuts = batch.cuts(keys) if logic.overwrites else []
     outcome = batch.cache(run_keyed(rows, keys, ["seq"], logic, woken, batch.time_after, cuts))
     batch.meanwhile(states.apply, new_states(outcome, keys))

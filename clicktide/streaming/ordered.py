@@ -5,15 +5,14 @@ batch continues the ``seq`` order of the last. That is checked, not assumed.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.operators.event_time import with_lateness, with_watermark
-from clicktide.operators.sizing import estimated_bytes
-from clicktide.operators.skew import fits_broadcast_rows, key_hash
+from clicktide.operators.sizing import estimated_bytes, touched
 from clicktide.operators.timeline import Cut, find_cuts
 from clicktide.session import BROADCAST_BYTES, setting
 from clicktide.sinks.folders import no_rows
@@ -46,19 +45,16 @@ class OrderedBatch(Batch):
         return find_cuts(self.rows, keys, ["seq"], self.size)
 
     def narrow(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a large state's absent keys out of the shuffle, if the batch fits a broadcast."""
+        """Keep most of a large state's absent keys out of the shuffle."""
         is_large = estimated_bytes(state) > setting(self.spark, BROADCAST_BYTES)
-        if not (is_large and fits_broadcast_rows(self.spark, self.size, fields=1)):
-            return state
-        present = F.broadcast(self.rows.select(key_hash(keys).alias("_present")))
-        return state.join(present, key_hash(keys) == F.col("_present"), "left_semi")
+        return touched(state, self.rows, keys) if is_large else state
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far the stream had come at the end of a batch."""
+    """How far the stream, and each ``side`` of it, had come at the end of a batch."""
 
-    last_seq: int | None = None
+    last_seqs: dict[str, int] = field(default_factory=dict)
     time_ms: int | None = None
 
     @property
@@ -75,11 +71,23 @@ def _write_progress(spark: SparkSession, run: StreamRun, batch_id: int, new: _Pr
     storage.write_note(spark, f"{run.state_path('progress')}/{batch_id}", asdict(new))
 
 
+def _recorded_batches(spark: SparkSession, run: StreamRun) -> list[int]:
+    names = storage.children(spark, run.state_path("progress"))
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def copy_progress(spark: SparkSession, old: StreamRun, new: StreamRun) -> None:
+    """Give another run what it needs to redo the last batch or to go on after it."""
+    for batch_id in _recorded_batches(spark, old)[-2:]:
+        if _read_progress(spark, new, batch_id) is None:
+            _write_progress(spark, new, batch_id, _read_progress(spark, old, batch_id))
+
+
 def _greatest(*values: int | None) -> int | None:
     return max((value for value in values if value is not None), default=None)
 
 
-def _in_order(batch: Batch) -> OrderedBatch:
+def _measured(batch: Batch, check_order: bool) -> OrderedBatch:
     spark, run = batch.spark, batch.run
     before = _read_progress(spark, run, batch.id - 1) or _Progress()
     recorded = _read_progress(spark, run, batch.id)
@@ -87,13 +95,23 @@ def _in_order(batch: Batch) -> OrderedBatch:
         raise ValueError("more input arrived after the end of input was declared")
 
     time = F.max("ts_ms") if "ts_ms" in batch.rows.columns else F.lit(None)
-    size, first_seq, last_seq, time_ms = batch.rows.agg(
-        F.count("*"), F.min("seq"), F.max("seq"), time
-    ).collect()[0]
-    if size and before.last_seq is not None and first_seq <= before.last_seq:
-        raise ValueError(f"input is out of order: seq {first_seq} came after {before.last_seq}")
-
-    after = _Progress(_greatest(before.last_seq, last_seq), _greatest(before.time_ms, time_ms))
+    seq = F.col("seq") if check_order else F.lit(None)
+    measures = F.count("*"), F.min(seq), F.max(seq), time
+    if "side" in batch.rows.columns:
+        sides = batch.rows.groupBy("side").agg(*measures).collect()
+    else:
+        sides = batch.rows.agg(F.lit(""), *measures).collect()
+
+    size, last_seqs, time_ms = 0, dict(before.last_seqs), before.time_ms
+    for side, rows, first_seq, last_seq, greatest_ms in sides:
+        size, time_ms = size + rows, _greatest(time_ms, greatest_ms)
+        if first_seq is None:
+            continue
+        if side in last_seqs and first_seq <= last_seqs[side]:
+            raise ValueError(f"input is out of order: seq {first_seq} came after {last_seqs[side]}")
+        last_seqs[side] = last_seq
+
+    after = _Progress(last_seqs, time_ms)
     if recorded is None:
         _write_progress(spark, run, batch.id, after)
     return OrderedBatch(batch.rows, batch.id, run, size, before.time_ms, after.time_ms)
@@ -101,8 +119,7 @@ def _in_order(batch: Batch) -> OrderedBatch:
 
 def _closing_batch(stream: DataFrame, run: StreamRun) -> OrderedBatch:
     spark = stream.sparkSession
-    names = storage.children(spark, run.state_path("progress"))
-    batch_id = max((int(name) for name in names if name.isdigit()), default=-1)
+    batch_id = max(_recorded_batches(spark, run), default=-1)
     if batch_id < 0 or not _read_progress(spark, run, batch_id).ended:
         batch_id += 1
         _write_progress(spark, run, batch_id, _Progress(time_ms=END_OF_TIME))
@@ -117,15 +134,18 @@ def for_each_ordered_batch(
     run: StreamRun,
     process: Callable[[OrderedBatch], None],
     waits_for_time: bool = False,
+    check_order: bool = True,
 ) -> None:
     """Process a stream that has a unique ``seq`` column, batch after batch in its order.
 
     A job that holds rows back until their time has come sets ``waits_for_time``. At the end
-    of input it then gets one more batch, without rows, in which all time has passed.
+    of input it then gets one more batch, without rows, in which all time has passed. Feeds that
+    a ``side`` column tells apart have an order each. A job that only follows event time from
+    batch to batch turns ``check_order`` off, and then needs no ``seq``.
     """
 
     def handle(batch: Batch) -> None:
-        with _in_order(batch) as ordered:
+        with _measured(batch, check_order) as ordered:
             process(ordered)
 
     for_each_batch(stream, run, handle)

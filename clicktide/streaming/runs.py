@@ -4,16 +4,20 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide import storage
-from clicktide.session import is_local, unless_set
+from clicktide.session import is_local, shuffle_partitions, unless_set
 from clicktide.sinks.tables import MergeTable
 
+PAIR = "_pair"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Applied to a stream unless the user chose otherwise.
 _STREAM_SETTINGS = {
     # Later batches reuse compiled code, however their stages happen to be numbered.
@@ -36,7 +40,8 @@ class StreamRun:
     Without an ``interval`` the job takes the input that is there and stops; with one, such
     as ``"30 seconds"``, it keeps running. ``end_of_input`` declares that no more input will
     ever come, which closes all windows and fires all timers. Output and checkpoint belong
-    together: give a job a new pair or an old pair, never one of each.
+    together: give a job a new pair or an old pair, never one of each. With a ``max_file_age``
+    such as ``"7d"``, files that much older than the newest are forgotten and never taken.
     """
 
     source: str
@@ -45,6 +50,7 @@ class StreamRun:
     files_per_batch: int | None = None
     interval: str | None = None
     end_of_input: bool = False
+    max_file_age: str | None = None
 
     def __post_init__(self):
         if self.interval and self.end_of_input:
@@ -55,9 +61,17 @@ class StreamRun:
         """Spark's own part of the checkpoint: input positions and its state store."""
         return f"{self.checkpoint}/stream"
 
+    @property
+    def carried(self) -> str:
+        """The job's part of the checkpoint: the tables that it carries from batch to batch."""
+        return f"{self.checkpoint}/carried"
+
     def state_path(self, name: str) -> str:
-        """Where the job keeps a table that it carries from batch to batch."""
-        return f"{self.checkpoint}/carried/{name}"
+        return f"{self.carried}/{name}"
+
+    def within(self, name: str) -> "StreamRun":
+        """A run of its own, in sub-folders of this one's output and checkpoint."""
+        return replace(self, output=f"{self.output}/{name}", checkpoint=f"{self.checkpoint}/{name}")
 
 
 @dataclass
@@ -97,7 +111,7 @@ def check_pair(spark: SparkSession, run: StreamRun) -> None:
     Outputs skip the batch numbers that they have. Under another checkpoint's numbering, that
     would silently drop rows.
     """
-    ours, theirs = f"{run.checkpoint}/_pair", f"{run.output}/_pair"
+    ours, theirs = f"{run.checkpoint}/{PAIR}", f"{run.output}/{PAIR}"
     mark = storage.read_note(spark, ours)
     if not storage.exists(spark, theirs) and not storage.exists(spark, run.stream_checkpoint):
         if mark is None:
@@ -115,7 +129,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> None
     settings = dict(_STREAM_SETTINGS)
     if is_local(spark):
         # Spark's default would have one machine open and commit 200 state stores per batch.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     with unless_set(spark, settings):
         query = writer.trigger(**trigger).start()
     try:
@@ -124,18 +138,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> None
         query.stop()
 
 
-def append_stream(stream: DataFrame, run: StreamRun, file_format: str = "parquet") -> DataFrame:
+def append_stream(stream: DataFrame, run: StreamRun) -> DataFrame:
     """Write a stream through Spark's exactly-once file sink and return what is stored."""
     spark = stream.sparkSession
-    start(spark, stream.writeStream.format(file_format).option("path", run.output), run)
-    return spark.read.format(file_format).schema(stream.schema).load(run.output)
+    start(spark, stream.writeStream.format("parquet").option("path", run.output), run)
+    return spark.read.schema(stream.schema).parquet(run.output)
 
 
-def for_each_batch(
-    stream: DataFrame, run: StreamRun, process: Callable[[Batch], None], mode: str = "append"
+def _run_batches(
+    stream: DataFrame, run: StreamRun, mode: str, process: Callable[[Batch], None]
 ) -> None:
-    """Process a stream with batch operators."""
-
     def handle(rows: DataFrame, batch_id: int) -> None:
         with Batch(rows, batch_id, run) as batch:
             process(batch)
@@ -144,24 +156,40 @@ def for_each_batch(
     start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), run)
 
 
+def for_each_batch(stream: DataFrame, run: StreamRun, process: Callable[[Batch], None]) -> None:
+    """Process a stream that uses no state store with batch operators."""
+    partitions = stream.sparkSession.conf.get(_PARTITIONS, None)
+
+    def handle(batch: Batch) -> None:
+        # Spark holds a stream to the partitions of its first start, which only state stores need.
+        if partitions:
+            batch.spark.conf.set(_PARTITIONS, partitions)
+        process(batch)
+
+    _run_batches(stream, run, "append", handle)
+
+
 def for_each_result(
     stream: DataFrame, run: StreamRun, mode: str, process: Callable[[Batch], None]
 ) -> None:
     """Process what a stream with Spark's own stateful operators emits in an output mode."""
 
     def handle(batch: Batch) -> None:
+        # The result of a sorting aggregate claims an order on columns that it lacks, which
+        # breaks caching. This moves no row, but drops the claim.
+        batch.rows = batch.rows.coalesce(shuffle_partitions(batch.spark))
         # The state store moves on only if every row is read, even when a retry skips writing.
         batch.cache(batch.rows).count()
         process(batch)
 
-    for_each_batch(stream, run, handle, mode)
+    _run_batches(stream, run, mode, handle)
 
 
-def finished(table: MergeTable, run: StreamRun) -> DataFrame:
-    """A job's table at the end of a run, compacted if no more changes will come."""
+def finished(table: MergeTable, run: StreamRun, *internal_columns: str) -> DataFrame:
+    """A job's table at the end of a run, published as plain files if no more changes will come."""
     if run.end_of_input:
-        table.compact()
-    return table.read()
+        return table.finish(*internal_columns)
+    return table.read().drop(*internal_columns)
 
 
 def maintain(

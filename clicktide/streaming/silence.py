@@ -12,10 +12,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SilenceWatch(StatefulProcessor):
-    """Takes the closed windows in which a key was active, and alerts once per long gap.
+    """Takes closed windows that say whether a key ``is_active``, and alerts once per long gap.
 
-    A gap that is already over shows between two windows. One that is still going on has no
-    row to reveal it, so a timer does.
+    The first gap begins with the first window. A gap that is already over shows between two
+    active windows. One that is still going on has no row to reveal it, so a timer does.
     """
 
     SCHEMA = "key string, since_ms bigint, alert_ms bigint"
@@ -25,21 +25,26 @@ class SilenceWatch(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
+        # Null once the current gap has been reported.
         self.quiet_since = handle.getValueState("quiet_since", "since_ms bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        since_ms = self.quiet_since.get()[0] if self.quiet_since.exists() else None
-        if since_ms is not None:
+        windows = sorted((row.window_start_ms, row.window_end_ms, row.is_active) for row in rows)
+        if not self.quiet_since.exists():
+            since_ms = windows[0][0]
+        elif (since_ms := self.quiet_since.get()[0]) is not None:
             self.handle.deleteTimer(since_ms + self.silence_ms)
-        for start_ms, end_ms in sorted((row.window_start_ms, row.window_end_ms) for row in rows):
-            if since_ms is not None and start_ms - since_ms >= self.silence_ms:
-                yield self._alert(key, since_ms)
-            since_ms = end_ms
+        for start_ms, end_ms, is_active in windows:
+            if is_active:
+                if since_ms is not None and start_ms - since_ms >= self.silence_ms:
+                    yield self._alert(key, since_ms)
+                since_ms = end_ms
         self.quiet_since.update((since_ms,))
-        self.handle.registerTimer(since_ms + self.silence_ms)
+        if since_ms is not None:
+            self.handle.registerTimer(since_ms + self.silence_ms)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        self.quiet_since.clear()
+        self.quiet_since.update((None,))
         yield self._alert(key, expiredTimerInfo.getExpiryTimeInMs() - self.silence_ms)
 
     def _alert(self, key: tuple, since_ms: int) -> Row:
