@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.analytics.disorder import daily_lag_quantiles, lateness_by_setting
 from clicktide.jobs import timers as jobs
+from clicktide.jobs.alerts import publish_alerts
 from clicktide.plans import sql_parts as sql
 from clicktide.sources.replay import replay
 from clicktide.sources.tables import CLICK_LOG
@@ -53,6 +54,34 @@ def abandoned_basket_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, jobs.alert_abandoned_baskets, CLICK_LOG)
 
 
+LIVE_SHOP_ALERTS_SQL = f"""
+WITH clicks AS (SELECT *, {sql.floored("ts_ms", 60_000)} AS minute_ms FROM {sql.COMPLETE_CLICKS}),
+candidates AS (
+    SELECT 'spike' AS kind, url AS subject, minute_ms AS from_ms, minute_ms + 59999 AS due_ms
+    FROM clicks GROUP BY url, minute_ms HAVING count(*) >= 5
+    UNION
+    SELECT 'basket', user_id, ts_ms, ts_ms + 600000 FROM clicks WHERE page = './basket'),
+decided AS (
+    SELECT *, (SELECT min(seq) FROM clicks WHERE ts_ms > due_ms) AS fired_seq FROM candidates)
+SELECT kind, subject, due_ms, fired_seq
+FROM decided JOIN clicks
+    ON url = subject AND seq < fired_seq AND ts_ms BETWEEN from_ms - 600000 AND due_ms
+WHERE kind = 'spike' GROUP BY kind, subject, due_ms, fired_seq
+HAVING count(*) FILTER (ts_ms >= from_ms) > greatest(count(*) FILTER (ts_ms < from_ms), 4)
+UNION ALL
+SELECT kind, subject, due_ms, fired_seq
+FROM decided JOIN clicks
+    ON user_id = subject AND seq < fired_seq AND ts_ms BETWEEN from_ms AND due_ms
+WHERE kind = 'basket' AND page IN ('./basket', './pay') GROUP BY kind, subject, due_ms, fired_seq
+HAVING bool_and(page = './basket' AND ts_ms = from_ms)
+"""
+
+
+def live_shop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spikes and abandoned baskets decided so far, each with the click that decided it."""
+    return replay(spark, data_dir, publish_alerts, CLICK_LOG, deliveries=3, end_of_input=False)
+
+
 WATERMARK_DELAY_TRADEOFF_SQL = f"""
 WITH arrivals AS {sql.WATERMARKED_CLICKS},
 settings AS (

@@ -1,11 +1,15 @@
 """SQL over the click stream, and the changelogs of its results."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.jobs import changelogs
 from clicktide.jobs import sql as jobs
 from clicktide.sources.replay import replay, scratch_run
 from clicktide.sources.tables import CLICK_LOG
+from clicktide.streaming.runs import StreamRun
 
 VISIT_PROJECTION_SQL = "SELECT url, user_id FROM click_log"
 
@@ -51,6 +55,78 @@ def url_activity_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+USER_SUMMARY_CHANGELOG_SQL = """
+WITH marked AS (
+    SELECT *, url IS NOT NULL AND seq = min(seq) OVER (PARTITION BY user_id, url) AS is_new_url
+    FROM click_log),
+summed AS (
+    SELECT seq, user_id, {
+        distinct_urls: count(*) FILTER (is_new_url) OVER so_far,
+        first_ts_ms: min(ts_ms) OVER so_far,
+        last_ts_ms: max(ts_ms) OVER so_far} AS after
+    FROM marked WINDOW so_far AS (PARTITION BY user_id ORDER BY seq)),
+changed AS (
+    SELECT *, lag(after) OVER (PARTITION BY user_id ORDER BY seq) AS before
+    FROM summed QUALIFY before IS DISTINCT FROM after)
+SELECT seq, IF(before IS NULL, '+I', '+U') AS op, user_id, after.* FROM changed
+UNION ALL SELECT seq, '-U', user_id, before.* FROM changed WHERE before IS NOT NULL
+"""
+
+
+def custom_aggregate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every single click changes its user's distinct URLs and first and last time."""
+    return replay(
+        spark,
+        data_dir,
+        changelogs.aggregate_changes,
+        CLICK_LOG,
+        deliveries=2,
+        group_by=["user_id"],
+        aggregates=[
+            "COUNT(DISTINCT url) AS distinct_urls",
+            "MIN(ts_ms) AS first_ts_ms",
+            "MAX(ts_ms) AS last_ts_ms",
+        ],
+    )
+
+
+_URL_COUNTS = f"SELECT user_id, COUNT(url) AS url_count FROM {jobs.VIEW} GROUP BY user_id"
+
+_LAST_URLS = f"""
+SELECT user_id, MAX_BY(url, STRUCT(ts_ms, seq)) AS last_url, MAX(ts_ms) AS last_ts_ms
+FROM {jobs.VIEW} WHERE user_id IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL
+GROUP BY user_id
+"""
+
+COUNTS_WITH_LAST_URL_SQL = f"""
+WITH latest AS (
+    SELECT user_id, url AS last_url, ts_ms AS last_ts_ms
+    FROM click_log WHERE url IS NOT NULL AND ts_ms IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts_ms DESC, seq DESC) = 1)
+SELECT * FROM ({USER_URL_COUNT_SQL}) LEFT JOIN latest USING (user_id)
+"""
+
+
+def _tell_and_join(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Three jobs in a row: two write changelogs of the clicks, and the third reads only those."""
+    counts, last_urls = run.within("counts"), run.within("last-urls")
+    for own_run, sql in ((counts, _URL_COUNTS), (last_urls, _LAST_URLS)):
+        jobs.query_changes(spark, own_run, sql, ["user_id"])
+    return changelogs.join_changelogs(
+        spark,
+        replace(run.within("joined"), source=f"{counts.output}/changelog"),
+        f"{last_urls.output}/changelog",
+        key="user_id string",
+        left_values="url_count bigint",
+        right_values="last_url string, last_ts_ms bigint",
+    )
+
+
+def changelog_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's URL count and last URL, joined from the changelogs of two SQL queries."""
+    return replay(spark, data_dir, _tell_and_join, CLICK_LOG, deliveries=2)
+
+
 CHANGELOG_ACTIVITY_HISTOGRAM_SQL = f"""
 SELECT url_count, count(*) AS user_count FROM ({USER_URL_COUNT_SQL}) GROUP BY url_count
 """
