@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tests.helpers import AS_IF_LARGE, Stream
+from tests.helpers import AS_IF_LARGE, Feeds, Stream
 
 # Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.
 _QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -81,3 +81,8 @@ def empty_tables(spark, tmp_path_factory):
 @pytest.fixture
 def stream(tmp_path):
     return Stream(tmp_path)
+
+
+@pytest.fixture
+def feeds(tmp_path):
+    return Feeds(tmp_path)

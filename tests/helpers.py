@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktide.session import BROADCAST_BYTES, PIECE_ROWS
-from clicktide.sources.tables import CLICKS
+from clicktide.sources.tables import CLICKS, FEED
 from clicktide.streaming.runs import StreamRun
 
 # Small inputs then take the paths of large ones: hot keys are split and nothing is broadcast.
@@ -78,6 +78,31 @@ class Stream:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+class Feeds:
+    """A stream of requests, whose places the job gets, and a stream of replies."""
+
+    def __init__(self, folder):
+        self.requests, self.replies = Stream(folder / "requests"), Stream(folder / "replies")
+
+    def add(self, requests=(), replies=()):
+        self.requests.add(requests, FEED)
+        self.replies.add(replies, FEED)
+
+    def run(self, spark, job, end_of_input=False, **parameters):
+        run = self.requests.run(end_of_input=end_of_input)
+        return job(spark, run, str(self.replies.source), **parameters)
+
+
+def shuffled_rows(spark, action):
+    """How many rows the stages of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def database(data_dir):
     """DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

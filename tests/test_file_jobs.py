@@ -7,11 +7,19 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clicktide import storage
 from clicktide.jobs import cells, ingest, relay
-from clicktide.plans.ingest import click_stream_ingest
-from clicktide.plans.relay import redistribute_clicks
+from clicktide.plans import words
+from clicktide.plans.ingest import (
+    PARSE_CLICK_FILES_SQL,
+    click_stream_ingest,
+    compact_click_table,
+    parse_click_files,
+)
+from clicktide.plans.relay import CLICK_FILE_STREAM_SQL, click_file_stream, redistribute_clicks
 from clicktide.plans.sql_parts import utc_date
-from clicktide.sources.tables import CELLS, CLICK_LOG, CLICKS, LINES
+from clicktide.sources import footers
+from clicktide.sources.tables import CELLS, CLICK_LINES, CLICK_LOG, CLICKS, LINES, TEXT_LINES
 from tests.helpers import assert_matches_sql, bag, numbered, write_table
 
 
@@ -69,11 +77,79 @@ def test_loaded_clicks_get_their_utc_date_and_the_wall_clock(spark, awkward):
 def test_one_file_of_another_schema_stops_the_load(spark, stream, schema, row):
     stream.add([(0, "a", "u", 1)])
     stream.add([row], schema)
-    with pytest.raises(StreamingQueryException, match="input refused|CANNOT_MERGE_SCHEMAS"):
+    with pytest.raises(StreamingQueryException, match="input refused"):
         ingest.load_clicks(spark, stream.run(files_per_batch=None))
     assert not list(stream.output.glob("batch_id=*"))
 
 
+def test_a_file_without_rows_is_checked_and_only_suspects_are_reread(spark, stream, monkeypatch):
+    reread = []
+    monkeypatch.setattr(footers, "unquote", lambda path: reread.append(path) or path)
+    stream.add([(0, "a", None, 1)])
+    stream.add([], "seq bigint, user_id string, url string")
+    with pytest.raises(StreamingQueryException, match="input refused"):
+        ingest.load_clicks(spark, stream.run())
+    assert [path.rpartition("/")[2] for path in reread] == ["2.parquet"]
+
+
+def test_resent_clicks_are_only_dropped_in_arrival_order(spark, stream):
+    stream.add([(9, "a", "u", 1)])
+    stream.add([(1, "a", "u", 1)])
+    with pytest.raises(StreamingQueryException, match="seq 1 came after 9"):
+        ingest.drop_resent_clicks(spark, stream.run())
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
+        (words.stream_word_count, words.STREAM_WORD_COUNT_SQL),
+        (click_file_stream, CLICK_FILE_STREAM_SQL),
+        (parse_click_files, PARSE_CLICK_FILES_SQL),
+    ],
+    ids=["batch words", "stream words", "copy", "parse"],
+)
+def test_a_first_line_keeps_its_leading_byte_order_mark(spark, tmp_path, query, sql):
+    for table in (TEXT_LINES, CLICK_LINES):
+        write_table(table.path(tmp_path), [(0, "f", "\ufeffa, u, 1")], LINES)
+    assert_matches_sql(query(spark, str(tmp_path)), tmp_path, sql)
+
+
+@pytest.mark.parametrize("fixture", ["awkward", "empty_tables"])
+def test_the_compacted_table_has_every_click_and_one_file_per_date(spark, request, fixture):
+    tables = request.getfixturevalue(fixture)
+    table = compact_click_table(spark, tables)
+    dated = f"SELECT *, {utc_date('ts_ms')} AS event_date FROM click_log"
+    assert_matches_sql(table.drop("file_path"), tables, dated)
+    files = table.select("event_date", "file_path").distinct().collect()
+    assert len(files) == len(dict(files)) == len({path for _, path in files})
+
+
+def test_compaction_redoes_only_changed_dates_and_survives_a_crash(spark, stream, monkeypatch):
+    def compacted():
+        return ingest.compact_clicks(spark, stream.run(), file_rows=4).collect()
+
+    def fail_between_renames(spark, source, target):
+        if "_staged/1/" in source:
+            raise OSError("power cut")
+        move(spark, source, target)
+
+    stream.add(numbered(("a", "u", ts_ms) for ts_ms in [-1, None, *range(7)]))
+    first, move = compacted(), storage.move
+    stream.add(numbered([("a", "u", 0)] * 3 + [("a", "u", None)], first_seq=9))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(storage, "move", fail_between_renames)
+        compacted()
+
+    second = compacted()
+    assert sorted(row.seq for row in second) == list(range(13))
+    assert [row.ts_ms for row in first if row in second] == [-1]
+    sizes = Counter(row.file_path for row in second if "1970-01-01" in row.file_path)
+    assert len(sizes) <= 5 and max(sizes.values()) <= 4
+    assert sorted(compacted()) == sorted(second)
+    assert spark.read.parquet(str(stream.output / "table")).count() == 13
+
+
 def test_every_line_is_parsed_or_quarantined_under_its_file_name(spark, stream):
     name = "edge 1+2%.txt"
     (stream.source / name).write_text("Bob, ./cart, 2000\nuser, url, ms\n\nBob, ./cart, 2000\n")

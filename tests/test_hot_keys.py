@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.aggregates import count_through
 from clicktide.operators.event_time import is_late, with_lateness, with_watermark
-from clicktide.operators.sizing import near
+from clicktide.operators.sizing import near, touched
 from clicktide.operators.skew import Salting, anti_join, fits_broadcast, lookup, salted_join
 from clicktide.operators.time_joins import as_of_join
 from clicktide.operators.timeline import Timeline, find_cuts, highest, latest, lowest, total
@@ -38,11 +38,9 @@ def skewed(spark):
 def test_scans_equal_plain_windows(skewed, as_if_large, keys, backward):
     timeline = Timeline.of(skewed, keys, ["time", "seq"])
     assert timeline.hot_keys
-    scanned = (
-        (timeline.reversed() if backward else timeline)
-        .scan(sum=total("value"), low=lowest("value"), last=latest("value").before())
-        .scan(high=highest("sum").before())
-    )
+    directed = timeline.reversed() if backward else timeline
+    first = {"sum": total("value"), "low": lowest("value"), "last": latest("value").before()}
+    second = {"high": highest("sum").before()}
 
     order = [F.desc("time"), F.desc("seq")] if backward else ["time", "seq"]
     so_far = Window.partitionBy(*keys).orderBy(*order)
@@ -54,7 +52,8 @@ def test_scans_equal_plain_windows(skewed, as_if_large, keys, backward):
             "last": F.last("value", ignorenulls=True).over(before),
         }
     ).withColumn("high", F.max("sum").over(before))
-    assert bag(scanned.rows) == bag(plain)
+    assert bag(directed.scan(**first).scan(**second).rows) == bag(plain)
+    assert bag(directed.scan_chain(first, second)) == bag(plain)
 
 
 def test_no_piece_is_large_even_if_a_third_of_the_rows_share_key_and_time(spark, configure):
@@ -161,3 +160,11 @@ def test_narrowing_a_history_keeps_every_value_asked_for(spark, values):
     kept = {row.id for row in near(spark.range(-500, 500), rows, "id", width=10).collect()}
     assert set(values) <= kept
     assert len(kept) < 900
+
+
+def test_the_key_filter_keeps_every_key_asked_for_and_few_others(spark, as_if_large):
+    stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    asked = stored.where("key IS NULL OR key < 2000")
+    kept = {row.key for row in touched(stored, asked, ["key"]).collect()}
+    assert {None, *range(1, 2_000)} <= kept
+    assert len(kept) < 3_000

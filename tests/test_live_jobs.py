@@ -1,40 +1,37 @@
-"""Jobs under Spark's own watermark."""
+"""Jobs under a watermark that moves between batches."""
 
 import pytest
 
-from clicktide import storage
+from clicktide.functions.times import DAY_MS
+from clicktide.functions.urls import SHOP_PAGES
 from clicktide.jobs import live as jobs
 from clicktide.plans import live
 from clicktide.plans.sql_parts import windowed_arrivals
-from clicktide.sources.tables import FEED
-from tests.helpers import Stream, assert_matches_sql, database, numbered
+from tests.helpers import database, numbered
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        (live.live_user_sessions, live.CLOSED_SESSIONS_SQL),
-        (live.live_feed_replies, live.PROMPT_REPLIES_SQL),
-        (live.page_silence_alerts, live.PAGE_SILENCE_ALERTS_SQL),
-    ],
-    ids=["sessions", "replies", "silence"],
-)
-def test_nothing_is_lost_when_nothing_is_late(spark, awkward, query, sql):
-    assert_matches_sql(query(spark, awkward), awkward, sql)
+def test_sessions_never_overlap_and_the_end_of_input_closes_them(spark, stream):
+    stream.add(numbered([("a", "u", 0), ("b", "u", 125_000)]))
+    stream.add([(2, "a", "u", 30_000)])
+    assert jobs.live_sessions(spark, stream.run()).collect() == [("a", 0, 60_000, 1)]
+    assert spark.read.parquet(str(stream.output / "late")).select("seq").collect() == [(2,)]
+    sessions = jobs.live_sessions(spark, stream.run(end_of_input=True))
+    assert sorted(sessions.collect()) == [("a", 0, 60_000, 1), ("b", 125_000, 185_000, 1)]
 
 
-def test_a_salted_request_still_meets_its_reply_after_a_restart(spark, tmp_path, as_if_large):
-    requests, replies = Stream(tmp_path / "requests"), Stream(tmp_path / "replies")
-    requests.add(numbered([("hot", "web", 0)] * 40), FEED)
-    replies.add(numbered([("hot", "done", 1)]), FEED)
-    assert jobs.live_replies(spark, requests.run(), str(replies.source)).count() == 40
-    assert storage.read_note(spark, requests.run().state_path("salting"))
+def test_a_hot_key_is_salted_in_later_slots_and_still_meets_its_replies(spark, feeds, as_if_large):
+    feeds.add(numbered([("hot", "web", 0)] * 40), numbered([("hot", "done", 1)]))
+    assert feeds.run(spark, jobs.live_replies).count() == 40
 
-    replies.add(numbered([("hot", "done", 60_000), ("hot", "done", 60_001)], first_seq=1), FEED)
-    pairs = jobs.live_replies(spark, requests.run(), str(replies.source))
+    next_day = numbered([("hot", "web", DAY_MS)] * 40, first_seq=40)
+    feeds.add(next_day, numbered([("hot", "done", 60_000), ("hot", "done", 60_001)], first_seq=1))
+    pairs = feeds.run(spark, jobs.live_replies)
     assert sorted(row[1:3] for row in pairs.collect()) == [
         (n, m) for n in range(40) for m in (0, 1)
     ]
+    state = spark.read.format("statestore").option("joinSide", "left")
+    waiting = state.load(feeds.requests.run().stream_checkpoint).where("value.left_seq >= 40")
+    assert waiting.select("partition_id").distinct().count() > 4
 
 
 def test_live_counts_lie_between_the_on_time_clicks_and_all_clicks(spark, awkward):
@@ -56,9 +53,12 @@ def test_live_windows_of_any_length_start_at_its_multiples(spark, stream):
     assert sorted(views.collect()) == [("u", -7, 0, 1), ("u", 7, 14, 2)]
 
 
-def test_a_silence_is_reported_while_it_lasts_and_not_again_when_it_ends(spark, stream):
-    alert = [("./pay", 60_000, 960_000)]
+def test_a_silence_is_reported_once_while_it_lasts_also_for_pages_never_seen(spark, stream):
+    unseen = [(page, 0, 900_000) for page in SHOP_PAGES if page != "./pay"]
+    alerts = sorted([("./pay", 60_000, 960_000), *unseen])
     stream.add(numbered([("a", "./pay", 5), ("a", "./elsewhere", 1_020_000)]))
-    assert jobs.alert_silent_pages(spark, stream.run()).collect() == alert
+    assert sorted(jobs.alert_silent_pages(spark, stream.run()).collect()) == alerts
     stream.add(numbered([("a", "./pay", 1_100_000), ("a", "./elsewhere", 1_300_000)], 2))
-    assert jobs.alert_silent_pages(spark, stream.run()).collect() == alert
+    assert sorted(jobs.alert_silent_pages(spark, stream.run()).collect()) == alerts
+    with pytest.raises(ValueError, match="end of input"):
+        jobs.alert_silent_pages(spark, stream.run(end_of_input=True))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from clicktide.analytics.journeys import checkout_funnel, complete_clicks
 from clicktide.analytics.traffic import top_urls
+from clicktide.models.next_page import page_steps
+from clicktide.models.robots import robot_scores
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.windows import END, START, tumbling
 from clicktide.plans import (
@@ -18,7 +21,9 @@ from clicktide.plans import (
     traffic,
     words,
 )
+from clicktide.session import PIECE_ROWS
 from clicktide.sources.tables import CLICK_LOG
+from tests.helpers import bag
 
 
 @pytest.fixture
@@ -60,6 +65,36 @@ def test_sessions_without_hot_users_shuffle_the_clicks_once(spark, small_tables,
     assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("report", [checkout_funnel, robot_scores, page_steps])
+def test_hot_users_cost_a_second_scan_but_no_second_shuffle(spark, awkward, configure, report):
+    clicks = CLICK_LOG.read(spark, awkward)
+    expected = bag(report(clicks))
+    configure(PIECE_ROWS, 100)
+    split = report(clicks)
+    assert bag(split) == expected
+
+    nodes = list(executed_nodes(split._jdf.queryExecution().executedPlan()))
+    assert sum(node.nodeName().startswith("Scan parquet") for node in nodes) == 2
+    shuffled = sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in nodes
+        if node.nodeName() == "Exchange" and {"page", "_packed"} & set(node.schema().fieldNames())
+    )
+    assert shuffled == complete_clicks(clicks).count()
+
+
+def executed_nodes(node):
+    """The nodes of a plan that has run, without what lies under a reused exchange."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from executed_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from executed_nodes(node.plan())
+    else:
+        yield node
+        for number in range(node.children().size()):
+            yield from executed_nodes(node.children().apply(number))
+
+
 def test_the_watchlist_reaches_the_scan(spark, small_tables, explain):
     plan = explain(traffic.literal_url_watchlist(spark, small_tables))
     assert "In(url, [./basket,./closed,./pay,./start])" in plan

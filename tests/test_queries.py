@@ -11,6 +11,7 @@ from clicktide.plans import (
     ingest,
     journeys,
     keyed_logic,
+    live,
     recovery,
     relay,
     row_logic,
@@ -27,9 +28,11 @@ from tests.helpers import AS_IF_LARGE, assert_matches_sql
 STATED = [
     (cells.word_cell_upsert, cells.WORD_CELL_UPSERT_SQL),
     (cells.last_url_upsert, cells.LAST_URL_UPSERT_SQL),
+    (cells.enrich_click_stream, cells.CLICKS_WITH_THEME_SQL),
     (event_time.out_of_order_clicks, event_time.OUT_OF_ORDER_CLICKS_SQL),
     (event_time.click_timers, event_time.CLICK_TIMERS_SQL),
     (event_time.abandoned_basket_alerts, event_time.ABANDONED_BASKET_ALERTS_SQL),
+    (event_time.live_shop_alerts, event_time.LIVE_SHOP_ALERTS_SQL),
     (event_time.watermark_delay_tradeoff, event_time.WATERMARK_DELAY_TRADEOFF_SQL),
     (feeds.full_history_join, feeds.FULL_HISTORY_JOIN_SQL),
     (feeds.feed_interval_join, feeds.FEED_INTERVAL_JOIN_SQL),
@@ -47,13 +50,19 @@ STATED = [
     (journeys.concurrent_sessions, journeys.CONCURRENT_SESSIONS_SQL),
     (journeys.daily_retention, journeys.DAILY_RETENTION_SQL),
     (journeys.click_depth, journeys.CLICK_DEPTH_SQL),
+    (journeys.frequent_click_paths, journeys.FREQUENT_CLICK_PATHS_SQL),
     (journeys.checkout_reach_probability, journeys.CHECKOUT_REACH_PROBABILITY_SQL),
     (keyed_logic.page_change_events, keyed_logic.PAGE_CHANGE_EVENTS_SQL),
     (keyed_logic.url_view_firings, keyed_logic.URL_VIEW_FIRINGS_SQL),
     (keyed_logic.five_click_blocks, keyed_logic.FIVE_CLICK_BLOCKS_SQL),
     (keyed_logic.feed_latest_request, keyed_logic.FEED_LATEST_REQUEST_SQL),
+    (keyed_logic.feed_one_to_one_pairs, keyed_logic.FEED_ONE_TO_ONE_PAIRS_SQL),
+    (live.live_user_sessions, live.CLOSED_SESSIONS_SQL),
+    (live.live_feed_replies, live.PROMPT_REPLIES_SQL),
+    (live.page_silence_alerts, live.PAGE_SILENCE_ALERTS_SQL),
     (recovery.resume_after_failure, recovery.RESUME_AFTER_FAILURE_SQL),
     (recovery.restart_from_saved_point, recovery.RESTART_FROM_SAVED_POINT_SQL),
+    (recovery.rescale_from_saved_point, recovery.RESCALE_FROM_SAVED_POINT_SQL),
     (relay.click_file_stream, relay.CLICK_FILE_STREAM_SQL),
     (relay.filter_user_clicks, relay.FILTER_USER_CLICKS_SQL),
     (relay.click_time_columns, relay.CLICK_TIME_COLUMNS_SQL),
@@ -71,7 +80,9 @@ STATED = [
     (stream_sql.sql_visit_projection, stream_sql.VISIT_PROJECTION_SQL),
     (stream_sql.sql_user_url_count, stream_sql.USER_URL_COUNT_SQL),
     (stream_sql.user_count_changelog, stream_sql.USER_COUNT_CHANGELOG_SQL),
+    (stream_sql.custom_aggregate_changelog, stream_sql.USER_SUMMARY_CHANGELOG_SQL),
     (stream_sql.changelog_activity_histogram, stream_sql.CHANGELOG_ACTIVITY_HISTOGRAM_SQL),
+    (stream_sql.changelog_join, stream_sql.COUNTS_WITH_LAST_URL_SQL),
     (stream_sql.batch_stream_parity, stream_sql.BATCH_STREAM_PARITY_SQL),
     (topics.topic_consume, topics.TOPIC_CONSUME_SQL),
     (topics.topic_publish_users, topics.TOPIC_PUBLISH_USERS_SQL),
@@ -96,6 +107,7 @@ STATED = [
     (windows.late_correction_merge, windows.LATE_CORRECTION_MERGE_SQL),
     (windows.sliding_user_counts, windows.SLIDING_USER_COUNTS_SQL),
     (windows.user_sessions, windows.USER_SESSIONS_SQL),
+    (windows.stream_window_accumulator, windows.WINDOW_URL_CHANGES_SQL),
     (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
     (words.stream_word_count, words.STREAM_WORD_COUNT_SQL),
     (words.document_word_count, words.DOCUMENT_WORD_COUNT_SQL),

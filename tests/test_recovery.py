@@ -9,10 +9,29 @@ from queue import Queue
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicktide.jobs import custom, ingest, recovery, running, sql, timers, traffic, windows
-from clicktide.plans.keyed_logic import BLOCK_TIMES, view_counters
+from clicktide.jobs import (
+    alerts,
+    changelogs,
+    custom,
+    ingest,
+    live,
+    recovery,
+    running,
+    sql,
+    timers,
+    traffic,
+    windows,
+)
+from clicktide.jobs.feeds import join_histories, join_within, report_timeouts
+from clicktide.plans.keyed_logic import (
+    BLOCK_TIMES,
+    FIRST_COME_FIRST_SERVED,
+    LATEST_REQUEST,
+    view_counters,
+)
+from clicktide.plans.windows import URL_CHANGES
 from clicktide.streaming.runs import StreamRun
-from tests.helpers import bag, in_order, numbered
+from tests.helpers import Stream, bag, in_order, numbered
 
 CLICKS = numbered(zip("aabaabaa", "xyxxxyyx", [5, 700_000, 9, 5, 5, 8, 1_300_000, 700_001]))
 
@@ -26,6 +45,23 @@ JOBS = {
     "copies": ingest.drop_resent_clicks,
     "blocks": partial(custom.accumulate_click_blocks, logic=BLOCK_TIMES),
     "own timers": partial(custom.process_with_timers, keys=["url"], logic=view_counters(10)),
+    "top lists": traffic.sliding_top_urls,
+    "alerts": partial(alerts.publish_alerts, least_views=1),
+    "accumulators": partial(windows.accumulate_in_windows, logic=URL_CHANGES),
+    "live sessions": live.live_sessions,
+    "compaction": partial(ingest.compact_clicks, every_batches=1),
+    "own aggregate": partial(
+        changelogs.aggregate_changes, group_by=["url"], aggregates=["COUNT(DISTINCT ts_ms) AS n"]
+    ),
+}
+
+FEED_JOBS = {
+    "whole history": join_histories,
+    "interval": join_within,
+    "timeouts": report_timeouts,
+    "reruns": partial(custom.process_feeds, logic=LATEST_REQUEST, result_id=["right_seq"]),
+    "lists": partial(custom.process_feed_arrivals, logic=FIRST_COME_FIRST_SERVED, block_turns=2),
+    "state store": live.live_replies,
 }
 
 
@@ -39,6 +75,16 @@ def test_a_batch_that_is_run_again_changes_nothing(spark, stream, job):
     assert bag(job(spark, stream.run())) == once
 
 
+@pytest.mark.parametrize("job", FEED_JOBS.values(), ids=FEED_JOBS)
+def test_a_batch_of_two_feeds_that_is_run_again_changes_nothing(spark, feeds, job):
+    feeds.add([(0, "a", "web", 1), (1, "b", "web", 2), (2, "c", "web", 2)], [(0, "a", "done", 3)])
+    feeds.add([(3, "a", "web", 3)], [(1, "b", "done", 4), (2, "a", "done", 5)])
+    once = bag(feeds.run(spark, job))
+    feeds.requests.forget_last_commit()
+    assert once
+    assert bag(feeds.run(spark, job)) == once
+
+
 def test_a_crash_between_saving_state_and_writing_output_counts_nothing_twice(
     spark, stream, monkeypatch
 ):
@@ -80,19 +126,45 @@ def test_the_drill_really_fails_and_hides_no_other_failure(spark, stream, monkey
 def test_a_saved_point_starts_many_runs_that_skip_the_input_before_it(spark, stream):
     saved_point = str(stream.folder / "saved")
     stream.add(CLICKS[:4])
-    recovery.count_clicks(spark, stream.run(), save_to=saved_point)
+    recovery.count_clicks(spark, stream.run())
+    recovery.save_point(spark, stream.run(), saved_point)
     # Made up for the test: reading the first file again would now fail.
     (stream.source / "1.parquet").write_text("no longer Parquet")
     stream.add(CLICKS[4:])
 
-    for name in ("second", "third"):
+    for name, partitions in (("second", 1), ("third", 2)):
         folder = stream.folder / name
         run = replace(stream.run(), output=f"{folder}/output", checkpoint=f"{folder}/checkpoint")
-        counts = recovery.count_clicks(spark, run, start_from=saved_point)
+        counts = recovery.restart(spark, run, recovery.count_clicks, saved_point, partitions)
+        assert len(list(folder.glob("output/_changes/batch_id=0/part-*"))) == partitions
         assert dict(counts.collect()) == {"a": 6, "b": 2}
     assert dict(recovery.saved_counts(spark, saved_point).collect()) == {"a": 3, "b": 1}
 
 
+def test_a_saved_point_keeps_open_windows_timers_and_event_time(spark, tmp_path):
+    job, saved_point = JOBS["own timers"], str(tmp_path / "saved")
+    whole, halves = Stream(tmp_path / "whole"), Stream(tmp_path / "halves")
+    whole.add(CLICKS)
+    halves.add(CLICKS[:4])
+    before = bag(job(spark, halves.run()))
+    recovery.save_point(spark, halves.run(), saved_point)
+    halves.add(CLICKS[4:])
+
+    uninterrupted = bag(job(spark, whole.run(end_of_input=True)))
+    for partitions in (2, 11):
+        places = (f"{tmp_path}/{partitions}/{place}" for place in ("output", "checkpoint"))
+        run = StreamRun(str(halves.source), *places, end_of_input=True)
+        after = bag(recovery.restart(spark, run, job, saved_point, partitions))
+        assert before + after == uninterrupted
+
+
+def test_a_job_in_the_state_store_has_no_saved_point(spark, stream):
+    stream.add(CLICKS)
+    running.current_leader(spark, stream.run())
+    with pytest.raises(ValueError, match="state store"):
+        recovery.save_point(spark, stream.run(), str(stream.folder / "saved"))
+
+
 def test_a_retry_needs_none_of_the_expirable_folders(spark, stream):
     for first in range(0, len(CLICKS), 2):
         stream.add(CLICKS[first : first + 2])

@@ -43,7 +43,7 @@ def test_counts_survive_snapshots_and_the_narrowing_of_large_state(spark, stream
         stream.add(clicks[first : first + 2])
     counts = [row[2] for row in in_order(running.running_counts(spark, stream.run()), "seq")]
     assert counts == [users[: seq + 1].count(user_id) for seq, user_id in enumerate(users)]
-    assert list(stream.checkpoint.glob("carried/totals/snapshots/batch_id=*"))
+    assert list(stream.checkpoint.glob("carried/totals/_snapshots/batch_id=*"))
 
 
 def test_the_stored_leader_follows_the_input(spark, stream):

@@ -1,5 +1,7 @@
 """Folders and tables take every batch exactly once."""
 
+import shutil
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,8 @@ from clicktide.sinks.folders import BatchFolder
 from clicktide.sinks.retention import superseded
 from clicktide.sinks.tables import counter_table, upsert_table
 from clicktide.sources.literals import literal_rows
+from clicktide.streaming import history
+from clicktide.streaming.runs import Batch
 
 SCHEMA = "key string, amount bigint"
 
@@ -72,14 +76,48 @@ def test_snapshots_are_taken_unasked_and_keep_the_past_readable(spark, tmp_path,
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
+    shared = spark.conf.get(storage.SHARED_FOLDER, f"file:{tempfile.gettempdir()}")
     with storage.temporary_folder(spark, "test") as folder:
-        shared = spark.conf.get(storage.SHARED_FOLDER, spark.sparkContext.getCheckpointDir())
         assert folder.startswith(shared)
         assert storage.exists(spark, folder)
     assert not storage.exists(spark, folder)
     assert storage.exists(spark, shared)
 
 
+def test_stages_go_when_released_or_when_their_block_ends(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(storage, "_shared_folder", lambda _: str(tmp_path))
+    with storage.Stages("test") as stages:
+        first = stages.store(rows(("a", 1)))
+        second = stages.store(first)
+        stages.release(first)
+        assert len(list(tmp_path.iterdir())) == 1
+        assert second.collect() == [("a", 1)]
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_finished_table_takes_repeats_but_no_new_changes(spark, tmp_path, rows):
+    table = counter_table(spark, str(tmp_path), SCHEMA, ["key"])
+    for _ in range(2):
+        table.apply(rows(("a", 1)), 0)
+        assert table.finish().collect() == [("a", 1)]
+    with pytest.raises(ValueError, match="after the end of input"):
+        table.apply(rows(("a", 1)), 1)
+
+
+def test_a_history_is_read_from_few_folders_and_spares_the_rest(spark, stream, rows, monkeypatch):
+    monkeypatch.setattr(history, "FAN_IN", 3)
+    for batch_id in range(11):
+        with Batch(rows(("a", batch_id)), batch_id, stream.run()) as batch:
+            kept = history.History(batch, "rows", batch.rows.schema, "amount")
+            kept.add(batch.rows)
+            earlier = kept.earlier()
+        for path in superseded(spark, str(stream.checkpoint)):
+            shutil.rmtree(path)
+        assert sorted(row.amount for row in earlier.collect()) == list(range(batch_id))
+    assert len({Path(file).parent for file in earlier.inputFiles()}) == 2
+    assert len(list(stream.checkpoint.glob("carried/rows/*/batch_id=*"))) == 3
+
+
 def test_nothing_is_published_over_what_exists(spark, tmp_path):
     note = str(tmp_path / "note")
     storage.write_note(spark, note, {"kept": True})

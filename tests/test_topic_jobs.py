@@ -79,6 +79,18 @@ def test_a_kafka_place_becomes_connector_options():
     }
 
 
+def test_commits_become_starting_offsets_and_filters_of_the_scan(spark, stream, configure, capsys):
+    starts = topics.starting_offsets("clicks", 3, {0: 7, 2: 9})
+    assert json.loads(starts) == {"clicks": {"0": 7, "1": -1, "2": 9}}
+
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    stream.add([record(6, "a"), record(7, "b"), record(1, "c", partition=1)], RECORDS)
+    due = spark.read.parquet(str(stream.source)).where(topics.from_offsets([(0, 7), (2, 9)]))
+    due.explain()
+    assert "GreaterThanOrEqual(msg_offset,7)" in capsys.readouterr().out
+    assert sorted(row.msg_offset for row in due.collect()) == [1, 7]
+
+
 def test_connector_rows_are_converted_both_ways(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, "

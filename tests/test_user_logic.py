@@ -3,10 +3,10 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from clicktide.jobs import custom
-from clicktide.operators.keyed_logic import KeyedLogic, results, run_keyed
+from clicktide.operators.keyed_logic import KeyedLogic, TwoInputLogic, results, run_keyed
 from clicktide.operators.user_logic import (
     Accumulator,
     LifecycleMap,
@@ -16,6 +16,7 @@ from clicktide.operators.user_logic import (
     process_windows,
     reduce_by_key,
 )
+from clicktide.plans.keyed_logic import FIRST_COME_FIRST_SERVED, view_counters
 from clicktide.sources.literals import literal_rows
 from clicktide.sources.tables import CLICKS
 from tests.helpers import in_order, numbered
@@ -66,13 +67,21 @@ def test_set_up_and_tear_down_frame_a_task_even_if_it_fails(spark, tmp_path):
 
 def test_a_fold_in_pieces_keeps_the_order(letters, as_if_large):
     rows, frame = letters
-    folded = reduce_by_key(
-        frame, ["user_id"], "seq", lambda held, new: held._replace(url=held.url + new.url)
-    )
+
+    def spell(held, new):
+        return held._replace(url=held.url + new.url)
+
+    folded = reduce_by_key(frame, ["user_id"], "seq", spell, associative=True)
     expected = {user: "".join(row[2] for row in rows if row[1] == user) for user in (None, "b")}
     assert dict(folded.select("user_id", "url").collect()) == expected
 
 
+def test_a_large_key_is_not_split_unless_that_is_declared(spark):
+    rows = spark.range(200_000).selectExpr("0 AS key", "id AS seq", "1 AS c")
+    folded = reduce_by_key(rows, ["key"], "seq", lambda held, _: held._replace(c=held.c + 1))
+    assert folded.first().c == 200_000
+
+
 def test_a_rule_that_is_not_associative_is_folded_strictly_in_order(spark, stream, as_if_large):
     clicks = numbered(("a", "u", ts_ms) for ts_ms in range(1, 41))
     stream.add(clicks[:20])
@@ -159,3 +168,41 @@ def test_a_timer_wakes_an_idle_key_and_may_set_another(spark, stream):
     logic = KeyedLogic(on_row, "now_ms bigint, time_ms bigint", on_timer)
     fired = custom.process_with_timers(spark, stream.run(end_of_input=True), ["user_id"], logic)
     assert in_order(fired, "time_ms") == [(10, 3), (20, 4), (30, None)]
+
+
+def test_only_a_hot_key_is_shared_among_several_states(spark, stream, as_if_large):
+    stream.add(numbered([("a", "hot", 0)] * 100 + [("a", "cold", 0)] * 5))
+    custom.process_with_timers(spark, stream.run(), ["url"], view_counters(10), ["views"])
+    states = spark.read.parquet(f"{stream.run().state_path('keyed')}/_changes/batch_id=0")
+    per_url = dict(states.groupBy("url").count().collect())
+    assert per_url["cold"] == 1 and per_url["hot"] > 8
+
+
+@pytest.mark.parametrize("overwrites", [None, "side = 'left'"])
+def test_a_late_request_withdraws_what_was_said_in_its_absence(spark, feeds, overwrites):
+    def on_request(row, asked):
+        asked.value = True
+
+    def on_reply(row, asked):
+        if not asked.value:
+            yield (row.seq,)
+
+    orphans = TwoInputLogic(on_request, on_reply, "seq bigint", overwrites)
+    feeds.add(replies=[(0, "k", "done", 1), (1, "k", "done", 9), (2, None, "done", 9)])
+    feeds.add(requests=[(0, "k", "web", 5)])
+    feeds.add(replies=[(3, "k", "done", 20)])
+    reported = feeds.run(spark, custom.process_feeds, logic=orphans, result_id=["seq"])
+    assert in_order(reported, "seq") == [(0,), (2,)]
+
+
+def test_lists_are_carried_and_each_feed_keeps_its_own_order(spark, feeds):
+    def outcomes():
+        pairs = feeds.run(spark, custom.process_feed_arrivals, logic=FIRST_COME_FIRST_SERVED)
+        return in_order(pairs.select("outcome", "left_seq", "right_seq"), "left_seq")
+
+    feeds.add(requests=[(70, "k", "web", 0), (71, "k", "web", 0)])
+    feeds.add(replies=[(1, "k", "done", 0)])
+    assert outcomes() == [("paired", 70, 1)]
+    feeds.add(requests=[(69, "k", "web", 0)])
+    with pytest.raises(StreamingQueryException, match="seq 69 came after 71"):
+        outcomes()

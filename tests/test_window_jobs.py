@@ -1,12 +1,18 @@
 """When windows close, timers fire and clicks are late, on short streams."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicktide.jobs import timers, traffic, windows
-from tests.helpers import bag, in_order, numbered
+from clicktide.jobs import alerts, timers, traffic, windows
+from clicktide.operators.user_logic import together
+from clicktide.plans.windows import CLICK_COUNT
+from tests.helpers import Stream, bag, in_order, numbered
 
 EIGHT_CLICKS = numbered(
     [
@@ -66,7 +72,7 @@ def test_a_window_is_published_once_it_closes_and_then_leaves_the_state(spark, s
     stream.add(at(15_000, 2_000, 10_000, first_seq=3))
     assert published() == [("a", 0, 10_000, 2)]
 
-    held = spark.read.parquet(f"{stream.run().state_path('held')}/snapshots/batch_id=1")
+    held = spark.read.parquet(f"{stream.run().state_path('held')}/_snapshots/batch_id=1")
     assert held.collect() == [("a", 10_000, 20_000, 3)]
     assert spark.read.parquet(str(stream.output / "late")).select("seq").collect() == [(4,)]
 
@@ -86,7 +92,66 @@ def test_a_late_click_adds_to_its_one_page_view_row(spark, stream):
     views = traffic.page_views(spark, stream.run(end_of_input=True))
     expected = {-10_000: 1, 0: 2, 10_000: 1, 10**9: 1}
     assert dict(views.select("window_start_ms", "views").collect()) == expected
-    assert spark.read.parquet(str(stream.output / "snapshots")).count() == 4
+    for recursive in (False, True):
+        stored = spark.read.parquet(str(stream.output), recursiveFileLookup=recursive)
+        assert bag(stored.select(*views.columns)) == bag(views)
+
+
+def test_late_corrections_keep_the_late_clicks_themselves(spark, stream):
+    stream.add(at(5, 600_000))
+    stream.add(at(7, first_seq=2))
+    counts = windows.correct_with_late_clicks(spark, stream.run())
+    assert counts.collect() == [("a", 0, 600_000, 1, 1, 2)]
+    late = spark.read.parquet(str(stream.output / "late")).drop("batch_id")
+    assert late.collect() == [(2, "a", "u", 7, 600_000)]
+
+
+@pytest.mark.parametrize("logic", [CLICK_COUNT, replace(CLICK_COUNT, merge=None)])
+def test_an_open_window_is_one_accumulator_and_closes_like_a_count(spark, stream, logic):
+    stream.add(at(1, 2, 3))
+    stream.add(at(4, 5, 11, 6, 12, first_seq=3))
+    stream.add(at(13, first_seq=8))
+    job = partial(windows.accumulate_in_windows, spark, logic=together(logic), window_ms=10)
+    assert job(stream.run()).collect() == [("a", 0, 10, 5)]
+    held = spark.read.parquet(f"{stream.run().state_path('held')}/_snapshots/batch_id=2")
+    assert [row[:3] for row in held.collect()] == [("a", 10, 20)]
+    assert bag(job(stream.run(end_of_input=True))) == {("a", 0, 10, 5): 1, ("a", 10, 20, 3): 1}
+
+
+@pytest.mark.parametrize(
+    "job, folder, subject",
+    [
+        (traffic.traffic_spikes, "_changes/", "./basket"),
+        (timers.alert_abandoned_baskets, "_changes/", "a"),
+        (alerts.publish_alerts, "", "spike"),
+    ],
+    ids=["spikes", "baskets", "final alerts"],
+)
+def test_an_alert_can_be_read_while_its_job_still_runs(spark, stream, job, folder, subject):
+    stream.add([*at(1, 2, 3, 4, 5, url="./basket"), (5, "b", "./basket", 700_000)])
+    published = stream.output / f"{folder}batch_id=0"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, stream.run(interval="100 milliseconds"))
+        try:
+            while not published.exists() and not running.done():
+                time.sleep(0.1)
+            subjects = {row[0] for row in spark.read.parquet(str(published)).collect()}
+            assert subject in subjects and "b" not in subjects and not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
+def test_late_views_move_a_spike_in_the_table_but_not_a_final_alert(spark, tmp_path):
+    revised, final = Stream(tmp_path / "revised"), Stream(tmp_path / "final")
+    for stream in (revised, final):
+        stream.add(at(*range(60_000, 60_005), 120_000))
+        stream.add(at(*range(5), 10**7, first_seq=6))
+    assert traffic.traffic_spikes(spark, revised.run()).collect() == [("u", 0, 5, 0)]
+    assert alerts.publish_alerts(spark, final.run()).collect() == [("spike", "u", 119_999, 5)]
+    held = spark.read.parquet(f"{final.run().state_path('views')}/_snapshots/batch_id=1")
+    assert held.count() == 1
 
 
 def test_a_late_click_joins_two_sessions(spark, stream):
