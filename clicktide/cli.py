@@ -10,7 +10,7 @@ import inspect
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,14 +18,17 @@ from clicktide import jobs, plans
 from clicktide.streaming.runs import StreamRun
 
 
+def functions_of(module: types.ModuleType) -> Iterator[Callable]:
+    """The module's public functions that take a Spark session first."""
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        own = function.__module__ == module.__name__ and not name.startswith("_")
+        if own and next(iter(inspect.signature(function).parameters)) == "spark":
+            yield function
+
+
 def entry_points(package: types.ModuleType) -> Iterator[Callable]:
-    """The package's public functions that take a Spark session first."""
     for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == module.__name__ and not name.startswith("_")
-            if own and next(iter(inspect.signature(function).parameters)) == "spark":
-                yield function
+        yield from functions_of(importlib.import_module(found.name))
 
 
 def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
@@ -56,29 +59,35 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **how)
 
 
+def add_commands(parser: argparse.ArgumentParser, functions: Iterable[Callable]) -> None:
+    commands = parser.add_subparsers(required=True, metavar="NAME")
+    for function in functions:
+        about = inspect.getdoc(function)
+        command = commands.add_parser(
+            function.__name__, help=about.splitlines()[0], description=about
+        )
+        for parameter in _parameters(function):
+            _add_option(command, parameter)
+        command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
+        command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
+        command.set_defaults(function=function)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicktide", description=__doc__.splitlines()[0])
     kinds = parser.add_subparsers(required=True)
     for kind, package in (("job", jobs), ("query", plans)):
         group = kinds.add_parser(kind, help=package.__doc__.splitlines()[0])
-        commands = group.add_subparsers(required=True, metavar="NAME")
-        for function in entry_points(package):
-            about = inspect.getdoc(function)
-            command = commands.add_parser(
-                function.__name__, help=about.splitlines()[0], description=about
-            )
-            for parameter in _parameters(function):
-                _add_option(command, parameter)
-            command.add_argument(
-                "--save", metavar="FOLDER", help="write the result to a new folder"
-            )
-            command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
-            command.set_defaults(function=function)
+        add_commands(group, entry_points(package))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    execute(build_parser().parse_args(argv))
+
+
+def execute(command: argparse.Namespace) -> None:
+    arguments = vars(command)
     function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
     if "run" in inspect.signature(function).parameters:
         fields = {field.name: arguments.pop(field.name) for field in dataclasses.fields(StreamRun)}
