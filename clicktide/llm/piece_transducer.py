@@ -14,8 +14,10 @@ Composing a text with them gives an acyclic lattice, and the encoding is its sho
 tropical semiring. The lattices of many inputs are solved together, position by position.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,6 +34,8 @@ SPACE_MARK = "\u2581"
 
 _NEVER = np.iinfo(np.int32).max
 _LATTICE_BYTES = 1 << 17
+_LONGEST_WORD = 1_024
+_CACHED_WEIGHTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,7 @@ class Lexicon:
         self.transitions = pd.Index(list(transitions))
         self.outputs = np.array([outputs.get(n, -1) for n in range(len(transitions))])
         self.byte_ids = np.array(byte_ids)
+        self.longest_piece = max(len(piece.encode()) for piece in pieces)
 
     def cut_points(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The places that no arc can span. All paths pass them, so the parts are independent."""
@@ -108,6 +113,20 @@ class Lexicon:
         places = arrays.ranges(unknown, unknown_bytes[unknown])
         return Arcs(*map(np.append, arcs, (places, places + 1, self.byte_ids[data[places]])))
 
+    def arcs_in_order(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The arcs of one long input by their start, composed a stretch at a time."""
+        first = 0
+        while first < len(data):
+            stop = first + _LATTICE_BYTES
+            while stop < len(data) and data[stop] & 0xC0 == 0x80:
+                stop += 1
+            stretch = data[first : stop + self.longest_piece]
+            arcs = np.array(self.compose(stretch, np.array([0, len(stretch)])))
+            arcs[:2] += first
+            own = arcs[:, arcs[0] < stop]
+            yield from zip(*own[:, own[0].argsort()].tolist())
+            first = stop
+
 
 class UnigramGrammar:
     def __init__(self, scores: np.ndarray, pieces: Mapping[str, int], byte_ids: Sequence[int]):
@@ -218,11 +237,38 @@ class PieceTransducer:
         data, offsets = arrays.flat_bytes(self.normaliser.apply(texts))
         cuts = self.lexicon.cut_points(data, offsets)
         parts = arrays.binary_array(data, cuts).dictionary_encode()
-        solved = arrays.in_slices(self._shortest_paths, parts.dictionary, _LATTICE_BYTES)
-        paths = solved.take(parts.indices)
+        paths = self._solve(parts.dictionary).take(parts.indices)
         ends = paths.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(ends, paths.values, mask=texts.is_null())
 
+    def _solve(self, parts: pa.Array) -> pa.Array:
+        """Each part's shortest path. Words are solved together, and freak long runs one by one."""
+
+        @lru_cache(_CACHED_WEIGHTS)
+        def weight(previous: int, piece: int) -> float:
+            return self.grammar.weights(np.array([previous]), np.array([piece])).item()
+
+        is_long = pc.binary_length(parts).to_numpy() > _LONGEST_WORD
+        together = arrays.in_slices(self._shortest_paths, parts.filter(~is_long), _LATTICE_BYTES)
+        runs = (np.frombuffer(part.as_py(), np.uint8) for part in parts.filter(is_long))
+        alone = pa.array([self._long_path(run, weight) for run in runs], together.type)
+        return pa.concat_arrays([together, alone]).take(is_long.argsort(kind="stable").argsort())
+
+    def _long_path(self, data: np.ndarray, weight: Callable[[int, int], float]) -> list[int]:
+        """``_shortest_paths`` for one input, arc by arc, without ever holding its whole lattice."""
+        distance = array("d", [0.0]) + array("d", [np.inf]) * len(data)
+        last_piece = array("i", [len(self.surfaces)]) * len(distance)
+        came_from = array("i", [0]) * len(distance)
+        for start, stop, piece in self.lexicon.arcs_in_order(data):
+            offer = distance[start] + weight(last_piece[start], piece)
+            if offer < distance[stop]:
+                distance[stop], last_piece[stop], came_from[stop] = offer, piece, start
+        path, state = [], len(data)
+        while state:
+            path.append(last_piece[state])
+            state = came_from[state]
+        return path[::-1]
+
     def _shortest_paths(self, parts: pa.Array) -> pa.Array:
         """The pieces on each input's shortest path.
 

@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from clicktide.llm import queries
+from clicktide.llm import piece_transducer, queries
 from clicktide.llm.piece_transducer import SPACE_MARK, PieceTransducer
 from clicktide.llm.tokenization import DEFAULT_MODEL, Tokenizer
 from tests.llm import samples
@@ -38,6 +38,12 @@ def test_shortest_paths_are_the_librarys_encodings(tokenizer):
     assert tokenizer.transducer.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def test_runs_without_a_place_to_cut_are_encoded_stretch_by_stretch(tokenizer, monkeypatch):
+    monkeypatch.setattr(piece_transducer, "_LATTICE_BYTES", 1_001)
+    texts = ["a" * 200_001, "x", " " * 5_000, "то" * 3_000, "theanthere" * 500]
+    assert tokenizer.transducer.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 def test_decoding_equals_the_librarys(tokenizer):
     encoded = LIBRARY.encode(hard_texts(3_000))
     id_lists = [*encoded, *([1, *ids, 2] for ids in encoded), [0, 300], [3 + 0xC3], [3 + 0x20]]
