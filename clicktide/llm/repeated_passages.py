@@ -180,11 +180,14 @@ def _cut_pieces(
         row = np.searchsorted(offsets[:-1], starts, "right") - 1
         stops = np.minimum(np.append(starts[1:], len(data)), offsets[row + 1] - min_bytes + 1)
         starts, stops, row = (column[starts < stops] for column in (starts, stops, row))
+        anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+        is_cut = _needed_cuts(starts, anchors, row, min_bytes)
+        starts, anchors, row = starts[is_cut], anchors[is_cut], row[is_cut]
+        stops = stops[np.roll(is_cut, -1)]
 
         view = memoryview(data)
         spans = zip(starts.tolist(), (stops + min_bytes - 1).tolist())
         digests = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans], np.uint64)
-        anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
         doc_ids, bases = (passages[name].to_numpy()[row] for name in _PASSAGE)
         shift = bases - offsets[row]
         hashes = anchors.view(np.int64), digests.view(np.int64)
@@ -194,6 +197,17 @@ def _cut_pieces(
     return arrays.gathered(map(pieces, slices), [*_PASSAGE, "start", "stop", "anchor", "digest"])
 
 
+def _needed_cuts(
+    starts: np.ndarray, anchors: np.ndarray, passages: np.ndarray, min_bytes: int
+) -> np.ndarray:
+    """Thin out the cuts in periodic text, where one anchor starts a piece every few bytes.
+
+    The first two pieces of such a run stay apart, which shows that their anchor is shared.
+    """
+    opens_run = arrays.run_starts(anchors) | arrays.run_starts(passages)
+    return opens_run | np.roll(opens_run, 1) | arrays.run_starts(starts // min_bytes)
+
+
 def _anchor_changes(
     data: np.ndarray, width: int, anchor_width: int
 ) -> tuple[np.ndarray, np.ndarray]:

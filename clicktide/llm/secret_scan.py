@@ -75,7 +75,7 @@ WEAK_KINDS = (
     Kind(
         "linked_endpoint",
         ENDPOINT,
-        rf"(?:://|(?i:host|server|endpoint){_IS}(?:[a-z]+://)?)(?:[^\s/@]*@)?"
+        rf"(?:://|(?i:host|server|endpoint){_IS}(?:[a-z]+://)?)(?:[^\s/@]{{1,256}}@)?"
         r"(?P<span>[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)",
         needs=(SECRET,),
     ),

@@ -88,5 +88,6 @@ def _in_repeated_windows(words: Tokens) -> np.ndarray:
     repeated = pa.array(ordered[~arrays.run_starts(ordered)])
     starts = np.flatnonzero(np.asarray(pc.is_in(windows, repeated)))
     covered = np.zeros(len(values), bool)
-    covered[starts[:, None] + np.arange(REPEAT_WINDOW)] = True
+    for step in range(REPEAT_WINDOW):
+        covered[starts + step] = True
     return arrays.sums(covered, words.offsets)

@@ -83,6 +83,12 @@ def test_odd_rows_and_boilerplate_across_many_small_shards(spark, as_if_large):
     assert in_order(found, "doc_id") == list(brute_force(texts, 32))
 
 
+def test_a_long_periodic_text_goes_and_a_single_window_stays(spark):
+    texts = ["a" * 2_000_000 + "end", "b" * 399, "b" * 401, "c" * 400]
+    found = remove_repeats(samples.corpus(spark, texts).coalesce(1)).select("doc_id", "kept")
+    assert in_order(found, "doc_id") == list(enumerate([b"end", b"b" * 399, b"", b"c" * 400]))
+
+
 def test_an_empty_table(spark):
     found = remove_repeats(samples.corpus(spark, []))
     assert found.columns == ["doc_id", "n_bytes", "removed", "kept"] and found.isEmpty()

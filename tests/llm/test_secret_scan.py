@@ -56,6 +56,7 @@ def test_the_query_keeps_every_plain_finding(spark, tmp_path):
     parts += ["AKIA", "ABCDEF", "password=", "user=", TOKEN]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3_000)]
     texts += [*samples.ODD_TEXTS, f"{prose(1, 100_000)} {ACCESS}", "f" * 200_000]
+    texts += [ACCESS + " " * 300 + "host=" * 100_000]
     write_table(tmp_path / "documents.parquet", list(enumerate(texts)), samples.TEXTS)
     found = by_id(queries.secret_findings(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
