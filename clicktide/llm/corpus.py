@@ -38,3 +38,11 @@ def verdicts(labels: DataFrame) -> DataFrame:
     """Whether each document with a ``quality`` is ``good``. Of two labels the worse holds."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("quality"))
     return known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+
+
+def drawn(stored: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """A uniform draw of at most so many rows, which does not depend on their partitioning."""
+    lot = F.xxhash64(*stored.columns, F.lit(seed))
+    # Without this filter every task would hand in that many rows of its own.
+    share = (1.1 * size + 100) / max(stored.count(), 1)
+    return stored.where(lot < (2 * share - 1) * 2.0**63).orderBy(lot).limit(size)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import storage
-from clicktide.llm.corpus import verdicts
+from clicktide.llm.corpus import drawn, verdicts
 from clicktide.llm.text_statistics import ratios, with_statistics
 from clicktide.operators.skew import lookup
 
@@ -85,8 +85,7 @@ class TextModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, most_rows: int) -> "TextModel":
-        drawn = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(most_rows)
-        table = drawn.select(F.col("good").cast("double"), *ratios()).toArrow()
+        table = drawn(labelled, most_rows).select(F.col("good").cast("double"), *ratios()).toArrow()
         good, *features = (column.to_numpy() for column in table.columns)
         if not len(good):
             return cls([0.0] * len(features), 0.0, 0.0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import storage
-from clicktide.llm.corpus import verdicts
+from clicktide.llm.corpus import drawn, verdicts
 from clicktide.llm.isolation_forest import IsolationForest
 from clicktide.llm.text_statistics import ratios, with_statistics
 
@@ -42,7 +42,8 @@ def judge_documents(
     with storage.Stages("quality-rules") as stages:
         counted = with_statistics(docs, "doc_id").withColumn("base_failed", base_failed)
         labelled = stages.store(counted.join(verdicts(labels), "doc_id", "left"))
-        points = _draw(labelled.where("good AND NOT base_failed"), training_rows, seed)
+        normal = drawn(labelled.where("good AND NOT base_failed"), training_rows, seed)
+        points = np.reshape(normal.select(*ratios()).collect(), (-1, len(ratios())))
         forest = IsolationForest.grow(points, trees, tree_rows, seed)
         scored = storage.materialize(labelled.withColumn("anomaly_score", forest.score(ratios())))
     threshold = calibrate(scored.where("NOT base_failed AND good IS NOT NULL"), good_weight)
@@ -50,13 +51,6 @@ def judge_documents(
     return scored.select(*counted.columns, kept.alias("kept"), "anomaly_score")
 
 
-def _draw(counted: DataFrame, size: int, seed: int) -> np.ndarray:
-    """The ratios of a uniform draw of rows, which does not depend on how they are partitioned."""
-    at_random = F.xxhash64(*counted.columns, F.lit(seed))
-    drawn = counted.orderBy(at_random).limit(size).select(*ratios())
-    return np.array(drawn.collect()).reshape(-1, len(drawn.columns))
-
-
 def calibrate(labelled: DataFrame, good_weight: float) -> float:
     """The highest ``anomaly_score`` to keep, from a histogram of all rows with a ``good`` label."""
     step = F.ceil(F.col("anomaly_score") * _THRESHOLD_STEPS)
