@@ -109,10 +109,17 @@ class Mixture:
     sources: DataFrame
     schedule: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The mix itself: all columns, ``shard`` and ``shard_order``, sorted shard by shard."""
-        taken = lookup(self.docs.drop("shard", "shard_order"), self.schedule, ["doc_id"], "inner")
-        return taken.repartition("shard").sortWithinPartitions("shard", "shard_order")
+    def documents(self, shard_column: str | None = "shard") -> DataFrame:
+        """The mix itself, shard by shard in shuffled order, with all columns of the documents.
+
+        The shard's number is put in ``shard_column``, unless that is ``None``.
+        """
+        rows = self.docs.select("doc_id", F.struct("*").alias("row"))
+        taken = lookup(rows, self.schedule, ["doc_id"], "inner")
+        if shard_column:
+            taken = taken.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
+        placed = taken.repartition("shard").sortWithinPartitions("shard", "shard_order")
+        return placed.select("row.*")
 
     def report(self) -> DataFrame:
         """Per document: ``size``, its ``source_size`` and ``target``, and the words ``taken``."""

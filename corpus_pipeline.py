@@ -47,9 +47,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to as many words as there are; a document appears up to three times."""
-    mixed = plan_mixture(spread_if_few_files(docs), rotating_weights).documents()
-    return mixed.drop(*{"shard", "shard_order"} - set(docs.columns))
+    """Mix the sources to as many words as there are; a document appears up to three times.
+
+    Null is a source of its own. One row per id takes part, and texts without words go.
+    """
+    return plan_mixture(spread_if_few_files(docs), rotating_weights).documents(shard_column=None)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     labels = [(n, int(n < 42)) for n in range(0, 54, 2)]
     folder = write_corpus(tmp_path, [*rows, rows[5], (None, *rows[6][1:])], labels)
 
-    docs = samples.with_clashing_columns(DOCUMENTS.read(spark, folder), "kept", "size")
+    docs = samples.with_clashing_columns(DOCUMENTS.read(spark, folder), "kept", "size", "shard")
     columns, outputs = set(docs.columns), []
     for _, stage in corpus_pipeline.STAGES:
         assert set(docs.columns) == columns
@@ -40,6 +40,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     expected = {n: text.replace(PASSWORD, MASK) for n, text in enumerate(clean)}
     assert {row.doc_id: row.text for row in masked} == expected
     assert all(row.n_chars == len(row.text) and row.text == expected[row.doc_id] for row in mixed)
+    assert {(row.kept, row.size, row.shard) for row in mixed} == {("extra",) * 3}
     taken = Counter(row.doc_id for row in mixed)
     assert max(taken.values()) == 3
     assert Counter(row.doc_id for row in encoded if row.round_trip) == taken
