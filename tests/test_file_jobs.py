@@ -1,6 +1,7 @@
 """Relaying, loading, parsing and upserting."""
 
 import math
+import os
 import time
 from collections import Counter
 
@@ -31,6 +32,15 @@ def test_each_text_file_is_copied_once(spark, stream):
     assert lines == {'raw> a, "b"': 2, "raw> ": 1, "raw>   ": 1, "raw> c": 1}
 
 
+def test_a_file_beyond_the_greatest_age_is_not_taken(spark, stream):
+    stream.add_text("new")
+    os.utime(stream.source / "1.txt")
+    run = stream.run(max_file_age="7d")
+    relay.copy_lines(spark, run)
+    stream.add_text("ancient")
+    assert relay.copy_lines(spark, run).collect() == [("new",)]
+
+
 def test_a_followed_user_is_written_as_text(spark, stream):
     stream.add(numbered([("Mary", "./home", 1000), ("mary", "./cart", 2000), (None, "", 0)]))
     relay.follow_user(spark, stream.run(), "Mary")
