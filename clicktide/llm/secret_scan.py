@@ -118,7 +118,8 @@ def redact_secrets(text: Column | str, reach: int = REACH, mask: str = MASK) ->
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that may hold a finding, and None for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, _ANY_LEAD), texts, None).to_pylist()
+    has_lead = pc.match_substring_regex(texts, _ANY_LEAD).to_pylist()
+    return [texts[row].as_py() if found else None for row, found in enumerate(has_lead)]
 
 
 def _findings(texts: pa.Array, reach: int) -> pa.Array:
