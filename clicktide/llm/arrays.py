@@ -137,7 +137,10 @@ def text_function(
     """
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return in_slices(function, texts, most_bytes)
+        results = in_slices(function, texts, most_bytes)
+        # Workers outlive their tasks, and Arrow would keep what it has freed for all that time.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(over_slices, returns)
 
