@@ -16,8 +16,13 @@ from clicktide.session import is_local, unless_set
 SHARED_FOLDER = "spark.checkpoint.dir"
 DRAFT = "_draft-"
 
-# Shuffle files otherwise stay until a garbage collection happens to find them unused.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Applied while a stage is written, unless the user chose otherwise.
+_STAGE_SETTINGS = {
+    # Shuffle files otherwise stay until a garbage collection happens to find them unused.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _hadoop(spark: SparkSession, class_name: str):
@@ -180,7 +185,7 @@ class Stages:
     def store(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
         """Like ``materialize``; it also frees the shuffle files behind the rows."""
         spark = rows.sparkSession
-        with ExitStack() as cleanup, unless_set(spark, _FREE_SHUFFLES):
+        with ExitStack() as cleanup, unless_set(spark, _STAGE_SETTINGS):
             folder = cleanup.enter_context(temporary_folder(spark, self._purpose))
             stored = _written(rows, folder, reader)
             self._folders[stored] = cleanup.pop_all()
