@@ -153,6 +153,10 @@ class Timeline:
         """The columns whose equal values must meet in one task."""
         return [*self.keys, PIECE] if self.hot_keys or not self.keys else list(self.keys)
 
+    def then_by(self, *columns: str) -> "Timeline":
+        """Settle ties by more columns of any type, for forward scans. Tied rows share a piece."""
+        return replace(self, order=(*self.order, *columns))
+
     def reversed(self) -> "Timeline":
         """The same rows, last first, for aggregates over what is still to come."""
         pieces = self.pieces.withColumn(PIECE, -F.col(PIECE))
