@@ -16,9 +16,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.timeline import Timeline, total
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _LAST_TURN = 2**63 - 1
+# A long turn takes one place in its piece for every so many characters.
+_CHARS_PER_PLACE = 2_048
 
 
 def escape(text: Column) -> Column:
@@ -36,16 +40,15 @@ def format_conversations(
 
     Returns ``conv_id``, ``piece``, ``formatted`` and ``loss_spans``: the ``start`` and ``stop``,
     in code points, of each text of the trained role. A piece holds ``piece_turns`` consecutive
-    turn numbers, so an endless conversation is spread over tasks; any ordinary one is piece 0.
-    The pieces of a conversation, put together in order, are again a valid transcript.
+    turns, or fewer long ones, so an endless conversation is spread over tasks; any ordinary one
+    is piece 0. The pieces of a conversation, put together in order, are again a valid transcript.
 
-    A null text or role is empty, null turns come last, and null ids are one conversation. Rows
-    with the same turn number all stay, ordered by role and text. Other columns are ignored.
+    Turn numbers only give the order. A null text or role is empty, null turns come last, and
+    null ids are one conversation. Rows with the same turn number all stay, ordered by role and
+    text. Other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-    turn = F.struct(number, *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    piece = F.call_function("div", number, F.lit(piece_turns)).alias("piece")
-    ordered = turns.groupBy("conv_id", piece).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    ordered = _in_pieces(turns, piece_turns).groupBy("conv_id", "piece").agg(in_order)
     segments = F.transform(_messages(F.col("turns")), lambda each: _segments(each, trained_role))
     return ordered.withColumn("segments", F.flatten(segments)).select(
         "conv_id",
@@ -55,6 +58,21 @@ def format_conversations(
     )
 
 
+def _in_pieces(turns: DataFrame, piece_turns: int) -> DataFrame:
+    """Give each turn its ``piece``, by the places that the turns before it take."""
+    if piece_turns < 1:
+        raise ValueError("a piece must be allowed at least one turn")
+    rows = turns.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    places = F.greatest(F.ceil(F.length("text") / _CHARS_PER_PLACE), F.lit(1))
+    timeline = Timeline.of(rows, ["conv_id"], ["turn"]).then_by("role", "text")
+    placed = timeline.scan(taken=total(places).before()).rows
+    return placed.withColumn("piece", F.expr(f"zeroifnull(taken) div {piece_turns}"))
+
+
 def _messages(turns: Column) -> Column:
     """Fold ordered turns into messages of a ``role`` and its adjacent ``texts``."""
 
@@ -127,10 +145,10 @@ def audit_formatting(turns: DataFrame) -> DataFrame:
 
     Returns per conversation: ``n_turns``, ``turns_sha256`` (of each turn's role and text, both
     followed by a line feed), ``loss_chars`` and ``loss_sha256`` (of the trained text), and
-    ``formatted_chars``. A digest needs its whole conversation in one task, so the rows are
-    placed there from the start, and one shuffle serves both steps.
+    ``formatted_chars``. Pieces are formatted and read back apart; only the digests, which cannot
+    be computed in parts, bring a conversation's texts together.
     """
-    pieces = format_conversations(turns.repartition("conv_id"))
+    pieces = format_conversations(turns)
     read_back = F.struct(
         "piece",
         read_turns(F.col("formatted")).alias("turns"),

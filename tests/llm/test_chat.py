@@ -60,6 +60,32 @@ def test_a_long_conversation_is_cut_into_pieces_that_read_as_one(spark):
     assert audited(turns) == set(expected_digests(rows))
 
 
+def piece_sizes(turns, **options):
+    pieces = chat.format_conversations(turns, **options).orderBy("conv_id", "piece")
+    return [size for (size,) in pieces.select(F.size(chat.read_turns("formatted"))).collect()]
+
+
+def test_turn_numbers_only_give_the_order(spark):
+    rows = [(1, number, "user", "Hi") for number in (-5_000, 0, 1_741_000_000_000, None)]
+    (found,) = chat.format_conversations(literal_rows(spark, rows, TURNS)).collect()
+    assert (found.piece, found.formatted.count(chat.START)) == (0, 1)
+
+
+def test_pieces_stay_bounded_with_tied_numbers_and_long_texts(spark):
+    tied = [(1, None, "user", f"t{n % 7}") for n in range(25)]
+    long = [(2, n, "assistant", "x" * 10_000) for n in range(5)]
+    turns = literal_rows(spark, tied + long, TURNS)
+    assert piece_sizes(turns, piece_turns=10) == [10, 10, 5, 2, 2, 1]
+
+
+def test_a_hot_conversation_gives_the_same_pieces(spark, as_if_large):
+    rows = [(7, n // 2, ["user", "assistant"][n % 3 % 2], f"t{n}") for n in range(1_200)]
+    rows += [(None, 0, "user", "Hi"), (8, 0, "user", "Hi")]
+    turns = literal_rows(spark, rows, TURNS)
+    assert piece_sizes(turns) == [1, 512, 512, 176, 1]
+    assert audited(turns) == set(expected_digests(rows))
+
+
 def test_stored_conversations_take_one_native_shuffle(spark, small_tables, capsys):
     turns = queries.CONVERSATIONS.read(spark, small_tables)
     chat.audit_formatting(turns).explain()
