@@ -2,9 +2,10 @@
 
 Three machines are cascaded:
 
-- The *normaliser* rewrites white space as the model asks.
+- The *normaliser* maps characters and rewrites white space as the model asks.
 - The *lexicon* is the closure of a byte trie of the pieces. Characters that are no piece have
-  byte-fallback arcs instead, so every text has a path.
+  byte-fallback arcs instead, so every text has a path. A model without byte pieces writes its
+  unknown piece for each run of such arcs.
 - The *grammar* weighs a piece given the one before it. In a unigram model the weight is minus
   the piece's score. In a BPE model it is 0 if the merge rules would leave the two pieces side
   by side and infinite otherwise; exactly one path of a text is then finite, and that is its BPE
@@ -14,12 +15,11 @@ Composing a text with them gives an acyclic lattice, and the encoding is its sho
 tropical semiring. The lattices of many inputs are solved together, position by position.
 """
 
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,9 +28,11 @@ import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from clicktide.llm import arrays
+from clicktide.llm.byte_trie import Arcs, ByteTrie, character_starts
+from clicktide.llm.piece_normaliser import SPACE_MARK, Normaliser
 
-# Models write a space as this character. Here pieces hold plain spaces instead.
-SPACE_MARK = "\u2581"
+# As plain numbers, since the format's classes cannot travel to tasks.
+_KINDS = dict(model_format.ModelProto.SentencePiece.Type.items())
 
 _NEVER = np.iinfo(np.int32).max
 _LATTICE_BYTES = 1 << 17
@@ -38,48 +40,16 @@ _LONGEST_WORD = 1_024
 _CACHED_WEIGHTS = 1 << 18
 
 
-@dataclass(frozen=True)
-class Normaliser:
-    adds_prefix: bool
-    squeezes_spaces: bool
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).fill_null("")
-        if self.squeezes_spaces:
-            texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self.squeezes_spaces:
-            texts = pc.utf8_rtrim(texts, " ")
-        if self.adds_prefix:
-            prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
-            texts = pc.binary_join_element_wise(prefixes, texts, "")
-        return texts
-
-
-class Arcs(NamedTuple):
-    """A lattice: each arc reads the bytes from ``start`` to ``stop`` and writes a ``piece``."""
-
-    start: np.ndarray
-    stop: np.ndarray
-    piece: np.ndarray
-
-
 class Lexicon:
-    """The trie of the pieces. Transition number n leads to state n + 1."""
+    """The trie of the pieces, and byte arcs for the characters that it lacks."""
 
     def __init__(self, pieces: Mapping[str, int], byte_ids: Sequence[int]):
-        transitions, outputs = {}, {}
+        self.trie = ByteTrie(pieces)
         self.is_inside_piece = np.zeros((256, 256), bool)
         self.is_inside_piece[:, 0x80:0xC0] = True
-        for piece, piece_id in pieces.items():
-            state = 0
-            for byte in piece.encode():
-                state = transitions.setdefault(state * 256 + byte, len(transitions) + 1)
-            outputs[state - 1] = piece_id
+        for piece in pieces:
             for pair in pairwise(piece.encode()):
                 self.is_inside_piece[pair] = True
-        self.transitions = pd.Index(list(transitions))
-        self.outputs = np.array([outputs.get(n, -1) for n in range(len(transitions))])
         self.byte_ids = np.array(byte_ids)
         self.longest_piece = max(len(piece.encode()) for piece in pieces)
 
@@ -91,27 +61,15 @@ class Lexicon:
         return np.flatnonzero(is_cut)
 
     def compose(self, data: np.ndarray, offsets: np.ndarray) -> Arcs:
-        """Walk the trie from every position at once."""
-        limits = np.repeat(offsets[1:], np.diff(offsets))
-        characters = np.flatnonzero(data & 0xC0 != 0x80)
-        starts, states = characters, np.zeros(len(characters), np.int64)
-        found, length = [(characters[:0],) * 3], 0
-        while len(starts):
-            moves = self.transitions.get_indexer(states * 256 + data[starts + length])
-            starts, moves, length = starts[moves >= 0], moves[moves >= 0], length + 1
-            pieces = self.outputs[moves]
-            final, more = pieces >= 0, starts + length < limits[starts]
-            found.append((starts[final], starts[final] + length, pieces[final]))
-            starts, states = starts[more], moves[more] + 1
-        arcs = Arcs(*map(np.concatenate, zip(*found)))
-
+        """The lattices of all inputs."""
+        arcs, characters = self.trie.matches(data, offsets), character_starts(data)
         # Bytes of each character, until an arc turns out to read exactly that character.
         unknown_bytes = np.zeros(len(data), np.int64)
         unknown_bytes[characters] = np.diff(characters, append=len(data))
         unknown_bytes[arcs.start[arcs.stop - arcs.start == unknown_bytes[arcs.start]]] = 0
         unknown = np.flatnonzero(unknown_bytes)
         places = arrays.ranges(unknown, unknown_bytes[unknown])
-        return Arcs(*map(np.append, arcs, (places, places + 1, self.byte_ids[data[places]])))
+        return Arcs.union([arcs, Arcs(places, places + 1, self.byte_ids[data[places]])])
 
     def arcs_in_order(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The arcs of one long input by their start, composed a stretch at a time."""
@@ -203,43 +161,84 @@ def _merge_stages(piece: str, rank_of: Mapping[str, int]) -> Iterator[tuple[list
         parts = [*parts[:place], parts[place] + parts[place + 1], *parts[place + 2 :]]
 
 
+class FixedPieces:
+    """The user-defined pieces of a BPE model, which are taken from the left before any merge."""
+
+    def __init__(self, pieces: Mapping[str, int]):
+        self.trie = ByteTrie(pieces)
+        self.spellings = pa.array(list(pieces), pa.large_binary())
+        self.paths = pa.array([[piece_id] for piece_id in pieces.values()], pa.list_(pa.int32()))
+
+    def set_apart(self, cuts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Change the cuts so that each of these pieces is one part."""
+        found = self.trie.matches(data, offsets).leftmost()
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[cuts] = True
+        is_cut[arrays.ranges(found.start, found.stop - found.start)] = False
+        is_cut[found.start] = is_cut[found.stop] = True
+        return np.flatnonzero(is_cut)
+
+    def override(self, parts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pc.coalesce(self.paths.take(pc.index_in(parts, self.spellings)), paths)
+
+
 class PieceTransducer:
     """Encodes and decodes like the SentencePiece library, given the bytes of a model file."""
 
     def __init__(self, serialized_model: bytes):
         model = model_format.ModelProto.FromString(serialized_model)
         _refuse_unsupported(model)
-        kinds = model_format.ModelProto.SentencePiece
-        pieces, byte_ids, surfaces = {}, [0] * 256, []
-        for piece_id, entry in enumerate(model.pieces):
-            if entry.type == kinds.NORMAL:
-                pieces[entry.piece.replace(SPACE_MARK, " ")] = piece_id
-                surfaces.append(entry.piece.replace(SPACE_MARK, " ").encode())
-            elif entry.type == kinds.BYTE:
-                surfaces.append(bytes.fromhex(entry.piece.strip("<>").removeprefix("0x")))
-                byte_ids[ord(surfaces[-1])] = piece_id
-            else:
-                is_unknown = entry.type == kinds.UNKNOWN
-                surfaces.append(model.trainer_spec.unk_surface.encode() if is_unknown else b"")
-
-        rules, scores = model.normalizer_spec, np.array([entry.score for entry in model.pieces])
-        self.normaliser = Normaliser(rules.add_dummy_prefix, rules.remove_extra_whitespaces)
-        self.lexicon = Lexicon(pieces, byte_ids)
+        user_defined = _ids_of(model, "USER_DEFINED")
+        pieces, user_pieces = _spaced(_ids_of(model, "NORMAL")), _spaced(user_defined)
+        self.normaliser = Normaliser(model.normalizer_spec, protected=user_defined)
+
+        # Bytes that the model lacks get ids beyond its own, and the start of a text the next one.
+        known, size = _ids_of(model, "BYTE"), len(model.pieces)
+        byte_ids = [known.get(f"<0x{byte:02X}>", size + byte) for byte in range(256)]
+        scores = np.pad([entry.score for entry in model.pieces], (0, 256))
+        self.start_id, self.has_bytes = len(scores), len(known) == 256
+        (self.unknown_id,) = _ids_of(model, "UNKNOWN").values()
+
         if model.trainer_spec.model_type == model_format.TrainerSpec.BPE:
-            self.grammar = MergeGrammar(scores, pieces)
+            self.lexicon, self.grammar = Lexicon(pieces, byte_ids), MergeGrammar(scores, pieces)
+            self.fixed = FixedPieces(user_pieces) if user_pieces else None
         else:
-            self.grammar = UnigramGrammar(scores, pieces, byte_ids)
+            # A user-defined piece scores a bonus for its length instead of a log probability.
+            for piece, piece_id in user_defined.items():
+                scores[piece_id] = 0.1 * (len(piece.encode()) - 1)
+            self.lexicon = Lexicon(pieces | user_pieces, byte_ids)
+            self.grammar, self.fixed = UnigramGrammar(scores, pieces, byte_ids), None
+
+        surfaces = [_surface(entry, model.trainer_spec.unk_surface) for entry in model.pieces]
         self.surfaces = pa.array(surfaces, pa.large_binary())
-        self.opens_word = np.array([entry.piece.startswith(SPACE_MARK) for entry in model.pieces])
+        # What decoding leaves out at the head of a text: one space, and whole silent pieces.
+        squeezes = self.normaliser.squeezes_spaces
+        opens_word = np.array([entry.piece.startswith(SPACE_MARK) for entry in model.pieces])
+        self.loses_space = opens_word & (self.normaliser.adds_prefix or squeezes)
+        self.is_silent = pc.binary_length(self.surfaces).to_numpy() == (opens_word & squeezes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's piece ids; null stays null. Parts that repeat are solved once."""
         data, offsets = arrays.flat_bytes(self.normaliser.apply(texts))
         cuts = self.lexicon.cut_points(data, offsets)
+        if self.fixed:
+            cuts = self.fixed.set_apart(cuts, data, offsets)
         parts = arrays.binary_array(data, cuts).dictionary_encode()
-        paths = self._solve(parts.dictionary).take(parts.indices)
-        ends = paths.offsets.take(np.searchsorted(cuts, offsets))
-        return pa.ListArray.from_arrays(ends, paths.values, mask=texts.is_null())
+        paths = self._solve(parts.dictionary)
+        if self.fixed:
+            paths = self.fixed.override(parts.dictionary, paths)
+        paths = paths.take(parts.indices)
+        ids, ends = paths.values, paths.offsets.take(np.searchsorted(cuts, offsets))
+        if not self.has_bytes:
+            ids, ends = self._bytes_as_unknown(ids.to_numpy(), ends.to_numpy())
+        return pa.ListArray.from_arrays(ends, ids, mask=texts.is_null())
+
+    def _bytes_as_unknown(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Write one unknown piece for each run of bytes within a text."""
+        is_byte = ids >= len(self.surfaces)
+        kept = ~is_byte | arrays.run_starts(is_byte) | arrays.run_starts(arrays.owners(ends))
+        new_ends = arrays.offsets_of(arrays.sums(kept, ends)).astype(np.int32)
+        return np.where(is_byte, self.unknown_id, ids)[kept], new_ends
 
     def _solve(self, parts: pa.Array) -> pa.Array:
         """Each part's shortest path. Words are solved together, and freak long runs one by one."""
@@ -257,7 +256,7 @@ class PieceTransducer:
     def _long_path(self, data: np.ndarray, weight: Callable[[int, int], float]) -> list[int]:
         """``_shortest_paths`` for one input, arc by arc, without ever holding its whole lattice."""
         distance = array("d", [0.0]) + array("d", [np.inf]) * len(data)
-        last_piece = array("i", [len(self.surfaces)]) * len(distance)
+        last_piece = array("i", [self.start_id]) * len(distance)
         came_from = array("i", [0]) * len(distance)
         for start, stop, piece in self.lexicon.arcs_in_order(data):
             offer = distance[start] + weight(last_piece[start], piece)
@@ -282,11 +281,11 @@ class PieceTransducer:
         by_depth = depths.astype(np.min_scalar_type(depths.max(initial=0))).argsort(kind="stable")
         # Each input has one state more than it has bytes.
         sources, targets = (arcs.start + inputs)[by_depth], (arcs.stop + inputs)[by_depth]
-        pieces, first_states = arcs.piece[by_depth], offsets + np.arange(len(offsets))
+        pieces, first_states = arcs.output[by_depth], offsets + np.arange(len(offsets))
 
         distance = np.full(first_states[-1], np.inf)
         distance[first_states[:-1]] = 0
-        last_piece = np.full(len(distance), len(self.surfaces))
+        last_piece = np.full(len(distance), self.start_id)
         came_from = np.full(len(distance), -1)
         for start, stop in pairwise(arrays.offsets_of(np.bincount(depths))):
             source, target, piece = sources[start:stop], targets[start:stop], pieces[start:stop]
@@ -304,30 +303,52 @@ class PieceTransducer:
         return pa.ListArray.from_arrays(ends.astype(np.int32), last_piece[on_path].astype(np.int32))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        """Run the transducer backward. Null stays null, and broken characters become U+FFFD."""
+        """Run the transducer backward. Null stays null, and each broken byte becomes U+FFFD."""
         ids, offsets = arrays.flat_values(id_lists)
         if not np.all((ids >= 0) & (ids < len(self.surfaces))):
             raise ValueError("a piece id is null or outside the model's vocabulary")
         data, byte_offsets = arrays.flat_bytes(self.surfaces.take(ids))
-        starts, stops = byte_offsets[offsets[:-1]], byte_offsets[offsets[1:]]
-        if self.normaliser.adds_prefix:
-            filled = np.flatnonzero(starts < stops)
-            first_visible = np.searchsorted(byte_offsets, starts[filled], "right") - 1
-            starts[filled] += self.opens_word[ids[first_visible]]
-        texts = [str(data[start:stop], "utf-8", "replace") for start, stop in zip(starts, stops)]
+        spoken = np.append(np.flatnonzero(~self.is_silent[ids]), len(ids))
+        firsts = np.minimum(spoken[spoken.searchsorted(offsets[:-1])], offsets[1:])
+        starts, stops = byte_offsets[firsts], byte_offsets[offsets[1:]]
+        filled = np.flatnonzero(starts < stops)
+        starts[filled] += self.loses_space[ids[firsts[filled]]]
+        texts = [_as_text(data[start:stop]) for start, stop in zip(starts, stops)]
         return pa.array(texts, pa.string(), mask=np.asarray(id_lists.is_null()))
 
 
+def _ids_of(model: "model_format.ModelProto", kind: str) -> dict[str, int]:
+    return {entry.piece: n for n, entry in enumerate(model.pieces) if entry.type == _KINDS[kind]}
+
+
+def _spaced(pieces: Mapping[str, int]) -> dict[str, int]:
+    return {piece.replace(SPACE_MARK, " "): piece_id for piece, piece_id in pieces.items()}
+
+
+def _surface(entry: "model_format.ModelProto.SentencePiece", unknown: str) -> bytes:
+    """What a piece stands for in a text."""
+    if entry.type == _KINDS["BYTE"]:
+        return bytes.fromhex(entry.piece.strip("<>").removeprefix("0x"))
+    special = {_KINDS["UNKNOWN"]: unknown, _KINDS["CONTROL"]: ""}
+    return special.get(entry.type, entry.piece.replace(SPACE_MARK, " ")).encode()
+
+
+def _as_text(data: np.ndarray) -> str:
+    try:
+        return str(data, "utf-8")
+    except UnicodeDecodeError:
+        return re.sub("[\udc80-\udcff]", "\ufffd", str(data, "utf-8", "surrogateescape"))
+
+
 def _refuse_unsupported(model: "model_format.ModelProto") -> None:
-    trainer, kinds = model.trainer_spec, model_format.ModelProto.SentencePiece
+    trainer = model.trainer_spec
     problems = {
         "is neither BPE nor unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
-        "has no byte fallback": not trainer.byte_fallback,
         "puts spaces after words": trainer.treat_whitespace_as_suffix,
-        "maps characters when normalising": model.normalizer_spec.precompiled_charsmap,
-        "has user-defined or unused pieces": any(
-            entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces
-        ),
+        "does not mark spaces": not model.normalizer_spec.escape_whitespaces,
+        "has a plain space in a piece": any(" " in entry.piece for entry in model.pieces),
+        "maps characters when decoding": model.denormalizer_spec.precompiled_charsmap,
+        "has unused pieces": _ids_of(model, "UNUSED"),
     }
     for problem, applies in problems.items():
         if applies:

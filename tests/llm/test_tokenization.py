@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from clicktide.llm import piece_transducer, queries
-from clicktide.llm.piece_transducer import SPACE_MARK, PieceTransducer
+from clicktide.llm.piece_normaliser import SPACE_MARK
+from clicktide.llm.piece_transducer import PieceTransducer
 from clicktide.llm.tokenization import DEFAULT_MODEL, Tokenizer
 from tests.llm import samples
 from tests.llm.samples import by_id, prose
@@ -22,13 +23,14 @@ def tokenizer():
     return Tokenizer()
 
 
-def hard_texts(count):
+def hard_texts(count, extras=()):
     """Pieces glued together at random, with runs, marks and characters outside the model."""
     draw = random.Random(0)
     pieces = [LIBRARY.id_to_piece(n).replace(SPACE_MARK, " ") for n in range(len(LIBRARY))]
     others = [" ", " " * 19, SPACE_MARK, "\n", "\t", "\x00", "aaaaa", "=====", "𝔘", "�", "<s>"]
+    kinds = [pieces, others, extras] if extras else [pieces, others]
     return [
-        "".join(draw.choice(draw.choice([pieces, others])) for _ in range(draw.randrange(9)))
+        "".join(draw.choice(draw.choice(kinds)) for _ in range(draw.randrange(9)))
         for _ in range(count)
     ]
 
@@ -65,10 +67,90 @@ def test_unigram_weights_and_squeezed_spaces():
     assert PieceTransducer(changed).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_every_byte_of_a_broken_character_is_replaced(tokenizer):
+    broken = [b"\xe2\x82", b"a\xf0\x9f\x98b", b"\xed\xa0\x80", b"\xc3\xa9\xa9\xff"]
+    id_lists = [[LIBRARY.piece_to_id(f"<0x{byte:02X}>") for byte in text] for text in broken]
+    assert tokenizer.transducer.decode(pa.array(id_lists)).to_pylist() == LIBRARY.decode(id_lists)
+
+
+# Characters that are folded, composed with their neighbours, turned into spaces or dropped.
+MAPPED = [*"ﬁＡ①™ｶﾞe¨ﷺ가\u0301\u0323\u1100\u1161\u11a8\u00a0\u200b\u3000\x01\x7f"]
+# They overlap each other and themselves, and hold characters that would be mapped.
+USER_PIECES = ["<turn>", "<turn>Ａ", "n><t", "aaaaaaa", "\n\n", "ﬁ!", f"{SPACE_MARK}<b>"]
+
+
+def as_unigram(model):
+    draw = random.Random(0)
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for entry in model.pieces:
+        entry.score = -draw.randrange(64, 1_000) / 64
+
+
+def squeezing(model):
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+
+def without_prefix(model):
+    model.normalizer_spec.add_dummy_prefix = False
+
+
+def folding(model):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    character_map = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.precompiled_charsmap = character_map
+
+
+def with_user_pieces(model):
+    for piece in USER_PIECES:
+        model.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+
+
+def without_bytes(model):
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[LIBRARY.piece_to_id("<0x00>") : LIBRARY.piece_to_id("<0xFF>") + 1]
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        [folding],
+        [folding, squeezing],
+        [folding, squeezing, without_prefix],
+        [with_user_pieces],
+        [with_user_pieces, folding, without_prefix],
+        [without_bytes],
+        [as_unigram, folding, squeezing, without_bytes],
+    ],
+    ids=lambda changes: "-".join(change.__name__ for change in changes),
+)
+def test_other_kinds_of_model_equal_the_library(changes):
+    model = ModelProto.FromString(MODEL)
+    for change in changes:
+        change(model)
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    transducer = PieceTransducer(model.SerializeToString())
+    texts = [*hard_texts(4_000, MAPPED + USER_PIECES * 2), "a" * 2_000, "𝔘😀" * 400]
+    expected = library.encode(texts)
+    assert transducer.encode(pa.array([*texts, None])).to_pylist() == [*expected, None]
+    assert transducer.decode(pa.array(expected)).to_pylist() == library.decode(expected)
+    assert transducer.encode(pa.array([""])).to_pylist() == [[]]
+
+
+def test_a_unigram_model_prefers_user_defined_pieces():
+    model = ModelProto.FromString(MODEL)
+    as_unigram(model)
+    with_user_pieces(model)
+    # Their scores are not exact in binary, so rounding would settle the ties in runs of a letter.
+    texts = [f"{prose(n, 2)}{a}{b}x" for n, a in enumerate(USER_PIECES) for b in USER_PIECES]
+    expected = SentencePieceProcessor(model_proto=model.SerializeToString()).encode(texts)
+    found = PieceTransducer(model.SerializeToString()).encode(pa.array(texts))
+    assert found.to_pylist() == expected
+
+
 def test_a_model_that_would_be_misread_is_refused():
     model = ModelProto.FromString(MODEL)
-    model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="byte fallback"):
+    model.trainer_spec.treat_whitespace_as_suffix = True
+    with pytest.raises(ValueError, match="spaces after words"):
         PieceTransducer(model.SerializeToString())
 
 
