@@ -6,10 +6,13 @@ every code within distance t has been seen, by the pigeonhole principle. So a qu
 its k-th verified distance is at most t (Norouzi, Punjani and Fleet, 2012).
 
 Spark deals the codes to shards and the queries to blocks, both of a bounded size. A task indexes
-one shard for one block, and the shards' answers are merged.
+one shard for one block. Shards are searched in waves of growing size, and each query takes its
+k-th best so far into the next wave. That ends its search at a smaller radius, and it gets a few
+times k answers from a whole wave rather than k from every shard.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,6 +25,10 @@ from clicktide.llm import arrays
 
 _SEGMENT_BITS = 16
 _AT_ONCE = 1 << 19
+# After each wave, so many times as many shards have been searched.
+_WAVE_GROWTH = 4
+
+_FOUND = ["query_id", "neighbor_id", "distance"]
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -49,28 +56,28 @@ def nearest_codes(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = storage.materialize(_usable(queries), "queries")
-    # Of items with one code only the first k can win. Spark applies this before the shuffle too.
-    among_equals = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-    items = _usable(items).withColumn("place", among_equals).where(F.col("place") <= k)
-    items = storage.materialize(items.drop("place"), "codes")
-
-    shards = max(math.ceil(items.count() / shard_rows), 1)
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(queries.count() / block_rows), math.ceil(cores / shards))
-    task = ["width", "shard", "block"]
-    found = (
-        _dealt(queries, own=("block", blocks), other=("shard", shards))
-        .groupBy(*task)
-        .cogroup(_dealt(items, own=("shard", shards), other=("block", blocks)).groupBy(*task))
-        .applyInArrow(
-            lambda block, shard: _search(block, shard, k),
-            "query_id bigint, neighbor_id bigint, distance bigint",
-        )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "neighbor_id", "distance")
-    return ranked.where(F.col("rank") <= k)
+    with storage.Stages("nearest-codes") as stages:
+        queries = stages.store(_usable(queries))
+        # Of items with one code only the first k can win. Spark applies this before the shuffle.
+        among_equals = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+        items = _usable(items).withColumn("place", among_equals).where(F.col("place") <= k)
+        items = stages.store(items.drop("place"))
+
+        shards = max(math.ceil(items.count() / shard_rows), 1)
+        least_blocks = math.ceil(queries.count() / block_rows)
+        cores = items.sparkSession.sparkContext.defaultParallelism
+        best = items.sparkSession.range(0).select(*(F.col("id").alias(name) for name in _FOUND))
+        for wave in _waves(shards):
+            blocks = max(least_blocks, math.ceil(cores / len(wave)))
+            asked = _dealt(_with_last_place(queries, best, k), "block", blocks)
+            due = _dealt(items, "shard", shards).where(F.col("shard").between(wave[0], wave[-1]))
+            sides = _copied(asked, "shard", wave), _copied(due, "block", range(blocks))
+            found = _search_tiles(*sides, k)
+            ranked = _top(best.select(*_FOUND).union(found), k)
+            if wave.stop < shards:
+                earlier, best = best, stages.store(ranked)
+                stages.release(earlier)
+        return storage.materialize(ranked, "nearest-codes")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -78,24 +85,56 @@ def _usable(rows: DataFrame) -> DataFrame:
     return whole.groupBy(F.col("id").cast("bigint").alias("id")).agg(F.min("code").alias("code"))
 
 
-def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Put each row in one part of its own side, and copy it for every part of the other."""
-    return rows.select(
-        "*",
-        F.length("code").alias("width"),
-        F.pmod(F.hash("id"), F.lit(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]),
+def _waves(shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+
+
+def _dealt(rows: DataFrame, part: str, parts: int) -> DataFrame:
+    return rows.withColumn(part, F.pmod(F.hash("id"), F.lit(parts)))
+
+
+def _copied(rows: DataFrame, part: str, parts: range) -> DataFrame:
+    return rows.withColumn(part, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))))
+
+
+def _with_last_place(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the ``distance`` and ``neighbor_id`` to beat; null while a query has fewer than k."""
+    last = F.max(F.struct("distance", "neighbor_id")).alias("last")
+    held = best.groupBy(F.col("query_id").alias("id")).agg(last, F.count("*").alias("places"))
+    return queries.join(held.where(F.col("places") == k).select("id", "last.*"), "id", "left")
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "neighbor_id", "distance")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _search_tiles(asked: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    blocks, shards = (
+        rows.withColumn("width", F.length("code")).groupBy("width", "shard", "block")
+        for rows in (asked, offered)
+    )
+    return blocks.cogroup(shards).applyInArrow(
+        lambda block, shard: _search(block, shard, k),
+        "query_id bigint, neighbor_id bigint, distance bigint",
     )
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    names = ["query_id", "neighbor_id", "distance"]
     if not len(block) or not len(shard):
-        return pa.table([np.empty(0, np.int64)] * 3, names)
+        return pa.table([np.empty(0, np.int64)] * 3, _FOUND)
     shard = shard.sort_by("id")
-    rows, distances = MultiIndex(_segments(shard["code"])).nearest(_segments(block["code"]), k)
-    query_ids = np.repeat(block["id"].to_numpy(), rows.shape[1])
-    return pa.table([query_ids, shard["id"].take(rows.ravel()), distances.ravel()], names)
+    index, item_ids = MultiIndex(_segments(shard["code"])), shard["id"].to_numpy()
+    to_beat = (
+        block["distance"].fill_null(index.bits + 1).to_numpy(),
+        np.searchsorted(item_ids, block["neighbor_id"].fill_null(0).to_numpy()),
+    )
+    askers, positions, distances = index.nearest(_segments(block["code"]), k, to_beat)
+    return pa.table([block["id"].take(askers), item_ids[positions], distances], _FOUND)
 
 
 def _segments(codes: pa.ChunkedArray) -> np.ndarray:
@@ -110,17 +149,23 @@ class MultiIndex:
 
     def __init__(self, segments: np.ndarray):
         self.segments, self.size = segments, segments.shape[1]
+        self.bits = len(segments) * _SEGMENT_BITS
         self.members = np.argsort(segments, axis=1, kind="stable")
         count = partial(np.bincount, minlength=1 << _SEGMENT_BITS)
         self.bucket_sizes = np.apply_along_axis(count, 1, segments)
         self.bucket_starts = np.cumsum(self.bucket_sizes, axis=1) - self.bucket_sizes
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and distances of each query's nearest codes, the earlier on a tie."""
+    def nearest(
+        self, queries: np.ndarray, k: int, to_beat: tuple[np.ndarray, np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query number, position and distance of up to ``k`` nearest codes per query.
+
+        The earlier code wins a tie. Only those count that beat a query's (distance, position).
+        """
         tables, masks = len(self.segments), np.arange(1 << _SEGMENT_BITS)
         # A result is one number, distance * size + position, so that comparing settles ties.
-        none = (tables * _SEGMENT_BITS + 1) * self.size
-        best = np.full((queries.shape[1], min(k, self.size)), none)
+        limits = (to_beat[0] * self.size + to_beat[1])[:, None]
+        best = np.repeat(limits, min(k, self.size), axis=1)
         pending, step = np.arange(len(best)), 0
         while len(pending):
             radius, table = divmod(step, tables)
@@ -131,7 +176,8 @@ class MultiIndex:
                 self._verify(queries, best, table, some[probes // len(flips)], buckets[probes])
             pending = pending[best[pending, -1] // self.size > step]
             step += 1
-        return best % self.size, best // self.size
+        distances, positions = np.divmod(best[best < limits], self.size)
+        return np.nonzero(best < limits)[0], positions, distances
 
     def _verify(
         self,

@@ -5,7 +5,7 @@ import pytest
 from clicktide.llm import queries
 from clicktide.llm.hamming_search import nearest_codes, sign_code
 from clicktide.sources.literals import literal_rows
-from tests.helpers import assert_matches_sql, in_order
+from tests.helpers import assert_matches_sql, in_order, shuffled_rows
 from tests.llm import samples
 
 CODES = "id bigint, code binary"
@@ -43,6 +43,24 @@ def test_ties_copies_and_odd_rows_equal_brute_force(spark, sizes):
     assert in_order(found, "query_id", "rank") == list(brute_force(asked, items, 5))
 
 
+def test_shards_smaller_than_k_and_ties_across_waves_equal_brute_force(spark):
+    draw = random.Random(1)
+    items = [(item_id, draw.randbytes(1)) for item_id in range(-60, 60)]
+    rows = literal_rows(spark, items, CODES)
+    found = nearest_codes(rows, rows, k=12, shard_rows=6)
+    assert in_order(found, "query_id", "rank") == list(brute_force(items, items, 12))
+
+
+def test_later_shards_return_only_what_beats_the_best_so_far(spark, configure):
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    n_queries, shards, k = 200, 64, 100
+    items = spark.range(shards * k).selectExpr("id", "unhex(left(md5(string(id)), 4)) AS code")
+    asked = items.where(f"id < {n_queries}")
+    shuffled = shuffled_rows(spark, lambda: nearest_codes(asked, items, k, shard_rows=k).collect())
+    assert shuffled < n_queries * shards * k / 3
+
+
 def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), 0.1, 0.0, 0.0, 2.0], [], None]
     rows = literal_rows(spark, list(enumerate(vectors)), "id int, vector array<float>")
