@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from clicktide.session import BROADCAST_BYTES, PIECE_ROWS, max_pieces, setting
 
-_LEFT_SALT = "_left_salt"
-_RIGHT_SALT = "_right_salt"
+_SALTS = ("_left_salt", "_right_salt")
 _BYTES_PER_FIELD = 16
 
 
@@ -45,6 +44,13 @@ def _grid_shape(left_rows: int, right_rows: int, least_cells: float) -> tuple[in
     return left_pieces, cells // left_pieces
 
 
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 @dataclass(frozen=True)
 class Salting:
     """For each hot key of a join, into how many pieces either side is cut.
@@ -55,6 +61,7 @@ class Salting:
 
     keys: tuple[str, ...]
     grids: dict[int, tuple[int, int]]
+    salts: tuple[str, str] = _SALTS
 
     @classmethod
     def measure(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> "Salting":
@@ -90,13 +97,13 @@ class Salting:
 
     @property
     def join_columns(self) -> list[str]:
-        return [*self.keys, _LEFT_SALT, _RIGHT_SALT] if self.grids else list(self.keys)
+        return [*self.keys, *self.salts] if self.grids else list(self.keys)
 
     def left(self, rows: DataFrame) -> DataFrame:
-        return self._salt(rows, own=(_LEFT_SALT, 0), other=(_RIGHT_SALT, 1))
+        return self._salt(rows, own=(self.salts[0], 0), other=(self.salts[1], 1))
 
     def right(self, rows: DataFrame) -> DataFrame:
-        return self._salt(rows, own=(_RIGHT_SALT, 1), other=(_LEFT_SALT, 0))
+        return self._salt(rows, own=(self.salts[1], 1), other=(self.salts[0], 0))
 
     def share(self, row_id: str) -> Column:
         """Which of its key's left pieces a row falls to; 0 unless the key is hot."""
@@ -131,8 +138,9 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a join of kind {how!r}")
     salting = Salting.measure(keys, left, right if how == "inner" else None)
+    salting = replace(salting, salts=tuple(_unused_name(name, left, right) for name in _SALTS))
     joined = salting.left(left).join(salting.right(right), salting.join_columns, how)
-    return joined.drop(_LEFT_SALT, _RIGHT_SALT)
+    return joined.drop(*salting.salts)
 
 
 def fits_broadcast_rows(spark: SparkSession, rows: int, fields: int) -> bool:

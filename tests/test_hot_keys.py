@@ -168,3 +168,11 @@ def test_the_key_filter_keeps_every_key_asked_for_and_few_others(spark, as_if_la
     kept = {row.key for row in touched(stored, asked, ["key"]).collect()}
     assert {None, *range(1, 2_000)} <= kept
     assert len(kept) < 3_000
+
+
+@pytest.mark.parametrize("rows", [2, 60], ids=["plain", "salted"])
+def test_a_join_keeps_columns_that_are_named_like_its_salts(spark, as_if_large, rows):
+    left = spark.range(rows).selectExpr("0 AS key", "id AS _left_salt")
+    right = spark.range(1).selectExpr("0 AS key", "'own' AS _RIGHT_SALT")
+    joined = salted_join(left, right, ["key"])
+    assert sorted(joined.collect()) == [(0, number, "own") for number in range(rows)]
