@@ -22,14 +22,15 @@ _UNKNOWN = "_"
 # Applied in order to lower-case text. Java and Python read these patterns alike.
 _NORMALISATION = [
     (r"licence", "license"),
+    (r"(?m)^[ \t*#/]*\(?[0-9a-z]\)(?=\s)", ""),
     (r"(?:spdx-license-identifier|license) *:", "licensed under "),
     (r"(?<=\d)\.0\b", ""),
     (r"(?:\b|(?<=gpl))v(?=\d)", " "),
     (r"[.!?;:](?=\s)", "\n"),
     (r"[\t\r -/:-@\[-`{-~\u00a0\u2018-\u201d]+", " "),
     (
-        r"(?:\b(?:this|the)\s+\w+\s+is\s+)?"
-        r"\b(?:licensed|released|distributed|published|provided|available)\s+under\s+"
+        r"\b(?:(?:(?:this|the)\s+\w+|text|content)\s+is\s+)?(?:(?:dual|made)\s+)?"
+        r"(?:licensed|released|distributed|published|provided|available)\s+under\s+"
         r"(?:the\s+terms\s+of\s+)?",
         "licensed_under ",
     ),
@@ -38,6 +39,8 @@ _NORMALISATION = [
     (r"neither\s+name\s+of\s[\s\S]{1,80}?\snor\s", "neither name nor "),
     (r" {2,}", " "),
 ]
+# A notice that names several licences, as SPDX expressions do, is cut into one for each.
+_NEXT_NAME = r"(?m) (?:or|and|with) (?<=^ ?licensed_under [^\n]{1,120})"
 _FRAGMENT = r"[^ \n](?:[^\n]*[^ \n])?"
 
 
@@ -76,6 +79,7 @@ def _literal_map(entries: dict) -> Column:
 
 def _fragments(lower: Column) -> Column:
     normal = reduce(lambda text, step: F.regexp_replace(text, *step), _NORMALISATION, lower)
+    normal = F.regexp_replace(normal, _NEXT_NAME, "\nlicensed_under ")
     return F.regexp_extract_all(normal, F.lit(_FRAGMENT), 0)
 
 
@@ -112,6 +116,7 @@ def _apply_rules(sentence_ids: Column) -> Column:
     """The licences of the rules that match, each rule seeing what the earlier ones left."""
     rules = F.arrays_zip(
         F.lit([rule.license for rule in RULES]).alias("license"),
+        F.lit([rule.sentences[-1] for rule in RULES]).alias("last"),
         F.lit([_pattern(rule) for rule in RULES]).alias("pattern"),
     )
 
@@ -123,7 +128,10 @@ def _apply_rules(sentence_ids: Column) -> Column:
             F.regexp_replace(before["unused"], rule["pattern"], F.lit("used")),
             F.array_append(before["found"], rule["license"]),
         )
-        return F.when(F.regexp_like(before["unused"], rule["pattern"]), after).otherwise(before)
+        # The plain search spares compiling the pattern, which would happen for every row.
+        may_match = before["unused"].contains(rule["last"])
+        matches = may_match & F.regexp_like(before["unused"], rule["pattern"])
+        return F.when(matches, after).otherwise(before)
 
     start = state(F.array_join(sentence_ids, " "), F.array().cast("array<string>"))
     return F.sort_array(F.array_distinct(F.aggregate(rules, start, apply)["found"]))

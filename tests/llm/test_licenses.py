@@ -1,5 +1,7 @@
+import inspect
 import textwrap
 
+import pyspark
 import pytest
 
 from clicktide.llm import queries
@@ -42,6 +44,33 @@ def test_common_notices(spark):
     assert found == [[name] for name in NOTICES.values()]
 
 
+def test_notices_with_several_names_and_other_wordings(spark):
+    clauses = (SENTENCES[f"bsd_{name}"][-1] for name in ("source", "binary", "endorsement"))
+    numbered = "".join(f"\n  ({number}) {clause}" for number, clause in enumerate(clauses, 1))
+    expected = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR Zlib) */": [
+            "GPL-2.0",
+            "Zlib",
+        ],
+        "Dual licensed under MIT and GPLv3.": ["GPL-3.0", "MIT"],
+        "It is not released under MIT or Apache-2.0.": [],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; see": [
+            "CC-BY-SA-4.0"
+        ],
+        "(C) Ann. All rights reserved.\nThis program is free software; you can redistribute it\n"
+        "and/or modify it under the terms of the GNU General Public License version 2 as\n"
+        "published by the Free Software Foundation.": ["GPL-2.0"],
+        SENTENCES["bsd_grant"][0] + numbered: ["BSD-3-Clause"],
+    }
+    assert [row.licenses for row in scanned(spark, expected)] == list(expected.values())
+
+
+def test_the_header_of_a_real_source_file(spark):
+    (found,) = scanned(spark, [inspect.getsource(pyspark)])
+    assert (found.licenses, found.terms) == (["Apache-2.0"], "permissive")
+
+
 def test_mentions_and_sentences_out_of_order_or_far_apart_are_no_licence(spark):
     texts = [
         "This is not released under the MIT License.",
