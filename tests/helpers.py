@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,14 +94,37 @@ class Feeds:
         return job(spark, run, str(self.replies.source), **parameters)
 
 
-def shuffled_rows(spark, action):
-    """How many rows the stages of an action write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
+def stages_of(spark, action):
+    """The metrics of all stages that an action runs.
+
+    A long session forgets its skipped stages first and then the oldest. So none that ran is
+    missing as long as a stage from just before the action is still known.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    spark.range(1).collect()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    stages = []
+    for number in range(first, context.dagScheduler().nextStageId()):
+        try:
+            stages.append(context.statusStore().lastStageAttempt(number))
+        except Py4JJavaError:
+            if tracker.getStageInfo(number):
+                raise
+    assert tracker.getStageInfo(first - 1)
+    return stages
+
+
+def shuffled_rows(spark, action):
+    """How many rows the stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def most_rows_per_task(spark, action):
+    """The most shuffled rows that a stage of an action reads for each of its tasks."""
+    stages = [stage for stage in stages_of(spark, action) if stage.numTasks()]
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
 
 
 def database(data_dir):
