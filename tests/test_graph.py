@@ -5,8 +5,9 @@ import pytest
 
 from clicktide.operators.graph import hop_counts, page_rank, reach_chance
 from clicktide.plans import journeys
+from clicktide.session import PIECE_ROWS
 from clicktide.sources.literals import literal_rows
-from tests.helpers import database
+from tests.helpers import database, stages_of
 
 
 def nodes_of(spark, names):
@@ -46,6 +47,22 @@ def test_page_rank_with_a_split_hub_a_cycle_dead_ends_and_a_lone_node(spark, as_
     assert dict(ranks.collect()) == pytest.approx(solved_ranks(names, edges, 0.4), rel=1e-7)
 
 
+def test_page_rank_takes_no_more_tasks_a_step_than_cores_or_edges_call_for(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure(PIECE_ROWS, 5)
+    configure("spark.sql.shuffle.partitions", 8 * cores)
+    names = [str(number) for number in range(40 * cores)]
+    edges = [("0", name, 1.0) for name in names[1:]]
+    ranks = {}
+
+    def rank():
+        ranks.update(page_rank(nodes_of(spark, names), edges_of(spark, edges), 0.1).collect())
+
+    tasks = [stage.numCompleteTasks() for stage in stages_of(spark, rank)]
+    assert sum(tasks) <= cores * len(tasks)
+    assert ranks == pytest.approx(solved_ranks(names, edges, 0.1), rel=1e-7)
+
+
 def test_no_clicks_give_no_ranks(spark, empty_tables):
     assert journeys.url_rank(spark, empty_tables).collect() == []
 
