@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clicktide.analytics import traffic
 from clicktide.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, utc_clock_ms
 from clicktide.operators.aggregates import add_up, count_by
+from clicktide.operators.sizing import sized_session
 from clicktide.operators.windows import (
     END,
     START,
@@ -155,7 +156,11 @@ def build_dashboard(
     resolutions_ms: Sequence[int] = _DASHBOARD_RESOLUTIONS_MS,
 ) -> DataFrame:
     """Write views and exact visitors per page to one table, partitioned by resolution."""
-    clicks = spark.read.schema(CLICKS).parquet(source, recursiveFileLookup=True)
-    rollup = traffic.page_rollup(clicks, resolutions_ms)
+
+    def clicks(session: SparkSession) -> DataFrame:
+        return session.read.schema(CLICKS).parquet(source, recursiveFileLookup=True)
+
+    sized = sized_session(spark, clicks(spark).count(), len(resolutions_ms))
+    rollup = traffic.page_rollup(clicks(sized), resolutions_ms)
     rollup.write.partitionBy("window_ms").parquet(output)
     return spark.read.schema(rollup.schema).parquet(output).select(*rollup.columns)
