@@ -36,7 +36,8 @@ def user_timelines(clicks: DataFrame, *columns: str) -> Timeline:
     keys, order = ["user_id"], ["ts_ms", "seq"]
     rows = complete_clicks(clicks).select(*keys, *order, *columns)
     # The unfiltered clicks are counted from file footers and sampled without reading URLs.
-    return Timeline.of(rows, keys, order, find_cuts(clicks, keys, order))
+    size = clicks.count()
+    return Timeline.of(rows, keys, order, find_cuts(clicks, keys, order, size), size)
 
 
 def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
